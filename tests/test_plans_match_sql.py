@@ -16,8 +16,12 @@ from tillwatch.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    logs,
+    logs_sql,
     sampling,
     sampling_sql,
+    streams,
+    streams_sql,
 )
 
 STATEMENTS = {
@@ -63,6 +67,22 @@ STATEMENTS = {
     evaluation.calibrate_tiers: evaluation_sql.CALIBRATED_TIERS,
     evaluation.trial_leaderboard: evaluation_sql.TRIAL_LEADERBOARD,
     evaluation.select_best_trial: evaluation_sql.BEST_TRIALS,
+    streams.stream_decode_events: streams_sql.DECODED_EVENTS,
+    streams.stream_dead_letters: streams_sql.DEAD_LETTERS,
+    streams.stamp_processing_time: streams_sql.STAMPED_EVENTS,
+    streams.stream_validity_gate: streams_sql.GATED_EVENTS,
+    streams.stream_velocity: streams_sql.LIVE_VELOCITY,
+    streams.stream_serving_features: streams_sql.SERVING_FEATURES,
+    streams.stream_ledger: streams_sql.LEDGER,
+    streams.ledger_orphans: streams_sql.LEDGER_ORPHANS,
+    streams.ledger_resume_runs: streams_sql.LEDGER_RUNS,
+    streams.stream_merchant_rollups: streams_sql.MERCHANT_ROLLUPS,
+    streams.stream_rollups_late_data: streams_sql.ROLLUPS_WITHOUT_LATE_MESSAGES,
+    streams.rollup_resume_upserts: streams_sql.DAILY_ROLLUP_WITH_DELIVERIES,
+    logs.merchant_rollup_backfill: logs_sql.ROLLUPS_OF_FIRST_MESSAGES,
+    logs.rollup_by_processing_day: logs_sql.TOTALS_BY_PROCESSING_DAY,
+    logs.ledger_rollup_reconciliation: logs_sql.RECONCILIATION,
+    logs.velocity_serving_skew: logs_sql.VELOCITY_SKEW,
 }
 
 each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)

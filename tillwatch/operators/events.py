@@ -18,9 +18,6 @@ from tillwatch.sources.master import MasterData
 NO_ERROR = "-"
 EVENT_FIELDS = tuple(schemas.RAW_EVENT.names)
 REQUIRED_FIELDS = ("id", "order_time", "client_id", "card_id", "merchant_id", "amount")
-DEAD_LETTER_SCHEMA = schemas.schema_of(
-    seq=schemas.BIGINT, appended_at=schemas.TIME, payload=schemas.TEXT, reason=schemas.TEXT
-)
 
 
 def split_publishable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +78,7 @@ def well_formed(decoded: DataFrame) -> DataFrame:
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The other decoded raw messages, with payload and reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(*DEAD_LETTER_SCHEMA.names)
+    return decoded.where(F.col("reason").isNotNull()).select("seq", "appended_at", "payload", "reason")
 
 
 def gate_events(events: DataFrame, master: MasterData, attributes: Sequence[str] = ()) -> DataFrame:

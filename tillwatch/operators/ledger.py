@@ -16,6 +16,7 @@ from tillwatch.sources.master import MasterData
 from tillwatch.sources.schemas import AMOUNT, BIGINT, FLAG, TEXT, TIME, schema_of
 from tillwatch.sources.storage import materialize
 
+LEDGER = "ledger"
 LEDGER_SCHEMA = schema_of(
     id=BIGINT,
     order_id=BIGINT,
@@ -31,7 +32,6 @@ LEDGER_SCHEMA = schema_of(
     processed_at=TIME,
 )
 LEDGER_FIELDS = tuple(name for name in LEDGER_SCHEMA.names if name != "processed_at")
-ORPHAN_SCHEMA = schema_of(seq=BIGINT, id=BIGINT, reason=TEXT, payload=TEXT)
 
 
 def _merge(column: str) -> Column:
@@ -39,8 +39,8 @@ def _merge(column: str) -> Column:
 
 
 def ledger_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The stored ledger. The first write of an id wins, and a repeat only moves ``processed_at`` on."""
-    return KeyedTable(spark, location, LEDGER_SCHEMA, ("id",), _merge)
+    """The ledger under a warehouse location. An id's first write wins; a repeat only moves ``processed_at``."""
+    return KeyedTable(spark, f"{location}/{LEDGER}", LEDGER_SCHEMA, ("id",), _merge)
 
 
 def with_refusal_reason(events: DataFrame, master: MasterData) -> DataFrame:
@@ -56,9 +56,19 @@ def ledger_entries(checked: DataFrame) -> DataFrame:
     return first_per_key(admitted, ["id"], "seq", processed_at=F.max("appended_at")).select(*LEDGER_SCHEMA.names)
 
 
-def orphans(checked: DataFrame) -> DataFrame:
-    """The refused messages, with reason and payload."""
-    return checked.where(F.col("reason").isNotNull()).select(*ORPHAN_SCHEMA.names)
+def orphans(checked: DataFrame, messages: DataFrame) -> DataFrame:
+    """The refused ones among the messages, with id, reason and payload."""
+    refused = checked.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
+    return refused.join(messages.select("seq", "payload"), "seq")
+
+
+def message_counts(checked: DataFrame) -> DataFrame:
+    """One row: how many messages were read and refused, and when the last one arrived."""
+    return checked.agg(
+        F.count("*").alias("read_cnt"),
+        F.count("reason").alias("refused_cnt"),
+        F.max("appended_at").alias("last_arrival"),
+    )
 
 
 def reconcile(checked: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,11 @@ class Cascade:
     th2: float | None
     second_score: str = TIER2
 
+    @classmethod
+    def from_thresholds(cls, by_score: Mapping[str, float | None]) -> Cascade:
+        """The cascade of a model that was saved with a threshold for each tier's score."""
+        return cls(by_score[TIER1], by_score[TIER2])
+
     def is_severe_fraud(self) -> Column:
         return reaches(TIER1, self.th1)
 

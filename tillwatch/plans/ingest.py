@@ -12,9 +12,7 @@ from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.message_log import open_log
 
 # A published event, with its time left as the text that was sent.
-_EVENT_AS_SENT = schemas.schema_of(
-    **{field.name: field.dataType for field in schemas.RAW_EVENT} | {"order_time": schemas.TEXT}
-)
+_EVENT_AS_SENT = schemas.extended(schemas.RAW_EVENT, order_time=schemas.TEXT)
 
 
 def _append_new_lines(rows: DataFrame, location: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillwatch.sources import storage
 
@@ -25,8 +24,6 @@ def append_once(rows: DataFrame, table: str, batch_name: str) -> None:
         write_atomically(rows, table, folder)
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All rows of the table; none if no batch has been added yet."""
-    if not storage.exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table, recursiveFileLookup=True)
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of a table that has at least one batch."""
+    return spark.read.parquet(table, recursiveFileLookup=True)

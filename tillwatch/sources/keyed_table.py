@@ -51,6 +51,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """One row per key, as of now."""
         generation, versions = self._current()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(StructType(list(self.schema)).add("version", "integer"))
         rows = reader.parquet(f"{self.location}/generation={generation}")
         if versions > 1:

@@ -29,6 +29,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """The schema with further columns at its end, or with another type for a column that it has."""
+    return schema_of(**{field.name: field.dataType for field in schema} | columns)
+
+
 TRANSACTIONS = schema_of(
     id=BIGINT,
     txn_date=TEXT,
@@ -104,10 +109,16 @@ RAW_EVENT = schema_of(
 )
 
 # The JSON payload of a scored payment. Consumers decode only the fields that they need.
-SCORED_EVENT = schema_of(
-    **{field.name: field.dataType for field in RAW_EVENT},
-    order_id=BIGINT,
+SCORED_EVENT = extended(RAW_EVENT, order_id=BIGINT, is_valid=FLAG, is_fraud=FLAG, is_severe_fraud=FLAG)
+
+# A scored payment as our scorer publishes it, with the probabilities and thresholds behind its flags.
+DECISION = extended(
+    RAW_EVENT,
     is_valid=FLAG,
+    p_tier1=DOUBLE,
+    p_tier2=DOUBLE,
+    th1=DOUBLE,
+    th2=DOUBLE,
     is_fraud=FLAG,
     is_severe_fraud=FLAG,
 )

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location, so that any scheme Spark can read works."""
@@ -52,26 +57,43 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
     A session on one machine gets a temporary folder if the setting is absent; a cluster must set it.
+    Afterwards Spark's own checkpoints, with which MLlib cuts long lineages, have a place as well.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tillwatch-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder in the shared folder. It is removed when the application ends."""
+    """Make a new, uniquely named folder in the shared folder.
+
+    It is removed when the enclosing ``scratch_scope`` ends, or else with the application.
+    """
     location = f"{shared_folder(spark).rstrip('/')}/tillwatch-{purpose}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    scope = _scope.get()
+    if scope is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.callback(file_system.delete, path, True)
     return location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this block makes when it ends, so that a stream does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def replace_table(rows: DataFrame, location: str) -> DataFrame:
     """Write the rows as a Parquet table in place of an earlier one, and read them back."""
     rows.write.mode("overwrite").parquet(location)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators import customers, geo
-from tillwatch.operators.ledger import ledger_table
+from tillwatch.operators.ledger import LEDGER, ledger_table
 from tillwatch.operators.rollups import rollup_tables
 from tillwatch.sources import schemas, storage
 from tillwatch.sources.files import read_csv, read_geojson_features
@@ -27,7 +27,6 @@ CARDS = "dim_cards"
 ORPHAN_CARDS = "orphan_cards"
 STATES = "dim_states"
 STATE_MAP = "user_state_map"
-LEDGER = "ledger"
 MARKETING_VIEW = "view_customer_marketing"
 
 LOADED = "loaded"
@@ -151,7 +150,7 @@ class Warehouse:
         return {f"rollup_{grain}": table for grain, table in rollup_tables(self.spark, self.location).items()}
 
     def _keyed_tables(self) -> dict[str, KeyedTable]:
-        return {LEDGER: ledger_table(self.spark, self.path(LEDGER)), **self._rollup_tables()}
+        return {LEDGER: ledger_table(self.spark, self.location), **self._rollup_tables()}
 
     def _raw(self, source: str | DataFrame, schema: StructType) -> DataFrame:
         if not isinstance(source, str):
