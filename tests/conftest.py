@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import write_awkward_data, write_empty_data
 from tillwatch.session import local_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -32,3 +33,17 @@ def sample_dir(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def tiny_dir(data_root: Path) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_data(folder)
+    return str(folder)

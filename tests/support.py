@@ -9,6 +9,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +33,18 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows(_without_zones(frame.select(*columns or ["*"]).toArrow()))
 
 
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    """The rows as a pandas frame, with times as naive UTC."""
+    return _without_zones(frame.toArrow()).to_pandas()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "**" / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+            # Parquet statistics leave out NaN, and DuckDB would trust them to skip range checks.
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         return pa.table(connection.sql(statement))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 from tillwatch.plans import (
     customers,
     customers_sql,
@@ -77,6 +77,7 @@ STATEMENTS = {
     streams.ledger_orphans: streams_sql.LEDGER_ORPHANS,
     streams.ledger_resume_runs: streams_sql.LEDGER_RUNS,
     streams.stream_merchant_rollups: streams_sql.MERCHANT_ROLLUPS,
+    streams.stream_rollups_by_arrival: streams_sql.ROLLUPS_BY_ARRIVAL,
     streams.stream_rollups_late_data: streams_sql.ROLLUPS_WITHOUT_LATE_MESSAGES,
     streams.rollup_resume_upserts: streams_sql.DAILY_ROLLUP_WITH_DELIVERIES,
     logs.merchant_rollup_backfill: logs_sql.ROLLUPS_OF_FIRST_MESSAGES,
@@ -91,3 +92,14 @@ each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__
 @each_plan
 def test_on_sample_data(spark, sample_dir, plan):
     assert_matches_sql(plan(spark, sample_dir), STATEMENTS[plan], sample_dir)
+
+
+@each_plan
+def test_on_awkward_data_in_another_time_zone(spark, awkward_dir, plan):
+    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        assert_matches_sql(plan(spark, awkward_dir), STATEMENTS[plan], awkward_dir)
+
+
+@each_plan
+def test_on_empty_tables(spark, empty_dir, plan):
+    assert_matches_sql(plan(spark, empty_dir), STATEMENTS[plan], empty_dir)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -19,30 +17,25 @@ from tillwatch.operators.encodings import RiskMaps
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.features import FeatureSet
 from tillwatch.operators.sampling import ClassSizes, class_weight
+from tillwatch.parallel import for_each
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.storage import shared_folder
 
-PARALLEL_MODELS = 8
-
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _MANIFEST = "numeric array<string>, categorical array<string>, scores array<string>, thresholds array<double>"
 
 
-def _for_each[T](spark: SparkSession, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
-    """Run Spark work for several models side by side. One model's many short jobs leave a cluster idle."""
-    names = list(names)
-    with ThreadPoolExecutor(PARALLEL_MODELS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
-        return {name: future.result() for name, future in zip(names, futures, strict=True)}
-
-
 def _training_vectors(labelled: DataFrame, features: FeatureSet, row_count: int) -> DataFrame:
-    """MLlib draws its random numbers by partition and position, so both are fixed by the ids."""
+    """The vectors, checkpointed for the many passes of training.
+
+    MLlib draws its random numbers by partition and position, so both are fixed by the ids.
+    """
+    shared_folder(labelled.sparkSession)
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(row_count // _MIN_ROWS_PER_TASK, cores), row_count // _MAX_ROWS_PER_TASK, 1)
     vectors = out_of_fold_vectors(labelled, features).select("id", LABEL, VECTOR)
-    return vectors.repartition(partitions, "id").sortWithinPartitions("id")
+    return vectors.repartition(partitions, "id").sortWithinPartitions("id").checkpoint()
 
 
 @dataclass(frozen=True)
@@ -68,8 +61,7 @@ class FraudModel:
         spark, sizes = labelled.sparkSession, ClassSizes.of(labelled)
         if not (sizes.frauds and sizes.innocents):
             raise ValueError(f"Training needs both classes, but got {sizes}")
-        shared_folder(spark)
-        vectors = _training_vectors(labelled, features, sizes.frauds + sizes.innocents).persist()
+        vectors = _training_vectors(labelled, features, sizes.frauds + sizes.innocents)
 
         def fit_one(name: str) -> PipelineModel | None:
             learner = learners[name]
@@ -80,11 +72,7 @@ class FraudModel:
                     raise
                 return on_failure(name, error)
 
-        try:
-            vectors.count()
-            fitted = _for_each(spark, learners, fit_one)
-        finally:
-            vectors.unpersist()
+        fitted = for_each(spark, learners, fit_one)
         return cls(Vectorizer.fit(labelled, features), {name: model for name, model in fitted.items() if model})
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -102,7 +90,7 @@ class FraudModel:
         """Store classifiers, category rates, thresholds and feature order together, replacing an earlier model."""
         if self.vectorizer.risk:
             self.vectorizer.risk.save(f"{location}/category_rates")
-        _for_each(
+        for_each(
             spark,
             self.classifiers,
             lambda name: self.classifiers[name].write().overwrite().save(f"{location}/classifiers/{name}"),
@@ -119,6 +107,6 @@ class FraudModel:
         risk = RiskMaps.load(spark, f"{location}/category_rates") if features.categorical else None
         return cls(
             Vectorizer(features, risk),
-            _for_each(spark, manifest["scores"], lambda name: PipelineModel.load(f"{location}/classifiers/{name}")),
+            for_each(spark, manifest["scores"], lambda name: PipelineModel.load(f"{location}/classifiers/{name}")),
             dict(zip(manifest["scores"], manifest["thresholds"], strict=True)),
         )

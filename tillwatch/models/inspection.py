@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.vectors import VECTOR
 
 
 def feature_shares(model: FraudModel, name: str) -> list[tuple[str, float]]:
@@ -24,12 +26,17 @@ def staged_scores(model: FraudModel, name: str, rows: DataFrame, kept: Sequence[
     many trees as ``score``.
     """
     boosted = model.classifiers[name].stages[0]
-    staged = model.vectorizer.transform(rows).select(*kept, VECTOR, F.lit(0.0).alias("margin"))
-    stages = []
-    for count, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights, strict=True), start=1):
-        voted = tree.setFeaturesCol(VECTOR).setPredictionCol("vote").transform(staged)
-        staged = voted.select(*kept, VECTOR, *stages, (F.col("margin") + weight * F.col("vote")).alias("margin"))
-        if count % every == 0:
-            stages.append(str(count))
-            staged = staged.withColumn(stages[-1], F.col("margin"))
-    return staged.unpivot(list(kept), stages, "trees", "score").withColumn("trees", F.col("trees").cast("int"))
+    # MLlib gives each tree's leaf by number, and lists the leaves' values in that order only in its text form.
+    leaf_values = [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
+        for tree, weight in zip(boosted.trees, boosted.treeWeights, strict=True)
+    ]
+    votes = F.zip_with(
+        F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>"),
+        vector_to_array("leaves"),
+        lambda values, leaf: values[leaf.cast("int")],
+    )
+    voted = boosted.copy().setLeafCol("leaves").transform(model.vectorizer.transform(rows)).withColumn("votes", votes)
+    stages = voted.withColumn("trees", F.explode(F.lit(list(range(every, len(leaf_values) + 1, every)))))
+    margin = F.aggregate(F.slice("votes", 1, F.col("trees")), F.lit(0.0), lambda total, vote: total + vote)
+    return stages.select(*kept, "trees", margin.alias("score"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import ratio, ratio_or_zero
 from tillwatch.operators.enrichment import LABEL
-from tillwatch.operators.metrics import with_rates
+from tillwatch.operators.metrics import POINT_COLUMNS, with_rates
 from tillwatch.operators.running import accumulate, sum_so_far
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.storage import materialize
@@ -61,8 +61,7 @@ def mean_precision() -> Column:
 
 
 def _best_point(rate: str, qualifies: Column) -> Column:
-    point = F.struct("threshold", "tp", "fp", "fn", "precision", "recall", "f1")
-    return F.max_by(point, F.when(qualifies, F.struct(F.col(rate), -F.col("threshold"))))
+    return F.max_by(F.struct(*POINT_COLUMNS), F.when(qualifies, F.struct(F.col(rate), -F.col("threshold"))))
 
 
 def best_recall(min_precision: float) -> Column:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import decimal_ratio, ratio_or_zero
 from tillwatch.operators.enrichment import LABEL
 
-# The thresholds that reports list.
+# The thresholds that reports list, and the type in which they show a listed threshold or target.
 STANDARD_THRESHOLDS = (0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95, 0.96, 0.97, 0.98, 0.99, 0.995, 0.999)
+LISTED_VALUE = "decimal(4,3)"
+
+POINT_COLUMNS = ("threshold", "tp", "fp", "fn", "precision", "recall", "f1")
 
 
 def is_probability(score: Column) -> Column:
@@ -60,7 +63,7 @@ def confusion_at(scored: DataFrame, thresholds: Sequence[float], keys: Sequence[
 def lowest_threshold_with(min_precision: float) -> Column:
     """Aggregate over ``confusion_at``: the lowest threshold that catches fraud at that precision, or null."""
     qualifies = (F.col("tp") > 0) & (F.col("precision") >= min_precision)
-    return F.min_by(F.struct("threshold", "tp", "fp", "precision", "recall"), F.when(qualifies, F.col("threshold")))
+    return F.min_by(F.struct(*POINT_COLUMNS), F.when(qualifies, F.col("threshold")))
 
 
 def class_report(confusion: DataFrame) -> DataFrame:

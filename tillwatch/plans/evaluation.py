@@ -19,7 +19,6 @@ REPORT_THRESHOLDS = (0.5, 0.8, 0.9)
 PRECISION_TARGETS = (0.90, 0.95, 0.98, 0.99, 0.995, 0.999)
 RECALL_TARGETS = (tiers.CHALLENGE_RECALL, tiers.HIGH_RECALL)
 SCORE_QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99, "q999": 0.999}
-LISTED_VALUE = "decimal(4,3)"
 
 _POINT = ("threshold", "tp", "fp", "precision", "recall")
 
@@ -60,7 +59,7 @@ def _lines(rows: DataFrame, name: str, picks: Mapping[object, Column], keys: tup
 
 
 def _listed(report: DataFrame, column: str) -> DataFrame:
-    return report.withColumn(column, F.col(column).cast(LISTED_VALUE))
+    return report.withColumn(column, F.col(column).cast(metrics.LISTED_VALUE))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

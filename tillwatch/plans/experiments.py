@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.models import inspection
-from tillwatch.models.anomaly import with_anomaly_score
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import BOOSTED_TREES, FOREST_TREES, Boosted
 from tillwatch.operators import curves, features
 from tillwatch.operators.enrichment import LABEL
-from tillwatch.operators.features import FeatureSet
 from tillwatch.operators.sampling import TEST, TRAIN, VALIDATION, with_holdout_and_sample, with_three_way_split
+from tillwatch.parallel import for_each
 from tillwatch.plans.training import soft_vote, two_model_vote
-from tillwatch.plans.training_sets import basic_set, deployed_set, holdout, rated_set
+from tillwatch.plans.training_sets import anomaly_set, basic_set, holdout, rated_set
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.storage import materialize
@@ -40,32 +39,30 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Hold-out scores of the same two-model vote on the basic (v1), context (v2) and velocity (v3) features."""
     data = Dataset(spark, data_dir)
+    # The velocity set holds the context set's columns unchanged, so one table serves both.
+    basic, rated = with_holdout_and_sample(basic_set(data)), rated_set(data, features.VELOCITY)
+    sets = {"v1": (basic, features.BASIC), "v2": (rated, features.CONTEXT), "v3": (rated, features.VELOCITY)}
 
-    def voted(rows: DataFrame, feature_set: FeatureSet) -> DataFrame:
+    def voted(name: str) -> DataFrame:
+        rows, feature_set = sets[name]
         model = FraudModel.fit(rows.where("sampled"), feature_set, two_model_vote(boosted_trees, forest_trees))
         return model.score(holdout(rows)).withColumn("score", soft_vote(p_boosted=1, p_forest=1))
 
-    # The velocity set holds the context set's columns unchanged, so one table serves both.
-    rated = rated_set(data, features.VELOCITY)
-    scored_sets = {
-        "v1": voted(with_holdout_and_sample(basic_set(data)), features.BASIC),
-        "v2": voted(rated, features.CONTEXT),
-        "v3": voted(rated, features.VELOCITY),
-    }
+    scored_sets = for_each(spark, sets, voted)
     return _side_by_side(scored_sets, roc_auc=curves.area_under_roc(), average_precision=curves.mean_precision())
 
 
 def anomaly_feature_gain(spark: SparkSession, data_dir: str, trees: int = BOOSTED_TREES) -> DataFrame:
     """Hold-out scores of a boosted model on the deployed features without (v4) and with (v5) the anomaly score."""
-    rows = with_anomaly_score(deployed_set(Dataset(spark, data_dir)), features.ANOMALY_INPUTS)
-    rows = materialize(rows, "training-set")
+    rows = anomaly_set(Dataset(spark, data_dir))
+    sets = {"v4": features.DEPLOYED, "v5": features.WITH_ANOMALY}
 
-    def scored(feature_set: FeatureSet) -> DataFrame:
-        model = FraudModel.fit(rows.where("sampled"), feature_set, {"score": Boosted(6, 0.05, trees)})
+    def scored(name: str) -> DataFrame:
+        model = FraudModel.fit(rows.where("sampled"), sets[name], {"score": Boosted(6, 0.05, trees)})
         return model.score(holdout(rows))
 
     return _side_by_side(
-        {"v4": scored(features.DEPLOYED), "v5": scored(features.WITH_ANOMALY)},
+        for_each(spark, sets, scored),
         best_f1=curves.best_f1()["f1"],
         precision_at_90=curves.best_precision(0.90)["precision"],
     )

@@ -166,6 +166,13 @@ def stream_merchant_rollups(spark: SparkSession, data_dir: str, output_dir: str
     return rollups.read_all_grains(rollups.rollup_tables(spark, output_dir))
 
 
+def stream_rollups_by_arrival(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same totals by processing time, which show the traffic that each merchant put on the system."""
+    output_dir, run = _workspace(spark, output_dir, "arrival-rollups")
+    wait_for(start_rollups(spark, Dataset(spark, data_dir).scored_log(), output_dir, run, by_arrival=True))
+    return rollups.read_all_grains(rollups.rollup_tables(spark, output_dir))
+
+
 def _run_rollups_by_day(spark: SparkSession, data_dir: str, output_dir: str | None, lateness: str | None) -> str:
     output_dir, run = _workspace(spark, output_dir, "daily-rollups")
     inbox = _inbox(run)

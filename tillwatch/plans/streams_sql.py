@@ -173,6 +173,11 @@ WINDOW so_far AS (ORDER BY delivery_date)
 
 MERCHANT_ROLLUPS = f"WITH {SCORED} {all_grains('decoded')}"
 
+ROLLUPS_BY_ARRIVAL = f"""
+WITH {SCORED}, arrived AS (SELECT * REPLACE (appended_at AS order_time) FROM decoded WHERE is_object)
+{all_grains("arrived")}
+"""
+
 ROLLUPS_WITHOUT_LATE_MESSAGES = f"""
 WITH {SCORED},
 delivered AS (

@@ -47,9 +47,12 @@ def _flagged(scored: DataFrame, threshold: float | None) -> DataFrame:
     return scored.withColumn("flagged", tiers.reaches("score", threshold))
 
 
-def _flagged_at_point(scored: DataFrame, points: DataFrame, pick: Column, data_type: str = "double") -> DataFrame:
-    threshold = points.agg(pick["threshold"]).first()[0]
-    return _flagged(scored.withColumn("threshold", F.lit(threshold).cast(data_type)), threshold)
+def _picked_threshold(points: DataFrame, rule: Column) -> float | None:
+    return points.agg(rule["threshold"]).first()[0]
+
+
+def _with_threshold(scored: DataFrame, threshold: float | None, shown_as: str = "double") -> DataFrame:
+    return _flagged(scored.withColumn("threshold", F.lit(threshold).cast(shown_as)), threshold)
 
 
 def _fit_two_tiers(rows: DataFrame, location: str, tier1_trees: int, tier2_trees: int) -> FraudModel:
@@ -166,10 +169,9 @@ def train_boosted_categorical(
     rows = deployed_set(Dataset(spark, data_dir))
     model = FraudModel.fit(rows.where("sampled"), DEPLOYED, {"score": Boosted(10, 0.05, trees)})
     scored = materialize(_scores(model, rows), "scores")
-    point = curves.best_recall(tiers.BLOCK_PRECISION)
-    threshold = curves.exact_curve(holdout(scored)).agg(point["threshold"]).first()[0]
+    threshold = _picked_threshold(curves.exact_curve(holdout(scored)), curves.best_recall(tiers.BLOCK_PRECISION))
     model.with_thresholds(score=threshold).save(spark, model_dir or scratch_folder(spark, "model"))
-    return _flagged(scored.withColumn("threshold", F.lit(threshold).cast("double")), threshold)
+    return _with_threshold(scored, threshold)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES) -> DataFrame:
@@ -199,7 +201,8 @@ def train_vote_boosted_forest(
     model = FraudModel.fit(rows.where("sampled"), VELOCITY, two_model_vote(boosted_trees, forest_trees))
     scored = materialize(_scores(model, rows).withColumn("score", soft_vote(p_boosted=1, p_forest=1)), "scores")
     sweep = metrics.confusion_at(holdout(scored), metrics.STANDARD_THRESHOLDS)
-    return _flagged_at_point(scored, sweep, metrics.lowest_threshold_with(tiers.BLOCK_PRECISION), "decimal(4,3)")
+    threshold = _picked_threshold(sweep, metrics.lowest_threshold_with(tiers.BLOCK_PRECISION))
+    return _with_threshold(scored, threshold, metrics.LISTED_VALUE)
 
 
 def train_vote_three_models(
@@ -215,4 +218,4 @@ def train_vote_three_models(
     model = FraudModel.fit(rows.where("sampled"), DEPLOYED_NUMBERS, learners)
     vote = soft_vote(p_boosted=2, p_forest=1, p_logistic=1)
     scored = materialize(_scores(model, rows).withColumn("score", vote), "scores")
-    return _flagged_at_point(scored, curves.exact_curve(holdout(scored)), curves.best_f1())
+    return _with_threshold(scored, _picked_threshold(curves.exact_curve(holdout(scored)), curves.best_f1()))

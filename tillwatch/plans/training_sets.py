@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.models.anomaly import with_anomaly_score
 from tillwatch.operators import features
 from tillwatch.operators.encodings import RiskMaps
 from tillwatch.operators.enrichment import LABEL
@@ -31,6 +32,11 @@ def deployed_set(data: Dataset, include_unlabelled: bool = False) -> DataFrame:
     return _stored(features.deployed_features(rows, data.master_data()), features.DEPLOYED)
 
 
+def anomaly_set(data: Dataset) -> DataFrame:
+    """The deployed features and the anomaly score, with ``split`` and ``sampled``."""
+    return _stored(with_anomaly_score(deployed_set(data), features.ANOMALY_INPUTS), features.WITH_ANOMALY)
+
+
 def rated_set(data: Dataset, feature_set: FeatureSet) -> DataFrame:
     """A feature set with fraud rates, with ``split`` and ``sampled``. The rates see no hold-out label."""
     rows = with_holdout_and_sample(feature_inputs(data))

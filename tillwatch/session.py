@@ -34,6 +34,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        # Small data means thousands of tiny tasks, which large buffers and a resizing heap slow down.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn1g -XX:MetaspaceSize=512m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.buffer.pageSize": "2m",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

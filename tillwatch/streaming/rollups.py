@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,7 @@ from tillwatch.functions.times import shifted
 from tillwatch.operators import rollups
 from tillwatch.operators.events import decode_scored
 from tillwatch.operators.rollups import GRAINS
+from tillwatch.parallel import for_each
 from tillwatch.sources.message_log import MessageLog
 from tillwatch.streaming.runner import MicroBatch, Run
 
@@ -22,9 +23,9 @@ LATENESS = "5 minutes"
 _ERA = timedelta(days=800_000)
 
 
-def _running_totals(payments: DataFrame, lateness: str | None) -> DataFrame:
+def _running_totals(payments: DataFrame, time: Column, lateness: str | None) -> DataFrame:
     """One aggregation for all grains, so that the log is read and parsed once."""
-    timed = payments.where(F.col("order_time").isNotNull()).withColumn("time", shifted(F.col("order_time"), _ERA))
+    timed = payments.where(F.col("is_object") & time.isNotNull()).withColumn("time", shifted(time, _ERA))
     if lateness:
         timed = timed.withWatermark("time", lateness)
     for grain, width in GRAINS.items():
@@ -45,13 +46,15 @@ def start_rollups(
     output_dir: str,
     run: Run,
     lateness: str | None = LATENESS,
+    by_arrival: bool = False,
     inverted_validity: bool = False,
 ) -> StreamingQuery:
     """Upsert the totals that each batch changes into ``rollup_1m``, ``rollup_1h`` and ``rollup_1d``.
 
     A window closes once an earlier batch has held an event dated ``lateness`` after its end. Its
     state is then dropped, and so are messages for it. With no ``lateness``, windows never close
-    and the state keeps growing. ``inverted_validity`` is as in ``decode_scored``.
+    and the state keeps growing. ``by_arrival`` windows each JSON object by when it reached the log
+    and not by its ``order_time``. ``inverted_validity`` is as in ``decode_scored``.
     """
     tables = rollups.rollup_tables(spark, output_dir)
     for table in tables.values():
@@ -62,10 +65,10 @@ def start_rollups(
         try:
             # Counting also runs a batch without rows, in which Spark drops the closed windows.
             if changed.count():
-                for grain, table in tables.items():
-                    table.upsert(changed.where(F.col("grain") == grain))
+                for_each(spark, tables, lambda grain: tables[grain].upsert(changed.where(F.col("grain") == grain)))
         finally:
             changed.unpersist()
 
     payments = decode_scored(source.stream(spark), rollups.ROLLUP_FIELDS, inverted_validity)
-    return run.start_batches(_running_totals(payments, lateness), handle, output_mode="update")
+    time = F.col("appended_at" if by_arrival else "order_time")
+    return run.start_batches(_running_totals(payments, time, lateness), handle, output_mode="update")
