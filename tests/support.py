@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -11,9 +11,12 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
+from tillwatch.streaming.runner import MicroBatch, Run, wait_for
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
@@ -93,3 +96,21 @@ def as_if_large(hot_key_rows: int) -> dict[str, object]:
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
+
+
+class _CrashingRun(Run):
+    """A run that dies after a batch has written everything, but before Spark records it as done."""
+
+    def start_batches(self, stream, handle: Callable[[MicroBatch], None], output_mode: str = "append"):
+        def handle_and_crash(batch: MicroBatch) -> None:
+            handle(batch)
+            raise RuntimeError("made to crash")
+
+        return super().start_batches(stream, handle_and_crash, output_mode)
+
+
+def crash_and_resume(start: Callable, run: Run) -> None:
+    """Let the job crash on its next batch, and then start it again and wait for it."""
+    with pytest.raises(StreamingQueryException, match="made to crash"):
+        wait_for(start(_CrashingRun(run.progress_dir)))
+    wait_for(start(run))
