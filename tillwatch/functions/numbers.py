@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ def finite_or_zero(number: Column) -> Column:
     return F.when(is_finite(number), number).otherwise(0)
 
 
+def to_cents(amount: Column) -> Column:
+    """An amount as a 64-bit number of cents, which adds up much faster than a wide decimal."""
+    return (amount * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """A number of cents as an amount."""
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
 def money_sum(amount: Column) -> Column:
     """Aggregate: the total of the non-null amounts, zero if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)

@@ -10,6 +10,7 @@ import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,12 +34,19 @@ def expected_path_length(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-def _grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> dict[str, np.ndarray]:
+class Tree(NamedTuple):
     """A complete binary tree in heap order: the children of node n are 2n + 1 and 2n + 2.
 
     A node that cannot be cut sends everything left, so all rows take the same number of steps, and
     the bottom node that they reach holds their true path length.
     """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    path_length: np.ndarray
+
+
+def _grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> Tree:
     inner_nodes = 2**depth - 1
     feature, cut = np.zeros(inner_nodes, np.int32), np.full(inner_nodes, np.inf)
     level = [(sample, 0)]
@@ -54,7 +62,15 @@ def _grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> d
             children += [(rows[~goes_right], cuts_made), (rows[goes_right], cuts_made)]
         level = children
     path_length = np.array([cuts_made + expected_path_length(len(rows)) for rows, cuts_made in level])
-    return {"feature": feature, "cut": cut, "path_length": path_length}
+    return Tree(feature, cut, path_length)
+
+
+def _path_lengths(tree: Tree, matrix: np.ndarray) -> np.ndarray:
+    values, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+    node = np.zeros(len(matrix), np.intp)
+    for _ in range(len(tree.cut).bit_length()):
+        node = 2 * node + 1 + (values[row_starts + tree.feature[node]] > tree.cut[node])
+    return tree.path_length[node - len(tree.cut)]
 
 
 def _inputs(columns: Sequence[str]) -> list[Column]:
@@ -81,13 +97,11 @@ def _tree_samples(rows: DataFrame, row_count: int, trees: int, sample_size: int,
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """A fitted forest. Each array has one row per tree, laid out as ``_grow_tree`` describes."""
+    """A forest that was fitted on ``columns``, with ``sample_size`` rows for each tree."""
 
     columns: tuple[str, ...]
     sample_size: int
-    feature: np.ndarray
-    cut: np.ndarray
-    path_length: np.ndarray
+    trees: tuple[Tree, ...]
 
     @classmethod
     def fit(
@@ -99,34 +113,25 @@ class IsolationForest:
         def grow(sample: pd.DataFrame) -> pd.DataFrame:
             tree = int(sample["tree"].iloc[0])
             nodes = _grow_tree(sample[columns].to_numpy(), depth, np.random.default_rng([seed, tree]))
-            return pd.DataFrame([{"tree": tree, **nodes}])
+            return pd.DataFrame([{"tree": tree, **nodes._asdict()}])
 
         samples = _tree_samples(rows.select("id", *_inputs(columns)), row_count, trees, sample_size, seed)
         grown = sorted(samples.groupBy("tree").applyInPandas(grow, _TREE_SCHEMA).collect())
-        arrays = {name: np.array([tree[name] for tree in grown]) for name in ("feature", "cut", "path_length")}
-        return cls(tuple(columns), min(sample_size, row_count), **arrays)
+        forest = tuple(Tree(*(np.array(row[name]) for name in Tree._fields)) for row in grown)
+        return cls(tuple(columns), min(sample_size, row_count), forest)
 
     def score(self) -> Column:
         """The anomaly score minus 0.5: between -0.5 and 0.5, and higher for a stranger row."""
+        trees, typical = self.trees, expected_path_length(max(self.sample_size, 2))
 
         @F.pandas_udf("double")
         def anomaly_score(batch: pd.DataFrame) -> pd.Series:
-            typical = expected_path_length(max(self.sample_size, 2))
-            return pd.Series(2 ** (-self._mean_path_length(batch.to_numpy()) / typical) - 0.5)
+            matrix = np.ascontiguousarray(batch.to_numpy())
+            mean_length = sum(_path_lengths(tree, matrix) for tree in trees) / len(trees)
+            return pd.Series(2 ** (-mean_length / typical) - 0.5)
 
         return anomaly_score(F.struct(*_inputs(self.columns)))
 
-    def _mean_path_length(self, matrix: np.ndarray) -> np.ndarray:
-        values, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        inner_nodes = self.cut.shape[1]
-        total = np.zeros(len(matrix))
-        for feature, cut, path_length in zip(self.feature, self.cut, self.path_length, strict=True):
-            node = np.zeros(len(matrix), np.intp)
-            for _ in range(inner_nodes.bit_length()):
-                node = 2 * node + 1 + (values[row_starts + feature[node]] > cut[node])
-            total += path_length[node - inner_nodes]
-        return total / len(self.cut)
-
 
 def with_anomaly_score(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fit a forest on the rows, which should be a stored table, and add their ``anomaly_score``."""

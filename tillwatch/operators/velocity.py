@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.text import MONEY
+from tillwatch.functions.numbers import from_cents, to_cents
 from tillwatch.functions.times import DAY, HOUR, micros
 from tillwatch.operators.running import accumulate, max_before, max_so_far, sum_so_far
 from tillwatch.operators.skew import by_key_size
@@ -47,11 +47,11 @@ def with_card_velocity(transactions: DataFrame) -> DataFrame:
     return by_key_size(transactions, key, ordinary, hot).drop("sum_amt_1h")
 
 
-def _velocity_columns(previous_at: Column, day_count: Column, hour_count: Column, hour_sum: Column) -> list[Column]:
+def _velocity_columns(previous_at: Column, day_count: Column, hour_count: Column, hour_cents: Column) -> list[Column]:
     return [
         F.coalesce((F.col("at") - previous_at) / 1e6, F.lit(NO_PREVIOUS_PAYMENT)).alias("time_diff_seconds"),
         day_count.alias("count_24h"),
-        F.when(hour_count > 0, hour_sum).cast(MONEY).alias("sum_amt_1h"),
+        F.when(hour_count > 0, from_cents(hour_cents)).alias("sum_amt_1h"),
     ]
 
 
@@ -67,14 +67,14 @@ def _by_window(rows: DataFrame, key: str) -> DataFrame:
         Window.partitionBy(key).orderBy("at").rangeBetween(Window.unboundedPreceding, -micros(age))
         for age in (HOUR, DAY)
     )
-    count, total = F.count("amount"), F.sum("amount")
-    return rows.withColumn("at", F.unix_micros("txn_time")).select(
+    count, total = F.count("cents"), F.sum("cents")
+    return rows.withColumns({"at": F.unix_micros("txn_time"), "cents": to_cents(F.col("amount"))}).select(
         *rows.columns,
         *_velocity_columns(
             previous_at=F.lag("at").over(in_order),
             day_count=count.over(so_far) - count.over(over_a_day_old),
             hour_count=count.over(so_far) - count.over(over_an_hour_old),
-            hour_sum=total.over(so_far) - F.coalesce(total.over(over_an_hour_old), F.lit(0)),
+            hour_cents=total.over(so_far) - F.coalesce(total.over(over_an_hour_old), F.lit(0)),
         ),
     )
 
@@ -85,7 +85,7 @@ def _by_expiry(rows: DataFrame, key: str) -> DataFrame:
     A payment enters the totals at its own time and leaves them an hour and a day later. Trailing
     totals are then running sums over those moments, which can be cut anywhere.
     """
-    counted = F.col("amount").isNotNull().cast("int")
+    cents, counted = to_cents(F.col("amount")), F.col("amount").isNotNull().cast("int")
 
     def moment(delay: timedelta, day_sign: int, hour_sign: int) -> Column:
         enters = F.lit(not delay)
@@ -94,7 +94,7 @@ def _by_expiry(rows: DataFrame, key: str) -> DataFrame:
             enters.alias("enters"),
             (counted * day_sign).alias("day_step"),
             (counted * hour_sign).alias("hour_step"),
-            (F.col("amount") * hour_sign).alias("amount_step"),
+            (cents * hour_sign).alias("cents_step"),
             F.when(enters, F.struct(*rows.columns)).alias("payment"),
         )
 
@@ -103,7 +103,7 @@ def _by_expiry(rows: DataFrame, key: str) -> DataFrame:
         "previous_at": max_before(F.when(F.col("enters"), F.col("at"))),
         "day_count": sum_so_far(F.col("day_step")),
         "hour_count": sum_so_far(F.col("hour_step")),
-        "hour_sum": sum_so_far(F.col("amount_step")),
+        "hour_cents": sum_so_far(F.col("cents_step")),
     }
     running = accumulate(rows.select(key, "id", F.inline(moments)), [key], ["at", "enters", "id"], totals)
     return running.where("enters").select("payment.*", *_velocity_columns(**{name: F.col(name) for name in totals}))

@@ -86,7 +86,7 @@ def first_threshold_at_precision(spark: SparkSession, data_dir: str) -> DataFram
     """Each model's lowest standard threshold that is precise enough to block at; nulls if there is none."""
     sweep = metrics.confusion_at(_by_model(_labelled(spark, data_dir), [LABEL]), STANDARD_THRESHOLDS, ["model"])
     picks = sweep.groupBy("model").agg(metrics.lowest_threshold_with(tiers.BLOCK_PRECISION).alias("pick"))
-    return _listed(_for_every_model(picks.select("model", "pick.*")), "threshold")
+    return _listed(_for_every_model(picks.select("model", "pick.*")), "threshold").select("model", *_POINT)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:

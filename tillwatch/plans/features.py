@@ -17,19 +17,16 @@ from tillwatch.sources.storage import materialize, replace_table, scratch_folder
 
 def feature_inputs(data: Dataset, how: str = "inner") -> DataFrame:
     """The labelled history, cut to the columns that features need and stored for repeated reading."""
-    columns = ("id", "txn_time", "client_id", "card_id", "amount", "use_chip", *RISK_CATEGORIES, LABEL)
-    return materialize(labelled_history(data, how).select(*columns), "feature-inputs")
-
-
-def _error_free(data: Dataset) -> DataFrame:
-    return cleaning.error_free_transactions(data.transactions())
+    columns = ("txn_time", "client_id", "card_id", "amount", "use_chip", *RISK_CATEGORIES)
+    return materialize(labelled_history(data, *columns, how=how), "feature-inputs")
 
 
 def basic_table(data: Dataset) -> DataFrame:
     """The training table of the basic feature set."""
     clear_labels, _ = split_unclear_labels(data.labels())
-    rows = materialize(_error_free(data).select("id", "client_id", "card_id", "amount", "merchant_state"), "error-free")
-    return features.BASIC.training_table(features.basic_features(rows, clear_labels, data.master_data()))
+    rows = cleaning.error_free_transactions(data.transactions(), ["client_id", "card_id", "amount", "merchant_state"])
+    rows = features.basic_features(materialize(rows, "error-free"), clear_labels, data.master_data())
+    return features.BASIC.training_table(rows)
 
 
 def deployed_table(data: Dataset) -> DataFrame:
@@ -62,13 +59,13 @@ def category_risk_maps(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes them with the overall rate to ``risk_maps``, for ``RiskMaps.load``.
     """
     output_dir = output_dir or scratch_folder(spark, "risk")
-    return RiskMaps.fit(labelled_history(Dataset(spark, data_dir)), location=f"{output_dir}/risk_maps").rates()
+    history = labelled_history(Dataset(spark, data_dir), *RISK_CATEGORIES)
+    return RiskMaps.fit(history, location=f"{output_dir}/risk_maps").rates()
 
 
 def apply_risk_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the unlabelled transactions by the labelled ones, with the overall rate for unseen categories."""
-    history = labelled_history(Dataset(spark, data_dir), how="left").select("id", *RISK_CATEGORIES, LABEL)
-    history = materialize(history, "history")
+    history = materialize(labelled_history(Dataset(spark, data_dir), *RISK_CATEGORIES, how="left"), "history")
     risk = RiskMaps.fit(history.where(F.col(LABEL).isNotNull()))
     rated = features.with_risk_rates(history.where(F.col(LABEL).isNull()), risk)
     return rated.select("id", "mcc_risk", "state_risk", "zip_risk")
@@ -76,7 +73,7 @@ def apply_risk_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index and the frequency of each merchant state among the error-free transactions."""
-    return state_codes(_error_free(Dataset(spark, data_dir)))
+    return state_codes(cleaning.error_free_transactions(Dataset(spark, data_dir).transactions(), ["merchant_state"]))
 
 
 def features_v1_basic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

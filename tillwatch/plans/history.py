@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,14 @@ from tillwatch.sources.master import CLIENT_MONEY_COLUMNS
 from tillwatch.sources.storage import materialize, replace_table, scratch_folder
 
 
-def usable_history(data: Dataset) -> DataFrame:
-    """Each transaction that has a time, a client and a card, once and typed."""
-    return cleaning.usable_transactions(data.transactions())
+def usable_history(data: Dataset, *columns: str) -> DataFrame:
+    """The id and the named typed columns of each transaction that has a time, a client and a card."""
+    return cleaning.usable_transactions(data.transactions(), columns)
 
 
-def labelled_history(data: Dataset, how: str = "inner") -> DataFrame:
-    """The usable transactions that have a label, or with a left join all of them."""
-    return enrichment.with_labels(usable_history(data), data.labels(), how)
+def labelled_history(data: Dataset, *columns: str, how: str = "inner") -> DataFrame:
+    """The same with the label, for the transactions that have one, or with a left join for all."""
+    return enrichment.with_labels(usable_history(data, *columns), data.labels(), how)
 
 
 def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
 def enrich_labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled transaction with its label, its client's profile and that client's own card."""
     data = Dataset(spark, data_dir)
-    return enrichment.with_client_and_own_card(labelled_history(data), data.master_data()).select(
+    history = labelled_history(data, "client_id", "card_id")
+    return enrichment.with_client_and_own_card(history, data.master_data()).select(
         "id",
         LABEL,
         "client_found",
@@ -63,7 +66,7 @@ def enrich_labelled_transactions(spark: SparkSession, data_dir: str) -> DataFram
 def transaction_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's own fraud signals: limit use, income share, swiped chip, night hour and PIN age."""
     data = Dataset(spark, data_dir)
-    history = usable_history(data)
+    history = materialize(usable_history(data, "txn_time", "client_id", "card_id", "amount", "use_chip"), "history")
     return features.with_risk_signals(history, data.master_data(), features.latest_year(history)).select(
         "id", "amount", "utilization_ratio", "amount_income_ratio", "tech_mismatch", "hour", "is_night", "pin_years_gap"
     )
@@ -71,7 +74,7 @@ def transaction_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every transaction, its client's time since the last payment, 24-hour count and one-hour spending."""
-    history = usable_history(Dataset(spark, data_dir)).select("id", "client_id", "txn_time", "amount")
+    history = usable_history(Dataset(spark, data_dir), "client_id", "txn_time", "amount")
     return velocity.with_client_velocity(materialize(history, "history")).select(
         "id", "client_id", "txn_time", *velocity.VELOCITY_COLUMNS
     )
@@ -79,7 +82,7 @@ def client_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every transaction, its card's time since the last payment and 24-hour count."""
-    history = usable_history(Dataset(spark, data_dir)).select("id", "card_id", "txn_time", "amount")
+    history = usable_history(Dataset(spark, data_dir), "card_id", "txn_time", "amount")
     return velocity.with_card_velocity(materialize(history, "history")).select(
         "id", "card_id", "txn_time", "time_diff_seconds", "count_24h"
     )
@@ -87,10 +90,9 @@ def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_per_card_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction with the lowest id for each card and instant, and how many shared that instant."""
-    history = usable_history(Dataset(spark, data_dir)).select(
-        "card_id", "txn_time", "id", "client_id", F.col("signed_amount").alias("amount")
-    )
-    return cleaning.first_per_key(history, ["card_id", "txn_time"], "id", txn_cnt=F.count("*"))
+    history = usable_history(Dataset(spark, data_dir), "card_id", "txn_time", "client_id", "signed_amount")
+    firsts = cleaning.first_per_key(history, ["card_id", "txn_time"], "id", txn_cnt=F.count("*"))
+    return firsts.withColumnRenamed("signed_amount", "amount")
 
 
 def history_reference_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,15 +122,16 @@ def merchant_hourly_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     a twentieth of the card's limit. Rejected payments are counted but never scored.
     """
     data = Dataset(spark, data_dir)
-    payments = usable_history(data).where(F.col("amount").isNotNull())
+    history = usable_history(data, "txn_time", "client_id", "card_id", "merchant_id", "signed_amount", "errors")
+    payments = history.where(F.col("signed_amount").isNotNull())
     gated = enrichment.validity_gate(payments, data.master_data(), F.col("errors").isNotNull(), ["credit_limit"])
-    kept = ("id", "client_id", "merchant_id", "txn_time", "amount", "signed_amount", "credit_limit", "is_valid")
-    gated = materialize(gated.select(*kept), "gated")
+    kept = ("id", "client_id", "merchant_id", "txn_time", "signed_amount", "credit_limit", "is_valid")
+    gated = materialize(gated.select(*kept), "gated").withColumn("amount", F.abs("signed_amount"))
 
     spent, amount = F.col("sum_amt_1h"), F.col("amount")
     limit = F.when(F.col("credit_limit") > 0, F.col("credit_limit")).otherwise(1)
     scored = velocity.with_client_velocity(gated.where("is_valid")).withColumns(
-        {TIER1: ratio(spent, spent + 2), TIER2: ratio(amount, amount + limit / 20)}
+        {TIER1: ratio(spent, spent + 2), TIER2: ratio(amount, amount + limit * Decimal("0.05"))}
     )
     decided = scored.unionByName(gated.where(~F.col("is_valid")), allowMissingColumns=True)
     totals = by_window_and_merchant(decided, "txn_time", HOUR).agg(

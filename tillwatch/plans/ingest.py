@@ -40,8 +40,11 @@ def ingest_transaction_export(spark: SparkSession, data_dir: str, output_dir: st
 def preview_events(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The events of the lowest transaction ids, to look at before publishing."""
     publishable, _ = events.split_publishable(Dataset(spark, data_dir).transactions())
-    lowest_ids = publishable.select("id").distinct().orderBy("id").limit(count)
-    first = publishable.join(F.broadcast(lowest_ids), "id", "left_semi").distinct()
+    # The lowest ids of any so many buckets bound the answer, which saves shuffling the whole history.
+    bucket_minima = publishable.groupBy(F.shiftright(F.hash("id"), 24)).agg(F.min("id").alias("id"))
+    lowest = bucket_minima.orderBy("id").take(count)
+    candidates = publishable.where(F.col("id") <= lowest[-1]["id"]) if len(lowest) == count else publishable
+    first = candidates.distinct().orderBy("id").limit(count)
     return first.select(F.row_number().over(Window.orderBy("id")).alias("row_no"), *EVENT_FIELDS)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import sampling
-from tillwatch.operators.enrichment import LABEL
 from tillwatch.plans.history import labelled_history
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.storage import materialize
@@ -14,7 +13,7 @@ CONSTANT_FRAUD_WEIGHT = 25
 
 
 def _labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(labelled_history(Dataset(spark, data_dir)).select("id", LABEL), "labelled-ids")
+    return materialize(labelled_history(Dataset(spark, data_dir)), "labelled-ids")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

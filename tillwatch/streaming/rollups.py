@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tillwatch.streaming.runner import MicroBatch, Run
 
 LATENESS = "5 minutes"
 
+_ROWS_PER_FILE = 250_000
+
 # A new watermark starts at 1970, and would call older events late in the very first batch. So time
 # is moved on by whole days, past any such date, while it is being windowed.
 _ERA = timedelta(days=800_000)
@@ -64,8 +67,10 @@ def start_rollups(
         changed = batch.rows.withColumn("updated_at", F.current_timestamp()).persist()
         try:
             # Counting also runs a batch without rows, in which Spark drops the closed windows.
-            if changed.count():
-                for_each(spark, tables, lambda grain: tables[grain].upsert(changed.where(F.col("grain") == grain)))
+            files = math.ceil(changed.count() / _ROWS_PER_FILE)
+            if files:
+                merged = changed.coalesce(files)
+                for_each(spark, tables, lambda grain: tables[grain].upsert(merged.where(F.col("grain") == grain)))
         finally:
             changed.unpersist()
 
