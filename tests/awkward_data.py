@@ -37,7 +37,7 @@ MISSING = [None, "", "  "]
 MONEY = ["$0", "$-1", "-$77", "$1,234.50", " $8.5 ", "$800", "$1", "$200000", "$0.01", "$1,500,000.99", "$3"]
 BAD_MONEY = ["USD 12.50", "$1.234", "1e3", "$5.", "+5", "$5\n", "1234567890123", "$", *MISSING]
 ZIPS = ["731", "00731", "731.0", "731.00", "0", " 731", "-731", "1234567890", "K1-2Q", *MISSING]
-STATES = ["XD", "xd", "XD ", "Online", "Unknown", "Éire", "*", "$", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", *MISSING]
+STATES = ["XD", "xd", "XD ", "Online", "Unknown", "É", "*", "$", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", *MISSING]
 CHIP_USES = ["Swipe Transaction", "Swipe Transaction ", "swipe transaction", "Chip Transaction", *MISSING]
 FREE_TEXT = ['1 "Elm", Apt. $5', " outer ", "two\nlines", "cr\r\nlf", "back\\slash\\", '"', "#1", "ü", "\t", *MISSING]
 BAD_TIMES = [
@@ -195,7 +195,7 @@ def write_awkward_data(folder: Path, seed: int = 5) -> None:
         "payment_cards": map(make.card, range(30)),
         "merchants": map(make.merchant, range(40)),
         "state_boundaries": enumerate(shapes),
-        "export_lines": [(line_id, f"export_{line_id // 100}.csv", make.export_line(line_id)) for line_id in range(300)],
+        "export_lines": [(line, f"export_{line // 100}.csv", make.export_line(line)) for line in range(300)],
         "raw_messages": map(make.message, range(400)),
         "scored_messages": map(make.message, range(280)),
         "holdout_scores": map(make.holdout_row, range(300)),

@@ -20,8 +20,8 @@ from tillwatch.streaming.runner import MicroBatch, Run, wait_for
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.schema.names, types, strict=True)))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

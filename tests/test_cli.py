@@ -11,7 +11,7 @@ from tillwatch.cli import build_parser, main, plans
 from tillwatch.operators.encodings import RiskMaps
 from tillwatch.operators.features import DEPLOYED
 from tillwatch.operators.rollups import read_all_grains, rollup_tables
-from tillwatch.plans import history_sql, ingest_sql, logs_sql, sampling_sql, streams_sql
+from tillwatch.plans import history_sql, ingest, ingest_sql, logs_sql, sampling_sql, streams_sql
 from tillwatch.sources.dataset import Dataset
 
 
@@ -52,6 +52,13 @@ def test_every_transaction_is_published_or_set_aside_once(spark, awkward_dir, tm
     assert published + set_aside == Dataset(spark, awkward_dir).transactions().count()
 
 
+def test_another_batch_of_events_follows_the_first_in_the_log(spark, awkward_dir, tmp_path):
+    for batch in ("january", "february"):
+        published = ingest.publish_transaction_events(spark, awkward_dir, str(tmp_path), batch=batch)
+    positions = Dataset(spark, str(tmp_path)).raw_log().read(spark).select("seq").distinct()
+    assert positions.count() == published.count() == 2 * run_sql(ingest_sql.PUBLISHED_EVENTS, awkward_dir).num_rows
+
+
 @pytest.mark.parametrize(
     ("plan", "tables"),
     [

@@ -163,6 +163,7 @@ def test_anomaly_scores_are_repeatable_and_single_out_the_outlier(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 2, 300])
 def test_anomaly_scores_of_few_or_equal_rows_stay_in_range(spark, size):
-    scores = rows_of(with_anomaly_score(spark.range(size).withColumn("size", F.lit(math.nan)), ["size"]), "anomaly_score")
+    rows = spark.range(size).withColumn("size", F.lit(math.nan))
+    scores = rows_of(with_anomaly_score(rows, ["size"]), "anomaly_score")
     assert len(scores) == size
     assert all(-0.5 <= score <= 0.5 for (score,) in scores)

@@ -41,10 +41,16 @@ def test_a_payload_is_parsed_once_however_many_fields_are_filtered_on(spark, dat
     assert plan_of(events.well_formed(events.decode_raw(data.raw_log().read(spark)))).count("from_json") == 1
 
 
-def test_cleaning_reads_only_the_columns_asked_for_and_does_not_sort(data, plan_of):
-    plan = plan_of(cleaning.usable_transactions(data.transactions(), ["amount"]), "formatted")
+def test_cleaning_reads_only_the_columns_that_are_used(data, plan_of):
+    plan = plan_of(history.usable_history(data, "amount"), "formatted")
     assert "ReadSchema: struct<id:bigint,txn_date:string,client_id:bigint,card_id:bigint,amount:string>" in plan
-    assert "Sort" not in plan
+
+
+def test_copies_are_dropped_before_a_shuffle_that_the_label_join_reuses(spark, data, plan_of):
+    with settings(spark, as_if_large(hot_key_rows=0)):
+        plan = plan_of(history.labelled_history(data, "amount", "zip"))
+    assert "row_number(), 1, Partial" in plan
+    assert plan.count("Exchange") == 2
 
 
 def test_velocity_of_ordinary_clients_takes_one_shuffle_and_one_sort(data, plan_of):

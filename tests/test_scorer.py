@@ -71,7 +71,8 @@ def test_batch_sizes_and_crashes_change_no_decision(spark, decisions, sample_dir
 def test_rescoring_the_history_gives_the_live_decisions(spark, awkward_dir, model_dir, tmp_path):
     data, folder = Dataset(spark, awkward_dir), str(tmp_path)
     sent = Dataset(spark, folder)
-    data.transactions().distinct().coalesce(1).sortWithinPartitions("id").write.parquet(sent.location("card_transactions"))
+    in_id_order = data.transactions().distinct().coalesce(1).sortWithinPartitions("id")
+    in_id_order.write.parquet(sent.location("card_transactions"))
     ingest.publish_transaction_events(spark, folder, output_dir=folder)
     wait_for(start_scorer(spark, sent.raw_log(), data, model_dir, sent.scored_log(), folder, Run(f"{folder}/progress")))
     rescored = logs.rescore_with_deployed_models(spark, awkward_dir, model_dir)
@@ -106,7 +107,8 @@ def test_live_and_backlog_runs_on_a_warehouse_agree(spark, tiny_dir, model_dir,
     raw, scored = data.raw_log(), FolderLog(live.path("scored"))
     main(["system", backlog.location, "--raw", raw.location, "--scored", backlog.path("scored"), "--models", model_dir])
 
-    queries = start_system(spark, raw, backlog, model_dir, scored, live.location, Run(live.path("progress"), "1 second"))
+    run = Run(live.path("progress"), interval="1 second")
+    queries = start_system(spark, raw, backlog, model_dir, scored, live.location, run)
     try:
         # The first wait for a consumer can end on a look at the log from before the scorer published.
         for query in queries * 2:

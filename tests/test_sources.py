@@ -100,6 +100,13 @@ def test_csv_is_read_by_column_name(spark, tmp_path, header, line_end):
     assert rows_of(read_csv(spark, str(file), PAIR)) == [(1, ' a, "b"\nü '), (3, None), (None, "#c\\")]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_csv_folder_may_mix_files_with_and_without_a_byte_order_mark(spark, tmp_path, multiline):
+    for key, encoding in enumerate(["utf-8", "utf-8-sig", "utf-8"]):
+        (tmp_path / f"part-{key}.csv").write_text(f"key,value\n{key}.0,ü\n", encoding=encoding)
+    assert rows_of(read_csv(spark, str(tmp_path), PAIR, multiline)) == [(0, "ü"), (1, "ü"), (2, "ü")]
+
+
 def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
     (tmp_path / "pairs.csv").write_text("key\n1\n")
     with pytest.raises(ValueError, match="lacks the columns value"):

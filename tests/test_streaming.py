@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from tillwatch.sources.literals import literal_table
 from tillwatch.sources.message_log import FolderLog
 from tillwatch.streaming import intake
 from tillwatch.streaming.ledger import BATCH_COUNTS, ORPHANS, start_ledger
-from tillwatch.streaming.replay import deliver_in_parts
+from tillwatch.streaming.replay import deliver_by_day, deliver_in_parts
 from tillwatch.streaming.rollups import start_rollups
 from tillwatch.streaming.runner import Run, wait_for
 
@@ -160,3 +161,12 @@ def test_a_replay_in_parts_delivers_every_message_once_and_in_order(spark, tmp_p
         for _ in deliver_in_parts(terminal.log.read(spark), inbox, parts=3)
     ]
     assert delivered == ["ab", "abcd", "abcdefg"]
+
+
+@pytest.mark.parametrize("deliver", [deliver_by_day, partial(deliver_in_parts, parts=2)])
+def test_replaying_a_grown_archive_delivers_just_the_new_messages(spark, tmp_path, terminal, deliver):
+    inbox = FolderLog(str(tmp_path / "inbox"))
+    for payloads in ("abc", "de"):
+        terminal.send(*payloads)
+        list(deliver(terminal.log.read(spark), inbox))
+    assert rows_of(inbox.read(spark)) == rows_of(terminal.log.read(spark))

@@ -115,8 +115,9 @@ def test_only_homes_strictly_inside_a_state_are_mapped(spark, direction):
     def polygon(*rings: list) -> list:
         return [ring[::direction] for ring in rings]
 
+    with_two_lakes, island = polygon(square(0, 9), square(1, 5), square(4, 6)), polygon(square(2, 3))
     shapes = [
-        feature("BB", "Lakes", "MultiPolygon", [polygon(square(0, 9), square(1, 5), square(4, 6)), polygon(square(2, 3))]),
+        feature("BB", "Lakes", "MultiPolygon", [with_two_lakes, island]),
         feature("AA", "Notch", "Polygon", polygon([[8, 0], [16, 0], [16, 8], [12, 4], [8, 8], [8, 0]])),
     ]
     homes = {
@@ -141,4 +142,5 @@ def test_only_homes_strictly_inside_a_state_are_mapped(spark, direction):
         literal_table(spark, clients, "id string, longitude double, latitude double"),
         geo.state_shapes(literal_table(spark, enumerate(shapes), "feature_no bigint, feature string")),
     )
-    assert dict(rows_of(mapped, "client_id", "state_code")) == {name: home[2] for name, home in homes.items() if home[2]}
+    expected = {name: state for name, (_, _, state) in homes.items() if state}
+    assert dict(rows_of(mapped, "client_id", "state_code")) == expected

@@ -31,8 +31,20 @@ from tillwatch.streaming.scorer import start_scorer
 from tillwatch.streaming.system import start_system
 from tillwatch.warehouse import Warehouse
 
-_PLAN_MODULES = (customers, ingest, history, features, sampling, training, searches, experiments, evaluation, streams, logs)
-_LOG_HELP = "a folder, or kafka://<servers>/<topic>[?latest]"
+_PLAN_MODULES = (
+    customers,
+    ingest,
+    history,
+    features,
+    sampling,
+    training,
+    searches,
+    experiments,
+    evaluation,
+    streams,
+    logs,
+)
+_LOG_FORMS = "a folder, or kafka://<servers>/<topic>[?latest]"
 
 
 def plans() -> dict[str, Callable[..., DataFrame]]:
@@ -120,24 +132,29 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     _add_plans(commands.add_parser("run", help="Run a job or report over a data folder."))
 
-    for handler in (_bootstrap, _compact, _scorer, _ledger, _rollups, _system):
-        command = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
+    live, scoring, consuming = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    live.add_argument("--scored", type=open_log, required=True, help=f"the log of decisions: {_LOG_FORMS}")
+    live.add_argument("--progress", help="where to resume from; default: <warehouse>/progress")
+    live.add_argument("--interval", help="keep running, with a batch every '10 seconds', say")
+    scoring.add_argument("--raw", type=open_log, required=True, help=f"the log of payments: {_LOG_FORMS}")
+    scoring.add_argument("--models", required=True, help="the folder of a saved two-tier model")
+    consuming.add_argument("--inverted-validity", action="store_true", help="is_valid marks rejected payments")
+
+    def add_command(name: str, handler: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=options, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         command.add_argument("warehouse", help="the warehouse folder")
-        if handler is _bootstrap:
-            command.add_argument("source_dir", help="the folder with the three master CSV files and the GeoJSON file")
-        if handler in (_scorer, _system):
-            command.add_argument("--raw", type=open_log, required=True, help=_LOG_HELP)
-            command.add_argument("--models", required=True, help="the folder of a saved two-tier model")
-        if handler in (_scorer, _ledger, _rollups, _system):
-            command.add_argument("--scored", type=open_log, required=True, help=_LOG_HELP)
-            command.add_argument("--progress", help="where to resume from; default: <warehouse>/progress")
-            command.add_argument("--interval", help="keep running, with a batch every '10 seconds', say")
-        if handler in (_ledger, _rollups):
-            command.add_argument("--inverted-validity", action="store_true", help="is_valid marks rejected payments")
-        if handler is _rollups:
-            command.add_argument("--lateness", default=LATENESS, help="how long windows stay open; default: %(default)s")
-            command.add_argument("--by-arrival", action="store_true", help="window by processing time")
+        return command
+
+    bootstrap = add_command("bootstrap", _bootstrap)
+    bootstrap.add_argument("source_dir", help="the folder with the three master CSV files and the GeoJSON file")
+    add_command("compact", _compact)
+    add_command("system", _system, live, scoring)
+    add_command("scorer", _scorer, live, scoring)
+    add_command("ledger", _ledger, live, consuming)
+    rollups = add_command("rollups", _rollups, live, consuming)
+    rollups.add_argument("--lateness", default=LATENESS, help="how long windows stay open; default: %(default)s")
+    rollups.add_argument("--by-arrival", action="store_true", help="window by processing time")
     return parser
 
 

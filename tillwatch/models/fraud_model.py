@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -29,11 +30,11 @@ _MANIFEST = "numeric array<string>, categorical array<string>, scores array<stri
 def _training_vectors(labelled: DataFrame, features: FeatureSet, row_count: int) -> DataFrame:
     """The vectors, checkpointed for the many passes of training.
 
-    MLlib draws its random numbers by partition and position, so both are fixed by the ids.
+    Each pass pays for every task, so partitions grow in size as well as in number. MLlib draws its
+    random numbers by partition and position, so both follow from the rows alone.
     """
     shared_folder(labelled.sparkSession)
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(row_count // _MIN_ROWS_PER_TASK, cores), row_count // _MAX_ROWS_PER_TASK, 1)
+    partitions = math.ceil(max(math.sqrt(row_count / _MIN_ROWS_PER_TASK), row_count / _MAX_ROWS_PER_TASK))
     vectors = out_of_fold_vectors(labelled, features).select("id", LABEL, VECTOR)
     return vectors.repartition(partitions, "id").sortWithinPartitions("id").checkpoint()
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import blank_to_null, code_category, first_reason, or_default, read_code, read_money
@@ -23,34 +21,43 @@ def _quarantine_reason() -> Column:
     )
 
 
-def typed_transactions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def once_per_id(rows: DataFrame) -> DataFrame:
+    """One row for each id, where rows that share an id are copies.
+
+    Spark applies a filter on the row number before the shuffle too, so an id with very many copies
+    sends one row per task. Unlike ``distinct``, this leaves the rows partitioned and sorted by id,
+    which a join with the labels reuses. ``dropDuplicates`` is much slower on text columns.
+    """
+    copy_no = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    return rows.withColumn("copy_no", copy_no).where(F.col("copy_no") == 1).drop("copy_no")
+
+
+def typed_transactions(raw: DataFrame) -> DataFrame:
     """Every transaction once, with typed time and money and one spelling for each category.
 
     ``amount`` is absolute, so that a refund counts by its size; ``signed_amount`` keeps the sign.
-    Name the ``columns`` that are needed besides ``id``, and no others are read or shuffled.
     """
     signed_amount = read_money(F.col("amount"))
-    typed = {
-        "txn_time": read_time(F.col("txn_date")),
-        "client_id": F.col("client_id"),
-        "card_id": F.col("card_id"),
-        "merchant_id": F.col("merchant_id"),
-        "signed_amount": signed_amount,
-        "amount": F.abs(signed_amount),
-        "use_chip": or_default(F.col("use_chip")),
-        "merchant_state": or_default(F.col("merchant_state"), ONLINE),
-        "zip": code_category(read_code(F.col("zip"))),
-        "mcc": code_category(F.col("mcc")),
-        "errors": blank_to_null(F.col("errors")),
-    }
-    # Rows with one id are copies, so comparing whole rows is the same as dropDuplicates on the id.
-    # It is a hash aggregate, though, where that would sort both before and after the shuffle.
-    return raw.select("id", *[typed[name].alias(name) for name in (typed if columns is None else columns)]).distinct()
-
-
-def usable_transactions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    typed = raw.select(
+        "id",
+        read_time(F.col("txn_date")).alias("txn_time"),
+        "client_id",
+        "card_id",
+        "merchant_id",
+        signed_amount.alias("signed_amount"),
+        F.abs(signed_amount).alias("amount"),
+        or_default(F.col("use_chip")).alias("use_chip"),
+        or_default(F.col("merchant_state"), ONLINE).alias("merchant_state"),
+        code_category(read_code(F.col("zip"))).alias("zip"),
+        code_category(F.col("mcc")).alias("mcc"),
+        blank_to_null(F.col("errors")).alias("errors"),
+    )
+    return once_per_id(typed)
+
+
+def usable_transactions(raw: DataFrame) -> DataFrame:
     """The typed transactions that have a time, a client and a card, which every feature needs."""
-    return typed_transactions(raw.where(_quarantine_reason().isNull()), columns)
+    return typed_transactions(raw.where(_quarantine_reason().isNull()))
 
 
 def unusable_transactions(raw: DataFrame) -> DataFrame:
@@ -58,9 +65,9 @@ def unusable_transactions(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", _quarantine_reason()).where(F.col("reason").isNotNull())
 
 
-def error_free_transactions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def error_free_transactions(raw: DataFrame) -> DataFrame:
     """The typed transactions that went through without an error, usable or not."""
-    return typed_transactions(raw.where(blank_to_null(F.col("errors")).isNull()), columns)
+    return typed_transactions(raw.where(blank_to_null(F.col("errors")).isNull()))
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: str, **aggregates: Column) -> DataFrame:

@@ -231,7 +231,8 @@ BEST_TRIALS = f"""
 WITH {_TRIALS}, {_CURVE},
 candidates AS (
     SELECT model AS trial, threshold, unnest(['recall_at_precision', 'precision_at_recall', 'f1']) AS objective,
-           unnest([CASE WHEN tp >= 99 * fp THEN recall END, CASE WHEN 3 * tp >= 97 * fn THEN "precision" END, f1]) AS rate
+           unnest([CASE WHEN tp >= 99 * fp THEN recall END,
+                   CASE WHEN 3 * tp >= 97 * fn THEN "precision" END, f1]) AS rate
     FROM curve WHERE tp + fn > 0
 ),
 best AS (

@@ -24,9 +24,9 @@ def feature_inputs(data: Dataset, how: str = "inner") -> DataFrame:
 def basic_table(data: Dataset) -> DataFrame:
     """The training table of the basic feature set."""
     clear_labels, _ = split_unclear_labels(data.labels())
-    rows = cleaning.error_free_transactions(data.transactions(), ["client_id", "card_id", "amount", "merchant_state"])
-    rows = features.basic_features(materialize(rows, "error-free"), clear_labels, data.master_data())
-    return features.BASIC.training_table(rows)
+    error_free = cleaning.error_free_transactions(data.transactions())
+    rows = materialize(error_free.select("id", "client_id", "card_id", "amount", "merchant_state"), "error-free")
+    return features.BASIC.training_table(features.basic_features(rows, clear_labels, data.master_data()))
 
 
 def deployed_table(data: Dataset) -> DataFrame:
@@ -73,7 +73,7 @@ def apply_risk_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index and the frequency of each merchant state among the error-free transactions."""
-    return state_codes(cleaning.error_free_transactions(Dataset(spark, data_dir).transactions(), ["merchant_state"]))
+    return state_codes(cleaning.error_free_transactions(Dataset(spark, data_dir).transactions()))
 
 
 def features_v1_basic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

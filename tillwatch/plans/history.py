@@ -21,7 +21,7 @@ from tillwatch.sources.storage import materialize, replace_table, scratch_folder
 
 def usable_history(data: Dataset, *columns: str) -> DataFrame:
     """The id and the named typed columns of each transaction that has a time, a client and a card."""
-    return cleaning.usable_transactions(data.transactions(), columns)
+    return cleaning.usable_transactions(data.transactions()).select("id", *columns)
 
 
 def labelled_history(data: Dataset, *columns: str, how: str = "inner") -> DataFrame:

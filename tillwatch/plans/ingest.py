@@ -49,13 +49,13 @@ def preview_events(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
 
 
 def publish_transaction_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, log: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, log: str | None = None, batch: str = "history"
 ) -> DataFrame:
     """Publish every row of the history as a JSON event keyed by client, and return what the log then holds.
 
     The ``log`` is ``raw_messages.parquet`` in the output folder unless another is named. Rows that
-    cannot become an event are set aside in ``unpublishable_transactions``. A folder log takes the
-    history once, however often the job runs.
+    cannot become an event are set aside in ``unpublishable_transactions``. A folder log takes each
+    ``batch`` name once, so a rerun is harmless and another history needs another name.
     """
     output_dir = output_dir or storage.scratch_folder(spark, "publish")
     target = open_log(log or f"{output_dir}/raw_messages.parquet")
@@ -63,6 +63,6 @@ def publish_transaction_events(
     storage.replace_table(set_aside, f"{output_dir}/unpublishable_transactions")
 
     # Nothing is shuffled before the numbering, so a retried task gives its rows the same numbers.
-    in_file_order = publishable.withColumn("seq", F.monotonically_increasing_id())
-    target.publish(events.encode_messages(in_file_order, EVENT_FIELDS, key="client_id"), "history")
+    in_file_order = publishable.withColumn("seq", target.next_seq(spark) + F.monotonically_increasing_id())
+    target.publish(events.encode_messages(in_file_order, EVENT_FIELDS, key="client_id"), batch)
     return events.decode_messages(target.read(spark), _EVENT_AS_SENT).select("msg_key", *EVENT_FIELDS)

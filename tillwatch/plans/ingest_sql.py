@@ -15,7 +15,8 @@ _FIELD_AFTER_COMMA = ',("(?:[^"]|"")*"|[^,]*)'
 EXPORT_TRANSACTIONS = f"""
 WITH records AS (
     SELECT line_id,
-           [CASE WHEN starts_with(field, '{_QUOTE}') THEN replace(field[2:-2], '{_QUOTE * 2}', '{_QUOTE}') ELSE field END
+           [CASE WHEN starts_with(field, '{_QUOTE}')
+                 THEN replace(field[2:-2], '{_QUOTE * 2}', '{_QUOTE}') ELSE field END
             FOR field IN regexp_extract_all(',' || line_text, '{_FIELD_AFTER_COMMA}', 1)] AS fields
     FROM export_lines
     WHERE len(string_split(line_text, '{_QUOTE}')) % 2 = 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import BUSINESS_ZONE, calendar_date, read_time
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators import events, ledger, rollups
-from tillwatch.operators.cleaning import first_per_key
+from tillwatch.operators.cleaning import first_per_key, once_per_id
 from tillwatch.operators.features import SERVING_ATTRIBUTES
 from tillwatch.operators.live_velocity import history_entries, with_live_velocity
 from tillwatch.operators.rollups import ROLLUP_FIELDS
@@ -97,6 +97,6 @@ def rescore_with_deployed_models(spark: SparkSession, data_dir: str, model_dir:
     model = FraudModel.load(spark, two_tier_model_dir(data, model_dir))
     sent, _ = events.split_publishable(data.transactions())
     received = sent.withColumns({"seq": F.col("id"), "order_time": read_time(F.col("order_time"))})
-    received = received.dropna(subset=["order_time"]).dropDuplicates(["id"])
+    received = once_per_id(received.dropna(subset=["order_time"]))
     gated = materialize(events.gate_events(received, data.master_data(), SERVING_ATTRIBUTES), "gated")
     return decide(_as_on_arrival(gated.where("is_valid")), gated.where(~F.col("is_valid")), model).drop("seq")

@@ -19,7 +19,8 @@ def money(text: str) -> str:
 
 def instant(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN TRY_CAST({text} AS TIMESTAMP) END"
+    is_time = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {is_time} THEN TRY_CAST({text} AS TIMESTAMP) END"
 
 
 def code(text: str) -> str:

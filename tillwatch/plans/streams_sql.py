@@ -27,7 +27,8 @@ def _decoded(log: str) -> str:
     in_range = f"CASE WHEN abs(TRY_CAST({amount} AS DOUBLE)) < 1e12 THEN TRY_CAST({amount} AS DECIMAL(18,2)) END"
     return f"""
 decoded AS (
-    SELECT seq, appended_at::TIMESTAMP AS appended_at, payload, coalesce(json_type(body) = 'OBJECT', false) AS is_object,
+    SELECT seq, appended_at::TIMESTAMP AS appended_at, payload,
+           coalesce(json_type(body) = 'OBJECT', false) AS is_object,
            {sql.instant("(body ->> '$.order_time')")} AS order_time,
            {", ".join(map(_integer, ("id", "client_id", "card_id", "merchant_id", "order_id")))},
            {_if_type("amount", "'BIGINT', 'UBIGINT', 'DOUBLE'", in_range)},

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.sources import schemas, storage
-from tillwatch.sources.files import read_table
+from tillwatch.sources.files import read_csv
 from tillwatch.sources.master import MasterData
 from tillwatch.sources.message_log import FolderLog
 
+# As CSV, these may have line breaks inside values. The others may not, so that their files can be split.
+_FREE_TEXT_TABLES = ("cardholders", "payment_cards", "merchants", "state_boundaries")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -29,7 +32,10 @@ class Dataset:
         return csv if not storage.exists(self.spark, parquet) and storage.exists(self.spark, csv) else parquet
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return read_table(self.spark, self.location(table), schema)
+        location = self.location(table)
+        if location.endswith(".csv"):
+            return read_csv(self.spark, location, schema, multiline=table in _FREE_TEXT_TABLES)
+        return self.spark.read.schema(schema).parquet(location)
 
     def transactions(self) -> DataFrame:
         """The payment history. Rows that share an id are exact copies."""

@@ -1,37 +1,37 @@
-"""Readers for the files that arrive from other systems: CSV, Parquet and GeoJSON."""
+"""Readers for the files that arrive from other systems: CSV and GeoJSON."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tillwatch.sources import storage
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def _as_declared(field: StructField) -> Column:
+    text = F.col(field.name)
+    # Some exporters write a whole-number column with gaps as floats.
+    value = F.regexp_replace(text, r"\.0\z", "") if isinstance(field.dataType, IntegralType) else text
+    return value.try_cast(field.dataType).alias(field.name)
+
+
+def read_csv(spark: SparkSession, location: str, schema: StructType, multiline: bool = True) -> DataFrame:
     """Read headered UTF-8 CSV by column name, from one file or a folder of files with one header.
 
-    Columns may come in any order and quoted values may span lines, which makes each file one task:
-    deliver a large table as many files. A value that does not fit its declared type is null.
+    Columns may come in any order, and a value that does not fit its declared type is null. With
+    ``multiline``, quoted values may span lines, but a file cannot be split among tasks.
     """
-    text = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False, encoding="UTF-8")
+    text = spark.read.csv(location, header=True, multiLine=multiline, escape='"', enforceSchema=False)
     if not text.columns:
         return spark.createDataFrame([], schema)
     text = text.toDF(*[name.lstrip(BYTE_ORDER_MARK).strip('" ') for name in text.columns])
     absent = [name for name in schema.names if name not in text.columns]
     if absent:
         raise ValueError(f"{location} lacks the columns {', '.join(absent)}")
-    return text.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
-
-
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a table with its declared schema: CSV if the location ends in ``.csv``, else Parquet."""
-    if location.rstrip("/").endswith(".csv"):
-        return read_csv(spark, location, schema)
-    return spark.read.schema(schema).parquet(location)
+    return text.select(*map(_as_declared, schema))
 
 
 def read_geojson_features(spark: SparkSession, location: str) -> DataFrame:

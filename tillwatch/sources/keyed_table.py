@@ -78,6 +78,9 @@ class KeyedTable:
 
     def _current(self) -> tuple[int, int]:
         """The latest generation and the number of its versions."""
-        folders = storage.matching_paths(self.spark, f"{self.location}/generation=*/version=*")
-        numbers = [re.search(r"generation=(\d+)/version=(\d+)$", folder).groups() for folder in folders]
-        return max(((int(generation), int(version) + 1) for generation, version in numbers), default=(0, 0))
+        generation = max(self._numbers("generation=*/version=0", "generation"), default=0)
+        return generation, max(self._numbers(f"generation={generation}/version=*", "version"), default=-1) + 1
+
+    def _numbers(self, pattern: str, level: str) -> list[int]:
+        folders = storage.matching_paths(self.spark, f"{self.location}/{pattern}")
+        return [int(re.findall(rf"/{level}=(\d+)", folder)[-1]) for folder in folders]

@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.sources import schemas
+from tillwatch.sources import schemas, storage
 from tillwatch.sources.batches import append_once
 
 _KAFKA_SCHEME = "kafka://"
@@ -31,6 +31,9 @@ class MessageLog(Protocol):
     def publish(self, messages: DataFrame, batch_name: str) -> None:
         """Add one batch of messages."""
 
+    def next_seq(self, spark: SparkSession) -> int:
+        """The ``seq`` from which a producer numbers new messages."""
+
 
 @dataclass(frozen=True)
 class FolderLog:
@@ -53,6 +56,10 @@ class FolderLog:
     def publish(self, messages: DataFrame, batch_name: str) -> None:
         append_once(messages.select(*schemas.MESSAGES.names), self.location, batch_name)
 
+    def next_seq(self, spark: SparkSession) -> int:
+        last = self.read(spark).agg(F.max("seq")).first()[0] if storage.exists(spark, self.location) else None
+        return 0 if last is None else last + 1
+
 
 @dataclass(frozen=True)
 class KafkaLog:
@@ -74,6 +81,10 @@ class KafkaLog:
         records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save(topic=self.topic)
 
+    def next_seq(self, spark: SparkSession) -> int:
+        """Any number will do, since the broker gives messages their positions."""
+        return 0
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from Kafka's columns. ``seq`` is unique in the topic and rises within each key."""

@@ -1,7 +1,8 @@
 """Feeding an archived log to a streaming job in deliveries, to catch up in steps of a chosen size.
 
 Each function publishes one delivery to the inbox and then yields, so that the caller can run the
-job on it. Messages are passed on unchanged, and every one is delivered.
+job on it. Messages are passed on unchanged, and each reaches the inbox once, however often a
+growing archive is replayed.
 """
 
 from __future__ import annotations
@@ -14,22 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY, calendar_date
-from tillwatch.sources.message_log import MessageLog
+from tillwatch.sources import storage
+from tillwatch.sources.message_log import FolderLog
 
 
-def deliver_by_day(archive: DataFrame, inbox: MessageLog) -> Iterator[date]:
+def _undelivered(archive: DataFrame, inbox: FolderLog) -> DataFrame:
+    spark = archive.sparkSession
+    if not storage.exists(spark, inbox.location):
+        return archive
+    return storage.materialize(archive.join(inbox.read(spark), "seq", "left_anti"), "undelivered")
+
+
+def deliver_by_day(archive: DataFrame, inbox: FolderLog) -> Iterator[date]:
     """One delivery for each UTC date on which messages arrived, in date order."""
-    arrival = F.col("appended_at")
-    for (day,) in sorted(archive.select(calendar_date(arrival)).distinct().collect()):
+    waiting, arrival = _undelivered(archive, inbox), F.col("appended_at")
+    for day, first in sorted(waiting.groupBy(calendar_date(arrival)).agg(F.min("seq")).collect()):
         midnight = datetime.combine(day, time(), UTC)
-        inbox.publish(archive.where((arrival >= midnight) & (arrival < midnight + DAY)), day.isoformat())
+        inbox.publish(waiting.where((arrival >= midnight) & (arrival < midnight + DAY)), f"{day}-from-{first}")
         yield day
 
 
-def deliver_in_parts(archive: DataFrame, inbox: MessageLog, parts: int) -> Iterator[int]:
+def deliver_in_parts(archive: DataFrame, inbox: FolderLog, parts: int) -> Iterator[int]:
     """That many deliveries, each an equally long stretch of ``seq``, in order. Yields their numbers from 1."""
-    first, last = (position or 0 for position in archive.agg(F.min("seq"), F.max("seq")).first())
-    bounds = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
-    for number, (start, end) in enumerate(pairwise(bounds), start=1):
-        inbox.publish(archive.where(F.col("seq").between(start, end - 1)), f"{number}-of-{parts}")
+    waiting = _undelivered(archive, inbox)
+    first, last = waiting.agg(F.min("seq"), F.max("seq")).first()
+    start, length = (0, 0) if first is None else (first, last + 1 - first)
+    bounds = [start + length * part // parts for part in range(parts + 1)]
+    for number, (low, high) in enumerate(pairwise(bounds), start=1):
+        inbox.publish(waiting.where(F.col("seq").between(low, high - 1)), f"from-{low}-to-{high}")
         yield number
