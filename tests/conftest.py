@@ -16,7 +16,9 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return local_session(8, {"spark.sql.shuffle.partitions": "4"})
+    # No test runs long enough for the JVM's optimizing compiler to pay off.
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    return local_session(8, {"spark.sql.shuffle.partitions": "4", "spark.driver.defaultJavaOptions": quick_compiler})
 
 
 @pytest.fixture(scope="session")

@@ -157,7 +157,9 @@ def test_searches_judge_each_trial_at_its_best_point(
             assert FraudModel.load(spark, f"{tmp_path}/model").thresholds == {"score": threshold}
 
 
-@pytest.mark.parametrize(("search", "trials"), [(searches.search_boosted_grid, 14), (searches.search_forest_thresholds, 8)])
+@pytest.mark.parametrize(
+    ("search", "trials"), [(searches.search_boosted_grid, 14), (searches.search_forest_thresholds, 8)]
+)
 def test_searches_rank_all_trials_at_each_fixed_threshold(spark, sample_dir, tmp_path, search, trials):
     report = to_pandas(search(spark, sample_dir, str(tmp_path), TREES))
     scores = pd.read_parquet(tmp_path / "trial_scores")

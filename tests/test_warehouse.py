@@ -71,7 +71,10 @@ def test_set_up_loads_once_and_is_safe_to_repeat(spark, files, warehouse):
     assert rows_of(warehouse.read(ORPHAN_CARDS), "id") == [(13,)]
     assert rows_of(warehouse.master_data().merchants, "merchant_id", "zip") == [(7, 731)]
     assert rows_of(warehouse.master_data().cards, "credit_limit")[0] == (500,)
-    assert rows_of(spark.table(MARKETING_VIEW), "client_id", "card_id", "age_group", "dti_ratio", "state_code") == [
+    spark.catalog.dropTempView(MARKETING_VIEW)
+    statement = f"SELECT client_id, card_id, age_group, dti_ratio, state_code FROM {MARKETING_VIEW}"
+    main(["query", warehouse.location, statement, "--save", str(files / "answer")])
+    assert rows_of(spark.read.parquet(str(files / "answer"))) == [
         (0, 10, "30s", Decimal("0.25"), "AA"),
         (0, 11, "30s", Decimal("0.25"), "AA"),
         (1, None, "60+", None, None),

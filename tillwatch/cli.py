@@ -1,4 +1,4 @@
-"""The command line: run a plan, set up or compact the warehouse, or start the live jobs."""
+"""The command line: run a plan, set up, query or compact the warehouse, or start the live jobs."""
 
 from __future__ import annotations
 
@@ -63,15 +63,24 @@ def _options(plan: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(plan).parameters.values())[2:]
 
 
-def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {option.name: getattr(args, option.name) for option in _options(args.plan)}
-    result = args.plan(spark, args.data_dir, **options)
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.show, truncate=False)
 
 
+def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = {option.name: getattr(args, option.name) for option in _options(args.plan)}
+    _deliver(args.plan(spark, args.data_dir, **options), args)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL over the warehouse's marketing and rollup views."""
+    Warehouse(spark, args.warehouse).publish_views()
+    _deliver(spark.sql(args.statement), args)
+
+
 def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load master data and state shapes, map clients to states and create the rollup tables."""
     Warehouse(spark, args.warehouse).bootstrap(args.source_dir).show(truncate=False)
@@ -112,15 +121,14 @@ def _system(spark: SparkSession, args: argparse.Namespace) -> None:
     wait_for(*start_system(spark, args.raw, master, args.models, args.scored, args.warehouse, _live_run(args)))
 
 
-def _add_plans(parser: argparse.ArgumentParser) -> None:
+def _add_plans(parser: argparse.ArgumentParser, result: argparse.ArgumentParser) -> None:
     by_name = parser.add_subparsers(title="plans", metavar="PLAN", required=True)
     for name, plan in plans().items():
         description = inspect.getdoc(plan)
-        command = by_name.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = by_name.add_parser(name, parents=[result], help=summary, description=description)
         command.set_defaults(handler=_run_plan, plan=plan)
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=50, help="else print so many of its rows")
         for option in _options(plan):
             flag, kind = f"--{option.name.replace('_', '-')}", str if option.default is None else type(option.default)
             command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
@@ -130,9 +138,10 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A plan's keyword arguments become its options."""
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    _add_plans(commands.add_parser("run", help="Run a job or report over a data folder."))
 
-    live, scoring, consuming = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    result, live, scoring, consuming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    result.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    result.add_argument("--show", metavar="ROWS", type=int, default=50, help="else print so many of its rows")
     live.add_argument("--scored", type=open_log, required=True, help=f"the log of decisions: {_LOG_FORMS}")
     live.add_argument("--progress", help="where to resume from; default: <warehouse>/progress")
     live.add_argument("--interval", help="keep running, with a batch every '10 seconds', say")
@@ -146,8 +155,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("warehouse", help="the warehouse folder")
         return command
 
+    _add_plans(commands.add_parser("run", help="Run a job or report over a data folder."), result)
     bootstrap = add_command("bootstrap", _bootstrap)
     bootstrap.add_argument("source_dir", help="the folder with the three master CSV files and the GeoJSON file")
+    add_command("query", _query, result).add_argument("statement", help="for example: SELECT * FROM view_rollup_1d")
     add_command("compact", _compact)
     add_command("system", _system, live, scoring)
     add_command("scorer", _scorer, live, scoring)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,11 +13,16 @@ from pyspark.sql import SparkSession
 MAX_PARALLEL_ACTIONS = 8
 
 
-def for_each[K, V](spark: SparkSession, keys: Iterable[K], action: Callable[[K], V]) -> dict[K, V]:
-    """The action's result for each key. One action's short jobs would leave most of a cluster idle.
+def together[V](spark: SparkSession, *actions: Callable[[], V]) -> list[V]:
+    """The actions' results, in order. One action's short jobs would leave most of a cluster idle.
 
-    The threads keep the caller's job group and scratch scope. The first failure is raised.
+    The threads keep the caller's job group and scratch scope. A failure is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys}
-        return {key: future.result() for key, future in futures.items()}
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def for_each[K, V](spark: SparkSession, keys: Collection[K], action: Callable[[K], V]) -> dict[K, V]:
+    """The action's result for each key, worked out together."""
+    return dict(zip(keys, together(spark, *[partial(action, key) for key in keys]), strict=True))

@@ -18,6 +18,23 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "8g",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "ERROR",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Small data means thousands of tiny tasks, which large buffers and a resizing heap slow down.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn1g -XX:MetaspaceSize=512m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.buffer.pageSize": "2m",
+    # On a local disk, the default manager starts several shell commands for each checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` and ``spark-submit`` options win over the defaults."""
@@ -31,18 +48,5 @@ def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | Non
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a quiet session on this machine, for development and tests."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "8g",
-        # Small data means thousands of tiny tasks, which large buffers and a resizing heap slow down.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn1g -XX:MetaspaceSize=512m",
-        "spark.broadcast.blockSize": "256k",
-        "spark.buffer.pageSize": "2m",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return build_session(settings={**local, **(settings or {})})
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**LOCAL_DEFAULTS, **sized, **(settings or {})})

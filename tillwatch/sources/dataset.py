@@ -28,7 +28,7 @@ class Dataset:
 
     def location(self, table: str) -> str:
         """Where the named table is."""
-        parquet, csv = (f"{self.folder.rstrip('/')}/{table}.{extension}" for extension in ("parquet", "csv"))
+        parquet, csv = f"{self.folder}/{table}.parquet", f"{self.folder}/{table}.csv"
         return csv if not storage.exists(self.spark, parquet) and storage.exists(self.spark, csv) else parquet
 
     def _read(self, table: str, schema: StructType) -> DataFrame:

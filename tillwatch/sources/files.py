@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tillwatch.sources import storage
+from tillwatch.sources.literals import literal_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -26,7 +27,7 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, multiline:
     """
     text = spark.read.csv(location, header=True, multiLine=multiline, escape='"', enforceSchema=False)
     if not text.columns:
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, [], schema)
     text = text.toDF(*[name.lstrip(BYTE_ORDER_MARK).strip('" ') for name in text.columns])
     absent = [name for name in schema.names if name not in text.columns]
     if absent:

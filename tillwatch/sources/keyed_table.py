@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.sources import storage
 from tillwatch.sources.batches import write_atomically
+from tillwatch.sources.literals import literal_table
 
 
 def first_write(column: str) -> Column:
@@ -52,7 +53,7 @@ class KeyedTable:
         """One row per key, as of now."""
         generation, versions = self._current()
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(StructType(list(self.schema)).add("version", "integer"))
         rows = reader.parquet(f"{self.location}/generation={generation}")
         if versions > 1:

@@ -10,12 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
-    """The rows as a table with the columns given in DDL form.
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: StructType | str) -> DataFrame:
+    """The rows as a table with the given columns, which may be in DDL form.
 
     Passing them through Arrow makes them part of the plan, with a known size. A plain list would
     be read through Python workers and be planned as if it were huge.
     """
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

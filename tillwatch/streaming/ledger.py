@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators import ledger
 from tillwatch.operators.events import decode_scored
+from tillwatch.parallel import together
 from tillwatch.sources.batches import append_once
 from tillwatch.sources.master import MasterSource
 from tillwatch.sources.message_log import MessageLog
@@ -38,8 +39,11 @@ def start_ledger(
         decoded = decode_scored(batch.rows, ledger.LEDGER_FIELDS, inverted_validity).drop("msg_key", "payload")
         decoded = materialize(decoded, "decoded")
         checked = materialize(ledger.with_refusal_reason(decoded, master.master_data().named_by(decoded)), "checked")
-        append_once(ledger.orphans(checked, batch.rows), f"{output_dir}/{ORPHANS}", batch.name)
-        table.upsert(ledger.ledger_entries(checked))
-        append_once(ledger.message_counts(checked), f"{output_dir}/{BATCH_COUNTS}", batch.name)
+        together(
+            spark,
+            lambda: table.upsert(ledger.ledger_entries(checked)),
+            lambda: append_once(ledger.orphans(checked, batch.rows), f"{output_dir}/{ORPHANS}", batch.name),
+            lambda: append_once(ledger.message_counts(checked), f"{output_dir}/{BATCH_COUNTS}", batch.name),
+        )
 
     return run.start_batches(source.stream(spark), handle)

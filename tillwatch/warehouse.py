@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillwatch.operators import customers, geo
 from tillwatch.operators.ledger import LEDGER, ledger_table
 from tillwatch.operators.rollups import rollup_tables
+from tillwatch.parallel import for_each
 from tillwatch.sources import schemas, storage
 from tillwatch.sources.files import read_csv, read_geojson_features
 from tillwatch.sources.keyed_table import KeyedTable
@@ -115,28 +117,36 @@ class Warehouse:
             table.read().createOrReplaceTempView(f"view_{name}")
         return [f"view_{name}" for name in rollups]
 
+    def publish_views(self) -> list[str]:
+        """Publish all four views and return their names."""
+        self.publish_marketing_view()
+        return [*self.publish_rollup_views(), MARKETING_VIEW]
+
     def bootstrap(self, source_dir: str) -> DataFrame:
         """Set everything up, and return each ``object_name`` with the ``action`` taken and its ``row_count``.
 
         The folder holds ``cardholders.csv``, ``merchants.csv``, ``payment_cards.csv`` and
         ``state_boundaries.geojson``. Existing master data and rollups are kept.
         """
-        actions = {
-            CARDHOLDERS: self.load_cardholders(f"{source_dir}/cardholders.csv"),
-            MERCHANTS: self.load_merchants(f"{source_dir}/merchants.csv"),
-            CARDS: self.load_cards(f"{source_dir}/payment_cards.csv"),
-            STATES: self.load_states(f"{source_dir}/state_boundaries.geojson"),
+        loads = {
+            CARDHOLDERS: partial(self.load_cardholders, f"{source_dir}/cardholders.csv"),
+            MERCHANTS: partial(self.load_merchants, f"{source_dir}/merchants.csv"),
+            STATES: partial(self.load_states, f"{source_dir}/state_boundaries.geojson"),
         }
+        actions = for_each(self.spark, loads, lambda table: loads[table]())
+        actions[CARDS] = self.load_cards(f"{source_dir}/payment_cards.csv")
         self.refresh_state_map()
         actions[STATE_MAP] = "replaced"
         for name, table in self._rollup_tables().items():
             table.create_if_absent()
             actions[name] = "ensured"
-        self.publish_marketing_view()
-        views = [*self.publish_rollup_views(), MARKETING_VIEW]
+        views = self.publish_views()
+        actions |= dict.fromkeys(views, "published")
+
+        def line(name: str) -> tuple[str, str, int]:
+            return name, actions[name], (self.spark.table(name) if name in views else self.read(name)).count()
 
-        report = [(table, action, self.read(table).count()) for table, action in actions.items()]
-        report += [(view, "published", self.spark.table(view).count()) for view in views]
+        report = for_each(self.spark, actions, line).values()
         return literal_table(self.spark, report, "object_name string, action string, row_count bigint")
 
     def compact(self) -> list[str]:
@@ -157,7 +167,7 @@ class Warehouse:
             return source
         if not storage.exists(self.spark, source):
             logger.warning("There is no file at %s", source)
-            return self.spark.createDataFrame([], schema)
+            return literal_table(self.spark, [], schema)
         return read_csv(self.spark, source, schema)
 
     def _load_once(self, table: str, read_source: Callable[[], DataFrame]) -> str:
