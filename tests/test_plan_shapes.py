@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_if_large, assert_matches_sql, settings
 from tillwatch.operators import cleaning, enrichment, events, velocity
+from tillwatch.operators.customers import marketing_view, typed_cardholders
 from tillwatch.plans import (
     customers,
     customers_sql,
@@ -22,6 +23,14 @@ from tillwatch.plans import (
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.storage import materialize
 
+SKEW_IN_MINIATURE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 64,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+}
+
 
 @pytest.fixture
 def data(spark, sample_dir) -> Dataset:
@@ -63,23 +72,28 @@ def test_score_filters_reach_the_scan(spark, sample_dir, plan_of):
     assert "GreaterThanOrEqual(p_tier1,0.0)" in plan_of(evaluation.threshold_sweep(spark, sample_dir), "formatted")
 
 
+def a_third_on_one_key(spark, *keys: str):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(60_000, numPartitions=8).withColumns(dict.fromkeys(keys, key))
+
+
 def test_lookups_in_large_master_tables_split_each_hot_key(spark, data, plan_of):
-    party = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    payments = spark.range(60_000, numPartitions=8).withColumns(
-        dict.fromkeys(["client_id", "card_id", "merchant_id"], party)
-    )
-    in_miniature = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 64,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    }
-    with settings(spark, in_miniature):
+    payments = a_third_on_one_key(spark, "client_id", "card_id", "merchant_id")
+    with settings(spark, SKEW_IN_MINIATURE):
         joined = enrichment.with_parties(payments, data.master_data())
         assert len(joined.collect()) == 60_000
     assert plan_of(joined).count("SortMergeJoin(skew=true)") == 3
 
 
+def test_the_marketing_view_splits_a_client_with_very_many_cards(spark, data, plan_of):
+    cards = a_third_on_one_key(spark, "client_id", "card_brand", "card_type", "credit_limit")
+    state_map = spark.range(100).selectExpr("id AS client_id", "'AA' AS state_code", "'Square' AS state_name")
+    with settings(spark, SKEW_IN_MINIATURE):
+        view = marketing_view(typed_cardholders(data.cardholders()), cards, state_map)
+        view.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(view)
+
+
 @pytest.mark.parametrize(
     ("plan", "statement"),
     [

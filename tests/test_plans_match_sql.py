@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 from tillwatch.plans import (
     customers,
     customers_sql,
@@ -86,20 +89,28 @@ STATEMENTS = {
     logs.velocity_serving_skew: logs_sql.VELOCITY_SKEW,
 }
 
-each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+# The fixture of each data folder, with the time zone of the session that reads it.
+FOLDER_ZONES = {"sample_dir": "UTC", "awkward_dir": "America/St_Johns", "empty_dir": "UTC"}
 
 
-@each_plan
-def test_on_sample_data(spark, sample_dir, plan):
-    assert_matches_sql(plan(spark, sample_dir), STATEMENTS[plan], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple, Future]]:
+    """Start all selected comparisons side by side, since one small job at a time leaves most cores idle."""
+    sessions = {folder: spark.newSession() for folder in FOLDER_ZONES}
+    for folder, zone in FOLDER_ZONES.items():
+        sessions[folder].conf.set("spark.sql.session.timeZone", zone)
 
+    def compare(plan: Callable, folder: str, data_dir: str) -> None:
+        assert_matches_sql(plan(sessions[folder], data_dir), STATEMENTS[plan], data_dir)
 
-@each_plan
-def test_on_awkward_data_in_another_time_zone(spark, awkward_dir, plan):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(plan(spark, awkward_dir), STATEMENTS[plan], awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["plan"], case["folder"]) for case in selected]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(compare, *case, request.getfixturevalue(case[1])) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_plan
-def test_on_empty_tables(spark, empty_dir, plan):
-    assert_matches_sql(plan(spark, empty_dir), STATEMENTS[plan], empty_dir)
+@pytest.mark.parametrize("plan", STATEMENTS)
+@pytest.mark.parametrize("folder", FOLDER_ZONES)
+def test_plan_matches_its_sql(comparisons, plan, folder):
+    comparisons[plan, folder].result()

@@ -88,6 +88,14 @@ def test_a_new_stream_into_an_old_table_loses_nothing(spark, tmp_path, output, r
     assert rows_of(read_batches(spark, f"{output}/{intake.DEAD_LETTERS}"), "payload") == [("new",), ("old",)]
 
 
+def test_a_backlog_can_be_taken_a_file_at_a_time(spark, terminal, output, run):
+    for payload in "abc":
+        terminal.send(payload)
+    decoder = intake.start_decoder(spark, FolderLog(terminal.log.location, max_files_per_batch=1), output, run)
+    wait_for(decoder)
+    assert [progress["numInputRows"] for progress in decoder.recentProgress] == [1, 1, 1]
+
+
 def test_a_running_gate_accepts_parties_that_are_added_later(spark, tmp_path, terminal, master, output, run):
     newcomers = {"id": 1, "amount": 5, "client_id": 2, "card_id": 2, "merchant_id": 2}
     gate = intake.start_gate(spark, terminal.log, master, output, Run(run.progress_dir, "100 milliseconds"))

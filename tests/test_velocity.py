@@ -8,9 +8,11 @@ from decimal import Decimal
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import as_if_large, rows_of, settings, utc
 from tillwatch.functions.times import DAY, HOUR
+from tillwatch.operators.skew import MAX_LISTED_KEYS, by_key_size
 from tillwatch.operators.velocity import VELOCITY_COLUMNS, with_card_velocity, with_client_velocity
 from tillwatch.sources.literals import literal_table
 
@@ -74,6 +76,19 @@ def test_frames_are_open_at_their_old_end_and_stop_at_the_row(spark):
     ]
 
 
+@pytest.mark.parametrize("hot_keys", [0, MAX_LISTED_KEYS, 3 * MAX_LISTED_KEYS])
+def test_any_number_of_keys_can_be_hot(spark, hot_keys):
+    rows = spark.range(1000).union(spark.range(hot_keys))
+    with settings(spark, as_if_large(hot_key_rows=1)):
+        marked = by_key_size(
+            rows,
+            "id",
+            ordinary=lambda rows: rows.withColumn("is_hot", F.lit(False)),
+            hot=lambda rows: rows.withColumn("is_hot", F.lit(True)),
+        )
+    assert rows_of(marked) == [(key, key < hot_keys) for (key,) in rows_of(rows)]
+
+
 @with_and_without_hot_keys
 def test_client_velocity_matches_brute_force(spark, payments, hot_key_rows):
     def expected(payment: Payment) -> tuple:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.features import SERVING_PIN_YEAR
 from tillwatch.plans import (
     customers,
     evaluation,
@@ -98,7 +99,7 @@ def _live_run(args: argparse.Namespace) -> Run:
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the raw log and publish the decisions."""
     master, run = Warehouse(spark, args.warehouse), _live_run(args).stage("scorer")
-    wait_for(start_scorer(spark, args.raw, master, args.models, args.scored, args.warehouse, run))
+    wait_for(start_scorer(spark, args.raw, master, args.models, args.scored, args.warehouse, run, args.pin_year))
 
 
 def _ledger(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,8 +118,8 @@ def _rollups(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _system(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run scorer, ledger and rollups in one application."""
-    master = Warehouse(spark, args.warehouse)
-    wait_for(*start_system(spark, args.raw, master, args.models, args.scored, args.warehouse, _live_run(args)))
+    master, run = Warehouse(spark, args.warehouse), _live_run(args)
+    wait_for(*start_system(spark, args.raw, master, args.models, args.scored, args.warehouse, run, args.pin_year))
 
 
 def _add_plans(parser: argparse.ArgumentParser, result: argparse.ArgumentParser) -> None:
@@ -147,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--interval", help="keep running, with a batch every '10 seconds', say")
     scoring.add_argument("--raw", type=open_log, required=True, help=f"the log of payments: {_LOG_FORMS}")
     scoring.add_argument("--models", required=True, help="the folder of a saved two-tier model")
+    scoring.add_argument("--pin-year", type=int, default=SERVING_PIN_YEAR, help="the year to count PIN ages from")
     consuming.add_argument("--inverted-validity", action="store_true", help="is_valid marks rejected payments")
 
     def add_command(name: str, handler: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:

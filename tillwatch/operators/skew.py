@@ -11,6 +11,8 @@ from tillwatch.sources.storage import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
+# Up to this many hot keys become a filter on the scan. More are joined.
+MAX_LISTED_KEYS = 100
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -20,11 +22,18 @@ def by_key_size(rows: DataFrame, key: str, ordinary: Transform, hot: Transform)
 
     Both must give the same result: ``ordinary`` is the cheap form that takes a key at a time, and
     ``hot`` the one that spreads a key over tasks. The session setting ``spark.tillwatch.hotKeyRows``
-    is the largest ordinary key. ``rows`` is read more than once, so it should be a stored table.
+    is the largest ordinary key. Keys must not be null. ``rows`` is read more than once, so it should
+    be a stored table.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hot_keys = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
-    if hot_keys.isEmpty():
+    listed = [row[key] for row in hot_keys.take(MAX_LISTED_KEYS + 1)]
+    if not listed:
         return ordinary(rows)
-    hot_keys = materialize(hot_keys, "hot-keys")
-    return ordinary(rows.join(hot_keys, key, "left_anti")).unionByName(hot(rows.join(hot_keys, key, "left_semi")))
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_hot = F.col(key).isin(listed)
+        ordinary_rows, hot_rows = rows.where(~is_hot), rows.where(is_hot)
+    else:
+        hot_keys = materialize(hot_keys, "hot-keys")
+        ordinary_rows, hot_rows = rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")
+    return ordinary(ordinary_rows).unionByName(hot(hot_rows))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.times import time_text
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators.events import EVENT_FIELDS, decode_messages, encode_messages
-from tillwatch.operators.features import DEPLOYED, SERVING_ATTRIBUTES, serving_features
+from tillwatch.operators.features import DEPLOYED, SERVING_ATTRIBUTES, SERVING_PIN_YEAR, serving_features
 from tillwatch.operators.tiers import TIER1, TIER2, Cascade
 from tillwatch.sources import schemas
 from tillwatch.sources.batches import append_once
@@ -32,7 +32,7 @@ def _valid_and_rejected(
     return history.advance(gated.where("is_valid"), batch.number), gated.where(~F.col("is_valid"))
 
 
-def decide(valid: DataFrame, rejected: DataFrame, model: FraudModel) -> DataFrame:
+def decide(valid: DataFrame, rejected: DataFrame, model: FraudModel, pin_year: int = SERVING_PIN_YEAR) -> DataFrame:
     """The decision on every event, with the event's own fields unchanged.
 
     Valid events carry ``SERVING_ATTRIBUTES`` and velocity. Rejected ones get no probabilities and
@@ -40,7 +40,8 @@ def decide(valid: DataFrame, rejected: DataFrame, model: FraudModel) -> DataFram
     """
     cascade = Cascade.from_thresholds(model.thresholds)
     as_received = F.struct("seq", *EVENT_FIELDS, "is_valid")
-    scored = model.score(serving_features(valid.withColumn("event", as_received))).select("event", TIER1, TIER2)
+    features = serving_features(valid.withColumn("event", as_received), pin_year)
+    scored = model.score(features).select("event", TIER1, TIER2)
     return scored.unionByName(rejected.select(as_received.alias("event")), allowMissingColumns=True).select(
         "event.*",
         TIER1,
@@ -72,19 +73,21 @@ def start_scorer(
     target: MessageLog,
     output_dir: str,
     run: Run,
+    pin_year: int = SERVING_PIN_YEAR,
 ) -> StreamingQuery:
     """Publish a decision for every well-formed message of ``source`` to ``target``.
 
     ``model_dir`` holds a saved two-tier model. Malformed messages go to ``dead_letters`` in
     ``output_dir``. Decisions keep their event time, add ``processed_at``, and are keyed by id so
-    that repeats of a payment stay in order.
+    that repeats of a payment stay in order. The age of a PIN is counted from ``pin_year``.
     """
     model = FraudModel.load(spark, model_dir)
     if set(model.classifiers) != {TIER1, TIER2} or not set(model.vectorizer.features.columns) <= set(DEPLOYED.columns):
         raise ValueError(f"{model_dir} is not a two-tier model on the deployed features")
 
     def handle(batch: MicroBatch) -> None:
-        decisions = decide(*_valid_and_rejected(batch, master, output_dir, run), model).withColumns(
+        valid, rejected = _valid_and_rejected(batch, master, output_dir, run)
+        decisions = decide(valid, rejected, model, pin_year).withColumns(
             {"order_time": time_text(F.col("order_time")), "processed_at": time_text(F.current_timestamp())}
         )
         target.publish(encode_messages(decisions, [*schemas.DECISION.names, "processed_at"], key="id"), batch.name)

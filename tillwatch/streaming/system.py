@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.operators.features import SERVING_PIN_YEAR
 from tillwatch.sources.master import MasterSource
 from tillwatch.sources.message_log import MessageLog
 from tillwatch.streaming.ledger import start_ledger
@@ -21,13 +22,14 @@ def start_system(
     scored: MessageLog,
     output_dir: str,
     run: Run,
+    pin_year: int = SERVING_PIN_YEAR,
 ) -> list[StreamingQuery]:
     """Start the scorer, and the ledger and the rollups on the log ``scored`` that it publishes to.
 
     Each stage keeps its own progress. For a backlog the scorer finishes first, since the other two
     take only what is waiting when they start.
     """
-    scorer = start_scorer(spark, source, master, model_dir, scored, output_dir, run.stage("scorer"))
+    scorer = start_scorer(spark, source, master, model_dir, scored, output_dir, run.stage("scorer"), pin_year)
     if run.interval is None:
         wait_for(scorer)
     return [
