@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.streaming.runner import MicroBatch, Run, wait_for
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+
 
 def _without_zones(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
@@ -94,7 +96,7 @@ def as_if_large(hot_key_rows: int) -> dict[str, object]:
         HOT_KEY_ROWS_SETTING: hot_key_rows,
         "spark.sql.shuffle.partitions": 7,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
+        **NO_BROADCASTS,
     }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, assert_matches_sql, settings
+from tests.support import NO_BROADCASTS, as_if_large, assert_matches_sql, settings
 from tillwatch.operators import cleaning, enrichment, events, velocity
 from tillwatch.operators.customers import marketing_view, typed_cardholders
 from tillwatch.plans import (
@@ -24,7 +24,7 @@ from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.storage import materialize
 
 SKEW_IN_MINIATURE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+    **NO_BROADCASTS,
     "spark.sql.shuffle.partitions": 64,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",

@@ -45,6 +45,7 @@ class Boosted:
             maxIter=self.trees,
             minInstancesPerNode=20,
             featureSubsetStrategy="0.5",
+            checkpointInterval=4,
             seed=SEED,
             **_COLUMNS,
         )
@@ -70,6 +71,8 @@ class Forest:
             maxDepth=self.depth,
             numTrees=self.trees,
             minInstancesPerNode=10,
+            # Otherwise every pass ships all the trees so far to each task.
+            cacheNodeIds=True,
             seed=SEED,
             **_COLUMNS,
         )

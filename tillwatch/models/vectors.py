@@ -32,6 +32,7 @@ class Vectorizer:
 
     @classmethod
     def fit(cls, labelled: DataFrame, features: FeatureSet) -> Vectorizer:
+        """Learn the category rates from these rows."""
         return cls(features, RiskMaps.fit(labelled, features.categorical) if features.categorical else None)
 
     def transform(self, rows: DataFrame) -> DataFrame:

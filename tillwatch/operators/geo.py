@@ -12,7 +12,7 @@ _FEATURE_SCHEMA = """
     properties struct<STUSPS: string, NAME: string, STATEFP: string>,
     geometry struct<type: string, coordinates: string>
 """
-_POLYGON = "array<array<array<double>>>"
+_POLYGONS = "array<array<array<array<double>>>>"
 
 # Grid cells are flat, because a point is tested against all of a polygon's edges at its latitude.
 _BAND_DEGREES = 0.25
@@ -26,17 +26,17 @@ def state_shapes(features: DataFrame) -> DataFrame:
     its outline and the others are holes.
     """
     kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
+    as_list_of_one = F.concat(F.lit("["), coordinates, F.lit("]"))
+    polygons = F.when(kind == "Polygon", as_list_of_one).when(kind == "MultiPolygon", coordinates)
     parsed = features.select("feature_no", F.inline(F.array(F.from_json("feature", _FEATURE_SCHEMA))))
     shapes = parsed.select(
         "feature_no",
         F.col("properties.STUSPS").alias("state_code"),
         F.col("properties.NAME").alias("state_name"),
         F.col("properties.STATEFP").alias("statefp"),
-        F.when(kind == "Polygon", F.array_compact(F.array(F.from_json(coordinates, _POLYGON))))
-        .when(kind == "MultiPolygon", F.from_json(coordinates, f"array<{_POLYGON}>"))
-        .alias("polygons"),
+        F.from_json(polygons, _POLYGONS).alias("polygons"),
     )
-    complete = shapes.where((F.col("state_code") != "") & (F.col("state_name") != "") & (F.size("polygons") > 0))
+    complete = shapes.where((F.col("state_code") != "") & (F.col("state_name") != "") & F.col("polygons").isNotNull())
     return complete.groupBy("state_code").agg(
         *[F.max_by(name, "feature_no").alias(name) for name in ("state_name", "statefp", "polygons")]
     )

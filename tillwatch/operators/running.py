@@ -45,13 +45,15 @@ def max_before(value: Column) -> Total:
     return Total(value, F.max, F.greatest, frame_end=-1)
 
 
-def with_slices(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_slices(rows: DataFrame, order: Sequence[Column | str], name: str, slices: int | None = None) -> DataFrame:
     """Add a slice number that never falls along ``order`` and gives slices of about equal size.
 
-    Spark samples the range bounds, so they could differ on a second evaluation. Storing the rows
-    fixes them for every reader and across the loss of an executor.
+    By default there is one slice for each shuffle partition. Spark samples the range bounds, so
+    they could differ on a second evaluation. Storing the rows fixes them for every reader and
+    across the loss of an executor.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "slices")
+    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn(name, F.spark_partition_id()), "slices")
 
 
 def accumulate(

@@ -40,9 +40,11 @@ class ClassSizes:
 
     @classmethod
     def of(cls, labelled: DataFrame) -> ClassSizes:
+        """Count the rows of each class."""
         return cls(*labelled.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first())
 
     def share(self, fraction: float) -> ClassSizes:
+        """That fraction of each class, to the nearest row."""
         return ClassSizes(round(self.innocents * fraction), round(self.frauds * fraction))
 
     def by_label(self) -> dict[int, int]:
@@ -60,6 +62,7 @@ class _Cut:
     found: bool = False
 
     def narrow(self, histogram: Mapping[tuple[int, int], int], shift: int) -> None:
+        """Move into the bucket that holds the row. If it is the last row there, ``high`` is the cut."""
         for bucket in range(self.low >> shift, (self.high >> shift) + 1):
             size = histogram.get((self.label, bucket), 0)
             if size >= self.rank:

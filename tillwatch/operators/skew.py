@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.sources.storage import materialize
@@ -17,16 +17,19 @@ MAX_LISTED_KEYS = 100
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task should take, from the setting ``spark.tillwatch.hotKeyRows``."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def by_key_size(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply ``ordinary`` to the keys that fit one task and ``hot`` to the others.
 
     Both must give the same result: ``ordinary`` is the cheap form that takes a key at a time, and
-    ``hot`` the one that spreads a key over tasks. The session setting ``spark.tillwatch.hotKeyRows``
-    is the largest ordinary key. Keys must not be null. ``rows`` is read more than once, so it should
-    be a stored table.
+    ``hot`` the one that spreads a key over tasks. Keys must not be null. ``rows`` is read more than
+    once, so it should be a stored table.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
+    hot_keys = rows.groupBy(key).count().where(F.col("count") > hot_key_rows(rows.sparkSession)).select(key)
     listed = [row[key] for row in hot_keys.take(MAX_LISTED_KEYS + 1)]
     if not listed:
         return ordinary(rows)

@@ -45,12 +45,15 @@ class Cascade:
         return cls(by_score[TIER1], by_score[TIER2])
 
     def is_severe_fraud(self) -> Column:
+        """Whether the payment is blocked."""
         return reaches(TIER1, self.th1)
 
     def is_fraud(self) -> Column:
+        """Whether the payment is blocked or challenged."""
         return self.is_severe_fraud() | reaches(self.second_score, self.th2)
 
     def decision(self) -> Column:
+        """The name of the payment's tier."""
         return F.when(self.is_severe_fraud(), BLOCK).when(self.is_fraud(), CHALLENGE).otherwise(PASS)
 
     def thresholds(self) -> list[Column]:

@@ -6,14 +6,18 @@ from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_PARALLEL_ACTIONS = 8
 
+K = TypeVar("K")
+V = TypeVar("V")
 
-def together[V](spark: SparkSession, *actions: Callable[[], V]) -> list[V]:
+
+def together(spark: SparkSession, *actions: Callable[[], V]) -> list[V]:
     """The actions' results, in order. One action's short jobs would leave most of a cluster idle.
 
     The threads keep the caller's job group and scratch scope. A failure is raised once all have ended.
@@ -23,6 +27,6 @@ def together[V](spark: SparkSession, *actions: Callable[[], V]) -> list[V]:
     return [future.result() for future in futures]
 
 
-def for_each[K, V](spark: SparkSession, keys: Collection[K], action: Callable[[K], V]) -> dict[K, V]:
+def for_each(spark: SparkSession, keys: Collection[K], action: Callable[[K], V]) -> dict[K, V]:
     """The action's result for each key, worked out together."""
     return dict(zip(keys, together(spark, *[partial(action, key) for key in keys]), strict=True))

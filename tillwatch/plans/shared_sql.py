@@ -8,22 +8,26 @@ TH2 = "0.56802705::DOUBLE"
 
 
 def present(text: str) -> str:
+    """The text, or null if it is blank."""
     return f"CASE WHEN trim({text}, ' ') <> '' THEN {text} END"
 
 
 def money(text: str) -> str:
+    """The text as a signed amount, or null."""
     number = f"trim(translate({text}, '$,', ''), ' ')"
     pattern = r"-?[0-9]{1,12}(\.[0-9]{1,2})?"
     return f"CASE WHEN regexp_full_match({number}, '{pattern}') THEN TRY_CAST({number} AS DECIMAL(18,2)) END"
 
 
 def instant(text: str) -> str:
+    """The text as a time, or null."""
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?"
     is_time = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
     return f"CASE WHEN {is_time} THEN TRY_CAST({text} AS TIMESTAMP) END"
 
 
 def code(text: str) -> str:
+    """The text as a postal code, or null."""
     return rf"TRY_CAST(regexp_extract({text}, '^([0-9]{{1,9}})(\.0)?$', 1) AS INTEGER)"
 
 
@@ -99,6 +103,7 @@ def card_velocity(rows: str) -> str:
 
 
 def seconds_since_previous(key: str) -> str:
+    """The gap to the key's previous row."""
     previous = f"lag(txn_time) OVER (PARTITION BY {key} ORDER BY txn_time, id)"
     return f"coalesce((epoch_us(txn_time) - epoch_us({previous})) / 1e6, 999999)"
 

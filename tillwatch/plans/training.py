@@ -157,7 +157,7 @@ def train_boosted_weighted(
     )
     report = confusion.join(own_threshold, own_threshold.columns).join(precision, "weighting")
     replace_table(report, f"{output_dir}/test_report")
-    return scored.join(F.broadcast(own_threshold), "weighting").select(
+    return scored.join(own_threshold, "weighting").select(
         "weighting", *_ROW, "score", (F.col("score") >= F.col("threshold")).alias("flagged")
     )
 

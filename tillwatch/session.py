@@ -10,7 +10,7 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Master tables grow with the business, so lookups carry no broadcast hint. Spark broadcasts a
     # table that it measures below this size; beyond it, it shuffles and splits the hot keys.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
