@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillwatch.sources.storage import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+# A task gets through this many rows in a few seconds, which is less than spreading them would cost.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 # Up to this many hot keys become a filter on the scan. More are joined.
 MAX_LISTED_KEYS = 100
 
