@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import NO_BROADCASTS, as_if_large, assert_matches_sql, settings
 from tillwatch.operators import cleaning, enrichment, events, velocity
 from tillwatch.operators.customers import marketing_view, typed_cardholders
+from tillwatch.operators.skew import sharing_key
 from tillwatch.plans import (
     customers,
     customers_sql,
@@ -77,14 +78,24 @@ def a_third_on_one_key(spark, *keys: str):
     return spark.range(60_000, numPartitions=8).withColumns(dict.fromkeys(keys, key))
 
 
-def test_lookups_in_large_master_tables_split_each_hot_key(spark, data, plan_of):
+@pytest.mark.parametrize("cut_to_the_batch", [False, True])
+def test_lookups_in_large_master_tables_split_each_hot_key(spark, data, plan_of, cut_to_the_batch):
     payments = a_third_on_one_key(spark, "client_id", "card_id", "merchant_id")
+    master = enrichment.parties_of(payments, data.master_data()) if cut_to_the_batch else data.master_data()
     with settings(spark, SKEW_IN_MINIATURE):
-        joined = enrichment.with_parties(payments, data.master_data())
+        joined = enrichment.with_parties(payments, master)
         assert len(joined.collect()) == 60_000
     assert plan_of(joined).count("SortMergeJoin(skew=true)") == 3
 
 
+def test_picking_rows_by_another_tables_keys_splits_a_hot_key(spark, plan_of):
+    stored, arrived = a_third_on_one_key(spark, "client_id"), a_third_on_one_key(spark, "client_id")
+    with settings(spark, SKEW_IN_MINIATURE):
+        picked = sharing_key(stored, arrived, "client_id")
+        assert len(picked.collect()) == 60_000
+    assert "SortMergeJoin(skew=true)" in plan_of(picked)
+
+
 def test_the_marketing_view_splits_a_client_with_very_many_cards(spark, data, plan_of):
     cards = a_third_on_one_key(spark, "client_id", "card_brand", "card_type", "credit_limit")
     state_map = spark.range(100).selectExpr("id AS client_id", "'AA' AS state_code", "'Square' AS state_name")

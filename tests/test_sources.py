@@ -113,8 +113,9 @@ def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "pairs.csv"), PAIR)
 
 
-def test_a_data_folder_may_hold_csv(spark, tmp_path):
-    (tmp_path / "fraud_labels.csv").write_text("fraud_target,id\nYes,7\n")
+@pytest.mark.parametrize("header", ["fraud_target,id", "target,id"])
+def test_a_data_folder_may_hold_csv(spark, tmp_path, header):
+    (tmp_path / "fraud_labels.csv").write_text(f"{header}\nYes,7\n")
     assert rows_of(Dataset(spark, str(tmp_path)).labels()) == [(7, "Yes")]
 
 

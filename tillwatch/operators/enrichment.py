@@ -1,8 +1,7 @@
 """Joining payments to labels and master data.
 
 No join here has a broadcast hint, because every table involved grows. Spark broadcasts a side
-that it measures to be small, and otherwise shuffles and splits the partitions of hot keys. Each
-master table is joined straight from its scan, which is the shape that this splitting needs.
+that it measures to be small, and otherwise shuffles and splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import first_reason, or_default
+from tillwatch.operators.skew import for_skewed_join, sharing_key
 from tillwatch.sources.master import CLIENT_MONEY_COLUMNS, MasterData
 
 LABEL = "is_fraud"
@@ -63,6 +63,16 @@ def with_parties(payments: DataFrame, master: MasterData, attributes: Sequence[s
     return payments
 
 
+def parties_of(payments: DataFrame, master: MasterData) -> MasterData:
+    """Only the master rows that the payments name, for a batch that is far smaller than the tables.
+
+    The batch's few ids can be broadcast to filter each scan, where a lookup straight from the
+    batch would shuffle the whole table.
+    """
+    keyed_tables = ((master.clients, "client_id"), (master.cards, "card_id"), (master.merchants, "merchant_id"))
+    return MasterData(*[for_skewed_join(sharing_key(table, payments, key)) for table, key in keyed_tables])
+
+
 def unknown_parties() -> dict[str, Column]:
     """The three failed lookups of ``with_parties`` by name, in the order in which they are reported."""
     return {f"unknown_{party}": ~F.col(f"{party}_found") for party in ("client", "card", "merchant")}

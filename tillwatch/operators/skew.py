@@ -18,6 +18,20 @@ MAX_LISTED_KEYS = 100
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def for_skewed_join(side: DataFrame) -> DataFrame:
+    """Prepare rows that were just joined or grouped on a key to meet a side in which that key may be hot.
+
+    Spark splits a hot key only if both sides of the join come straight from a shuffle. Without
+    this, it would reuse the partitioning that these rows already have, and give the key to one task.
+    """
+    return side.hint("rebalance")
+
+
+def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs among the others. It may be hot on either side."""
+    return rows.join(for_skewed_join(others.select(key).distinct()), key, "left_semi")
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task should take, from the setting ``spark.tillwatch.hotKeyRows``."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

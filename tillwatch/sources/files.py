@@ -11,6 +11,9 @@ from tillwatch.sources.literals import literal_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Shorter headers that some exports use.
+HEADER_ALIASES = {"date": "txn_date", "target": "fraud_target"}
+
 
 def _as_declared(field: StructField) -> Column:
     text = F.col(field.name)
@@ -28,7 +31,8 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, multiline:
     text = spark.read.csv(location, header=True, multiLine=multiline, escape='"', enforceSchema=False)
     if not text.columns:
         return literal_table(spark, [], schema)
-    text = text.toDF(*[name.lstrip(BYTE_ORDER_MARK).strip('" ') for name in text.columns])
+    headers = [name.lstrip(BYTE_ORDER_MARK).strip('" ') for name in text.columns]
+    text = text.toDF(*[HEADER_ALIASES.get(name, name) for name in headers])
     absent = [name for name in schema.names if name not in text.columns]
     if absent:
         raise ValueError(f"{location} lacks the columns {', '.join(absent)}")

@@ -37,20 +37,6 @@ class MasterData:
             merchants=merchants.withColumnRenamed("id", "merchant_id"),
         )
 
-    def named_by(self, payments: DataFrame) -> MasterData:
-        """Only the rows that the payments name, for a batch that is far smaller than the tables.
-
-        The batch's few ids can be broadcast to filter each scan, where a lookup straight from the
-        batch would shuffle the whole table.
-        """
-
-        def named(table: DataFrame, key: str) -> DataFrame:
-            return table.join(payments.select(key).distinct(), key, "left_semi")
-
-        return MasterData(
-            named(self.clients, "client_id"), named(self.cards, "card_id"), named(self.merchants, "merchant_id")
-        )
-
 
 class MasterSource(Protocol):
     """A place that holds the master tables: a data folder or a warehouse."""

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators import ledger
+from tillwatch.operators.enrichment import parties_of
 from tillwatch.operators.events import decode_scored
 from tillwatch.parallel import together
 from tillwatch.sources.batches import append_once
@@ -38,7 +39,7 @@ def start_ledger(
         # Payloads are most of a batch's size, so they stay out of the lookups.
         decoded = decode_scored(batch.rows, ledger.LEDGER_FIELDS, inverted_validity).drop("msg_key", "payload")
         decoded = materialize(decoded, "decoded")
-        checked = materialize(ledger.with_refusal_reason(decoded, master.master_data().named_by(decoded)), "checked")
+        checked = materialize(ledger.with_refusal_reason(decoded, parties_of(decoded, master.master_data())), "checked")
         together(
             spark,
             lambda: table.upsert(ledger.ledger_entries(checked)),
