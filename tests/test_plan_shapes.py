@@ -91,7 +91,7 @@ def test_lookups_in_large_master_tables_split_each_hot_key(spark, data, plan_of,
 def test_picking_rows_by_another_tables_keys_splits_a_hot_key(spark, plan_of):
     stored, arrived = a_third_on_one_key(spark, "client_id"), a_third_on_one_key(spark, "client_id")
     with settings(spark, SKEW_IN_MINIATURE):
-        picked = sharing_key(stored, arrived, "client_id")
+        picked = sharing_key(stored, arrived, "client_id").groupBy("client_id", "id").count()
         assert len(picked.collect()) == 60_000
     assert "SortMergeJoin(skew=true)" in plan_of(picked)
 

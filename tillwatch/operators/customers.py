@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import money_sum
 from tillwatch.functions.signals import age_group, debt_to_income
 from tillwatch.functions.text import blank_to_null, read_code, read_money, without
-from tillwatch.operators.skew import for_skewed_join
+from tillwatch.operators.skew import spread_out
 from tillwatch.sources.master import CLIENT_MONEY_COLUMNS
 
 NO_STATE = "none"
@@ -74,7 +74,7 @@ def marketing_view(cardholders: DataFrame, cards: DataFrame, state_map: DataFram
     owned = cards.select("client_id", F.col("id").alias("card_id"), "card_brand", "card_type", "credit_limit")
     # Spark can split a client with very many cards in an inner join, but not on the right of a left join.
     without_cards = clients.join(owned.select("client_id").distinct(), "client_id", "left_anti")
-    return for_skewed_join(clients).join(owned, "client_id").unionByName(without_cards, allowMissingColumns=True)
+    return spread_out(clients).join(owned, "client_id").unionByName(without_cards, allowMissingColumns=True)
 
 
 def segment_summary(cardholders: DataFrame, cards: DataFrame, state_map: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import first_reason, or_default
-from tillwatch.operators.skew import for_skewed_join, sharing_key
+from tillwatch.operators.skew import sharing_key
 from tillwatch.sources.master import CLIENT_MONEY_COLUMNS, MasterData
 
 LABEL = "is_fraud"
@@ -70,7 +70,7 @@ def parties_of(payments: DataFrame, master: MasterData) -> MasterData:
     batch would shuffle the whole table.
     """
     keyed_tables = ((master.clients, "client_id"), (master.cards, "card_id"), (master.merchants, "merchant_id"))
-    return MasterData(*[for_skewed_join(sharing_key(table, payments, key)) for table, key in keyed_tables])
+    return MasterData(*[sharing_key(table, payments, key) for table, key in keyed_tables])
 
 
 def unknown_parties() -> dict[str, Column]:

@@ -18,18 +18,18 @@ MAX_LISTED_KEYS = 100
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def for_skewed_join(side: DataFrame) -> DataFrame:
-    """Prepare rows that were just joined or grouped on a key to meet a side in which that key may be hot.
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Drop the partitioning that a join or a grouping has left, next to a join that may have a hot key.
 
-    Spark splits a hot key only if both sides of the join come straight from a shuffle. Without
-    this, it would reuse the partitioning that these rows already have, and give the key to one task.
+    Spark splits a hot key only if both sides of the join come straight from a shuffle and no later
+    step relies on the join's partitioning. Otherwise it saves the shuffle and gives the key to one task.
     """
-    return side.hint("rebalance")
+    return rows.hint("rebalance")
 
 
 def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs among the others. It may be hot on either side."""
-    return rows.join(for_skewed_join(others.select(key).distinct()), key, "left_semi")
+    """The rows whose key occurs among the others. It may be hot on either side, and in the next step."""
+    return spread_out(rows.join(spread_out(others.select(key).distinct()), key, "left_semi"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
