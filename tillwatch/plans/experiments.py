@@ -85,6 +85,7 @@ def boosting_validation_curve(spark: SparkSession, data_dir: str, trees: int = 1
     stages = by_split.groupBy("trees").agg(
         *[F.max(F.when(F.col("split") == split, F.col("auc"))).alias(f"{split}_auc") for split in (TRAIN, VALIDATION)]
     )
+    # The window is unpartitioned, but has only one row for each stage.
     place = F.row_number().over(Window.orderBy(F.desc("validation_auc"), "trees"))
     return stages.withColumn("is_best", place == 1)
 
