@@ -82,6 +82,12 @@ def test_the_feature_job_records_its_features_and_its_rejects(spark, awkward_dir
     assert row_count(spark, tmp_path / "quarantined_transactions") == run_sql(unusable, awkward_dir).num_rows
 
 
+def test_the_basic_feature_job_sets_unclear_labels_aside(spark, awkward_dir, tmp_path):
+    run_twice("features_v1_basic", awkward_dir, tmp_path)
+    unclear = "FROM fraud_labels WHERE coalesce(fraud_target, '') NOT IN ('Yes', 'No')"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "unclear_labels")), unclear, awkward_dir)
+
+
 def test_saved_risk_maps_include_the_overall_rate(spark, awkward_dir, tmp_path):
     run_twice("category_risk_maps", awkward_dir, tmp_path)
     fraud_rate = run_sql(sampling_sql.CLASS_BALANCE, awkward_dir)["fraud_rate"][0].as_py()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.support import assert_matches_sql, crash_and_resume, rows_of, run_sql, to_pandas
@@ -80,6 +82,28 @@ def test_rescoring_the_history_gives_the_live_decisions(spark, awkward_dir, mode
     assert rows_of(rescored) == rows_of(read_decisions(spark, sent.scored_log()).drop("seq"))
 
 
+def test_the_scorer_counts_pin_ages_from_the_given_year(spark, tiny_dir, model_dir, tmp_path, monkeypatch):
+    data, seen_gaps, score = Dataset(spark, tiny_dir), [], FraudModel.score
+
+    def recording_score(model: FraudModel, features):
+        seen_gaps.extend(rows_of(features.select("year_pin_last_changed", "pin_years_gap").dropna()))
+        return score(model, features)
+
+    monkeypatch.setattr(FraudModel, "score", recording_score)
+    published, run = FolderLog(str(tmp_path / "published")), Run(str(tmp_path / "progress"))
+    wait_for(start_scorer(spark, data.raw_log(), data, model_dir, published, str(tmp_path), run, pin_year=2030))
+    assert {year + gap for year, gap in seen_gaps} == {2030}
+
+
+def test_no_stage_keeps_running_if_another_cannot_start(spark, tiny_dir, model_dir, tmp_path, monkeypatch):
+    data, run = Dataset(spark, tiny_dir), Run(str(tmp_path / "progress"), interval="1 second")
+    raw, scored = FolderLog(str(tmp_path / "raw")), FolderLog(str(tmp_path / "scored"))
+    monkeypatch.setattr("tillwatch.streaming.system.start_rollups", Mock(side_effect=OSError("made to fail")))
+    with pytest.raises(OSError, match="made to fail"):
+        start_system(spark, raw, data, model_dir, scored, str(tmp_path), run)
+    assert spark.streams.active == []
+
+
 def test_a_single_model_is_refused(spark, sample_dir, model_dir, tmp_path):
     data, both = Dataset(spark, sample_dir), FraudModel.load(spark, model_dir)
     FraudModel(both.vectorizer, {"score": both.classifiers[TIER1]}).save(spark, str(tmp_path))

@@ -25,6 +25,7 @@ from tillwatch.streaming.ledger import BATCH_COUNTS, ORPHANS, start_ledger
 from tillwatch.streaming.replay import deliver_by_day, deliver_in_parts
 from tillwatch.streaming.rollups import start_rollups
 from tillwatch.streaming.runner import Run, wait_for
+from tillwatch.warehouse import Warehouse
 
 
 class Terminal:
@@ -132,6 +133,16 @@ def test_the_ledger_keeps_the_first_write_through_crashes_and_compaction(spark,
     assert rows_of(read_batches(spark, f"{output}/{BATCH_COUNTS}"), "read_cnt", "refused_cnt") == [(4, 1), (4, 1)]
 
 
+def test_the_ledger_command_can_undo_an_inverted_validity_flag(spark, terminal, master, output):
+    warehouse = Warehouse(spark, output)
+    warehouse.load_cardholders(master.cardholders())
+    warehouse.load_cards(master.cards())
+    warehouse.load_merchants(master.merchants())
+    terminal.send({"id": 1, "is_valid": 0}, {"id": 2, "is_valid": 1})
+    main(["ledger", output, "--scored", terminal.log.location, "--inverted-validity"])
+    assert rows_of(warehouse.read("ledger"), "id", "is_valid") == [(1, True), (2, False)]
+
+
 def totals(spark, output: str) -> dict[tuple[str, str], int]:
     stored = rows_of(read_all_grains(rollup_tables(spark, output)), "grain", "window_start", "txn_cnt")
     return {(grain, f"{start:%H:%M}"): txn_cnt for grain, start, txn_cnt in stored}

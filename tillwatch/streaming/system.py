@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,13 +29,15 @@ def start_system(
     """Start the scorer, and the ledger and the rollups on the log ``scored`` that it publishes to.
 
     Each stage keeps its own progress. For a backlog the scorer finishes first, since the other two
-    take only what is waiting when they start.
+    take only what is waiting when they start. If a stage cannot start, the others are stopped.
     """
-    scorer = start_scorer(spark, source, master, model_dir, scored, output_dir, run.stage("scorer"), pin_year)
-    if run.interval is None:
-        wait_for(scorer)
-    return [
-        scorer,
-        start_ledger(spark, scored, master, output_dir, run.stage("ledger")),
-        start_rollups(spark, scored, output_dir, run.stage("rollups")),
-    ]
+    with ExitStack() as on_failure:
+        scorer = start_scorer(spark, source, master, model_dir, scored, output_dir, run.stage("scorer"), pin_year)
+        on_failure.callback(scorer.stop)
+        if run.interval is None:
+            wait_for(scorer)
+        ledger = start_ledger(spark, scored, master, output_dir, run.stage("ledger"))
+        on_failure.callback(ledger.stop)
+        rollups = start_rollups(spark, scored, output_dir, run.stage("rollups"))
+        on_failure.pop_all()
+    return [scorer, ledger, rollups]
