@@ -20,6 +20,12 @@ def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and authority, for readers that do not know Spark's default file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
