@@ -103,8 +103,9 @@ def _apportion(sources: DataFrame, block_words: int, blocks_per_shard: int, seed
     spare = F.greatest(_div(F.col("cap"), block_words) - most, F.lit(0))
     parties = parties.withColumns({"most": most, "first_block": F.pmod(F.xxhash64(F.lit(seed), "source"), spare + 1)})
     bids = _unrolled(_in_runs(parties, "most").repartition(shuffle_partitions(sources.sparkSession)), "turn")
-    quotient = F.col("claim") / (2 * F.col("turn") + 1)
-    ranked = accumulate(bids, [], [quotient.desc(), "rank"], {"won": sum_so_far(F.lit(1))})
+    # Without rounding, the last binary digit of a claim would decide what is really a tie.
+    bids = bids.withColumn("quotient", F.round(F.col("claim") / (2 * F.col("turn") + 1), 10))
+    ranked = accumulate(bids, [], [F.desc("quotient"), "rank", "turn"], {"won": sum_so_far(F.lit(1))})
     seat = F.col("won") - 1
     return ranked.where(seat < house).withColumns(
         {"seat": seat, "shard": _div(seat, blocks_per_shard), "block": F.col("first_block") + F.col("turn")}
