@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import keyed_texts, recurring, shuffle_partitions, store, store_outcome
+from tillwatch.llm.corpus import join_summary, keyed_texts, recurring, shuffle_partitions, store, store_outcome
 from tillwatch.llm.kernels import expand_texts
 from tillwatch.llm.spans import cut_ranges
 from tillwatch.llm.suffix_index import MATCH_BYTES, SuffixIndex
@@ -38,16 +38,18 @@ def _strips(texts: list[bytes], places: list[list[dict]], match_bytes: int) -> I
     yield tuple(zip(*rows))
 
 
-def _repeated_windows(docs: DataFrame, undecided: DataFrame, match_bytes: int) -> DataFrame:
-    """The ``doc`` and ``start`` of the windows in partial matches that really occur twice."""
+def _shared_strips(docs: DataFrame, undecided: DataFrame, match_bytes: int) -> DataFrame:
+    """The strips of partial matches whose core occurs twice, and whether all strips with that core are ``alike``."""
+    places = undecided.groupBy("doc").agg(F.collect_set(F.struct("anchor", "first", "end")).alias("places"))
+    cut = expand_texts(keyed_texts(docs).join(places, "doc"), partial(_strips, match_bytes=match_bytes), _STRIP)
+    strips, variant = store(cut, "strips"), F.xxhash64(F.col("core_start") - F.col("low"), "flanks")
+    cores = strips.groupBy("core").agg(F.count("*").alias("count"), (F.min(variant) == F.max(variant)).alias("alike"))
+    return join_summary(strips, cores.where(F.col("count") > 1).drop("count"), "core")
 
-    def with_shared_core() -> DataFrame:
-        places = undecided.groupBy("doc").agg(F.collect_set(F.struct("anchor", "first", "end")).alias("places"))
-        cut = expand_texts(keyed_texts(docs).join(places, "doc"), partial(_strips, match_bytes=match_bytes), _STRIP)
-        return recurring(store(cut, "strips"), "core")
 
+def _repeated_windows(strips: DataFrame, match_bytes: int) -> DataFrame:
+    """The ``doc``, ``start`` and ``end`` of the strips' windows that really occur twice, compared one by one."""
     start = F.col("start")
-    strips = store_outcome(docs.sparkSession, with_shared_core, "shared-strips")
     windows = strips.withColumn("start", F.explode(F.sequence("low", "high"))).select(
         "doc",
         "start",
@@ -55,21 +57,26 @@ def _repeated_windows(docs: DataFrame, undecided: DataFrame, match_bytes: int) -
         (F.col("core_start") - start).alias("lead"),
         F.substring("flanks", start - F.col("low") + 1, _STRIP_WINDOWS - 1).alias("flanks"),
     )
-    return recurring(windows, "core", "lead", "flanks").select("doc", "start")
+    # Windows that start less than their length apart overlap, so their first and last stand for them all.
+    close = recurring(windows, "core", "lead", "flanks").groupBy("doc", F.floor(start / match_bytes).alias("cell"))
+    return close.agg(F.min(start).alias("start"), (F.max(start) + match_bytes).alias("end")).drop("cell")
 
 
 def remove_matches(docs: DataFrame, matches: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFrame:
-    """Add ``removed_spans`` and ``kept_bytes`` to all the documents of an index, given its ``matches``."""
+    """Add ``removed_spans`` and ``kept_bytes`` to all the documents of an index, given its ``matches``.
+
+    Only at the two ends of a repeat are single windows compared. All between is settled by entries or by strips.
+    """
+    spark, undecided = docs.sparkSession, matches.where("partial")
 
     def ranges() -> DataFrame:
-        whole = matches.where("whole").select("doc", "first", F.col("until") - 1 + match_bytes)
-        windows = _repeated_windows(docs, matches.where("partial"), match_bytes)
-        # Windows that start less than their length apart overlap, so their first and last stand for them all.
-        close = windows.groupBy("doc", F.floor(F.col("start") / match_bytes))
-        parts = close.agg(F.min("start"), F.max("start") + match_bytes).toDF("doc", "cell", "start", "end")
-        return parts.drop("cell").union(whole.distinct())
-
-    return cut_ranges(docs, store_outcome(docs.sparkSession, ranges, "repeated-ranges"))
+        strips = store_outcome(spark, lambda: _shared_strips(docs, undecided, match_bytes), "shared-strips")
+        whole_entries = matches.where("whole").select("doc", "first", F.col("until") - 1 + match_bytes)
+        whole_strips = strips.where("alike").select("doc", "low", F.col("high") + match_bytes)
+        at_the_ends = _repeated_windows(strips.where(~F.col("alike")), match_bytes)
+        return at_the_ends.union(whole_entries.union(whole_strips).distinct())
+
+    return cut_ranges(docs, store_outcome(spark, ranges, "repeated-ranges"))
 
 
 def _in_batches(docs: DataFrame, count: int) -> list[DataFrame]:
