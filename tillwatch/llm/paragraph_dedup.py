@@ -19,6 +19,7 @@ from tillwatch.llm.corpus import join_summary, keyed_texts, recurring, store, st
 from tillwatch.llm.kernels import Words, expand_texts, minimizers, run_starts
 from tillwatch.llm.minhash import Banding, similarity_classes, tune_bands
 from tillwatch.llm.spans import cut_ranges
+from tillwatch.operators.skew import spread_out
 
 _PLACE = ("doc", "start", "end")
 
@@ -88,7 +89,7 @@ def _colliding(paragraphs: DataFrame) -> DataFrame:
     """The members of the buckets that hold more than one wording."""
     banded, wording = paragraphs.select(F.explode("buckets").alias("bucket"), "node"), F.hash("node")
     buckets = banded.groupBy("bucket").agg((F.min(wording) != F.max(wording)).alias("mixed"))
-    members = join_summary(banded, buckets.where("mixed"), "bucket")
+    members = spread_out(join_summary(banded, buckets.where("mixed"), "bucket"))
     return members.groupBy("bucket", "node").agg(F.count("*").alias("copies"))
 
 
@@ -115,7 +116,7 @@ def _later_occurrences(docs: DataFrame, matching: Matching) -> DataFrame:
 
     def classes() -> DataFrame:
         members = store(_colliding(paragraphs), "colliding-paragraphs")
-        colliding = join_summary(paragraphs, members.select("node").distinct(), "node")
+        colliding = spread_out(join_summary(paragraphs, members.select("node").distinct(), "node"))
         sets = store(_shingle_sets(texts, colliding, matching.shingle_words), "shingle-sets")
         return similarity_classes(members, sets, matching.similarity)
 
