@@ -68,7 +68,8 @@ def odd_documents() -> list[Document]:
     sources = ["web", "web", "web", "books", "Wiki", "émail", None]
     docs = [Document(3 * place - 20, *text, sources[place % 7]) for place, text in enumerate(texts)]
     unnamed = [Document(None, text) for text in (original, prose(rng, 70), None)]
-    return [*docs, docs[-1], docs[23], docs[9]._replace(text=prose(rng, 90)), *unnamed, Document(999, None, None, "void")]
+    repeats = [docs[-1], docs[23], docs[9]._replace(text=prose(rng, 90))]
+    return [*docs, *repeats, *unnamed, Document(999, None, None, "void")]
 
 
 def write_corpus(folder: Path, docs: list[Document], items: list[tuple]) -> str:
@@ -89,7 +90,8 @@ def write_corpus(folder: Path, docs: list[Document], items: list[tuple]) -> str:
 
 def read_documents(data_dir: str) -> list[Document]:
     """The documents of a data folder."""
-    return [Document(**row) for row in pq.read_table(f"{data_dir}/documents.parquet").select(Document._fields).to_pylist()]
+    table = pq.read_table(f"{data_dir}/documents.parquet").select(Document._fields)
+    return [Document(**row) for row in table.to_pylist()]
 
 
 def text_table(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -34,7 +34,8 @@ def test_every_window_of_an_item_is_found_and_nothing_shorter(spark):
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
-    benchmark = literal_table(spark, [("q1", "Où est la gare?", "To the left")], "item_id string, ask string, say string")
+    item = ("q1", "Où est la gare?", "To the left")
+    benchmark = literal_table(spark, [item], "item_id string, ask string, say string")
     text = "日本 🙂 -- Où  EST\nla, gare!! It is... to THE left."
     (found,) = find_contamination(text_table(spark, [text]), benchmark, fields=["ask", "say"]).collect()
     assert [text[span["start"] : span["end"]] for span in found["hit_spans"]] == ["Où  EST\nla, gare", "to THE left"]

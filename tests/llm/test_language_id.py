@@ -37,7 +37,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, corpus):
 
 def test_held_out_labels_and_sources_change_no_prediction(spark, odd_corpus, tmp_path):
     docs = [doc._replace(source="other") for doc in read_documents(odd_corpus)]
-    relabelled = write_corpus(tmp_path, [doc._replace(lang="leak") if is_held_out(doc.doc_id) else doc for doc in docs], [])
+    docs = [doc._replace(lang="leak") if is_held_out(doc.doc_id) else doc for doc in docs]
+    relabelled = write_corpus(tmp_path, docs, [])
     assert rows_of(queries.language_id(spark, relabelled)) == rows_of(queries.language_id(spark, odd_corpus))
 
 

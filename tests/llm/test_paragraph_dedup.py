@@ -39,7 +39,8 @@ def test_one_crowded_bucket_gives_the_classes_of_comparing_all_its_pairs(spark):
     rng, sets = random.Random(6), [frozenset(range(40))]
     while len(sets) < 300:
         base = rng.choice(sets)
-        sets.append(base - set(rng.sample(sorted(base), rng.randrange(7))) | set(rng.sample(range(300), rng.randrange(8))))
+        rest = base - set(rng.sample(sorted(base), rng.randrange(7)))
+        sets.append(rest | set(rng.sample(range(300), rng.randrange(8))))
     pairs = [(a, b) for a, b in combinations(range(300), 2) if similar(sets[a], sets[b])]
     reached = brute_force.groups(range(300), pairs)
     assert 20 < len({min(group) for group in reached.values()}) < 150

@@ -47,10 +47,12 @@ def test_splitting_crowded_buckets_loses_no_link(spark, crowded_bucket):
     cloud = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(4))) for _ in range(700)}
     values = sorted(np.array(list(cloud), np.uint64).view(np.int64).tolist())
     links = fingerprint_links(literal_table(spark, zip(values), "fingerprint bigint"), 2, crowded_bucket)
-    assert rows_of(links.distinct()) == [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 2]
+    expected = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 2]
+    assert rows_of(links.distinct()) == expected
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(4, "a b c d", "x"), (2, "A b  c d", "z"), (2, "A b  c d", "y"), (3, None, None), (5, "", "x"), (6, "e", "x")]
+    rows = [(4, "a b c d", "x"), (2, "A b  c d", "z"), (2, "A b  c d", "y")]
+    rows += [(3, None, None), (5, "", "x"), (6, "e", "x")]
     kept = drop_near_duplicates(literal_table(spark, rows, "doc_id bigint, text string, row string"))
     assert rows_of(kept) == [(2, "A b  c d", "y"), (3, None, None), (6, "e", "x")]
