@@ -7,6 +7,8 @@ parsed as variants, which keep their JSON type, and a value of the wrong type re
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType, VariantType
@@ -15,7 +17,8 @@ from tillwatch.functions.text import MONEY
 from tillwatch.functions.times import read_time
 
 _AMOUNT_LIMIT = 10**12
-_END_MARKER = "end_of_payload"
+# No sender can know this name, so no payload can bring its own marker.
+_END_MARKER = f"end_{secrets.token_hex(8)}"
 # Everything up to the next NaN that stands outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
