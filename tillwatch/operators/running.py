@@ -7,13 +7,16 @@ are added in. The result is exact however the rows are spread over groups or val
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.sources.storage import materialize
+from tillwatch.sources import storage
+
+MAX_SLICE_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,12 +51,16 @@ def max_before(value: Column) -> Total:
 def with_slices(rows: DataFrame, order: Sequence[Column | str], name: str, slices: int | None = None) -> DataFrame:
     """Add a slice number that never falls along ``order`` and gives slices of about equal size.
 
-    By default there is one slice for each shuffle partition. Spark samples the range bounds, so
-    they could differ on a second evaluation. Storing the rows fixes them for every reader and
-    across the loss of an executor.
+    By default there is one slice for each shuffle partition, and if that makes them larger than
+    ``MAX_SLICE_BYTES``, the rows are cut again into as many as it takes. Spark samples the range
+    bounds, so they could differ on a second evaluation. Storing the rows fixes them for every
+    reader and across the loss of an executor.
     """
+    location = f"{storage.scratch_folder(rows.sparkSession, 'slices')}/rows"
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    return materialize(ranged.withColumn(name, F.spark_partition_id()), "slices")
+    sliced = storage.replace_table(ranged.withColumn(name, F.spark_partition_id()), location)
+    needed = 0 if slices else math.ceil(storage.size_in_bytes(rows.sparkSession, location) / MAX_SLICE_BYTES)
+    return with_slices(sliced, order, name, needed) if needed > len(sliced.inputFiles()) else sliced
 
 
 def accumulate(

@@ -26,6 +26,17 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location as Spark takes it, in a form that means the same to every session."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def files_in_sql(spark: SparkSession, location: str) -> str:
+    """How SQL names the Parquet files of a folder. It lists them anew for each query."""
+    return f"parquet.`{absolute(spark, location).replace('`', '``')}`"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
@@ -44,6 +55,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)
