@@ -100,4 +100,4 @@ def test_a_backfill_replaces_what_the_stream_stored(spark, awkward_dir, tmp_path
     assert_matches_sql(read_all_grains(tables), streams_sql.MERCHANT_ROLLUPS, awkward_dir)
     run_twice("merchant_rollup_backfill", awkward_dir, tmp_path)
     assert_matches_sql(read_all_grains(tables), logs_sql.ROLLUPS_OF_FIRST_MESSAGES, awkward_dir)
-    assert rows_of(spark.table("view_rollup_1h")) == rows_of(tables["1h"].read())
+    assert rows_of(spark.table(f"{tmp_path.name}.view_rollup_1h")) == rows_of(tables["1h"].read())

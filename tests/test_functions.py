@@ -79,13 +79,14 @@ def test_debt_ratios_treat_halves_differently(spark):
     money = [text.MONEY] * 2
     away_from_zero = {(1, 200_000): Decimal("0.00001"), (-1, 200_000): Decimal("-0.00001"), (1, 0): None}
     to_even = {(1, 800): Decimal("0.12"), (3, 800): Decimal("0.38"), (10**12 - 1, Decimal("0.01")): 10**16 - 10**4}
-    assert evaluate(spark, signals.debt_to_income, money, away_from_zero) == away_from_zero
+    debt_to_income = F.expr(signals.debt_to_income("argument0", "argument1"))
+    assert evaluate(spark, lambda *_: debt_to_income, money, away_from_zero) == away_from_zero
     assert evaluate(spark, signals.debt_percent, money, to_even) == to_even
 
 
 def test_age_groups_and_night(spark):
     groups = {19: "<20", 20: "20s", 59: "50s", 60: "60+", None: "60+"}
-    assert evaluate(spark, signals.age_group, ["int"], groups) == groups
+    assert evaluate(spark, lambda _: F.expr(signals.age_group("argument0")), ["int"], groups) == groups
     assert evaluate(spark, signals.is_night, ["int"], [0, 5, 6, 23]) == {0: 1, 5: 1, 6: 0, 23: 0}
 
 
@@ -110,6 +111,7 @@ def test_a_field_of_another_json_type_is_null_and_spares_the_others(spark, field
 
 def test_anything_but_one_whole_object_is_refused(spark):
     broken = [None, "", "null", "5", '[{"id": 1}]', '{"id": 1', '{"id": 1} x', '{"id": 1}]', "{},{}", "{'id': 1}"]
+    broken.append('{"id": 1},{"end_of_payload":1}] junk')
     assert rows_of(decode_raw(payloads(spark, broken)), "reason", "id") == [("not_an_object", None)] * len(broken)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import rows_of, to_pandas
-from tillwatch.models import inspection
+from tillwatch.models import growth, inspection
 from tillwatch.models.anomaly import expected_path_length, with_anomaly_score
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Boosted, Forest, Logistic
 from tillwatch.models.search import Search
 from tillwatch.operators import curves
-from tillwatch.operators.features import ANOMALY_INPUTS, FeatureSet
+from tillwatch.operators.features import ANOMALY_INPUTS, VELOCITY, FeatureSet
 from tillwatch.operators.sampling import with_holdout_and_sample
+from tillwatch.plans import searches
 from tillwatch.plans.features import features_v5_anomaly
 from tillwatch.plans.training_sets import holdout
 from tillwatch.sources.storage import materialize
@@ -80,6 +82,37 @@ def test_a_loaded_model_scores_alike_and_knows_its_inputs(spark, rows, model, tm
         loaded.score(rows.drop("amount", "trade"))
 
 
+def test_a_model_can_be_saved_over_itself_and_outlives_a_failed_save(spark, rows, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    in_service = FraudModel.load(spark, str(tmp_path))
+    in_service.with_thresholds(boosted=0.25).save(spark, str(tmp_path))
+    unsavable = Mock(save=Mock(side_effect=OSError("made to fail")))
+    with pytest.raises(OSError, match="made to fail"):
+        FraudModel(model.vectorizer, {"score": unsavable}).save(spark, str(tmp_path))
+    latest = FraudModel.load(spark, str(tmp_path))
+    assert latest.thresholds["boosted"] == 0.25
+    assert rows_of(latest.score(rows), "id", "boosted") == rows_of(in_service.score(rows), "id", "boosted")
+
+
+def test_a_curve_has_levelled_off_once_five_stages_gain_too_little():
+    assert not growth.has_levelled_off([0.9] * 5)
+    assert growth.has_levelled_off([0.5, 0.9, 0.8, 0.9005, 0.9, 0.9, 0.9]) and growth.has_levelled_off([None] * 6)
+    assert not growth.has_levelled_off([0.5, 0.9, 0.8, 0.9015, 0.9, 0.9, 0.9])
+
+
+def test_strict_threshold_searches_find_a_winner_where_there_is_one(spark, rows, tmp_path, monkeypatch):
+    is_fraud = F.col("amount").between(0.4, 0.6).cast("int")
+    separable = rows.withColumn("amount", F.round("amount", 1)).withColumn("is_fraud", is_fraud)
+    table = separable.withColumns({name: F.col("amount") for name in VELOCITY.columns})
+    monkeypatch.setattr(searches, "rated_set", lambda data, feature_set: table)
+
+    (winner,) = searches.search_boosted_cutoffs(spark, "unused", str(tmp_path), trees=2).where("chosen").collect()
+    assert (winner["depth"], winner["threshold"], winner["precision"], winner["recall"]) == (6, 0.8, 1, 1)
+    assert FraudModel.load(spark, f"{tmp_path}/model").thresholds == {"score": 0.8}
+    firsts = searches.search_forest_thresholds(spark, "unused", trees=2).where("place = 1")
+    assert rows_of(firsts, "precision", "recall") == [(1, 1)] * 6
+
+
 def test_null_and_unseen_values_still_get_scores(rows, model):
     odd = rows.withColumns(
         {"amount": F.lit(None).cast("double"), "trade": F.lit("new"), "receipt": F.lit(None).cast("string")}

@@ -25,6 +25,8 @@ from tillwatch.plans import (
     sampling_sql,
     streams,
     streams_sql,
+    warehousing,
+    warehousing_sql,
 )
 
 STATEMENTS = {
@@ -83,6 +85,10 @@ STATEMENTS = {
     streams.stream_rollups_by_arrival: streams_sql.ROLLUPS_BY_ARRIVAL,
     streams.stream_rollups_late_data: streams_sql.ROLLUPS_WITHOUT_LATE_MESSAGES,
     streams.rollup_resume_upserts: streams_sql.DAILY_ROLLUP_WITH_DELIVERIES,
+    streams.rollup_late_messages: streams_sql.LATE_MESSAGES,
+    warehousing.compact_ledger: warehousing_sql.LEDGER_BY_DELIVERY,
+    warehousing.warehouse_fraud_report: warehousing_sql.FRAUD_REPORT,
+    warehousing.serve_dashboard_views: warehousing_sql.VIEW_FIGURES_BY_STAGE,
     logs.merchant_rollup_backfill: logs_sql.ROLLUPS_OF_FIRST_MESSAGES,
     logs.rollup_by_processing_day: logs_sql.TOTALS_BY_PROCESSING_DAY,
     logs.ledger_rollup_reconciliation: logs_sql.RECONCILIATION,

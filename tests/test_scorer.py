@@ -9,7 +9,10 @@ import pytest
 from tests.support import assert_matches_sql, crash_and_resume, rows_of, run_sql, to_pandas
 from tillwatch.cli import main
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.serving import ServingModels
+from tillwatch.models.vectors import Vectorizer
 from tillwatch.operators.events import EVENT_FIELDS
+from tillwatch.operators.features import FeatureSet
 from tillwatch.operators.tiers import TIER1, TIER2
 from tillwatch.plans import ingest, logs, streams, streams_sql, training
 from tillwatch.sources.dataset import Dataset
@@ -57,16 +60,18 @@ def test_flags_follow_the_cascade(spark, decisions, model_dir):
 
 def test_batch_sizes_and_crashes_change_no_decision(spark, decisions, sample_dir, model_dir, tmp_path):
     data, run = Dataset(spark, sample_dir), Run(str(tmp_path / "progress"))
-    inbox, published = FolderLog(str(tmp_path / "inbox")), FolderLog(str(tmp_path / "published"))
+    inbox, published = FolderLog(str(tmp_path / "inbox"), 1500), FolderLog(str(tmp_path / "published"))
 
     def start(run: Run):
         return start_scorer(spark, inbox, data, model_dir, published, str(tmp_path), run)
 
-    for part in deliver_in_parts(data.raw_log().read(spark), inbox, parts=3):
+    # Each delivery is three files whose messages interleave, and more than one batch may hold.
+    for part in deliver_in_parts(data.raw_log().read(spark).repartition(3), inbox, parts=2):
         if part == 2:
             crash_and_resume(start, run)
         else:
             wait_for(start(run))
+    assert len(list((tmp_path / "published").glob("batch-*"))) == 4
     assert rows_of(read_decisions(spark, published)) == rows_of(decisions)
 
 
@@ -79,7 +84,9 @@ def test_rescoring_the_history_gives_the_live_decisions(spark, awkward_dir, mode
     wait_for(start_scorer(spark, sent.raw_log(), data, model_dir, sent.scored_log(), folder, Run(f"{folder}/progress")))
     rescored = logs.rescore_with_deployed_models(spark, awkward_dir, model_dir)
     assert not rescored.where("is_valid").isEmpty()
-    assert rows_of(rescored) == rows_of(read_decisions(spark, sent.scored_log()).drop("seq"))
+    assert rows_of(rescored, "id") == rows_of(in_id_order, "id")
+    decided = rescored.where("set_aside_reason IS NULL").drop("set_aside_reason")
+    assert rows_of(decided) == rows_of(read_decisions(spark, sent.scored_log()).drop("seq"))
 
 
 def test_the_scorer_counts_pin_ages_from_the_given_year(spark, tiny_dir, model_dir, tmp_path, monkeypatch):
@@ -111,6 +118,25 @@ def test_a_single_model_is_refused(spark, sample_dir, model_dir, tmp_path):
         streams.stream_score_events(spark, data.folder, model_dir=str(tmp_path))
 
 
+def test_a_missing_model_or_one_with_other_features_is_refused(spark, model_dir, tmp_path):
+    other = Vectorizer(FeatureSet(("anomaly_score",)), None)
+    FraudModel(other, FraudModel.load(spark, model_dir).classifiers).save(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="lacks the features anomaly_score"):
+        ServingModels.load(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        ServingModels.load(spark, [model_dir, str(tmp_path / "absent")])
+
+
+def test_the_system_command_passes_on_its_window_options_and_batch_bound(spark, monkeypatch):
+    stages = {name: Mock() for name in ("start_scorer", "start_ledger", "start_rollups")}
+    for name, stage in stages.items():
+        monkeypatch.setattr(f"tillwatch.streaming.system.{name}", stage)
+    options = ["--lateness", "2 days", "--by-arrival", "--max-messages-per-batch", "9"]
+    main(["system", "warehouse", "--raw", "raw", "--scored", "scored", "--models", "first", "second", *options])
+    assert stages["start_scorer"].call_args.args[1:4:2] == (FolderLog("raw", 9), ["first", "second"])
+    assert stages["start_rollups"].call_args.args[-2:] == ("2 days", True)
+
+
 def test_the_whole_system_totals_what_the_scorer_decided(spark, decisions, sample_dir, model_dir):
     known_parties = f"SELECT seq FROM ({streams_sql.GATED_EVENTS}) WHERE is_valid OR reject_reason = 'error'"
     rows = to_pandas(decisions).sort_values("seq")

@@ -1,4 +1,4 @@
-"""Scratch storage, keyed tables, message logs and file readers."""
+"""Scratch storage, message logs and file readers."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings, utc
 from tillwatch.parallel import for_each
@@ -17,7 +15,6 @@ from tillwatch.sources import schemas, storage
 from tillwatch.sources.batches import append_once, read_batches
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.files import BYTE_ORDER_MARK, read_csv
-from tillwatch.sources.keyed_table import KeyedTable, first_write, last_write
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.message_log import FolderLog, KafkaLog, from_kafka_records, open_log
 
@@ -65,33 +62,6 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows_of(read_batches(spark, str(tmp_path))) == [(1, "a"), (2, "b")]
 
 
-@pytest.mark.parametrize(
-    ("merge", "expected"),
-    [(first_write, [(1, None), (2, "old"), (3, "new")]), (last_write, [(1, "newest"), (2, None), (3, "new")])],
-)
-def test_upserts_follow_the_merge_rule_across_a_compaction(spark, tmp_path, merge, expected):
-    table = KeyedTable(spark, str(tmp_path / "table"), PAIR, ("key",), merge)
-    table.create_if_absent()
-    assert rows_of(table.read()) == []
-    table.upsert(pairs(spark, (1, None), (2, "old")))
-    table.upsert(pairs(spark, (1, "new"), (2, None), (3, "new")))
-    table.compact()
-    table.create_if_absent()
-    table.upsert(pairs(spark, (1, "newest")))
-    table.upsert(pairs(spark, (1, "newest")))
-    assert rows_of(table.read()) == expected
-
-
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ("key",))
-    table.upsert(pairs(spark, (1, "kept")))
-    fails_late = F.when(F.col("id") < 3, "lost").otherwise(F.raise_error("made to fail"))
-    for write in (table.upsert, table.replace):
-        with pytest.raises(PySparkException, match="made to fail"):
-            write(spark.range(4, numPartitions=4).select(F.col("id").alias("key"), fails_late.alias("value")))
-    assert rows_of(table.read()) == [(1, "kept")]
-
-
 @pytest.mark.parametrize("header", ["value,key", f"{BYTE_ORDER_MARK}value,key", f'{BYTE_ORDER_MARK}"value","key"'])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_is_read_by_column_name(spark, tmp_path, header, line_end):
@@ -123,6 +93,7 @@ def test_logs_are_opened_by_location():
     assert open_log("/logs/raw") == FolderLog("/logs/raw")
     assert open_log("kafka://a:9092,b:9092/raw") == KafkaLog("a:9092,b:9092", "raw", "earliest")
     assert open_log("kafka://a:9092/raw?latest") == KafkaLog("a:9092", "raw", "latest")
+    assert open_log("kafka://a:9092/raw", 500).max_messages_per_batch == 500
     with pytest.raises(ValueError, match="topic"):
         open_log("kafka://a:9092")
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import TABLE_SCHEMAS, write_table
 from tests.support import crash_and_resume, rows_of, utc
@@ -23,13 +24,13 @@ from tillwatch.sources.message_log import FolderLog
 from tillwatch.streaming import intake
 from tillwatch.streaming.ledger import BATCH_COUNTS, ORPHANS, start_ledger
 from tillwatch.streaming.replay import deliver_by_day, deliver_in_parts
-from tillwatch.streaming.rollups import start_rollups
+from tillwatch.streaming.rollups import LATE_COUNTS, LATE_MESSAGES, start_rollups
 from tillwatch.streaming.runner import Run, wait_for
 from tillwatch.warehouse import Warehouse
 
 
 class Terminal:
-    """Sends payments to a log. Message number n arrives n seconds after noon."""
+    """Sends payments to a log, dealt over two files. Message number n arrives n seconds after noon."""
 
     def __init__(self, spark, location: Path):
         self.spark, self.log, self.positions = spark, FolderLog(str(location)), count(1)
@@ -42,7 +43,7 @@ class Terminal:
             for payload, seq in zip(payloads, self.positions, strict=False)
         ]
         columns = "seq bigint, appended_at timestamp, msg_key string, payload string"
-        self.log.publish(literal_table(self.spark, rows, columns), str(rows[0][0]))
+        self.log.publish(literal_table(self.spark, rows, columns).repartition(2), str(rows[0][0]))
 
 
 @pytest.fixture
@@ -89,12 +90,31 @@ def test_a_new_stream_into_an_old_table_loses_nothing(spark, tmp_path, output, r
     assert rows_of(read_batches(spark, f"{output}/{intake.DEAD_LETTERS}"), "payload") == [("new",), ("old",)]
 
 
-def test_a_backlog_can_be_taken_a_file_at_a_time(spark, terminal, output, run):
-    for payload in "abc":
-        terminal.send(payload)
-    decoder = intake.start_decoder(spark, FolderLog(terminal.log.location, max_files_per_batch=1), output, run)
-    wait_for(decoder)
-    assert [progress["numInputRows"] for progress in decoder.recentProgress] == [1, 1, 1]
+def test_a_backlog_comes_in_bounded_batches_in_seq_order_and_resumes_midway(spark, terminal, run):
+    seen, failures = [], [RuntimeError("made to crash")]
+
+    def handle(batch) -> None:
+        seen.append((batch.number, "".join(payload for (payload,) in rows_of(batch.rows, "payload"))))
+        if batch.number == 1 and failures:
+            raise failures.pop()
+
+    terminal.send(*"abcdefg")
+    with pytest.raises(StreamingQueryException, match="made to crash"):
+        wait_for(run.start_messages(spark, FolderLog(terminal.log.location, max_messages_per_batch=3), handle))
+    terminal.send(*"hijk")
+    wait_for(run.start_messages(spark, terminal.log, handle))
+    assert seen == [(0, "abc"), (1, "def"), (1, "def"), (2, "g"), (3, "hijk")]
+
+
+def test_the_lowest_seq_wins_in_the_ledger_even_if_it_comes_last(spark, terminal, master, output, run):
+    terminal.positions, run = iter([7, 3]), Run(run.progress_dir, batches_per_compaction=1)
+    for payment in ({"id": 1, "amount": 70, "order_time": "2020-02-21 10:00:00"}, {"id": 1, "amount": 30}):
+        terminal.send(payment)
+        wait_for(start_ledger(spark, terminal.log, master, output, run))
+    stored = spark.read.parquet(f"{output}/ledger/days")
+    assert rows_of(stored, "amount", "order_day", "processed_at") == [
+        (30, date(2020, 2, 20), datetime(2020, 2, 20, 12, 0, 7))
+    ]
 
 
 def test_a_running_gate_accepts_parties_that_are_added_later(spark, tmp_path, terminal, master, output, run):
@@ -163,6 +183,18 @@ def test_a_late_payment_reaches_only_the_windows_that_are_still_open(spark, term
         ("1h", "10:00"): 4,
         ("1d", "00:00"): 4,
     }
+    late = read_batches(spark, f"{output}/{LATE_MESSAGES}")
+    assert rows_of(late, "grain", "seq", "cut_off") == [("1m", 3, datetime(2020, 2, 20, 10, 1))]
+
+
+@pytest.mark.parametrize(("options", "dropped"), [([], 1), (["--by-arrival", "--lateness", "1 hour"], 0)])
+def test_what_a_future_dated_payment_shuts_out_is_reported(spark, terminal, output, options, dropped):
+    for order_time in ("2099-01-01 00:00:00", "2020-02-20 10:00:00"):
+        terminal.send({"order_time": order_time})
+        main(["rollups", output, "--scored", terminal.log.location, *options])
+    counts = read_batches(spark, f"{output}/{LATE_COUNTS}").groupBy("grain").sum("dropped_cnt")
+    assert rows_of(counts) == [("1d", dropped), ("1h", dropped), ("1m", dropped)]
+    assert sum(txn_cnt for (txn_cnt,) in rows_of(rollup_tables(spark, output)["1m"].read(), "txn_cnt")) == 2 - dropped
 
 
 def test_nothing_is_late_without_a_lateness_bound(spark, terminal, output, run):

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.awkward_data import feature, square
+from tests.awkward_data import feature, square, write_table
 from tests.support import rows_of
 from tillwatch.cli import main
 from tillwatch.operators import geo
@@ -71,9 +71,8 @@ def test_set_up_loads_once_and_is_safe_to_repeat(spark, files, warehouse):
     assert rows_of(warehouse.read(ORPHAN_CARDS), "id") == [(13,)]
     assert rows_of(warehouse.master_data().merchants, "merchant_id", "zip") == [(7, 731)]
     assert rows_of(warehouse.master_data().cards, "credit_limit")[0] == (500,)
-    spark.catalog.dropTempView(MARKETING_VIEW)
     statement = f"SELECT client_id, card_id, age_group, dti_ratio, state_code FROM {MARKETING_VIEW}"
-    main(["query", warehouse.location, statement, "--save", str(files / "answer")])
+    main(["query", warehouse.location, statement, "--name", "not_yet_published", "--save", str(files / "answer")])
     assert rows_of(spark.read.parquet(str(files / "answer"))) == [
         (0, 10, "30s", Decimal("0.25"), "AA"),
         (0, 11, "30s", Decimal("0.25"), "AA"),
@@ -93,13 +92,27 @@ def test_set_up_loads_once_and_is_safe_to_repeat(spark, files, warehouse):
 def test_a_missing_or_empty_file_is_skipped_until_it_has_rows(files, warehouse, caplog, content):
     if content is not None:
         (files / "late.csv").write_text(content)
-    warehouse.load_merchants(str(files / "late.csv"))
+    assert warehouse.load_merchants(str(files / "late.csv")) == "skipped"
     assert "missing or empty" in caplog.text
     assert rows_of(warehouse.read(MERCHANTS)) == []
     warehouse.load_merchants(str(files / "merchants.csv"))
     assert rows_of(warehouse.read(MERCHANTS), "id") == [(7,)]
 
 
+def test_cards_wait_for_the_clients_that_own_them(files, warehouse):
+    clients = (files / "cardholders.csv").read_bytes()
+    for content, outcome in ((b"", ("skipped", 0)), (clients, ("loaded", 3))):
+        (files / "cardholders.csv").write_bytes(content)
+        assert (CARDS, *outcome) in rows_of(warehouse.bootstrap(str(files)))
+
+
+def test_a_load_that_did_not_finish_is_done_again(files, warehouse):
+    Path(warehouse.path(MERCHANTS)).mkdir(parents=True)
+    write_table(Path(warehouse.path(MERCHANTS)), "merchants", [(1, *[None] * 5)])
+    assert warehouse.load_merchants(str(files / "merchants.csv")) == "loaded"
+    assert rows_of(warehouse.read(MERCHANTS), "id") == [(7,)]
+
+
 def test_missing_shapes_are_an_error(files, warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.load_states(str(files / "absent.geojson"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.features import SERVING_PIN_YEAR
 from tillwatch.plans import (
     customers,
+    deployment,
     evaluation,
     experiments,
     features,
@@ -22,15 +23,16 @@ from tillwatch.plans import (
     searches,
     streams,
     training,
+    warehousing,
 )
 from tillwatch.session import build_session
-from tillwatch.sources.message_log import open_log
+from tillwatch.sources.message_log import MessageLog, open_log
 from tillwatch.streaming.ledger import start_ledger
 from tillwatch.streaming.rollups import LATENESS, start_rollups
 from tillwatch.streaming.runner import Run, wait_for
 from tillwatch.streaming.scorer import start_scorer
 from tillwatch.streaming.system import start_system
-from tillwatch.warehouse import Warehouse
+from tillwatch.warehouse import CARDHOLDERS, Warehouse
 
 _PLAN_MODULES = (
     customers,
@@ -42,8 +44,10 @@ _PLAN_MODULES = (
     searches,
     experiments,
     evaluation,
+    deployment,
     streams,
     logs,
+    warehousing,
 )
 _LOG_FORMS = "a folder, or kafka://<servers>/<topic>[?latest]"
 
@@ -77,14 +81,22 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL over the warehouse's marketing and rollup views."""
-    Warehouse(spark, args.warehouse).publish_views()
-    _deliver(spark.sql(args.statement), args)
+    """Run SQL over the warehouse's tables and views."""
+    warehouse, database = Warehouse(spark, args.warehouse, args.name), spark.catalog.currentDatabase()
+    # Without a metastore, the catalog lasts only as long as the application.
+    if not spark.catalog.databaseExists(warehouse.database):
+        warehouse.publish_tables()
+        warehouse.publish_views()
+    spark.catalog.setCurrentDatabase(warehouse.database)
+    try:
+        _deliver(spark.sql(args.statement), args)
+    finally:
+        spark.catalog.setCurrentDatabase(database)
 
 
 def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load master data and state shapes, map clients to states and create the rollup tables."""
-    Warehouse(spark, args.warehouse).bootstrap(args.source_dir).show(truncate=False)
+    """Load master data and state shapes, map clients to states, and publish the tables and views."""
+    Warehouse(spark, args.warehouse, args.name).bootstrap(args.source_dir, args.multiline).show(truncate=False)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,30 +108,36 @@ def _live_run(args: argparse.Namespace) -> Run:
     return Run(args.progress or f"{args.warehouse}/progress", args.interval)
 
 
+def _log(args: argparse.Namespace, location: str) -> MessageLog:
+    return open_log(location, args.max_messages_per_batch)
+
+
+def _scoring(spark: SparkSession, args: argparse.Namespace) -> tuple:
+    """The arguments that the scorer and the whole system begin with."""
+    return spark, _log(args, args.raw), Warehouse(spark, args.warehouse), args.models, _log(args, args.scored)
+
+
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the raw log and publish the decisions."""
-    master, run = Warehouse(spark, args.warehouse), _live_run(args).stage("scorer")
-    wait_for(start_scorer(spark, args.raw, master, args.models, args.scored, args.warehouse, run, args.pin_year))
+    wait_for(start_scorer(*_scoring(spark, args), args.warehouse, _live_run(args).stage("scorer"), args.pin_year))
 
 
 def _ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the ledger from the scored log."""
     master, run = Warehouse(spark, args.warehouse), _live_run(args).stage("ledger")
-    wait_for(start_ledger(spark, args.scored, master, args.warehouse, run, args.inverted_validity))
+    wait_for(start_ledger(spark, _log(args, args.scored), master, args.warehouse, run, args.inverted_validity))
 
 
 def _rollups(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the merchant rollups from the scored log."""
-    run = _live_run(args).stage("rollups")
-    wait_for(
-        start_rollups(spark, args.scored, args.warehouse, run, args.lateness, args.by_arrival, args.inverted_validity)
-    )
+    scored, run = _log(args, args.scored), _live_run(args).stage("rollups")
+    wait_for(start_rollups(spark, scored, args.warehouse, run, args.lateness, args.by_arrival, args.inverted_validity))
 
 
 def _system(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run scorer, ledger and rollups in one application."""
-    master, run = Warehouse(spark, args.warehouse), _live_run(args)
-    wait_for(*start_system(spark, args.raw, master, args.models, args.scored, args.warehouse, run, args.pin_year))
+    options = args.pin_year, args.lateness, args.by_arrival
+    wait_for(*start_system(*_scoring(spark, args), args.warehouse, _live_run(args), *options))
 
 
 def _add_plans(parser: argparse.ArgumentParser, result: argparse.ArgumentParser) -> None:
@@ -132,7 +150,10 @@ def _add_plans(parser: argparse.ArgumentParser, result: argparse.ArgumentParser)
         command.add_argument("data_dir", help="the folder with the input tables")
         for option in _options(plan):
             flag, kind = f"--{option.name.replace('_', '-')}", str if option.default is None else type(option.default)
-            command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+            if option.default is option.empty:
+                command.add_argument(flag, required=True)
+            else:
+                command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -140,16 +161,20 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
-    result, live, scoring, consuming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    result, named, live, scoring, consuming, windowing = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    named.add_argument("--name", help="the warehouse's database in the catalog; default: the name of its folder")
     result.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     result.add_argument("--show", metavar="ROWS", type=int, default=50, help="else print so many of its rows")
-    live.add_argument("--scored", type=open_log, required=True, help=f"the log of decisions: {_LOG_FORMS}")
+    live.add_argument("--scored", required=True, help=f"the log of decisions: {_LOG_FORMS}")
     live.add_argument("--progress", help="where to resume from; default: <warehouse>/progress")
     live.add_argument("--interval", help="keep running, with a batch every '10 seconds', say")
-    scoring.add_argument("--raw", type=open_log, required=True, help=f"the log of payments: {_LOG_FORMS}")
-    scoring.add_argument("--models", required=True, help="the folder of a saved two-tier model")
+    live.add_argument("--max-messages-per-batch", type=int, help="take a backlog in batches of this size")
+    scoring.add_argument("--raw", required=True, help=f"the log of payments: {_LOG_FORMS}")
+    scoring.add_argument("--models", nargs="+", required=True, help="a folder with both models, or one for each tier")
     scoring.add_argument("--pin-year", type=int, default=SERVING_PIN_YEAR, help="the year to count PIN ages from")
     consuming.add_argument("--inverted-validity", action="store_true", help="is_valid marks rejected payments")
+    windowing.add_argument("--lateness", default=LATENESS, help="how long windows stay open; default: %(default)s")
+    windowing.add_argument("--by-arrival", action="store_true", help="window by processing time")
 
     def add_command(name: str, handler: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=options, help=handler.__doc__, description=handler.__doc__)
@@ -158,16 +183,16 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     _add_plans(commands.add_parser("run", help="Run a job or report over a data folder."), result)
-    bootstrap = add_command("bootstrap", _bootstrap)
+    bootstrap = add_command("bootstrap", _bootstrap, named)
     bootstrap.add_argument("source_dir", help="the folder with the three master CSV files and the GeoJSON file")
-    add_command("query", _query, result).add_argument("statement", help="for example: SELECT * FROM view_rollup_1d")
+    bootstrap.add_argument("--multiline", nargs="*", default=[CARDHOLDERS], help="tables with line breaks in values")
+    query = add_command("query", _query, result, named)
+    query.add_argument("statement", help="for example: SELECT * FROM view_rollup_1d")
     add_command("compact", _compact)
-    add_command("system", _system, live, scoring)
+    add_command("system", _system, live, scoring, windowing)
     add_command("scorer", _scorer, live, scoring)
     add_command("ledger", _ledger, live, consuming)
-    rollups = add_command("rollups", _rollups, live, consuming)
-    rollups.add_argument("--lateness", default=LATENESS, help="how long windows stay open; default: %(default)s")
-    rollups.add_argument("--by-arrival", action="store_true", help="window by processing time")
+    add_command("rollups", _rollups, live, consuming, windowing)
     return parser
 
 

@@ -30,21 +30,15 @@ def is_night(hour: Column) -> Column:
     return (hour < NIGHT_ENDS_AT_HOUR).cast("int")
 
 
-def age_group(age: Column) -> Column:
-    """The marketing age band. An unknown age falls in the last one."""
-    return (
-        F.when(age < 20, "<20")
-        .when(age < 30, "20s")
-        .when(age < 40, "30s")
-        .when(age < 50, "40s")
-        .when(age < 60, "50s")
-        .otherwise("60+")
-    )
-
-
-def debt_to_income(debt: Column, income: Column) -> Column:
-    """Debt over income to five places, halves away from zero; null without income."""
-    return F.round(decimal_ratio(debt, income), 5).cast("decimal(20,5)")
+def age_group(age: str) -> str:
+    """SQL for the marketing age band of a column. An unknown age falls in the last one."""
+    decades = " ".join(f"WHEN {age} < {decade + 10} THEN '{decade}s'" for decade in (20, 30, 40, 50))
+    return f"CASE WHEN {age} < 20 THEN '<20' {decades} ELSE '60+' END"
+
+
+def debt_to_income(debt: str, income: str) -> str:
+    """SQL for one column over another to five places, halves away from zero; null without income."""
+    return f"round(try_divide({debt}::DECIMAL(23,10), {income}::DECIMAL(15,2)), 5)::DECIMAL(20,5)"
 
 
 def debt_percent(debt: Column, income: Column) -> Column:

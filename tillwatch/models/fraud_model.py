@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -19,8 +20,8 @@ from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.features import FeatureSet
 from tillwatch.operators.sampling import ClassSizes, class_weight
 from tillwatch.parallel import for_each
+from tillwatch.sources import storage
 from tillwatch.sources.literals import literal_table
-from tillwatch.sources.storage import shared_folder
 
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -33,12 +34,17 @@ def _training_vectors(labelled: DataFrame, features: FeatureSet, row_count: int)
     Each pass pays for every task, so partitions grow in size as well as in number. MLlib draws its
     random numbers by partition and position, so both follow from the rows alone.
     """
-    shared_folder(labelled.sparkSession)
+    storage.shared_folder(labelled.sparkSession)
     partitions = math.ceil(max(math.sqrt(row_count / _MIN_ROWS_PER_TASK), row_count / _MAX_ROWS_PER_TASK))
     vectors = out_of_fold_vectors(labelled, features).select("id", LABEL, VECTOR)
     return vectors.repartition(partitions, "id").sortWithinPartitions("id").checkpoint()
 
 
+def _latest_version(spark: SparkSession, location: str) -> int:
+    folders = storage.matching_paths(spark, f"{location}/version-*")
+    return max((int(folder.rpartition("-")[2]) for folder in folders), default=0)
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """One or more classifiers on the same features, each named after the score column that it gives."""
@@ -87,22 +93,33 @@ class FraudModel:
         """The same model with a decision threshold for each named score."""
         return replace(self, thresholds=thresholds)
 
+    def renamed(self, score: str) -> FraudModel:
+        """A model of one classifier, giving its probability under another name."""
+        ((name, classifier),) = self.classifiers.items()
+        return FraudModel(self.vectorizer, {score: classifier}, {score: self.thresholds.get(name)})
+
     def save(self, spark: SparkSession, location: str) -> None:
-        """Store classifiers, category rates, thresholds and feature order together, replacing an earlier model."""
+        """Store classifiers, category rates, thresholds and feature order together, as the folder's next version.
+
+        A version appears whole or not at all, and earlier ones stay. So a failed save harms nothing, and a
+        model that was loaded from this folder, by this job or a running scorer, goes on working.
+        """
+        staged = f"{location}/_staging/{uuid.uuid4().hex}"
         if self.vectorizer.risk:
-            self.vectorizer.risk.save(f"{location}/category_rates")
-        for_each(
-            spark,
-            self.classifiers,
-            lambda name: self.classifiers[name].write().overwrite().save(f"{location}/classifiers/{name}"),
-        )
+            self.vectorizer.risk.save(f"{staged}/category_rates")
+        for_each(spark, self.classifiers, lambda name: self.classifiers[name].save(f"{staged}/classifiers/{name}"))
         features, scores = self.vectorizer.features, list(self.classifiers)
         manifest = (features.numeric, features.categorical, scores, [self.thresholds.get(name) for name in scores])
-        literal_table(spark, [manifest], _MANIFEST).write.mode("overwrite").json(f"{location}/manifest")
+        literal_table(spark, [manifest], _MANIFEST).write.json(f"{staged}/manifest")
+        storage.reveal_folder(spark, staged, f"{location}/version-{_latest_version(spark, location) + 1}")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FraudModel:
-        """Read a saved model. It needs none of the training data."""
+        """Read the latest version of a saved model. It needs none of the training data."""
+        version = _latest_version(spark, location)
+        if not version:
+            raise FileNotFoundError(f"There is no saved model in {location}")
+        location = f"{location}/version-{version}"
         manifest = spark.read.schema(_MANIFEST).json(f"{location}/manifest").first()
         features = FeatureSet(tuple(manifest["numeric"]), tuple(manifest["categorical"]))
         risk = RiskMaps.load(spark, f"{location}/category_rates") if features.categorical else None

@@ -14,9 +14,10 @@ from tillwatch.operators.sampling import SEED
 WEIGHT = "weight"
 PROBABILITY = "class_probability"
 
-# Boosting passes over the data once for each level of each tree, so its time follows the tree count.
-BOOSTED_TREES = 30
-FOREST_TREES = 50
+# The hold-out curves of ``choose_tree_counts`` level off at about this many trees. Run it to see where yours do.
+BOOSTED_TREES = 100
+TRIAL_TREES = BOOSTED_TREES
+FOREST_TREES = 100
 
 _MARGIN = "boosted_margin"
 _LIGHT_PENALTY = 1e-4
@@ -30,12 +31,17 @@ class Boosted:
     A logistic step maps the trees' margin to the probability (Platt scaling). Without it, the
     tree count and the rate would bound the probabilities, and a threshold such as 0.99 could be
     out of reach however sure the trees are.
+
+    A leaf has at least ``min_leaf_rows`` rows, and each split chooses among a random ``feature_share``
+    of the features. MLlib has no penalty on leaf values, so these two are what holds a deep tree back.
     """
 
     depth: int
     learning_rate: float
     trees: int = BOOSTED_TREES
     weighting: str | float = 1
+    min_leaf_rows: int = 20
+    feature_share: float = 0.5
 
     def estimator(self) -> Pipeline:
         trees = GBTClassifier(
@@ -43,8 +49,8 @@ class Boosted:
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             maxIter=self.trees,
-            minInstancesPerNode=20,
-            featureSubsetStrategy="0.5",
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=str(float(self.feature_share)),
             checkpointInterval=4,
             seed=SEED,
             **_COLUMNS,
@@ -58,11 +64,13 @@ class Boosted:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest."""
+    """A random forest. Without a ``feature_share``, each split chooses among the square root of the features."""
 
     depth: int
     trees: int = FOREST_TREES
     weighting: str | float = 1
+    min_leaf_rows: int = 1
+    feature_share: float | None = None
 
     def estimator(self) -> Pipeline:
         forest = RandomForestClassifier(
@@ -70,7 +78,8 @@ class Forest:
             probabilityCol=PROBABILITY,
             maxDepth=self.depth,
             numTrees=self.trees,
-            minInstancesPerNode=10,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="sqrt" if self.feature_share is None else str(float(self.feature_share)),
             # Otherwise every pass ships all the trees so far to each task.
             cacheNodeIds=True,
             seed=SEED,

@@ -10,11 +10,25 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import money_sum
 from tillwatch.functions.signals import age_group, debt_to_income
 from tillwatch.functions.text import blank_to_null, read_code, read_money, without
-from tillwatch.operators.skew import spread_out
 from tillwatch.sources.master import CLIENT_MONEY_COLUMNS
 
 NO_STATE = "none"
 
+# The views are SQL, since that is the form in which a catalog keeps them.
+_CLIENT_PROFILES = f"""
+    SELECT id AS client_id, current_age, {age_group("current_age")} AS age_group, gender, address, latitude, longitude,
+           per_capita_income, yearly_income, total_debt, {debt_to_income("total_debt", "yearly_income")} AS dti_ratio,
+           credit_score, num_credit_cards, state_code, state_name
+    FROM {{cardholders}} LEFT JOIN {{state_map}} AS homes ON homes.client_id = id"""
+
+# Spark can split a client with very many cards in an inner join of freshly shuffled sides, but not in a left join.
+MARKETING_VIEW_SQL = f"""
+    WITH clients AS ({_CLIENT_PROFILES}),
+    owned AS (SELECT client_id, id AS card_id, card_brand, card_type, credit_limit FROM {{cards}})
+    SELECT * FROM (SELECT /*+ REBALANCE */ * FROM clients) JOIN owned USING (client_id)
+    UNION ALL
+    SELECT *, NULL, NULL, NULL, NULL FROM clients ANTI JOIN (SELECT DISTINCT client_id FROM owned) USING (client_id)"""
+
 
 def _plain_text(text: Column) -> Column:
     return blank_to_null(without(text, "$"))
@@ -49,32 +63,9 @@ def split_orphan_cards(cards: DataFrame, cardholders: DataFrame) -> tuple[DataFr
     return checked.where(admitted).drop("known_owner"), checked.where(~admitted).drop("known_owner")
 
 
-def _client_profiles(cardholders: DataFrame, state_map: DataFrame) -> DataFrame:
-    clients = cardholders.withColumnRenamed("id", "client_id").join(state_map, "client_id", "left")
-    return clients.select(
-        "client_id",
-        "current_age",
-        age_group(F.col("current_age")).alias("age_group"),
-        "gender",
-        "address",
-        "latitude",
-        "longitude",
-        *CLIENT_MONEY_COLUMNS,
-        debt_to_income(F.col("total_debt"), F.col("yearly_income")).alias("dti_ratio"),
-        "credit_score",
-        "num_credit_cards",
-        "state_code",
-        "state_name",
-    )
-
-
 def marketing_view(cardholders: DataFrame, cards: DataFrame, state_map: DataFrame) -> DataFrame:
     """One row per client and owned card, or one with no card, with age band, debt ratio and home state."""
-    clients = _client_profiles(cardholders, state_map)
-    owned = cards.select("client_id", F.col("id").alias("card_id"), "card_brand", "card_type", "credit_limit")
-    # Spark can split a client with very many cards in an inner join, but not on the right of a left join.
-    without_cards = clients.join(owned.select("client_id").distinct(), "client_id", "left_anti")
-    return spread_out(clients).join(owned, "client_id").unionByName(without_cards, allowMissingColumns=True)
+    return cardholders.sparkSession.sql(MARKETING_VIEW_SQL, cardholders=cardholders, cards=cards, state_map=state_map)
 
 
 def segment_summary(cardholders: DataFrame, cards: DataFrame, state_map: DataFrame) -> DataFrame:
@@ -83,7 +74,8 @@ def segment_summary(cardholders: DataFrame, cards: DataFrame, state_map: DataFra
     Cards are totalled per client first, so that a client counts once however many they own.
     """
     wallets = cards.groupBy("client_id").agg(F.count("*").alias("cards"), F.sum("credit_limit").alias("limits"))
-    clients = _client_profiles(cardholders, state_map).join(wallets, "client_id", "left")
+    profiles = cardholders.sparkSession.sql(_CLIENT_PROFILES, cardholders=cardholders, state_map=state_map)
+    clients = profiles.join(wallets, "client_id", "left")
     return clients.groupBy(F.coalesce("state_code", F.lit(NO_STATE)).alias("state_code"), "age_group").agg(
         F.count("*").alias("client_cnt"),
         F.coalesce(F.sum("cards"), F.lit(0)).alias("card_cnt"),

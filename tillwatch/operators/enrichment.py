@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import first_reason, or_default
-from tillwatch.operators.skew import sharing_key
+from tillwatch.operators.skew import Keys, listed_keys, named_by
 from tillwatch.sources.master import CLIENT_MONEY_COLUMNS, MasterData
 
 LABEL = "is_fraud"
 FRAUD_VERDICT = "Yes"
 INNOCENT_VERDICT = "No"
+PARTY_KEYS = ("client_id", "card_id", "merchant_id")
 
 
 def with_labels(transactions: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
@@ -63,14 +64,14 @@ def with_parties(payments: DataFrame, master: MasterData, attributes: Sequence[s
     return payments
 
 
-def parties_of(payments: DataFrame, master: MasterData) -> MasterData:
+def parties_of(payments: DataFrame, master: MasterData, keys: Keys | None = None) -> MasterData:
     """Only the master rows that the payments name, for a batch that is far smaller than the tables.
 
-    The batch's few ids can be broadcast to filter each scan, where a lookup straight from the
-    batch would shuffle the whole table.
+    The batch's few ids filter each scan, as a list or by a broadcast, where a lookup straight from
+    the batch would shuffle the whole table. ``keys`` may pass on its ``listed_keys``.
     """
-    keyed_tables = ((master.clients, "client_id"), (master.cards, "card_id"), (master.merchants, "merchant_id"))
-    return MasterData(*[sharing_key(table, payments, key) for table, key in keyed_tables])
+    keys, tables = keys or listed_keys(payments, *PARTY_KEYS), (master.clients, master.cards, master.merchants)
+    return MasterData(*[named_by(table, payments, key, keys) for table, key in zip(tables, PARTY_KEYS)])
 
 
 def unknown_parties() -> dict[str, Column]:

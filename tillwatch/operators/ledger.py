@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import money_sum
-from tillwatch.functions.text import first_reason
+from tillwatch.functions.text import code_category, first_reason
 from tillwatch.functions.times import calendar_date
 from tillwatch.operators.cleaning import first_per_key
+from tillwatch.operators.customers import NO_STATE
 from tillwatch.operators.enrichment import unknown_parties, with_parties
 from tillwatch.operators.rollups import merchant_key
-from tillwatch.sources.keyed_table import KeyedTable, first_write
+from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.master import MasterData
 from tillwatch.sources.schemas import AMOUNT, BIGINT, FLAG, TEXT, TIME, schema_of
 from tillwatch.sources.storage import materialize
@@ -30,17 +31,24 @@ LEDGER_SCHEMA = schema_of(
     is_fraud=FLAG,
     is_severe_fraud=FLAG,
     processed_at=TIME,
+    seq=BIGINT,
 )
-LEDGER_FIELDS = tuple(name for name in LEDGER_SCHEMA.names if name != "processed_at")
+LEDGER_COLUMNS = tuple(name for name in LEDGER_SCHEMA.names if name != "seq")
+LEDGER_FIELDS = tuple(name for name in LEDGER_COLUMNS if name != "processed_at")
 
 
-def _merge(column: str) -> Column:
-    return F.max(column) if column == "processed_at" else first_write(column)
+def ledger_table(spark: SparkSession, location: str, first_batch_wins: bool = False) -> KeyedTable:
+    """The ledger under a warehouse location, by ``order_day``. A row has the ``seq`` of the message that it is from.
 
+    An id's message with the lowest ``seq`` wins, in whatever order the messages are merged, and the others only move
+    ``processed_at``. With ``first_batch_wins`` a stored row is never revised, not even by an earlier message.
+    """
+
+    def merge(stored: Column, new: Column) -> Column:
+        first = stored if first_batch_wins else F.when(new["seq"] < stored["seq"], new).otherwise(stored)
+        return first.withField("processed_at", F.greatest(stored["processed_at"], new["processed_at"]))
 
-def ledger_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The ledger under a warehouse location. An id's first write wins; a repeat only moves ``processed_at``."""
-    return KeyedTable(spark, f"{location}/{LEDGER}", LEDGER_SCHEMA, ("id",), _merge)
+    return KeyedTable(spark, f"{location}/{LEDGER}", LEDGER_SCHEMA, ("id",), "order_time", "order_day", merge)
 
 
 def with_refusal_reason(events: DataFrame, master: MasterData) -> DataFrame:
@@ -71,6 +79,22 @@ def message_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def fraud_report(entries: DataFrame, state_map: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The ledger's payments, clients, flags and amounts per ``order_day``, client's home state and trade."""
+    trades = merchants.select(F.col("id").alias("merchant_id"), "mcc")
+    placed = entries.join(state_map, "client_id", "left").join(trades, "merchant_id", "left")
+    state, trade = F.coalesce("state_code", F.lit(NO_STATE)), code_category(F.col("mcc"))
+    return placed.groupBy("order_day", state.alias("state_code"), trade.alias("mcc")).agg(
+        F.count("*").alias("txn_cnt"),
+        F.count_distinct("client_id").alias("client_cnt"),
+        F.count_if(~F.col("is_valid")).alias("rejected_cnt"),
+        F.count_if("is_fraud").alias("fraud_cnt"),
+        F.count_if("is_severe_fraud").alias("severe_cnt"),
+        money_sum(F.col("amount")).alias("amount_sum"),
+        money_sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("fraud_amount"),
+    )
+
+
 def reconcile(checked: DataFrame) -> DataFrame:
     """The days and merchants where the rollups count more than the ledger holds, and why.
 

@@ -34,8 +34,9 @@ ROLLUP_SCHEMA = schema_of(
 
 
 def rollup_tables(spark: SparkSession, location: str) -> dict[str, KeyedTable]:
-    """The stored table of each grain under a warehouse location. Later totals replace earlier ones."""
-    return {grain: KeyedTable(spark, f"{location}/rollup_{grain}", ROLLUP_SCHEMA, ROLLUP_KEYS) for grain in GRAINS}
+    """Each grain's table under a warehouse location, by ``window_day``. Later totals replace earlier ones."""
+    layout = ROLLUP_SCHEMA, ROLLUP_KEYS, "window_start", "window_day"
+    return {grain: KeyedTable(spark, f"{location}/rollup_{grain}", *layout) for grain in GRAINS}
 
 
 def read_all_grains(tables: dict[str, KeyedTable]) -> DataFrame:

@@ -14,8 +14,11 @@ HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 # Up to this many hot keys become a filter on the scan. More are joined.
 MAX_LISTED_KEYS = 100
+# The keys of a batch of up to this many rows become a filter too.
+MAX_LISTED_ROWS = 1000
 
 Transform = Callable[[DataFrame], DataFrame]
+Keys = dict[str, list[int] | None]
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
@@ -32,6 +35,19 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return spread_out(rows.join(spread_out(others.select(key).distinct()), key, "left_semi"))
 
 
+def listed_keys(rows: DataFrame, *keys: str) -> Keys:
+    """The non-null values of each integer key if the rows are few, and otherwise None for each."""
+    head = rows.select(*keys).take(MAX_LISTED_ROWS + 1)
+    return {key: sorted({row[key] for row in head} - {None}) if len(head) <= MAX_LISTED_ROWS else None for key in keys}
+
+
+def named_by(rows: DataFrame, others: DataFrame, key: str, keys: Keys) -> DataFrame:
+    """As ``sharing_key``, but with the others' ``listed_keys`` as a filter, by which a scan skips files and pages."""
+    if keys[key] is None:
+        return sharing_key(rows, others, key)
+    return rows.where(f"{key} IN ({', '.join(map(str, keys[key])) or 'NULL'})")
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task should take, from the setting ``spark.tillwatch.hotKeyRows``."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import BUSINESS_ZONE, calendar_date, read_time
-from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.serving import ServingModels
 from tillwatch.operators import events, ledger, rollups
 from tillwatch.operators.cleaning import first_per_key, once_per_id
 from tillwatch.operators.features import SERVING_ATTRIBUTES
 from tillwatch.operators.live_velocity import history_entries, with_live_velocity
 from tillwatch.operators.rollups import ROLLUP_FIELDS
 from tillwatch.operators.velocity import VELOCITY_COLUMNS, with_client_velocity
-from tillwatch.plans.training import two_tier_model_dir
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.storage import materialize, scratch_folder
 from tillwatch.streaming.scorer import decide
@@ -87,16 +86,18 @@ def velocity_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.agg(F.array(*map(comparison, VELOCITY_COLUMNS)).alias("features")).select(F.inline("features"))
 
 
-def rescore_with_deployed_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def rescore_with_deployed_models(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """The decisions that the live scorer would publish for the history, sent once in order of id.
 
-    Gate, velocity, features and cascade are the scorer's own. ``model_dir`` is the two-tier model
-    in service; without it, one is first trained on the folder's history.
+    Gate, velocity, features and cascade are the scorer's own, and ``model_dir`` is the two-tier model in service.
+    Every id gets a row. One that would never reach the scorer has only its ``set_aside_reason``.
     """
-    data = Dataset(spark, data_dir)
-    model = FraudModel.load(spark, two_tier_model_dir(data, model_dir))
-    sent, _ = events.split_publishable(data.transactions())
+    data, models = Dataset(spark, data_dir), ServingModels.load(spark, model_dir)
+    sent, unpublishable = events.split_publishable(data.transactions())
     received = sent.withColumns({"seq": F.col("id"), "order_time": read_time(F.col("order_time"))})
+    untimed = received.where(F.col("order_time").isNull()).select("id", F.lit("unreadable_time"))
+    set_aside = unpublishable.select("id", F.col("reason").alias("set_aside_reason")).union(untimed).distinct()
     received = once_per_id(received.dropna(subset=["order_time"]))
     gated = materialize(events.gate_events(received, data.master_data(), SERVING_ATTRIBUTES), "gated")
-    return decide(_as_on_arrival(gated.where("is_valid")), gated.where(~F.col("is_valid")), model).drop("seq")
+    decisions = decide(_as_on_arrival(gated.where("is_valid")), gated.where(~F.col("is_valid")), models)
+    return decisions.drop("seq").unionByName(set_aside, allowMissingColumns=True)

@@ -23,7 +23,7 @@ from tillwatch.sources.storage import scratch_folder
 from tillwatch.streaming import intake, scorer
 from tillwatch.streaming.ledger import BATCH_COUNTS, ORPHANS, start_ledger
 from tillwatch.streaming.replay import deliver_by_day, deliver_in_parts
-from tillwatch.streaming.rollups import LATENESS, start_rollups
+from tillwatch.streaming.rollups import LATE_MESSAGES, start_rollups
 from tillwatch.streaming.runner import Run, wait_for
 from tillwatch.streaming.system import start_system
 
@@ -130,7 +130,7 @@ def _run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None) -> s
 
 def stream_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ledger of the scored log: one row per payment with known parties, where the first write wins."""
-    return ledger.ledger_table(spark, _run_ledger(spark, data_dir, output_dir)).read()
+    return ledger.ledger_table(spark, _run_ledger(spark, data_dir, output_dir)).read().select(*ledger.LEDGER_COLUMNS)
 
 
 def ledger_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,7 +144,7 @@ def ledger_resume_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     data, inbox, table = Dataset(spark, data_dir), _inbox(run), ledger.ledger_table(spark, output_dir)
     runs, before = [], (0, 0, 0)
     for day in deliver_by_day(data.scored_log().read(spark), inbox):
-        wait_for(start_ledger(spark, inbox, data, output_dir, run))
+        wait_for(start_ledger(spark, inbox, data, output_dir, run, first_batch_wins=True))
         batches = read_batches(spark, f"{output_dir}/{BATCH_COUNTS}")
         rows, amount = table.read().agg(F.count("*"), money_sum(F.col("amount"))).first()
         after = (*batches.agg(F.sum("read_cnt"), F.sum("refused_cnt")).first(), rows)
@@ -173,11 +173,12 @@ def stream_rollups_by_arrival(spark: SparkSession, data_dir: str, output_dir: st
     return rollups.read_all_grains(rollups.rollup_tables(spark, output_dir))
 
 
-def _run_rollups_by_day(spark: SparkSession, data_dir: str, output_dir: str | None, lateness: str | None) -> str:
+def _run_rollups_by_day(spark: SparkSession, data_dir: str, output_dir: str | None, **options: object) -> str:
     output_dir, run = _workspace(spark, output_dir, "daily-rollups")
-    inbox = _inbox(run)
-    for _ in deliver_by_day(Dataset(spark, data_dir).scored_log().read(spark), inbox):
-        wait_for(start_rollups(spark, inbox, output_dir, run, lateness))
+    inbox, archive = _inbox(run), Dataset(spark, data_dir).scored_log().read(spark)
+    # An empty log makes one empty delivery, so that the job creates its tables all the same.
+    for _ in deliver_in_parts(archive, inbox, 1) if archive.isEmpty() else deliver_by_day(archive, inbox):
+        wait_for(start_rollups(spark, inbox, output_dir, run, **options))
     return output_dir
 
 
@@ -186,13 +187,18 @@ def stream_rollups_late_data(spark: SparkSession, data_dir: str, output_dir: str
 
     A late message may miss its minute and still count in its hour or day.
     """
-    output_dir = _run_rollups_by_day(spark, data_dir, output_dir, LATENESS)
+    output_dir = _run_rollups_by_day(spark, data_dir, output_dir)
     return rollups.read_all_grains(rollups.rollup_tables(spark, output_dir))
 
 
+def rollup_late_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The messages that day-by-day rollups drop as late, once per grain, with the cut-off that closed their window."""
+    return read_batches(spark, f"{_run_rollups_by_day(spark, data_dir, output_dir)}/{LATE_MESSAGES}")
+
+
 def rollup_resume_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily totals when the log arrives day by day and no window closes, with the days that touched each."""
-    output_dir = _run_rollups_by_day(spark, data_dir, output_dir, lateness=None)
+    output_dir = _run_rollups_by_day(spark, data_dir, output_dir, lateness=None, grains=["1d"])
     daily = rollups.rollup_tables(spark, output_dir)["1d"].read()
     deliveries = [calendar_date(F.col(f"{end}_arrival")).alias(f"{end}_delivery") for end in ("first", "last")]
     return daily.select("window_start", "merchant_id", *TOTAL_COLUMNS, *deliveries)

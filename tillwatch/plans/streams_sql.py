@@ -94,19 +94,42 @@ MERCHANT_TOTALS = """
     coalesce(merchant_id, 0) AS merchant_id, count(*) AS txn_cnt, coalesce(sum(amount), 0)::DECIMAL(18,2) AS amount_sum,
     count(*) FILTER (is_fraud) AS fraud_cnt, count(*) FILTER (is_valid) AS valid_cnt"""
 
+DELIVERED = f"""{SCORED},
+delivered AS (
+    SELECT *, max(order_time) OVER (ORDER BY appended_at::DATE GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 5 MINUTE AS cut_off
+    FROM decoded
+)"""
+
+
+def in_windows(messages: str) -> str:
+    """A subquery of the messages that have a time, once for each grain and with their window."""
+    return f"""(
+        SELECT *, date_trunc(unit, order_time) AS window_start, window_start + ('1 ' || unit)::INTERVAL AS window_end
+        FROM (SELECT *, unnest(['1m', '1h', '1d']) AS grain, unnest(['minute', 'hour', 'day']) AS unit FROM {messages})
+        WHERE order_time IS NOT NULL
+    )"""
+
 
 def all_grains(messages: str, condition: str = "true") -> str:
     """The three rollups of the messages that have a time and meet a condition, which may use their window."""
     return f"""
     SELECT grain, window_start, window_end, {MERCHANT_TOTALS}
-    FROM (
-        SELECT *, date_trunc(unit, order_time) AS window_start, window_start + ('1 ' || unit)::INTERVAL AS window_end
-        FROM (SELECT *, unnest(['1m', '1h', '1d']) AS grain, unnest(['minute', 'hour', 'day']) AS unit FROM {messages})
-    )
-    WHERE order_time IS NOT NULL AND ({condition})
+    FROM {in_windows(messages)} WHERE {condition}
     GROUP BY 1, 2, 3, 4"""
 
 
+def ledger(first_by: str) -> str:
+    """The ledger, with each id's values from its first admitted message in the given order."""
+    return f"""
+    WITH {CHECKED}
+    SELECT id, coalesce(order_id, 0) AS order_id, order_time, client_id, card_id, merchant_id, amount,
+           coalesce(error, 'success') AS error, is_valid, is_fraud, is_severe_fraud,
+           max(appended_at) OVER (PARTITION BY id) AS processed_at
+    FROM checked WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {first_by}) = 1"""
+
+
 DECODED_EVENTS = f"""
 WITH {_RAW} SELECT seq, id, order_time, client_id, card_id, merchant_id, amount, use_chip, error FROM well_formed
 """
@@ -145,14 +168,7 @@ JOIN cards k ON k.id = live.card_id
 JOIN merchants m ON m.id = live.merchant_id
 """
 
-LEDGER = f"""
-WITH {CHECKED}
-SELECT id, coalesce(order_id, 0) AS order_id, order_time, client_id, card_id, merchant_id, amount,
-       coalesce(error, 'success') AS error, is_valid, is_fraud, is_severe_fraud,
-       max(appended_at) OVER (PARTITION BY id) AS processed_at
-FROM checked WHERE reason IS NULL
-QUALIFY seq = min(seq) OVER (PARTITION BY id)
-"""
+LEDGER = ledger(first_by="seq")
 
 LEDGER_ORPHANS = f"WITH {CHECKED} SELECT seq, id, reason, payload FROM checked WHERE reason IS NOT NULL"
 
@@ -179,14 +195,12 @@ WITH {SCORED}, arrived AS (SELECT * REPLACE (appended_at AS order_time) FROM dec
 {all_grains("arrived")}
 """
 
-ROLLUPS_WITHOUT_LATE_MESSAGES = f"""
-WITH {SCORED},
-delivered AS (
-    SELECT *, max(order_time) OVER (ORDER BY appended_at::DATE GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-              - INTERVAL 5 MINUTE AS cut_off
-    FROM decoded
-)
-{all_grains("delivered", "cut_off IS NULL OR window_end > cut_off")}
+ROLLUPS_WITHOUT_LATE_MESSAGES = f"WITH {DELIVERED} {all_grains('delivered', 'cut_off IS NULL OR window_end > cut_off')}"
+
+LATE_MESSAGES = f"""
+WITH {DELIVERED}
+SELECT grain, seq, id, order_time, coalesce(merchant_id, 0) AS merchant_id, amount, window_start, cut_off
+FROM {in_windows("delivered")} WHERE window_end <= cut_off
 """
 
 DAILY_ROLLUP_WITH_DELIVERIES = f"""

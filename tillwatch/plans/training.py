@@ -6,21 +6,26 @@ frauds and ten innocents for each, and thresholds come from the hold-out.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.growth import CURVE_COLUMNS, grow
 from tillwatch.models.learners import BOOSTED_TREES, FOREST_TREES, Boosted, Forest, Logistic
 from tillwatch.operators import curves, metrics, tiers
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.features import BASIC, DEPLOYED, DEPLOYED_NUMBERS, VELOCITY
-from tillwatch.operators.sampling import TEST, TRAIN, with_three_way_split
+from tillwatch.operators.sampling import SEED, TEST, TRAIN, with_holdout_and_sample, with_three_way_split
 from tillwatch.operators.tiers import DEPLOYED_CASCADE, TIER1, TIER2, Cascade
 from tillwatch.plans.training_sets import basic_set, deployed_set, holdout, rated_set
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.storage import materialize, replace_table, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _ROW = ("id", LABEL, "split")
 
 
@@ -66,11 +71,15 @@ def _fit_two_tiers(rows: DataFrame, location: str, tier1_trees: int, tier2_trees
     return model
 
 
-def two_tier_model_dir(data: Dataset, model_dir: str | None) -> str:
-    """The folder of the two-tier model to score with: the one given, or else one trained now on the history."""
+def two_tier_model_dir(data: Dataset, model_dir: str | None, rows: DataFrame | None = None) -> str:
+    """The folder of the two-tier model to score with: the one given, or else one trained now on the history.
+
+    ``rows`` may pass on the history's ``deployed_set`` if it has been built already.
+    """
     if model_dir is None:
+        logger.warning("No model folder was given, so both models are trained now, and not kept")
         model_dir = scratch_folder(data.spark, "model")
-        _fit_two_tiers(deployed_set(data), model_dir, BOOSTED_TREES, BOOSTED_TREES)
+        _fit_two_tiers(deployed_set(data) if rows is None else rows, model_dir, BOOSTED_TREES, BOOSTED_TREES)
     return model_dir
 
 
@@ -101,15 +110,22 @@ def _fit_and_reload(rows: DataFrame, location: str, trees: int) -> tuple[FraudMo
 
 
 def batch_score_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = BOOSTED_TREES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = BOOSTED_TREES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score the whole history with a saved model, unlabelled transactions included.
 
-    Velocity here sees all transactions. Writes ``model`` and ``scored_history``, which is returned.
+    ``model_dir`` holds one model on the deployed features, such as a search's winner. Without it, one is
+    trained and saved as ``model``. Velocity here sees all transactions. Writes and returns ``scored_history``.
     """
     output_dir = output_dir or scratch_folder(spark, "batch-scores")
     rows = deployed_set(Dataset(spark, data_dir), include_unlabelled=True).fillna({"split": "unlabelled"})
-    _, model = _fit_and_reload(rows, f"{output_dir}/model", trees)
+    model = FraudModel.load(spark, model_dir) if model_dir else _fit_and_reload(rows, f"{output_dir}/model", trees)[1]
+    if list(model.classifiers) != ["score"]:
+        raise ValueError(f"{model_dir} does not hold a single model")
     return replace_table(_flagged(_scores(model, rows), model.thresholds["score"]), f"{output_dir}/scored_history")
 
 
@@ -163,14 +179,22 @@ def train_boosted_weighted(
 
 
 def train_boosted_categorical(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, trees: int = BOOSTED_TREES
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, trees: int = 1500
 ) -> DataFrame:
-    """Train and save a deep boosted model on raw categories, with its threshold for 99% precision, if any."""
-    rows = deployed_set(Dataset(spark, data_dir))
-    model = FraudModel.fit(rows.where("sampled"), DEPLOYED, {"score": Boosted(10, 0.05, trees)})
+    """Train and save a deep boosted model on raw categories, with its threshold for 99% precision, if any.
+
+    A fifth of the sampled rows is first kept back as an evaluation set, to find how many of at most ``trees`` trees
+    help. That curve is saved as ``evaluation_curve``, and the model is then fitted on all the sampled rows.
+    """
+    rows, model_dir = deployed_set(Dataset(spark, data_dir)), model_dir or scratch_folder(spark, "model")
+    sampled = rows.where("sampled")
+    parts = with_holdout_and_sample(sampled, seed=SEED + 1)
+    training = parts.where(F.col("split") == TRAIN)
+    model, curve = grow(training, holdout(parts), DEPLOYED, Boosted(10, 0.05, trees), refit_on=sampled)
+    replace_table(literal_table(spark, curve, CURVE_COLUMNS).coalesce(1), f"{model_dir}/evaluation_curve")
     scored = materialize(_scores(model, rows), "scores")
     threshold = _picked_threshold(curves.exact_curve(holdout(scored)), curves.best_recall(tiers.BLOCK_PRECISION))
-    model.with_thresholds(score=threshold).save(spark, model_dir or scratch_folder(spark, "model"))
+    model.with_thresholds(score=threshold).save(spark, model_dir)
     return _with_threshold(scored, threshold)
 
 

@@ -12,19 +12,18 @@ from tillwatch.sources.files import read_csv
 from tillwatch.sources.master import MasterData
 from tillwatch.sources.message_log import FolderLog
 
-# As CSV, these may have line breaks inside values. The others may not, so that their files can be split.
-_FREE_TEXT_TABLES = ("cardholders", "payment_cards", "merchants", "state_boundaries")
-
 
 @dataclass(frozen=True)
 class Dataset:
     """Reads ``<folder>/<table>.parquet``, or ``<folder>/<table>.csv`` where only that exists.
 
-    Each may be one file or a folder of files. A job needs only the tables that it reads.
+    Each may be one file or a folder of files. A job needs only the tables that it reads. As CSV,
+    the ``multiline`` tables may have line breaks inside values, so one task reads each of their files.
     """
 
     spark: SparkSession
     folder: str
+    multiline: tuple[str, ...] = ("cardholders", "state_boundaries")
 
     def location(self, table: str) -> str:
         """Where the named table is."""
@@ -34,7 +33,7 @@ class Dataset:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         location = self.location(table)
         if location.endswith(".csv"):
-            return read_csv(self.spark, location, schema, multiline=table in _FREE_TEXT_TABLES)
+            return read_csv(self.spark, location, schema, multiline=table in self.multiline)
         return self.spark.read.schema(schema).parquet(location)
 
     def transactions(self) -> DataFrame:

@@ -1,87 +1,149 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, laid out by day."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.times import calendar_date
 from tillwatch.sources import storage
-from tillwatch.sources.batches import write_atomically
 from tillwatch.sources.literals import literal_table
 
+# A row's version is 1 when it is inserted, rises with each change, and is 0 once its day has been compacted.
+_VERSION = "version"
+# An empty file under this day tells readers the columns of a table that has no rows yet.
+_FIRST_DAY = date(1970, 1, 1)
 
-def first_write(column: str) -> Column:
-    """Merge rule: a key keeps the value that was written first."""
-    return F.min_by(column, "version")
 
-
-def last_write(column: str) -> Column:
-    """Merge rule: a key takes the value that was written last."""
-    return F.max_by(column, "version")
+def last_write(stored: Column, new: Column) -> Column:
+    """Merge rule: a key takes the row that was written last."""
+    return new
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key and a single writer.
+    """A table with one row per key and a single writer, partitioned by ``day``, the UTC date of its ``time`` column.
 
-    An upsert costs what its own rows cost, however large the table is: it is stored as the next
-    ``version`` folder, and ``read`` settles each key with the ``merge`` rule. ``replace`` and
-    ``compact`` start the next ``generation`` folder. Nothing is rewritten in place, so a crash or
-    a concurrent reader never meets a half-written table.
+    New keys are appended to the folder ``days``. A change to a stored row goes to the small folder ``changes``, where
+    it hides that row until ``compact`` puts it in its place. So a read of some days opens no others and aggregates
+    nothing but the changes. ``merge`` makes a key's row from the stored one and a new one, both given as structs, and
+    must give the same if it meets the new one twice. Every write that is cut short is then safe to repeat.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     keys: tuple[str, ...]
-    merge: Callable[[str], Column] = last_write
+    time: str
+    day: str
+    merge: Callable[[Column, Column], Column] = last_write
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return storage.exists(self.spark, self.location)
+        return storage.exists(self.spark, f"{self.location}/changes/part=columns/_SUCCESS")
 
     def create_if_absent(self) -> None:
         """Create the table without rows. An existing one is left as it is."""
-        storage.make_folder(self.spark, f"{self.location}/generation=0")
+        if not self.exists():
+            self._empty(f"days/{self.day}={_FIRST_DAY}")
+            self._empty("changes/part=columns")
+
+    def sql(self) -> str:
+        """The query for one row per key, with its day. It lists the files anew whenever it is run."""
+        return f"SELECT * EXCEPT ({_VERSION}) FROM ({self._versions_sql()})"
 
     def read(self) -> DataFrame:
-        """One row per key, as of now."""
-        generation, versions = self._current()
-        if not versions:
-            return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("version", "integer"))
-        rows = reader.parquet(f"{self.location}/generation={generation}")
-        if versions > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*[self.merge(name).alias(name) for name in values])
-        return rows.select(*self.schema.names)
+        """One row per key, with its day, as of now."""
+        return self._versions().drop(_VERSION)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge rows with distinct keys into the table. Doing so twice in a row changes nothing."""
-        self._write(rows, *self._current())
+        """Merge rows with distinct keys into the table. They are read several times, so should be stored or cached.
+
+        Stored rows are looked up only in the files whose values of the first key, an integer or a time in whole
+        seconds, overlap those of the rows.
+        """
+        self.create_if_absent()
+        key, row = self.schema[self.keys[0]], F.struct(*self.schema.names)
+        bounds = rows.agg(F.min(key.name).cast("long"), F.max(key.name).cast("long")).first()
+        if bounds[0] is None:
+            return
+        nearby = F.col(key.name).between(*[F.lit(bound).cast(key.dataType) for bound in bounds])
+        if self._folder("days").union(self._with_day(self._folder("changes"))).where(nearby).isEmpty():
+            self._write_days(rows.withColumn(_VERSION, F.lit(1)), "append")
+            return
+        stored = self._versions().where(nearby).select(*self.keys, row.alias("stored"), _VERSION)
+        known = storage.materialize(stored.join(rows.select(*self.keys, row.alias("new")), list(self.keys)), "known")
+        self._write_days(rows.join(known, list(self.keys), "left_anti").withColumn(_VERSION, F.lit(1)), "append")
+        merged = known.withColumn("merged", self.merge(F.col("stored"), F.col("new")))
+        self._write_changes(merged.where(F.col("merged") != F.col("stored")).select("merged.*", _VERSION))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make rows with distinct keys the table's whole content."""
-        generation, _ = self._current()
-        self._write(rows, generation + 1, 0)
-
-    def compact(self) -> None:
-        """Settle all versions into one, ordered by key, so that reads skip files and need no shuffle."""
-        self.replace(self.read().orderBy(*self.keys))
-
-    def _write(self, rows: DataFrame, generation: int, version: int) -> None:
-        write_atomically(rows.select(*self.schema.names), self.location, f"generation={generation}/version={version}")
-
-    def _current(self) -> tuple[int, int]:
-        """The latest generation and the number of its versions."""
-        generation = max(self._numbers("generation=*/version=0", "generation"), default=0)
-        return generation, max(self._numbers(f"generation={generation}/version=*", "version"), default=-1) + 1
-
-    def _numbers(self, pattern: str, level: str) -> list[int]:
-        folders = storage.matching_paths(self.spark, f"{self.location}/{pattern}")
-        return [int(re.findall(rf"/{level}=(\d+)", folder)[-1]) for folder in folders]
+        """Make rows with distinct keys the table's whole content. No day is replaced until all are computed."""
+        self.create_if_absent()
+        self._settle(rows, self._days_of(self._folder("days")))
+
+    def compact(self) -> list[date]:
+        """Rewrite the days that were written to since the last compaction, one record per key, and return them.
+
+        Their rows are first copied to ``changes``, so the table reads the same wherever the job is cut short.
+        """
+        days, changes = self._folder("days"), self._with_day(self._folder("changes"))
+        hidden = days.join(changes, list(self.keys), "left_semi")
+        touched = self._days_of(days.where(F.col(_VERSION) > 0).union(changes).unionByName(hidden))
+        if touched:
+            self._write_changes(self._versions().where(F.col(self.day).isin(touched)))
+            self._settle(self.read().where(F.col(self.day).isin(touched)), touched)
+        return touched
+
+    def _settle(self, rows: DataFrame, days: list[date]) -> None:
+        """Make the rows all that there is on these days and on their own, and clear the changes."""
+        settled = self._with_day(rows.withColumn(_VERSION, F.lit(0)))
+        emptied = set(days) - set(self._days_of(settled)) if days else ()
+        self._write_days(settled, "overwrite")
+        for day in emptied:
+            self._empty(f"days/{self.day}={day}")
+        if storage.exists(self.spark, f"{self.location}/changes/part=pending"):
+            self._empty("changes/part=pending")
+
+    def _days_of(self, rows: DataFrame) -> list[date]:
+        return sorted(day for (day,) in rows.select(self.day).distinct().collect())
+
+    def _versions_sql(self) -> str:
+        days, changes = (storage.files_in_sql(self.spark, f"{self.location}/{name}") for name in ("days", "changes"))
+        columns, keys = ", ".join([*self.schema.names, _VERSION]), ", ".join(self.keys)
+        day_of_time = f"date_from_unix_date(CAST(floor(unix_seconds(latest.{self.time}) / 86400) AS INT))"
+        return f"""
+            SELECT {columns}, CAST({self.day} AS DATE) AS {self.day}
+            FROM {days} AS days ANTI JOIN {changes} AS changes USING ({keys})
+            UNION ALL
+            SELECT latest.*, {day_of_time}
+            FROM (SELECT max_by(struct({columns}), {_VERSION}) AS latest FROM {changes} GROUP BY {keys})"""
+
+    def _versions(self) -> DataFrame:
+        return self.spark.sql(self._versions_sql())
+
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema)).add(_VERSION, "integer")
+
+    def _folder(self, name: str) -> DataFrame:
+        partition = (self.day, "date") if name == "days" else ("part", "string")
+        return self.spark.read.schema(self._stored_schema().add(*partition)).parquet(f"{self.location}/{name}")
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, _VERSION, calendar_date(F.col(self.time)).alias(self.day))
+
+    def _write_days(self, rows: DataFrame, mode: str) -> None:
+        ordered = self._with_day(rows).hint("rebalance", self.day).sortWithinPartitions(self.day, *self.keys)
+        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(f"{self.location}/days", mode, self.day)
+
+    def _write_changes(self, rows: DataFrame) -> None:
+        changes = rows.select(*self.schema.names, (F.col(_VERSION) + 1).alias(_VERSION)).hint("rebalance")
+        changes.write.parquet(f"{self.location}/changes/part=pending", "append")
+
+    def _empty(self, folder: str) -> None:
+        literal_table(self.spark, [], self._stored_schema()).write.parquet(f"{self.location}/{folder}", "overwrite")

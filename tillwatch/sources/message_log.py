@@ -20,7 +20,9 @@ _KAFKA_PARTITION_BITS = 16
 
 
 class MessageLog(Protocol):
-    """What the jobs need from a log."""
+    """What the jobs need from a log. They take a backlog ``max_messages_per_batch`` at a time, if that is set."""
+
+    max_messages_per_batch: int | None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
@@ -37,15 +39,16 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log kept as Parquet files. A batch that is published twice under one name appears once."""
+    """A log kept as Parquet files. A batch that is published twice under one name appears once.
+
+    A stream takes all the files that are waiting, since those of one publication hold its messages in no order.
+    """
 
     location: str
-    max_files_per_batch: int | None = None
+    max_messages_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # The file source refuses a single file by name, but takes a pattern that matches only it.
         parent, slash, name = self.location.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -68,9 +71,12 @@ class KafkaLog:
     servers: str
     topic: str
     starting_offsets: str = "earliest"
+    max_messages_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        if self.max_messages_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", self.max_messages_per_batch)
         return from_kafka_records(reader.load(subscribe=self.topic, startingOffsets=self.starting_offsets))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -96,12 +102,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_log(location: str) -> MessageLog:
+def open_log(location: str, max_messages_per_batch: int | None = None) -> MessageLog:
     """The log at ``kafka://<servers>/<topic>[?latest]``, or else in the folder of that name."""
     if not location.startswith(_KAFKA_SCHEME):
-        return FolderLog(location)
+        return FolderLog(location, max_messages_per_batch)
     address, _, starting_offsets = location.removeprefix(_KAFKA_SCHEME).partition("?")
     servers, _, topic = address.partition("/")
     if not servers or not topic:
         raise ValueError(f"Expected {_KAFKA_SCHEME}<servers>/<topic>, got {location}")
-    return KafkaLog(servers, topic, starting_offsets or "earliest")
+    return KafkaLog(servers, topic, starting_offsets or "earliest", max_messages_per_batch)

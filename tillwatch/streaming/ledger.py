@@ -26,13 +26,15 @@ def start_ledger(
     output_dir: str,
     run: Run,
     inverted_validity: bool = False,
+    first_batch_wins: bool = False,
 ) -> StreamingQuery:
     """Upsert scored messages into ``ledger`` by id, creating it if absent.
 
     Refused messages go to ``ledger_orphans``, and ``ledger_batches`` records how many each batch
-    read and refused. ``inverted_validity`` is as in ``decode_scored``.
+    read and refused. ``inverted_validity`` is as in ``decode_scored``, and ``first_batch_wins`` as in
+    ``ledger_table``.
     """
-    table = ledger.ledger_table(spark, output_dir)
+    table = ledger.ledger_table(spark, output_dir, first_batch_wins)
     table.create_if_absent()
 
     def handle(batch: MicroBatch) -> None:
@@ -42,9 +44,11 @@ def start_ledger(
         checked = materialize(ledger.with_refusal_reason(decoded, parties_of(decoded, master.master_data())), "checked")
         together(
             spark,
-            lambda: table.upsert(ledger.ledger_entries(checked)),
+            lambda: table.upsert(materialize(ledger.ledger_entries(checked), "entries")),
             lambda: append_once(ledger.orphans(checked, batch.rows), f"{output_dir}/{ORPHANS}", batch.name),
             lambda: append_once(ledger.message_counts(checked), f"{output_dir}/{BATCH_COUNTS}", batch.name),
         )
+        if run.compacts_after(batch):
+            table.compact()
 
-    return run.start_batches(source.stream(spark), handle)
+    return run.start_messages(spark, source, handle)

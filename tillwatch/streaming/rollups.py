@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,34 +16,54 @@ from tillwatch.functions.times import shifted
 from tillwatch.operators import rollups
 from tillwatch.operators.events import decode_scored
 from tillwatch.operators.rollups import GRAINS
-from tillwatch.parallel import for_each
+from tillwatch.parallel import for_each, together
+from tillwatch.sources.batches import append_once
+from tillwatch.sources.literals import literal_table
 from tillwatch.sources.message_log import MessageLog
 from tillwatch.streaming.runner import MicroBatch, Run
 
+logger = logging.getLogger(__name__)
+
 LATENESS = "5 minutes"
+LATE_MESSAGES = "late_messages"
+LATE_COUNTS = "late_counts"
 
-_ROWS_PER_FILE = 250_000
+_ROWS_PER_TASK = 250_000
 
 # A new watermark starts at 1970, and would call older events late in the very first batch. So time
 # is moved on by whole days, past any such date, while it is being windowed.
 _ERA = timedelta(days=800_000)
 
 
-def _running_totals(payments: DataFrame, time: Column, lateness: str | None) -> DataFrame:
-    """One aggregation for all grains, so that the log is read and parsed once."""
+def _in_windows(timed: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """Each message once for each ``grain``, with its ``window``."""
+    for grain in grains:
+        timed = timed.withColumn(grain, F.window("time", f"{GRAINS[grain].total_seconds():.0f} seconds"))
+    windows = F.array(*[F.struct(F.lit(grain).alias("grain"), F.col(grain).alias("window")) for grain in grains])
+    # A window column's metadata is what ties it to the watermark, so it is passed on.
+    return timed.select("*", F.inline(windows)).withMetadata("window", timed.schema[grains[0]].metadata)
+
+
+def _totals_and_messages(payments: DataFrame, time: Column, lateness: str | None, grains: Sequence[str]) -> DataFrame:
+    """The running totals of all grains from one aggregation and, if it may drop some, the messages with a ``seq``."""
     timed = payments.where(F.col("is_object") & time.isNotNull()).withColumn("time", shifted(time, _ERA))
-    if lateness:
-        timed = timed.withWatermark("time", lateness)
-    for grain, width in GRAINS.items():
-        timed = timed.withColumn(grain, F.window("time", f"{width.total_seconds():.0f} seconds"))
+    windowed = _in_windows(timed.withWatermark("time", lateness) if lateness else timed, grains)
+    edges = {f"window_{edge}": shifted(F.col(f"window.{edge}"), -_ERA) for edge in ("start", "end")}
+    by_merchant = windowed.groupBy("grain", "window", rollups.merchant_key())
+    totals = by_merchant.agg(*rollups.payment_totals(), *rollups.arrival_span()).withColumns(edges).drop("window")
+    if not lateness:
+        return totals.withColumn("seq", F.lit(None).cast("bigint"))
+    messages = _in_windows(timed, grains).withColumns(edges)
+    messages = messages.select("grain", "seq", "id", "order_time", rollups.merchant_key(), "amount", *edges)
+    return totals.unionByName(messages, allowMissingColumns=True)
 
-    windows = F.array(*[F.struct(F.lit(grain).alias("grain"), F.col(grain).alias("window")) for grain in GRAINS])
-    # A window column's metadata is what ties it to the watermark, so it is passed on.
-    stacked = timed.select("*", F.inline(windows)).withMetadata("window", timed.schema["1m"].metadata)
-    totals = stacked.groupBy("grain", "window", rollups.merchant_key()).agg(
-        *rollups.payment_totals(), *rollups.arrival_span()
-    )
-    return totals.withColumns({f"window_{edge}": shifted(F.col(f"window.{edge}"), -_ERA) for edge in ("start", "end")})
+
+def _cut_off(spark: SparkSession, run: Run, batch_number: int) -> Column:
+    """The time by which Spark has closed windows to this batch: the watermark that it saved with the one before."""
+    if batch_number == 0:
+        return F.lit(None).cast("timestamp")
+    saved = spark.read.text(f"{run.checkpoint_dir}/offsets/{batch_number - 1}", wholetext=True).first()[0]
+    return shifted(F.timestamp_millis(F.lit(json.loads(saved.splitlines()[1])["batchWatermarkMs"])), -_ERA)
 
 
 def start_rollups(
@@ -51,29 +74,52 @@ def start_rollups(
     lateness: str | None = LATENESS,
     by_arrival: bool = False,
     inverted_validity: bool = False,
+    grains: Sequence[str] = tuple(GRAINS),
 ) -> StreamingQuery:
     """Upsert the totals that each batch changes into ``rollup_1m``, ``rollup_1h`` and ``rollup_1d``.
 
-    A window closes once an earlier batch has held an event dated ``lateness`` after its end. Its
-    state is then dropped, and so are messages for it. With no ``lateness``, windows never close
-    and the state keeps growing. ``by_arrival`` windows each JSON object by when it reached the log
-    and not by its ``order_time``. ``inverted_validity`` is as in ``decode_scored``.
+    A window closes once an earlier batch has held an event dated ``lateness`` after its end, however far in the
+    future that event is. Its state is then dropped, and messages for it go to ``late_messages`` with the cut-off that
+    closed it; ``late_counts`` has their number for each batch and grain. With no ``lateness``, windows never close and
+    the state of the chosen ``grains`` keeps growing. ``by_arrival`` windows each JSON object by when it reached the
+    log and not by its ``order_time``, which no sender can get wrong. ``inverted_validity`` is as in ``decode_scored``.
     """
     tables = rollups.rollup_tables(spark, output_dir)
-    for table in tables.values():
-        table.create_if_absent()
+    for_each(spark, grains, lambda grain: tables[grain].create_if_absent())
+    is_total = F.col("seq").isNull()
+
+    def record_late(batch: MicroBatch, late: DataFrame, counts: dict[str, int]) -> None:
+        if any(counts.values()):
+            logger.warning("Batch %d came too late for some windows. Messages dropped: %s", batch.number, counts)
+        if any(counts.values()) or batch.number == 0:
+            columns = ("grain", "seq", "id", "order_time", "merchant_id", "amount", "window_start", "cut_off")
+            append_once(late.select(*columns), f"{output_dir}/{LATE_MESSAGES}", batch.name)
+        if counts:
+            lines = [(batch.number, grain, counts.get(grain, 0)) for grain in grains]
+            report = literal_table(spark, lines, "batch bigint, grain string, dropped_cnt bigint")
+            append_once(report.coalesce(1), f"{output_dir}/{LATE_COUNTS}", batch.name)
 
     def handle(batch: MicroBatch) -> None:
-        changed = batch.rows.withColumn("updated_at", F.current_timestamp()).persist()
+        stamps = {"updated_at": F.current_timestamp(), "cut_off": _cut_off(spark, run, batch.number)}
+        kept = batch.rows.withColumns(stamps).where(is_total | (F.col("window_end") <= F.col("cut_off"))).persist()
         try:
             # Counting also runs a batch without rows, in which Spark drops the closed windows.
-            files = math.ceil(changed.count() / _ROWS_PER_FILE)
-            if files:
-                merged = changed.coalesce(files)
-                for_each(spark, tables, lambda grain: tables[grain].upsert(merged.where(F.col("grain") == grain)))
+            counts = kept.groupBy("grain").agg(F.count_if(is_total), F.count_if(~is_total)).collect()
+            rows = kept.coalesce(max(1, math.ceil(sum(totals + late for _, totals, late in counts) / _ROWS_PER_TASK)))
+
+            def update(grain: str) -> None:
+                if counts:
+                    tables[grain].upsert(rows.where(is_total & (F.col("grain") == grain)))
+                if run.compacts_after(batch):
+                    tables[grain].compact()
+
+            steps = [lambda: for_each(spark, grains, update)]
+            if lateness:
+                steps.append(lambda: record_late(batch, rows.where(~is_total), {grain: n for grain, _, n in counts}))
+            together(spark, *steps)
         finally:
-            changed.unpersist()
+            kept.unpersist()
 
-    payments = decode_scored(source.stream(spark), rollups.ROLLUP_FIELDS, inverted_validity)
+    payments = decode_scored(source.stream(spark), ("id", *rollups.ROLLUP_FIELDS), inverted_validity)
     time = F.col("appended_at" if by_arrival else "order_time")
-    return run.start_batches(_running_totals(payments, time, lateness), handle, output_mode="update")
+    return run.start_batches(_totals_and_messages(payments, time, lateness, grains), handle, output_mode="update")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.sources.storage import scratch_scope
+from tillwatch.operators.running import accumulate, sum_so_far
+from tillwatch.sources import storage
+from tillwatch.sources.message_log import MessageLog
 
 
 @dataclass(frozen=True)
@@ -25,11 +29,22 @@ class Run:
     """Where a job keeps its progress, and how it is triggered.
 
     With an ``interval`` such as ``10 seconds`` the job runs until it is stopped. Without one it
-    takes what is waiting and ends. Either way it resumes from ``progress_dir``.
+    takes what is waiting and ends. Either way it resumes from ``progress_dir``. The ledger and the
+    rollups compact their tables after every ``batches_per_compaction``.
     """
 
     progress_dir: str
     interval: str | None = None
+    batches_per_compaction: int = 100
+
+    @property
+    def checkpoint_dir(self) -> str:
+        """Where Spark keeps the stream's offsets and state."""
+        return f"{self.progress_dir}/checkpoint"
+
+    def compacts_after(self, batch: MicroBatch) -> bool:
+        """Whether it is this batch's turn to compact the job's tables."""
+        return (batch.number + 1) % self.batches_per_compaction == 0
 
     def stage(self, name: str) -> Run:
         """The run of one of several jobs, each of which resumes on its own."""
@@ -38,7 +53,7 @@ class Run:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream whose sink is set."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", f"{self.progress_dir}/checkpoint").start()
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_dir).start()
 
     def start_batches(
         self, stream: DataFrame, handle: Callable[[MicroBatch], None], output_mode: str = "append"
@@ -48,11 +63,53 @@ class Run:
         def handle_numbered(rows: DataFrame, number: int) -> None:
             # Numbers restart with a new progress folder. The query's id keeps the names apart.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope():
+            with storage.scratch_scope():
                 handle(MicroBatch(rows, number, f"{query_id}-{number:010}"))
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_numbered))
 
+    def start_messages(
+        self, spark: SparkSession, source: MessageLog, handle: Callable[[MicroBatch], None]
+    ) -> StreamingQuery:
+        """Start a stream that gives a log's messages to ``handle``, in batches that follow each other in ``seq``.
+
+        What Spark delivers at once is cut into batches of the log's ``max_messages_per_batch``. Before the first of
+        them, a marker records their size and its number, so that a delivery which comes again is cut and numbered
+        alike. After each, a marker says that it need not be repeated. Markers are empty folders.
+        """
+        markers = f"{self.progress_dir}/cuts"
+        marked = storage.matching_paths(spark, f"{markers}/delivery-*")
+        cuts = sorted(tuple(map(int, path.rsplit("-", 3)[1:])) for path in marked)
+
+        def handle_delivery(delivery: MicroBatch) -> None:
+            first = delivery.number + sum(parts - 1 for number, parts, _ in cuts if number < delivery.number)
+            if source.max_messages_per_batch and not (cuts and cuts[-1][0] == delivery.number):
+                size = source.max_messages_per_batch
+                if (parts := math.ceil(delivery.rows.count() / size)) > 1:
+                    storage.make_folder(spark, f"{markers}/delivery-{delivery.number}-{parts}-{size}")
+                    cuts.append((delivery.number, parts, size))
+            if not cuts or cuts[-1][0] != delivery.number:
+                handle(replace(delivery, number=first))
+                return
+            _, parts, size = cuts[-1]
+            for part, rows in enumerate(_in_parts(delivery.rows, parts, size)):
+                done = f"{markers}/delivery-{delivery.number}-{parts}-{size}/done-{part}"
+                if not storage.exists(spark, done):
+                    with storage.scratch_scope():
+                        handle(MicroBatch(rows, first + part, f"{delivery.name}-{part:06}"))
+                    storage.make_folder(spark, done)
+
+        return self.start_batches(source.stream(spark), handle_delivery)
+
+
+def _in_parts(messages: DataFrame, parts: int, size: int) -> Iterator[DataFrame]:
+    """The messages in order of ``seq``, ``size`` at a time."""
+    spark = messages.sparkSession
+    location = f"{storage.scratch_folder(spark, 'backlog')}/parts"
+    placed = accumulate(messages, [], ["seq"], {"part": sum_so_far(F.lit(1))})
+    placed.withColumn("part", F.floor((F.col("part") - 1) / size)).write.parquet(location, partitionBy="part")
+    return (spark.read.schema(messages.schema).parquet(f"{location}/part={part}") for part in range(parts))
+
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""

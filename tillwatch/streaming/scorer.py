@@ -2,43 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import time_text
-from tillwatch.models.fraud_model import FraudModel
-from tillwatch.operators.events import EVENT_FIELDS, decode_messages, encode_messages
+from tillwatch.models.serving import ServingModels
+from tillwatch.operators.enrichment import PARTY_KEYS, parties_of
+from tillwatch.operators.events import EVENT_FIELDS, decode_messages, encode_messages, gate_events
 from tillwatch.operators.features import DEPLOYED, SERVING_ATTRIBUTES, SERVING_PIN_YEAR, serving_features
-from tillwatch.operators.tiers import TIER1, TIER2, Cascade
+from tillwatch.operators.skew import listed_keys
+from tillwatch.operators.tiers import TIER1, TIER2
 from tillwatch.sources import schemas
 from tillwatch.sources.batches import append_once
 from tillwatch.sources.master import MasterSource
 from tillwatch.sources.message_log import MessageLog
 from tillwatch.sources.storage import materialize
 from tillwatch.streaming.history import VelocityHistory
-from tillwatch.streaming.intake import gate_batch
+from tillwatch.streaming.intake import decode_batch
 from tillwatch.streaming.runner import MicroBatch, Run
 
 SERVING_FEATURES = "serving_features"
 
 
-def _valid_and_rejected(
-    batch: MicroBatch, master: MasterSource, output_dir: str, run: Run
-) -> tuple[DataFrame, DataFrame]:
-    """The batch's valid events with master data and velocity, and its rejected ones, which touch no history."""
-    gated = materialize(gate_batch(batch, master, output_dir, SERVING_ATTRIBUTES), "gated")
+def _start_gated(
+    spark: SparkSession,
+    source: MessageLog,
+    master: MasterSource,
+    output_dir: str,
+    run: Run,
+    write: Callable[[MicroBatch, DataFrame, DataFrame], None],
+) -> StreamingQuery:
+    """Give ``write`` each batch's valid events, with master data and velocity, and its rejected ones."""
     history = VelocityHistory(f"{run.progress_dir}/velocity")
-    return history.advance(gated.where("is_valid"), batch.number), gated.where(~F.col("is_valid"))
 
+    def handle(batch: MicroBatch) -> None:
+        def gate(payments: DataFrame) -> None:
+            keys = listed_keys(payments, *PARTY_KEYS)
+            parties = parties_of(payments, master.master_data(), keys)
+            gated = materialize(gate_events(payments, parties, SERVING_ATTRIBUTES), "gated")
+            rejected = gated.where(~F.col("is_valid"))
+            history.advance(gated.where("is_valid"), batch.number, keys, lambda valid: write(batch, valid, rejected))
 
-def decide(valid: DataFrame, rejected: DataFrame, model: FraudModel, pin_year: int = SERVING_PIN_YEAR) -> DataFrame:
+        decode_batch(batch, output_dir, gate)
+
+    return run.start_messages(spark, source, handle)
+
+
+def _write_features(batch: MicroBatch, valid: DataFrame, output_dir: str, pin_year: int = SERVING_PIN_YEAR) -> None:
+    features = serving_features(valid, pin_year).select("seq", "id", "client_id", *DEPLOYED.columns)
+    append_once(features, f"{output_dir}/{SERVING_FEATURES}", batch.name)
+
+
+def decide(valid: DataFrame, rejected: DataFrame, model: ServingModels, pin_year: int = SERVING_PIN_YEAR) -> DataFrame:
     """The decision on every event, with the event's own fields unchanged.
 
     Valid events carry ``SERVING_ATTRIBUTES`` and velocity. Rejected ones get no probabilities and
     neither fraud flag.
     """
-    cascade = Cascade.from_thresholds(model.thresholds)
+    cascade = model.cascade
     as_received = F.struct("seq", *EVENT_FIELDS, "is_valid")
     features = serving_features(valid.withColumn("event", as_received), pin_year)
     scored = model.score(features).select("event", TIER1, TIER2)
@@ -57,42 +81,42 @@ def start_feature_stream(
 ) -> StreamingQuery:
     """Write the model inputs of every valid event to ``serving_features``, in the models' order."""
 
-    def handle(batch: MicroBatch) -> None:
-        valid, _ = _valid_and_rejected(batch, master, output_dir, run)
-        features = serving_features(valid).select("seq", "id", "client_id", *DEPLOYED.columns)
-        append_once(features, f"{output_dir}/{SERVING_FEATURES}", batch.name)
+    def write(batch: MicroBatch, valid: DataFrame, rejected: DataFrame) -> None:
+        _write_features(batch, valid, output_dir)
 
-    return run.start_batches(source.stream(spark), handle)
+    return _start_gated(spark, source, master, output_dir, run, write)
 
 
 def start_scorer(
     spark: SparkSession,
     source: MessageLog,
     master: MasterSource,
-    model_dir: str,
+    model_dir: str | Sequence[str],
     target: MessageLog,
     output_dir: str,
     run: Run,
     pin_year: int = SERVING_PIN_YEAR,
+    keep_features: bool = False,
 ) -> StreamingQuery:
     """Publish a decision for every well-formed message of ``source`` to ``target``.
 
-    ``model_dir`` holds a saved two-tier model. Malformed messages go to ``dead_letters`` in
-    ``output_dir``. Decisions keep their event time, add ``processed_at``, and are keyed by id so
-    that repeats of a payment stay in order. The age of a PIN is counted from ``pin_year``.
+    ``model_dir`` holds a saved two-tier model, or is the folders of a blocking and a challenging
+    one. Malformed messages go to ``dead_letters`` in ``output_dir``, and with ``keep_features`` the
+    models' inputs go to ``serving_features``. Decisions keep their event time, add ``processed_at``,
+    and are keyed by id so that repeats of a payment stay in order. The age of a PIN is counted from
+    ``pin_year``. The job fails if a client's message reaches the log after one with a higher ``seq``.
     """
-    model = FraudModel.load(spark, model_dir)
-    if set(model.classifiers) != {TIER1, TIER2} or not set(model.vectorizer.features.columns) <= set(DEPLOYED.columns):
-        raise ValueError(f"{model_dir} is not a two-tier model on the deployed features")
+    models = ServingModels.load(spark, model_dir)
 
-    def handle(batch: MicroBatch) -> None:
-        valid, rejected = _valid_and_rejected(batch, master, output_dir, run)
-        decisions = decide(valid, rejected, model, pin_year).withColumns(
+    def publish(batch: MicroBatch, valid: DataFrame, rejected: DataFrame) -> None:
+        if keep_features:
+            _write_features(batch, valid, output_dir, pin_year)
+        decisions = decide(valid, rejected, models, pin_year).withColumns(
             {"order_time": time_text(F.col("order_time")), "processed_at": time_text(F.current_timestamp())}
         )
         target.publish(encode_messages(decisions, [*schemas.DECISION.names, "processed_at"], key="id"), batch.name)
 
-    return run.start_batches(source.stream(spark), handle)
+    return _start_gated(spark, source, master, output_dir, run, publish)
 
 
 def read_decisions(spark: SparkSession, log: MessageLog) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from tillwatch.operators.features import SERVING_PIN_YEAR
 from tillwatch.sources.master import MasterSource
 from tillwatch.sources.message_log import MessageLog
 from tillwatch.streaming.ledger import start_ledger
-from tillwatch.streaming.rollups import start_rollups
+from tillwatch.streaming.rollups import LATENESS, start_rollups
 from tillwatch.streaming.runner import Run, wait_for
 from tillwatch.streaming.scorer import start_scorer
 
@@ -20,16 +21,19 @@ def start_system(
     spark: SparkSession,
     source: MessageLog,
     master: MasterSource,
-    model_dir: str,
+    model_dir: str | Sequence[str],
     scored: MessageLog,
     output_dir: str,
     run: Run,
     pin_year: int = SERVING_PIN_YEAR,
+    lateness: str | None = LATENESS,
+    by_arrival: bool = False,
 ) -> list[StreamingQuery]:
     """Start the scorer, and the ledger and the rollups on the log ``scored`` that it publishes to.
 
     Each stage keeps its own progress. For a backlog the scorer finishes first, since the other two
     take only what is waiting when they start. If a stage cannot start, the others are stopped.
+    ``lateness`` and ``by_arrival`` are as in ``start_rollups``.
     """
     with ExitStack() as on_failure:
         scorer = start_scorer(spark, source, master, model_dir, scored, output_dir, run.stage("scorer"), pin_year)
@@ -38,6 +42,6 @@ def start_system(
             wait_for(scorer)
         ledger = start_ledger(spark, scored, master, output_dir, run.stage("ledger"))
         on_failure.callback(ledger.stop)
-        rollups = start_rollups(spark, scored, output_dir, run.stage("rollups"))
+        rollups = start_rollups(spark, scored, output_dir, run.stage("rollups"), lateness, by_arrival)
         on_failure.pop_all()
     return [scorer, ledger, rollups]

@@ -1,9 +1,10 @@
-"""The reporting warehouse: master tables, geography, ledger and rollups under one location."""
+"""The reporting warehouse: master tables, geography, ledger and rollups under one location and one name."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,17 +35,47 @@ MARKETING_VIEW = "view_customer_marketing"
 LOADED = "loaded"
 SKIPPED = "skipped"
 
+_STATE_MAP_COLUMNS = "client_id bigint, state_code string, state_name string, updated_at timestamp"
+
 
 class MissingTablesError(LookupError):
     """A step needs warehouse tables that have not been created."""
 
 
+@dataclass(frozen=True)
+class NamedTables:
+    """A warehouse as any session sees it that knows nothing but the name of its database."""
+
+    spark: SparkSession
+    database: str
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table or view."""
+        return self.spark.table(f"{self.database}.{table}")
+
+    def master_data(self) -> MasterData:
+        """The clients, merchants and all cards, ready to join. A card whose owner is unknown can still pay."""
+        cards = self.read(CARDS).union(self.read(ORPHAN_CARDS))
+        return MasterData.from_tables(self.read(CARDHOLDERS), cards, self.read(MERCHANTS))
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Each table is a Parquet folder of its name under ``location``. Every step is safe to repeat."""
+    """Each table is a Parquet folder of its name under ``location``. Every step is safe to repeat.
+
+    Tables and views are published in the catalog's database ``name``, by default the last part of the location.
+    Spark remembers a catalog table's files for as long as a session lasts, so a table's name is published as a view
+    over its folder. It then shows the current rows to every session, without a refresh.
+    """
 
     spark: SparkSession
     location: str
+    name: str | None = None
+
+    @property
+    def database(self) -> str:
+        """The catalog database of the published tables and views."""
+        return self.name or re.sub(r"\W", "_", self.location.rstrip("/").rpartition("/")[2], flags=re.ASCII)
 
     def path(self, table: str) -> str:
         """Where the named table is stored."""
@@ -66,24 +97,30 @@ class Warehouse:
         """The stored clients, cards and merchants, ready to join."""
         return MasterData.from_tables(self.read(CARDHOLDERS), self.read(CARDS), self.read(MERCHANTS))
 
-    def load_cardholders(self, source: str | DataFrame) -> str:
-        """Load the clients from a CSV file or its rows, unless there are some. Returns the action taken."""
-        return self._load_once(CARDHOLDERS, lambda: customers.typed_cardholders(self._raw(source, schemas.CARDHOLDERS)))
+    def load_cardholders(self, source: str | DataFrame, multiline: bool = True) -> str:
+        """Load the clients from a CSV file or its rows, unless there are some. Returns the action taken.
 
-    def load_merchants(self, source: str | DataFrame) -> str:
-        """Load the merchants from a CSV file or its rows, unless there are some. Returns the action taken."""
-        return self._load_once(MERCHANTS, lambda: customers.typed_merchants(self._raw(source, schemas.MERCHANTS)))
+        A missing or empty file is skipped and leaves an empty table. ``multiline`` allows line breaks inside
+        values, as addresses have them, at the price that one task reads each file.
+        """
+        read = partial(self._raw, source, schemas.CARDHOLDERS, multiline)
+        return self._load_once(CARDHOLDERS, lambda: customers.typed_cardholders(read()))
 
-    def load_cards(self, source: str | DataFrame) -> str:
+    def load_merchants(self, source: str | DataFrame, multiline: bool = False) -> str:
+        """Load the merchants likewise."""
+        read = partial(self._raw, source, schemas.MERCHANTS, multiline)
+        return self._load_once(MERCHANTS, lambda: customers.typed_merchants(read()))
+
+    def load_cards(self, source: str | DataFrame, multiline: bool = False) -> str:
         """Load the cards likewise. Those whose owner is not a loaded client go to ``orphan_cards``."""
 
         def admitted_cards() -> DataFrame:
-            cards = customers.typed_cards(self._raw(source, schemas.CARDS))
+            cards = customers.typed_cards(self._raw(source, schemas.CARDS, multiline))
             admitted, orphans = customers.split_orphan_cards(cards, self.read(CARDHOLDERS))
             storage.replace_table(orphans, self.path(ORPHAN_CARDS))
             return admitted
 
-        return self._load_once(CARDS, admitted_cards)
+        return self._load_once(CARDS, admitted_cards, source_was_empty=lambda: not self._is_loaded(ORPHAN_CARDS))
 
     def load_states(self, source: str | DataFrame) -> str:
         """Load the state shapes from a GeoJSON file, which must exist, or its features, unless there are some."""
@@ -91,7 +128,7 @@ class Warehouse:
         def shapes() -> DataFrame:
             return geo.state_shapes(read_geojson_features(self.spark, source) if isinstance(source, str) else source)
 
-        return self._load_once(STATES, shapes)
+        return self._load_once(STATES, shapes, source_was_empty=lambda: False)
 
     def refresh_state_map(self) -> DataFrame:
         """Replace the map from clients to home states, log its coverage and return it."""
@@ -102,49 +139,69 @@ class Warehouse:
         logger.info("Mapped %d of %d clients with coordinates", coverage["mapped_cnt"], coverage["located_cnt"])
         return state_map
 
+    def create_absent_tables(self) -> None:
+        """Create the state map, the ledger and the rollups without rows. Any that exist are left as they are."""
+        if not storage.exists(self.spark, self.path(STATE_MAP)):
+            literal_table(self.spark, [], _STATE_MAP_COLUMNS).write.parquet(self.path(STATE_MAP))
+        tables = self._keyed_tables()
+        for_each(self.spark, tables, lambda name: tables[name].create_if_absent())
+
+    def publish_tables(self, tables: Collection[str] | None = None) -> None:
+        """Give the tables, by default all, lasting names under which a plain read gives each key once."""
+        keyed = self._keyed_tables()
+        tables = tables or [CARDHOLDERS, MERCHANTS, CARDS, ORPHAN_CARDS, STATES, STATE_MAP, *keyed]
+        self.require(tables)
+        for table in tables:
+            all_rows = f"SELECT * FROM {storage.files_in_sql(self.spark, self.path(table))}"
+            self._publish(table, keyed[table].sql() if table in keyed else all_rows)
+
     def publish_marketing_view(self) -> DataFrame:
-        """Publish the marketing view in this session, in place of an earlier one, and return it."""
-        self.require([CARDHOLDERS, CARDS, STATE_MAP])
-        view = customers.marketing_view(self.read(CARDHOLDERS), self.read(CARDS), self.read(STATE_MAP))
-        view.createOrReplaceTempView(MARKETING_VIEW)
-        return self.spark.table(MARKETING_VIEW)
+        """Publish the lasting marketing view and the tables behind it, and return it."""
+        tables = {"cardholders": CARDHOLDERS, "cards": CARDS, "state_map": STATE_MAP}
+        self.publish_tables(tables.values())
+        names = {role: self._qualified(table) for role, table in tables.items()}
+        self._publish(MARKETING_VIEW, customers.MARKETING_VIEW_SQL.format(**names))
+        return self.spark.table(self._qualified(MARKETING_VIEW))
 
     def publish_rollup_views(self) -> list[str]:
-        """Publish a pass-through view of each rollup table as it is now, and return the views' names."""
+        """Publish each rollup table and a lasting pass-through view of it, and return the views' names."""
         rollups = self._rollup_tables()
-        self.require(rollups)
-        for name, table in rollups.items():
-            table.read().createOrReplaceTempView(f"view_{name}")
-        return [f"view_{name}" for name in rollups]
+        self.publish_tables(rollups)
+        for table in rollups:
+            self._publish(f"view_{table}", f"SELECT * FROM {self._qualified(table)}")
+        return [f"view_{table}" for table in rollups]
 
     def publish_views(self) -> list[str]:
         """Publish all four views and return their names."""
         self.publish_marketing_view()
         return [*self.publish_rollup_views(), MARKETING_VIEW]
 
-    def bootstrap(self, source_dir: str) -> DataFrame:
+    def bootstrap(self, source_dir: str, multiline: Collection[str] = (CARDHOLDERS,)) -> DataFrame:
         """Set everything up, and return each ``object_name`` with the ``action`` taken and its ``row_count``.
 
         The folder holds ``cardholders.csv``, ``merchants.csv``, ``payment_cards.csv`` and
-        ``state_boundaries.geojson``. Existing master data and rollups are kept.
+        ``state_boundaries.geojson``, and ``multiline`` names the tables whose values may hold line breaks. Existing
+        master data, ledger and rollups are kept. While there are no clients, the cards wait for a later run.
         """
         loads = {
-            CARDHOLDERS: partial(self.load_cardholders, f"{source_dir}/cardholders.csv"),
-            MERCHANTS: partial(self.load_merchants, f"{source_dir}/merchants.csv"),
+            CARDHOLDERS: partial(self.load_cardholders, f"{source_dir}/cardholders.csv", CARDHOLDERS in multiline),
+            MERCHANTS: partial(self.load_merchants, f"{source_dir}/merchants.csv", MERCHANTS in multiline),
             STATES: partial(self.load_states, f"{source_dir}/state_boundaries.geojson"),
         }
         actions = for_each(self.spark, loads, lambda table: loads[table]())
-        actions[CARDS] = self.load_cards(f"{source_dir}/payment_cards.csv")
+        if self._is_loaded(CARDHOLDERS):
+            actions[CARDS] = self.load_cards(f"{source_dir}/payment_cards.csv", CARDS in multiline)
+        else:
+            logger.warning("The card file is not read until there are clients to own its cards")
+            actions[CARDS] = self.load_cards(literal_table(self.spark, [], schemas.CARDS))
         self.refresh_state_map()
-        actions[STATE_MAP] = "replaced"
-        for name, table in self._rollup_tables().items():
-            table.create_if_absent()
-            actions[name] = "ensured"
-        views = self.publish_views()
-        actions |= dict.fromkeys(views, "published")
+        self.create_absent_tables()
+        self.publish_tables([MERCHANTS, ORPHAN_CARDS, STATES, LEDGER])
+        actions |= {STATE_MAP: "replaced"} | dict.fromkeys(self._rollup_tables(), "ensured")
+        actions |= dict.fromkeys(self.publish_views(), "published")
 
         def line(name: str) -> tuple[str, str, int]:
-            return name, actions[name], (self.spark.table(name) if name in views else self.read(name)).count()
+            return name, actions[name], self.spark.table(self._qualified(name)).count()
 
         report = for_each(self.spark, actions, line).values()
         return literal_table(self.spark, report, "object_name string, action string, row_count bigint")
@@ -152,9 +209,15 @@ class Warehouse:
     def compact(self) -> list[str]:
         """Compact the ledger and rollup tables that exist, while their jobs are stopped. Returns their names."""
         present = {name: table for name, table in self._keyed_tables().items() if table.exists()}
-        for table in present.values():
-            table.compact()
-        return list(present)
+        return list(for_each(self.spark, present, lambda name: present[name].compact()))
+
+    def _qualified(self, name: str) -> str:
+        return f"`{self.database}`.{name}"
+
+    def _publish(self, name: str, query: str) -> None:
+        location = storage.absolute(self.spark, self.location).replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
 
     def _rollup_tables(self) -> dict[str, KeyedTable]:
         return {f"rollup_{grain}": table for grain, table in rollup_tables(self.spark, self.location).items()}
@@ -162,19 +225,27 @@ class Warehouse:
     def _keyed_tables(self) -> dict[str, KeyedTable]:
         return {LEDGER: ledger_table(self.spark, self.location), **self._rollup_tables()}
 
-    def _raw(self, source: str | DataFrame, schema: StructType) -> DataFrame:
+    def _raw(self, source: str | DataFrame, schema: StructType, multiline: bool) -> DataFrame:
         if not isinstance(source, str):
             return source
         if not storage.exists(self.spark, source):
             logger.warning("There is no file at %s", source)
             return literal_table(self.spark, [], schema)
-        return read_csv(self.spark, source, schema)
-
-    def _load_once(self, table: str, read_source: Callable[[], DataFrame]) -> str:
-        """Fill an empty table. Without source rows it is left empty, so that later steps can still read it."""
-        if storage.has_rows(self.spark, self.path(table)):
+        return read_csv(self.spark, source, schema, multiline)
+
+    def _is_loaded(self, table: str) -> bool:
+        """Whether the table has rows from a load that finished, which Spark marks as its last step."""
+        finished = storage.exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        return finished and storage.has_rows(self.spark, self.path(table))
+
+    def _load_once(
+        self, table: str, read_source: Callable[[], DataFrame], source_was_empty: Callable[[], bool] = lambda: True
+    ) -> str:
+        """Fill an empty table. If no row comes of it, ``source_was_empty`` says whether that counts as skipped."""
+        if self._is_loaded(table):
             logger.info("Skipped %s: it has rows already", table)
             return SKIPPED
-        if storage.replace_table(read_source(), self.path(table)).isEmpty():
-            logger.warning("Nothing was loaded into %s: its source is missing or empty", table)
+        if storage.replace_table(read_source(), self.path(table)).isEmpty() and source_was_empty():
+            logger.warning("Skipped %s: its source is missing or empty", table)
+            return SKIPPED
         return LOADED
