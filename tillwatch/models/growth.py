@@ -20,7 +20,7 @@ TREES_PER_STAGE = 10
 # Growth ends once this many stages in a row have not raised the best ROC AUC by more than the least gain.
 PATIENCE = 5
 LEAST_GAIN = 0.001
-_FIRST_ATTEMPT_TREES = 150
+_FIRST_ATTEMPT_TREES = 100
 
 
 def has_levelled_off(aucs: Sequence[float | None]) -> bool:
@@ -56,9 +56,12 @@ def grow(
     while True:
         model = fitted(training, trees)
         curve = _curve(model, evaluation, every)
-        if trees == learner.trees or has_levelled_off([auc for _, auc, _ in curve]):
+        aucs = [auc for _, auc, _ in curve]
+        end = next((stages for stages in range(1, len(aucs) + 1) if has_levelled_off(aucs[:stages])), None)
+        if end or trees == learner.trees:
             break
         trees = min(2 * trees, learner.trees)
+    curve = curve[:end]
     best = max(curve, key=lambda stage: stage[1] or 0.0)[0]
     if best != trees or refit_on is not None:
         model = fitted(training if refit_on is None else refit_on, best)

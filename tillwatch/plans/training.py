@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.growth import CURVE_COLUMNS, grow
-from tillwatch.models.learners import BOOSTED_TREES, FOREST_TREES, Boosted, Forest, Logistic
+from tillwatch.models.learners import BLOCKING_TREES, BOOSTED_TREES, FOREST_TREES, Boosted, Forest, Logistic
 from tillwatch.operators import curves, metrics, tiers
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.features import BASIC, DEPLOYED, DEPLOYED_NUMBERS, VELOCITY
@@ -79,7 +79,7 @@ def two_tier_model_dir(data: Dataset, model_dir: str | None, rows: DataFrame | N
     if model_dir is None:
         logger.warning("No model folder was given, so both models are trained now, and not kept")
         model_dir = scratch_folder(data.spark, "model")
-        _fit_two_tiers(deployed_set(data) if rows is None else rows, model_dir, BOOSTED_TREES, BOOSTED_TREES)
+        _fit_two_tiers(deployed_set(data) if rows is None else rows, model_dir, BLOCKING_TREES, BOOSTED_TREES)
     return model_dir
 
 
@@ -87,7 +87,7 @@ def train_two_tier_models(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    tier1_trees: int = BOOSTED_TREES,
+    tier1_trees: int = BLOCKING_TREES,
     tier2_trees: int = BOOSTED_TREES,
 ) -> DataFrame:
     """The whole offline job: from the history to the two models that the live scorer loads.
