@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import read_documents
-from tests.support import as_if_large, rows_of, settings
+from tests.support import as_if_large, rows_of
 from tillwatch.llm import queries
 from tillwatch.llm.mixing import mixed_documents, plan_mix
+from tillwatch.session import changed_settings
 from tillwatch.sources.literals import literal_table
 
 WEIGHTS = {"a": 53, "b": 24, None: 23}
@@ -52,7 +53,7 @@ def test_seats_go_by_highest_quotients_and_are_filled_with_equal_blocks(docs):
 
 def test_the_mix_follows_the_seed_and_not_the_partitioning_and_needs_no_python(spark, docs, capsys):
     first, other = (plan_mix(docs, [1], share=0.5, seed=seed).per_row() for seed in (1, 2))
-    with settings(spark, as_if_large(hot_key_rows=1)):
+    with changed_settings(spark, as_if_large(hot_key_rows=1)):
         again = rows_of(plan_mix(docs.repartition(5), [1], share=0.5, seed=1).per_row())
     assert again == rows_of(first) != rows_of(other)
     assert again[-1] == (400, 1, 1, 3.0, 3, "tiny")

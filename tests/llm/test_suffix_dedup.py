@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import Document, read_documents, text_table
-from tests.support import rows_of, settings
+from tests.support import rows_of
 from tillwatch.llm import queries
 from tillwatch.llm.suffix_dedup import remove_matches
 from tillwatch.llm.suffix_index import MERGE_SCAN_SETTINGS, SuffixIndex, merge_scan
+from tillwatch.session import changed_settings
 
 WIDTH = 70
 
@@ -66,7 +67,7 @@ def test_levels_merge_like_binary_digits_and_keep_one_entry_per_head(index):
 
 
 def test_a_merge_scan_neither_shuffles_nor_sorts_and_leaves_no_table_behind(spark, index, capsys):
-    with settings(spark, MERGE_SCAN_SETTINGS):
+    with changed_settings(spark, MERGE_SCAN_SETTINGS):
         merge_scan(*map(index.level, index.levels())).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
