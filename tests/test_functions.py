@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, settings, utc
+from tests.support import rows_of, utc
 from tillwatch.functions import numbers, signals, text, times
 from tillwatch.operators.events import decode_raw, decode_scored
+from tillwatch.session import changed_settings
 from tillwatch.sources.literals import literal_table
 
 
@@ -56,7 +57,7 @@ def test_times_ignore_the_session_zone(spark, zone):
         utc("1969-12-31 23:59:59.9999"): "1970-01-01 08:59:59.999",
     }
     dates = {utc("2020-02-20 14:59:59.999"): date(2020, 2, 20), utc("2020-02-20 15:00:00"): date(2020, 2, 21)}
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluate(spark, times.read_time, ["string"], parsed) == parsed
         assert evaluate(spark, lambda at: times.time_text(at, "Asia/Seoul"), ["timestamp"], in_seoul) == in_seoul
         assert evaluate(spark, lambda at: times.calendar_date(at, "Asia/Seoul"), ["timestamp"], dates) == dates

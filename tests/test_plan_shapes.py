@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, as_if_large, assert_matches_sql, settings
+from tests.support import NO_BROADCASTS, as_if_large, assert_matches_sql
 from tillwatch.operators import cleaning, enrichment, events, velocity
 from tillwatch.operators.customers import marketing_view, typed_cardholders
 from tillwatch.operators.skew import sharing_key
@@ -21,6 +21,7 @@ from tillwatch.plans import (
     streams,
     streams_sql,
 )
+from tillwatch.session import changed_settings
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.storage import materialize
 
@@ -57,7 +58,7 @@ def test_cleaning_reads_only_the_columns_that_are_used(data, plan_of):
 
 
 def test_copies_are_dropped_before_a_shuffle_that_the_label_join_reuses(spark, data, plan_of):
-    with settings(spark, as_if_large(hot_key_rows=0)):
+    with changed_settings(spark, as_if_large(hot_key_rows=0)):
         plan = plan_of(history.labelled_history(data, "amount", "zip"))
     assert "row_number(), 1, Partial" in plan
     assert plan.count("Exchange") == 2
@@ -82,7 +83,7 @@ def a_third_on_one_key(spark, *keys: str):
 def test_lookups_in_large_master_tables_split_each_hot_key(spark, data, plan_of, cut_to_the_batch):
     payments = a_third_on_one_key(spark, "client_id", "card_id", "merchant_id")
     master = enrichment.parties_of(payments, data.master_data()) if cut_to_the_batch else data.master_data()
-    with settings(spark, SKEW_IN_MINIATURE):
+    with changed_settings(spark, SKEW_IN_MINIATURE):
         joined = enrichment.with_parties(payments, master)
         assert len(joined.collect()) == 60_000
     assert plan_of(joined).count("SortMergeJoin(skew=true)") == 3
@@ -90,7 +91,7 @@ def test_lookups_in_large_master_tables_split_each_hot_key(spark, data, plan_of,
 
 def test_picking_rows_by_another_tables_keys_splits_a_hot_key(spark, plan_of):
     stored, arrived = a_third_on_one_key(spark, "client_id"), a_third_on_one_key(spark, "client_id")
-    with settings(spark, SKEW_IN_MINIATURE):
+    with changed_settings(spark, SKEW_IN_MINIATURE):
         picked = sharing_key(stored, arrived, "client_id").groupBy("client_id", "id").count()
         assert len(picked.collect()) == 60_000
     assert "SortMergeJoin(skew=true)" in plan_of(picked)
@@ -99,7 +100,7 @@ def test_picking_rows_by_another_tables_keys_splits_a_hot_key(spark, plan_of):
 def test_the_marketing_view_splits_a_client_with_very_many_cards(spark, data, plan_of):
     cards = a_third_on_one_key(spark, "client_id", "card_brand", "card_type", "credit_limit")
     state_map = spark.range(100).selectExpr("id AS client_id", "'AA' AS state_code", "'Square' AS state_name")
-    with settings(spark, SKEW_IN_MINIATURE):
+    with changed_settings(spark, SKEW_IN_MINIATURE):
         view = marketing_view(typed_cardholders(data.cardholders()), cards, state_map)
         view.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(view)
@@ -117,5 +118,5 @@ def test_the_marketing_view_splits_a_client_with_very_many_cards(spark, data, pl
     ],
 )
 def test_results_are_the_same_on_the_paths_for_large_data(spark, sample_dir, plan, statement):
-    with settings(spark, as_if_large(hot_key_rows=25)):
+    with changed_settings(spark, as_if_large(hot_key_rows=25)):
         assert_matches_sql(plan(spark, sample_dir), statement, sample_dir)

@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import rows_of, settings, utc
+from tests.support import rows_of, utc
 from tillwatch.parallel import for_each
+from tillwatch.session import changed_settings
 from tillwatch.sources import schemas, storage
 from tillwatch.sources.batches import append_once, read_batches
 from tillwatch.sources.dataset import Dataset
@@ -26,8 +27,8 @@ def pairs(spark, *rows):
 
 
 def test_scratch_tables_go_where_the_session_says(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {"spark.checkpoint.dir": tmp_path}):
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with changed_settings(spark, {"spark.checkpoint.dir": tmp_path}):
             stored = storage.materialize(pairs(spark, (1, "a")), "test")
     assert all(Path(urlparse(file).path).is_relative_to(tmp_path) for file in stored.inputFiles())
     assert rows_of(stored) == [(1, "a")]

@@ -10,10 +10,11 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, rows_of, settings, utc
+from tests.support import as_if_large, rows_of, utc
 from tillwatch.functions.times import DAY, HOUR
 from tillwatch.operators.skew import MAX_LISTED_KEYS, by_key_size
 from tillwatch.operators.velocity import VELOCITY_COLUMNS, with_card_velocity, with_client_velocity
+from tillwatch.session import changed_settings
 from tillwatch.sources.literals import literal_table
 
 START = utc("2019-01-01 00:00:00")
@@ -79,7 +80,7 @@ def test_frames_are_open_at_their_old_end_and_stop_at_the_row(spark):
 @pytest.mark.parametrize("hot_keys", [0, MAX_LISTED_KEYS, 3 * MAX_LISTED_KEYS])
 def test_any_number_of_keys_can_be_hot(spark, hot_keys):
     rows = spark.range(1000).union(spark.range(hot_keys))
-    with settings(spark, as_if_large(hot_key_rows=1)):
+    with changed_settings(spark, as_if_large(hot_key_rows=1)):
         marked = by_key_size(
             rows,
             "id",
@@ -99,7 +100,7 @@ def test_client_velocity_matches_brute_force(spark, payments, hot_key_rows):
         )
         return payment.id, gap, len(in_day), sum(in_hour) if in_hour else None
 
-    with settings(spark, as_if_large(hot_key_rows)):
+    with changed_settings(spark, as_if_large(hot_key_rows)):
         actual = rows_of(with_client_velocity(frame(spark, payments)), "id", *VELOCITY_COLUMNS)
     assert actual == sorted(map(expected, payments))
 
@@ -112,6 +113,6 @@ def test_card_velocity_matches_brute_force(spark, payments, hot_key_rows):
         counted.append(next(other for other in seen if other.txn_time == payment.txn_time))
         return payment.id, gap, sum(other.amount is not None for other in counted)
 
-    with settings(spark, as_if_large(hot_key_rows)):
+    with changed_settings(spark, as_if_large(hot_key_rows)):
         actual = rows_of(with_card_velocity(frame(spark, payments)), "id", "time_diff_seconds", "count_24h")
     assert actual == sorted(map(expected, payments))
