@@ -60,3 +60,8 @@ def test_without_labels_nothing_is_determined_and_too_many_labels_are_refused(sp
     assert rows_of(identify_languages(text_table(spark, ["words"]), model), "lang_pred", "rejected") == [("und", True)]
     with pytest.raises(ValueError, match="more than"):
         fit_languages(spark.range(MAX_LANGUAGES + 1).selectExpr("'words' AS text", "id AS lang"))
+
+
+def test_a_language_whose_rows_are_all_copies_is_still_learned(spark):
+    copies = spark.range(5000).selectExpr("'the same words' AS text", "'echo' AS lang")
+    assert fit_languages(copies, texts_per_language=3).languages == ("echo",)

@@ -108,7 +108,8 @@ def recurring(rows: DataFrame, *keys: str) -> DataFrame:
 def sample_texts(rows: DataFrame, sizes: Mapping[str, int], limit: int, seed: int) -> DataFrame:
     """At most ``limit`` different values of ``text`` for each ``label``, with their ``place`` in a seeded order.
 
-    ``sizes`` has each label's number of rows. A filter leaves about twice the limit, so no label's rows meet in a task.
+    ``sizes`` has about how many different texts each label has. A filter leaves about twice the limit of them, so no
+    label's rows all meet in one task.
     """
     shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * limit / max(size, 1) for size in sizes.values()]))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / 2**53

@@ -92,13 +92,14 @@ def fit_quality_model(docs: DataFrame, training_texts: int = 4000, seed: int = 4
     most ``FEATURES`` numbers. Texts without words teach nothing; if there are no others, every score is one half.
     """
     votes = per_text(lambda texts: zip(vote(Traits(texts))), "votes array<tinyint>")["votes"]
-    counted = docs.select(votes.alias("votes")).groupBy("votes").count()
+    voted = docs.select(votes.alias("votes"), F.xxhash64("text").alias("text_hash")).groupBy("votes")
+    counted = voted.agg(F.count("*").alias("rows"), F.approx_count_distinct("text_hash").alias("texts"))
     patterns = sorted(counted.where(F.array_min("votes") < ABSTAIN).collect())
-    counts = np.array([count for _, count in patterns], np.int64)
-    labels = fit_label_model(np.array([cast for cast, _ in patterns], np.intp).reshape(-1, len(LABELLERS)), counts)
+    cast = np.array([pattern["votes"] for pattern in patterns], np.intp).reshape(-1, len(LABELLERS))
+    labels = fit_label_model(cast, np.array([pattern["rows"] for pattern in patterns], np.int64))
 
     texts = docs.select(F.lit("any").alias("label"), "text")
-    drawn = sample_texts(texts, {"any": int(counts.sum())}, training_texts, seed)
+    drawn = sample_texts(texts, {"any": sum(pattern["texts"] for pattern in patterns)}, training_texts, seed)
     described = annotate(drawn, per_text(_examples, _EXAMPLE))
     sample = described.drop("text").where(F.size("features") > 0).toArrow().sort_by("place")
     if not len(sample):
