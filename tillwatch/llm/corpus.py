@@ -13,6 +13,8 @@ from tillwatch.sources import storage
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOC_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
+_ROW_GROUP_BYTES = 128 * 2**20
+_LEAST_BYTES_PER_TASK = 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table. A lone small file is one row group, which only one task can read, so it is dealt out."""
+    docs = read_table(spark, data_dir, "documents")
+    files = docs.inputFiles()
+    size = storage.size_in_bytes(spark, f"{data_dir}/documents.parquet") if len(files) == 1 else 0
+    tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return docs.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else docs
+
+
 def doc_key() -> Column:
     """What identifies a document even where ids are null or repeated. It is never null, and it sorts by id."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))

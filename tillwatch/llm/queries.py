@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.compression_bands import apply_compression_bands
-from tillwatch.llm.corpus import read_table, whole_text
+from tillwatch.llm.corpus import read_documents, read_table, whole_text
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.language_id import fit_languages, identify_languages
 from tillwatch.llm.line_dedup import drop_common_lines
@@ -22,10 +22,6 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.json"
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
-
-
 def _removal_counts() -> list[Column]:
     n_bytes = F.octet_length(whole_text()).cast("long")
     n_removed, n_spans = n_bytes - F.octet_length("kept_bytes"), F.size("removed_spans").cast("long")
@@ -34,7 +30,7 @@ def _removal_counts() -> list[Column]:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the lowest id among its near duplicates."""
-    return near_duplicate_groups(_documents(spark, data_dir)).select(
+    return near_duplicate_groups(read_documents(spark, data_dir)).select(
         F.col("doc.id").alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.id").alias("component_id"),
@@ -43,7 +39,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many common lines each document loses, and a digest of what it keeps."""
-    return drop_common_lines(_documents(spark, data_dir)).select(
+    return drop_common_lines(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_lines",
         F.size("dropped_lines").cast("long").alias("n_dropped"),
@@ -53,7 +49,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, by a model that is learned from the documents without labels."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     return score_quality(docs, fit_quality_model(docs)).select("doc_id", "quality_score", "kept")
 
 
@@ -61,12 +57,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and compression figures, and whether it passes the rules on them."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdict = ("base_failed", "kept", "reject_reason", "compression_ratio", "odd_chunk_share")
-    return apply_compression_bands(_documents(spark, data_dir)).select("doc_id", *counts, *verdict)
+    return apply_compression_bands(read_documents(spark, data_dir)).select("doc_id", *counts, *verdict)
 
 
 def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages that an earlier one has, and how many bytes they were."""
-    return remove_repeated_passages(_documents(spark, data_dir)).select(
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         *_removal_counts(),
         (F.size("removed_spans") > 0).alias("has_duplicate"),
@@ -76,7 +72,7 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to repeated strings of 200 bytes, and a digest of what it keeps."""
-    cleaned = remove_repeated_bytes(_documents(spark, data_dir))
+    cleaned = remove_repeated_bytes(read_documents(spark, data_dir))
     return cleaned.select("doc_id", *_removal_counts(), F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
@@ -95,12 +91,12 @@ def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each document's token ids lie in the Arrow files written for them, and their checksum."""
-    return written_tokens(_documents(spark, data_dir), output_dir, tokenizer_dir)
+    return written_tokens(read_documents(spark, data_dir), output_dir, tokenizer_dir)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the ``benchmark`` table, and from how many of its items."""
-    return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+    return find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -113,11 +109,11 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the ids are held out of training; a null id is not."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix whose sources weigh 5, 2 and 1 in turn."""
-    return plan_mix(_documents(spark, data_dir), SOURCE_WEIGHTS).per_row()
+    return plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS).per_row()
