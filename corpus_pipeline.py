@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import DOCUMENT_COLUMNS, read_table, store, store_outcome
+from tillwatch.llm.corpus import DOCUMENT_COLUMNS, read_documents, read_table, store, store_outcome
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.language_id import fit_languages, identify_languages
 from tillwatch.llm.mixing import mixed_documents, plan_mix
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     The token files go to ``output_dir``, or else to a scratch folder that is removed when the application ends.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *filters, (last_name, last) = STAGES
     for name, stage in filters:
         docs = store_outcome(spark, partial(stage, spark, docs, sf_dir), name)
