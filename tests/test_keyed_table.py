@@ -75,3 +75,12 @@ def test_failed_writes_and_an_interrupted_compaction_leave_the_table_as_it_was(s
     assert content(table) == CURRENT
     table.compact()
     assert content(table) == CURRENT
+
+
+def test_what_a_killed_write_left_behind_is_not_taken_in_by_the_next(spark, table):
+    left_behind = Path(table.location, "days", "_temporary", "0", "task_20200101_0001_m_000000", "day=2020-01-03")
+    left_behind.mkdir(parents=True)
+    (stored,) = Path(table.location, "days", "day=2020-01-03").glob("*.parquet")
+    (left_behind / "part-of-a-killed-job.parquet").write_bytes(stored.read_bytes())
+    table.upsert(rows(spark, (9, "later", 3)))
+    assert content(table) == [*CURRENT, (9, "later", 3)]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,11 @@ def last_write(stored: Column, new: Column) -> Column:
     return new
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Under an attempt number of its own, a write does not commit the files that a killed one left in the folder."""
+    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key and a single writer, partitioned by ``day``, the UTC date of its ``time`` column.
@@ -50,8 +56,8 @@ class KeyedTable:
     def create_if_absent(self) -> None:
         """Create the table without rows. An existing one is left as it is."""
         if not self.exists():
-            self._empty(f"days/{self.day}={_FIRST_DAY}")
-            self._empty("changes/part=columns")
+            self._empty(f"days/{self.day}={_FIRST_DAY}", "append")
+            self._empty("changes/part=columns", "append")
 
     def sql(self) -> str:
         """The query for one row per key, with its day. It lists the files anew whenever it is run."""
@@ -139,11 +145,11 @@ class KeyedTable:
 
     def _write_days(self, rows: DataFrame, mode: str) -> None:
         ordered = self._with_day(rows).hint("rebalance", self.day).sortWithinPartitions(self.day, *self.keys)
-        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(f"{self.location}/days", mode, self.day)
+        _writer(ordered).option("partitionOverwriteMode", "dynamic").parquet(f"{self.location}/days", mode, self.day)
 
     def _write_changes(self, rows: DataFrame) -> None:
         changes = rows.select(*self.schema.names, (F.col(_VERSION) + 1).alias(_VERSION)).hint("rebalance")
-        changes.write.parquet(f"{self.location}/changes/part=pending", "append")
+        _writer(changes).parquet(f"{self.location}/changes/part=pending", "append")
 
-    def _empty(self, folder: str) -> None:
-        literal_table(self.spark, [], self._stored_schema()).write.parquet(f"{self.location}/{folder}", "overwrite")
+    def _empty(self, folder: str, mode: str = "overwrite") -> None:
+        literal_table(self.spark, [], self._stored_schema()).write.parquet(f"{self.location}/{folder}", mode)

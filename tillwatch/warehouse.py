@@ -215,7 +215,8 @@ class Warehouse:
         return f"`{self.database}`.{name}"
 
     def _publish(self, name: str, query: str) -> None:
-        location = storage.absolute(self.spark, self.location).replace("'", "\\'")
+        # The database gets a folder of its own, so that dropping it cannot take any table with it.
+        location = storage.absolute(self.spark, self.path("_database")).replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
 
