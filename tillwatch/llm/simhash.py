@@ -15,6 +15,7 @@ from tillwatch.llm import golay
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.corpus import doc_key, join_summary, recurring, store, store_outcome
 from tillwatch.llm.kernels import per_text
+from tillwatch.operators.skew import spread_out
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -98,7 +99,11 @@ def drop_near_duplicates(
     Of rows with the same id and text, the one whose other columns come first as JSON stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("doc") == F.col("first")).select("doc").distinct()
+    counted = groups.groupBy("doc", (F.col("doc") == F.col("first")).alias("stays")).count()
+    affected = store(counted.where(~F.col("stays") | (F.col("count") > 1)), "duplicates")
     rows = docs.select(doc_key().alias("doc"), F.struct("*").alias("row"))
-    single = rows.groupBy("doc").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    return single.join(keepers, "doc", "left_semi").select("row.*")
+    kept, repeated = rows.join(affected, "doc", "left_anti"), affected.where("stays")
+    if not repeated.isEmpty():
+        first_row = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+        kept = kept.union(spread_out(rows.join(repeated, "doc", "left_semi")).groupBy("doc").agg(first_row))
+    return kept.select("row.*")
