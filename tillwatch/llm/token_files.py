@@ -30,7 +30,7 @@ from tillwatch.llm.tokenizing import Encoder
 from tillwatch.sources import storage
 
 SEQUENCES_PER_BATCH = 256
-_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_TEXT_BYTES_AT_ONCE = 3 * 2**20
 _DOCUMENTS_AT_ONCE = 1000
 _FILE_FIELDS = "name string, n_tokens long, n_sequences long, n_documents long"
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_KNOWN_PIECES = 1_000_000
+MAX_KNOWN_PIECES = 450_000
 _PIECES_PER_STRING = 256
 _STRINGS_PER_CALL = 64
 
