@@ -129,7 +129,9 @@ def _pieces(blocks: DataFrame, line: DataFrame, block_words: int) -> DataFrame:
     block_cells = stretches.withColumn("cell", cells(F.col("low"), F.col("high"), block_words))
     doc_cells = line.where(F.col("size") > 0).withColumn("cell", cells(F.col("start"), F.col("end"), block_words))
     start, end = F.greatest("low", "start"), F.least("high", "end")
-    overlaps = block_cells.join(doc_cells, "cell").where((start < end) & (_div(start, block_words) == F.col("cell")))
+    # Spark judges either side by its size before the cells multiply it, and might broadcast it.
+    in_one_cell = block_cells.join(doc_cells.hint("merge"), "cell")
+    overlaps = in_one_cell.where((start < end) & (_div(start, block_words) == F.col("cell")))
     return overlaps.select(
         "shard", "seat", "source", "doc", (start - F.col("start")).alias("first_word"), (end - start).alias("n_words")
     )
