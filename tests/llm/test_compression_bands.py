@@ -12,7 +12,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import prose, read_documents, text_table
 from tests.support import rows_of, to_pandas
 from tillwatch.llm import queries
-from tillwatch.llm.compression_bands import apply_compression_bands
+from tillwatch.llm.compression_bands import Limits, apply_compression_bands, fit_limits
 
 
 def test_word_statistics_match_brute_force(spark, corpus):
@@ -41,6 +41,28 @@ def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark):
     assert verdicts == [(doc_id, reason, reason is None) for doc_id, reason in enumerate(reasons.values())]
 
 
-def test_the_bands_keep_documents_that_are_labelled_good(spark, sample_dir):
+def test_the_bands_keep_good_documents_and_reject_bad_ones_that_the_word_rules_pass(spark, sample_dir):
     rows = to_pandas(queries.quality_rules(spark, sample_dir)).merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     assert rows.query("quality == 1 and not base_failed")["kept"].mean() > 0.99
+    assert rows.query("quality == 0 and not base_failed")["kept"].mean() < 0.6
+
+
+def test_fitted_limits_catch_milder_junk_whatever_floods_the_corpus(spark):
+    rng = random.Random(5)
+    ordinary = [prose(rng, round(100 * 8 ** rng.random())) for _ in range(900)]
+    junk = " ".join(f"{word}------" for word in prose(rng, 150).split())
+    noise = [base64.b64encode(rng.randbytes(len(text) * 3 // 4)).decode() for text in ordinary]
+    dense = " ".join(rng.randbytes(3).hex() for _ in range(300))
+    floods = [junk] * 2000 + [f"{text} {number}" for text in (junk, dense) for number in range(1000)] + noise
+    probes = text_table(spark, [junk, *ordinary])
+    assert rows_of(apply_compression_bands(probes).where("NOT kept")) == []
+    for texts in (ordinary, [*ordinary, *floods, None, ""]):
+        judged = apply_compression_bands(probes, fit_limits(text_table(spark, texts)))
+        rejected = rows_of(judged.where("NOT kept"), "doc_id", "reject_reason")
+        assert rejected[0] == (0, "repetitive")
+        assert len(rejected) < 5
+
+
+def test_too_few_different_texts_leave_the_limits_as_given(spark):
+    for texts in ([], [None, ""] * 50, [prose(random.Random(1), 200)] * 50):
+        assert fit_limits(text_table(spark, texts), Limits(min_words=7)) == Limits(min_words=7)

@@ -1,6 +1,8 @@
 """Quality rules by compression: prose shrinks under Zstandard by an amount that depends mostly on its length.
 
-Text that shrinks much more repeats itself, and text that shrinks much less is encoded data or noise.
+Text that shrinks much more repeats itself, and text that shrinks much less is encoded data or noise. Noise compresses
+alike everywhere, so the upper limits are fixed. How well ordinary text compresses differs from corpus to corpus, so
+the fixed lower limits are lenient, and ``fit_limits`` raises them to suit a corpus.
 """
 
 from __future__ import annotations
@@ -8,11 +10,12 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import annotate
 from tillwatch.llm.kernels import Words, per_text
@@ -31,6 +34,10 @@ BANDS = (
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
+_CLASSES_PER_DOUBLING = 4
+_SMOOTHED_CLASSES = 5
+# The quartiles of a normal distribution are this many standard deviations apart.
+_QUARTILE_GAP = 1.349
 _SPACE_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -53,6 +60,66 @@ class Limits:
         """The lowest and highest ratio allowed for so many bytes."""
         return self.bands[bisect_right(self.bands, length, key=lambda band: band[0]) - 1][1:]
 
+    def compressor(self) -> zstandard.ZstdCompressor:
+        """The compressor whose ratios the bands describe."""
+        return zstandard.ZstdCompressor(level=self.level, write_content_size=False)
+
+
+def _class_start(length_class: int) -> int:
+    return math.ceil(2 ** (length_class / _CLASSES_PER_DOUBLING))
+
+
+def _ratio_quartiles(docs: DataFrame, limits: Limits) -> DataFrame:
+    """For each ``length_class``, of which there are at most 124: its different ``texts`` and their ``quartiles``."""
+
+    def ratios(texts: list[bytes]) -> Iterator[tuple]:
+        compressor = limits.compressor()
+        for text in texts:
+            ratio, (low, high) = len(compressor.compress(text)) / max(len(text), 1), limits.band(len(text))
+            yield (round(ratio, 3) if low <= ratio <= high else None,)
+
+    length_class = F.floor(_CLASSES_PER_DOUBLING * F.log2(F.octet_length("text")))
+    measured = docs.select(length_class, per_text(ratios, "ratio double")["ratio"], F.xxhash64("text"))
+    different = measured.toDF("length_class", "ratio", "text_hash").dropna().distinct()
+    histogram = different.groupBy("length_class", "ratio").count()
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75], F.col("count"))
+    return histogram.groupBy("length_class").agg(F.sum("count").alias("texts"), quartiles.alias("quartiles"))
+
+
+def _smoothed(values: np.ndarray, beyond_ends: str) -> np.ndarray:
+    padded = np.pad(values, _SMOOTHED_CLASSES // 2, beyond_ends)
+    return np.median(np.lib.stride_tricks.sliding_window_view(padded, _SMOOTHED_CLASSES), axis=1)
+
+
+def fit_limits(
+    docs: DataFrame, limits: Limits = Limits(), deviations: float = 3.5, margin: float = 0.05, min_texts: int = 30
+) -> Limits:
+    """Raise the lower limits to what is ordinary for this corpus, in four classes of length to each doubling.
+
+    A class's limit lies ``deviations`` standard deviations, as its quartiles show them, below its median ratio, and
+    at least the share ``margin`` of that median. All texts are measured, and copies count once. Both figures are then
+    replaced by their median over the neighbouring classes, so that a flood of near copies cannot set a limit.
+
+    A class with fewer than ``min_texts`` different texts keeps the given limits, and so does an empty table. Null and
+    empty texts count for nothing, nor do those outside the given bands, however many they are. Scripts differ in bytes
+    per letter, so fit and filter each script on its own.
+    """
+    classes = sorted(_ratio_quartiles(docs, limits).where(F.col("texts") >= min_texts).collect())
+    if not classes:
+        return limits
+    lower, medians, upper = np.array([row["quartiles"] for row in classes]).T
+    medians, spreads = _smoothed(medians, "edge"), _smoothed((upper - lower) / _QUARTILE_GAP, "reflect")
+    # A longer text compresses no worse than a shorter one.
+    floors = np.minimum.accumulate(medians) - np.maximum(deviations * spreads, margin * medians)
+
+    raised = {0: 0.0} | {_class_start(row["length_class"] + 1): 0.0 for row in classes}
+    raised |= {_class_start(row["length_class"]): floor for row, floor in zip(classes, floors.tolist())}
+    bands, floor = [], 0.0
+    for start in sorted({*raised, *[band[0] for band in limits.bands]}):
+        floor, (low, high) = raised.get(start, floor), limits.band(start)
+        bands.append((start, max(low, floor), high))
+    return replace(limits, bands=tuple(bands))
+
 
 def _compression_verdict(text: bytes, limits: Limits, compressor: zstandard.ZstdCompressor) -> tuple:
     if not text:
@@ -73,7 +140,7 @@ def _compression_verdict(text: bytes, limits: Limits, compressor: zstandard.Zstd
 
 
 def _judge(texts: list[bytes], limits: Limits) -> Iterator[tuple]:
-    compressor = zstandard.ZstdCompressor(level=limits.level, write_content_size=False)
+    compressor = limits.compressor()
     words = Words(texts, lower=False)
     repeats = words.total(words.in_repeated_window(REPEAT_WINDOW)).astype(np.int64)
     for text, n_words, n_repeat_words in zip(texts, words.counts.tolist(), repeats.tolist()):

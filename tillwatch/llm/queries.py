@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.compression_bands import apply_compression_bands
+from tillwatch.llm.compression_bands import apply_compression_bands, fit_limits
 from tillwatch.llm.corpus import read_documents, read_table, whole_text
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.language_id import fit_languages, identify_languages
@@ -54,10 +54,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word statistics and compression figures, and whether it passes the rules on them."""
+    """Each document's word statistics and compression figures, and whether it passes limits fitted to the corpus."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdict = ("base_failed", "kept", "reject_reason", "compression_ratio", "odd_chunk_share")
-    return apply_compression_bands(read_documents(spark, data_dir)).select("doc_id", *counts, *verdict)
+    docs = read_documents(spark, data_dir)
+    return apply_compression_bands(docs, fit_limits(docs)).select("doc_id", *counts, *verdict)
 
 
 def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
