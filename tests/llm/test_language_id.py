@@ -65,3 +65,8 @@ def test_without_labels_nothing_is_determined_and_too_many_labels_are_refused(sp
 def test_a_language_whose_rows_are_all_copies_is_still_learned(spark):
     copies = spark.range(5000).selectExpr("'the same words' AS text", "'echo' AS lang")
     assert fit_languages(copies, texts_per_language=3).languages == ("echo",)
+
+
+def test_copies_cannot_push_the_weight_of_an_ngram_below_one(spark):
+    copies = spark.range(500).selectExpr("IF(id = 0, 'the other text', 'the same text') AS text", "'en' AS lang")
+    assert fit_languages(copies).idf.min() == 1

@@ -127,10 +127,11 @@ def fit_languages(
     A centroid takes 128 kB, and more than ``MAX_LANGUAGES`` languages are refused, which bounds the model's size.
     """
     examples = labelled.select(F.col("lang").cast("string").alias("label"), "text").dropna()
-    sizes = dict(examples.groupBy("label").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
+    counted = examples.groupBy("label").agg(F.approx_count_distinct("text"), F.count("*")).take(MAX_LANGUAGES + 1)
+    if len(counted) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
-    idf = _inverse_frequencies(examples, sum(sizes.values()))
+    sizes = {language: different for language, different, _ in counted}
+    idf = _inverse_frequencies(examples, sum(rows for _, _, rows in counted))
 
     def vectors(texts: list[bytes]) -> list[tuple]:
         return [_unit_vector(text, idf) for text in texts]
