@@ -9,6 +9,8 @@ import pytest
 from tests import brute_force
 from tests.support import assert_matches_sql, rows_of, run_sql, to_pandas
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.learners import Boosted, Shortened
+from tillwatch.operators.features import DEPLOYED
 from tillwatch.operators.tiers import DEPLOYED_CASCADE, TIER1, TIER2
 from tillwatch.operators.velocity import VELOCITY_COLUMNS
 from tillwatch.parallel import together
@@ -33,6 +35,16 @@ def test_each_model_is_saved_at_the_best_size_of_its_curve(spark, sample_dir, tm
         assert chosen.average_precision == pytest.approx(brute_force.average_precision(scored))
 
 
+def test_a_shortened_model_equals_one_grown_to_that_size_also_after_saving(spark, tiny_dir, tmp_path):
+    rows = deployed_set(Dataset(spark, tiny_dir))
+    grown = FraudModel.fit(rows, DEPLOYED, {"score": Boosted(3, 0.1, 2), "longer": Boosted(3, 0.1, 5)})
+    first_two = Shortened(grown.classifiers["longer"].stages[0], 2)
+    FraudModel.fit(rows, DEPLOYED, {"shortened": first_two}).save(spark, str(tmp_path))
+    scores = to_pandas(FraudModel.load(spark, str(tmp_path)).score(grown.score(rows)))
+    assert np.allclose(scores["shortened"], scores["score"])
+    assert not np.allclose(scores["shortened"], scores["longer"])
+
+
 def test_the_scorer_runs_on_the_saved_winners_of_both_searches(spark, tiny_dir, tmp_path):
     decisions = deployment.deploy_search_winners(spark, tiny_dir, str(tmp_path), trees=2)
     verdicts = f"SELECT seq, is_valid FROM ({streams_sql.GATED_EVENTS})"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.inspection import staged_scores
-from tillwatch.models.learners import Boosted
+from tillwatch.models.learners import Boosted, Shortened
 from tillwatch.operators.curves import area_under_roc, exact_curve, mean_precision
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.features import FeatureSet
@@ -46,7 +46,7 @@ def grow(
 
     ``learner.trees`` is the most to try, and the fewest trees win a tie. The curve has ``CURVE_COLUMNS``. MLlib cannot
     add trees to a fitted model, so each attempt doubles their number; with one seed, its first trees are those of the
-    attempt before. The final model is fitted on ``refit_on`` if that is given.
+    attempt before. The last attempt is cut back to the best size, or that size is fitted anew on ``refit_on``.
     """
 
     def fitted(rows: DataFrame, trees: int) -> FraudModel:
@@ -63,6 +63,9 @@ def grow(
         trees = min(2 * trees, learner.trees)
     curve = curve[:end]
     best = max(curve, key=lambda stage: stage[1] or 0.0)[0]
-    if best != trees or refit_on is not None:
-        model = fitted(training if refit_on is None else refit_on, best)
+    if refit_on is not None:
+        model = fitted(refit_on, best)
+    elif best != trees:
+        shortened = Shortened(model.classifiers["score"].stages[0], best, learner.weighting)
+        model = FraudModel.fit(training, features, {"score": shortened})
     return model, [(*stage, stage[0] == best) for stage in curve]

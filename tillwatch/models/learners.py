@@ -5,7 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import SparkSession
 
 from tillwatch.models.vectors import VECTOR
 from tillwatch.operators.enrichment import LABEL
@@ -27,6 +28,14 @@ _LIGHT_PENALTY = 1e-4
 _COLUMNS = {"labelCol": LABEL, "weightCol": WEIGHT}
 
 
+def _with_scaling(trees: GBTClassifier | GBTClassificationModel) -> Pipeline:
+    trees.setRawPredictionCol(_MARGIN).setProbabilityCol("").setPredictionCol("")
+    scaling = LogisticRegression(
+        featuresCol=_MARGIN, probabilityCol=PROBABILITY, regParam=_LIGHT_PENALTY, tol=1e-4, **_COLUMNS
+    )
+    return Pipeline(stages=[trees, scaling])
+
+
 @dataclass(frozen=True)
 class Boosted:
     """Gradient-boosted trees. ``weighting`` is as in ``tillwatch.operators.sampling.class_weight``.
@@ -58,11 +67,24 @@ class Boosted:
             seed=SEED,
             **_COLUMNS,
         )
-        trees.setRawPredictionCol(_MARGIN).setProbabilityCol("").setPredictionCol("")
-        scaling = LogisticRegression(
-            featuresCol=_MARGIN, probabilityCol=PROBABILITY, regParam=_LIGHT_PENALTY, tol=1e-4, **_COLUMNS
-        )
-        return Pipeline(stages=[trees, scaling])
+        return _with_scaling(trees)
+
+
+@dataclass(frozen=True)
+class Shortened:
+    """The first ``trees`` trees of a fitted ``Boosted``, for which only the logistic step is fitted anew."""
+
+    grown: GBTClassificationModel
+    trees: int
+    weighting: str | float = 1
+
+    def estimator(self) -> Pipeline:
+        # MLlib builds an ensemble from given trees only on the Java side.
+        whole = self.grown._java_obj
+        build = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        kept = whole.trees()[: self.trees], whole.treeWeights()[: self.trees]
+        first = GBTClassificationModel(build(whole.uid(), *kept, whole.numFeatures(), whole.numClasses()))
+        return _with_scaling(first.setFeaturesCol(VECTOR))
 
 
 @dataclass(frozen=True)
