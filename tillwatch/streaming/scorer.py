@@ -13,8 +13,9 @@ from tillwatch.models.serving import ServingModels
 from tillwatch.operators.enrichment import PARTY_KEYS, parties_of
 from tillwatch.operators.events import EVENT_FIELDS, decode_messages, encode_messages, gate_events
 from tillwatch.operators.features import DEPLOYED, SERVING_ATTRIBUTES, SERVING_PIN_YEAR, serving_features
-from tillwatch.operators.skew import listed_keys
+from tillwatch.operators.skew import Keys, listed_keys
 from tillwatch.operators.tiers import TIER1, TIER2
+from tillwatch.parallel import together
 from tillwatch.sources import schemas
 from tillwatch.sources.batches import append_once
 from tillwatch.sources.master import MasterSource
@@ -38,15 +39,21 @@ def _start_gated(
     """Give ``write`` each batch's valid events, with master data and velocity, and its rejected ones."""
     history = VelocityHistory(f"{run.progress_dir}/velocity")
 
+    def gate(payments: DataFrame, keys: Keys) -> DataFrame:
+        parties = parties_of(payments, master.master_data(), keys)
+        return materialize(gate_events(payments, parties, SERVING_ATTRIBUTES), "gated")
+
     def handle(batch: MicroBatch) -> None:
-        def gate(payments: DataFrame) -> None:
+        def process(payments: DataFrame) -> None:
             keys = listed_keys(payments, *PARTY_KEYS)
-            parties = parties_of(payments, master.master_data(), keys)
-            gated = materialize(gate_events(payments, parties, SERVING_ATTRIBUTES), "gated")
+            # The history need not wait for the gate: that of a client with only rejected events comes out unchanged.
+            gated, earlier = together(
+                spark, lambda: gate(payments, keys), lambda: history.recall(payments, batch.number, keys)
+            )
             rejected = gated.where(~F.col("is_valid"))
-            history.advance(gated.where("is_valid"), batch.number, keys, lambda valid: write(batch, valid, rejected))
+            history.advance(gated.where("is_valid"), batch.number, earlier, lambda valid: write(batch, valid, rejected))
 
-        decode_batch(batch, output_dir, gate)
+        decode_batch(batch, output_dir, process)
 
     return run.start_messages(spark, source, handle)
 
