@@ -19,7 +19,16 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These count only when the application starts, so on a cluster they belong among the options of spark-submit.
+START_UP_SETTINGS = {
+    # One batch of the scorer generates more classes than Spark keeps by default, so it would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. With a class loader each, no two streams would share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 LOCAL_DEFAULTS = {
+    **START_UP_SETTINGS,
     "spark.driver.memory": "8g",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
