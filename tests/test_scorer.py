@@ -19,7 +19,7 @@ from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.message_log import FolderLog
 from tillwatch.streaming.replay import deliver_in_parts
 from tillwatch.streaming.runner import Run, wait_for
-from tillwatch.streaming.scorer import read_decisions, start_scorer
+from tillwatch.streaming.scorer import decide, read_decisions, start_scorer
 from tillwatch.streaming.system import start_system
 from tillwatch.warehouse import Warehouse
 
@@ -75,6 +75,26 @@ def test_batch_sizes_and_crashes_change_no_decision(spark, decisions, sample_dir
     assert rows_of(read_decisions(spark, published)) == rows_of(decisions)
 
 
+def test_only_batches_with_little_history_run_in_one_task_and_they_decide_alike(
+    spark, decisions, sample_dir, model_dir, tmp_path, monkeypatch
+):
+    data, partitions = Dataset(spark, sample_dir), []
+    inbox, published = FolderLog(str(tmp_path / "inbox"), 200), FolderLog(str(tmp_path / "published"))
+    inbox.publish(data.raw_log().read(spark).orderBy("seq").limit(600), "first")
+
+    def decide_and_note(valid, *others):
+        partitions.append(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if len(partitions) == 2:
+            monkeypatch.setattr("tillwatch.streaming.scorer.SMALL_HISTORY_ROWS", 0)
+        return decide(valid, *others)
+
+    monkeypatch.setattr("tillwatch.streaming.scorer.decide", decide_and_note)
+    wait_for(start_scorer(spark, inbox, data, model_dir, published, str(tmp_path), Run(str(tmp_path / "progress"))))
+    assert partitions == ["1", "1", "4"]
+    expected = decisions.join(inbox.read(spark), "seq", "left_semi")
+    assert rows_of(read_decisions(spark, published)) == rows_of(expected)
+
+
 def test_rescoring_the_history_gives_the_live_decisions(spark, awkward_dir, model_dir, tmp_path):
     data, folder = Dataset(spark, awkward_dir), str(tmp_path)
     sent = Dataset(spark, folder)

@@ -33,7 +33,8 @@ def _with_scaling(trees: GBTClassifier | GBTClassificationModel) -> Pipeline:
     scaling = LogisticRegression(
         featuresCol=_MARGIN, probabilityCol=PROBABILITY, regParam=_LIGHT_PENALTY, tol=1e-4, **_COLUMNS
     )
-    return Pipeline(stages=[trees, scaling])
+    # Each output column of a model takes time to plan, even one that is never read.
+    return Pipeline(stages=[trees, scaling.setRawPredictionCol("").setPredictionCol("")])
 
 
 @dataclass(frozen=True)

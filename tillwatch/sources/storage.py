@@ -117,6 +117,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for the length of a block. They must be deterministic, since a lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def replace_table(rows: DataFrame, location: str) -> DataFrame:
     """Write the rows as a Parquet table in place of an earlier one, and read them back."""
     rows.write.mode("overwrite").parquet(location)

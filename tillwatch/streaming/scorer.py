@@ -13,9 +13,10 @@ from tillwatch.models.serving import ServingModels
 from tillwatch.operators.enrichment import PARTY_KEYS, parties_of
 from tillwatch.operators.events import EVENT_FIELDS, decode_messages, encode_messages, gate_events
 from tillwatch.operators.features import DEPLOYED, SERVING_ATTRIBUTES, SERVING_PIN_YEAR, serving_features
-from tillwatch.operators.skew import Keys, listed_keys
+from tillwatch.operators.skew import Keys, hot_key_rows, listed_keys
 from tillwatch.operators.tiers import TIER1, TIER2
 from tillwatch.parallel import together
+from tillwatch.session import changed_settings
 from tillwatch.sources import schemas
 from tillwatch.sources.batches import append_once
 from tillwatch.sources.master import MasterSource
@@ -27,6 +28,17 @@ from tillwatch.streaming.runner import MicroBatch, Run
 
 SERVING_FEATURES = "serving_features"
 
+# A batch is small if its events are few enough to list their keys, and their clients have at most this much history.
+SMALL_HISTORY_ROWS = 50_000
+# On so few rows, planning in stages, generating code and dealing out tasks take longer than the work itself.
+SMALL_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.shuffle.partitions": "1",
+}
+
 
 def _start_gated(
     spark: SparkSession,
@@ -44,8 +56,7 @@ def _start_gated(
         return materialize(gate_events(payments, parties, SERVING_ATTRIBUTES), "gated")
 
     def handle(batch: MicroBatch) -> None:
-        def process(payments: DataFrame) -> None:
-            keys = listed_keys(payments, *PARTY_KEYS)
+        def process(payments: DataFrame, keys: Keys) -> None:
             # The history need not wait for the gate: that of a client with only rejected events comes out unchanged.
             gated, earlier = together(
                 spark, lambda: gate(payments, keys), lambda: history.recall(payments, batch.number, keys)
@@ -53,7 +64,15 @@ def _start_gated(
             rejected = gated.where(~F.col("is_valid"))
             history.advance(gated.where("is_valid"), batch.number, earlier, lambda valid: write(batch, valid, rejected))
 
-        decode_batch(batch, output_dir, process)
+        def process_by_size(payments: DataFrame) -> None:
+            keys = listed_keys(payments, *PARTY_KEYS)
+            limit = min(SMALL_HISTORY_ROWS, hot_key_rows(payments.sparkSession))
+            is_small = keys["client_id"] is not None and history.holds_at_most(limit, payments, batch.number, keys)
+            # A stream has a session of its own, so no other job sees these settings.
+            with changed_settings(payments.sparkSession, SMALL_BATCH_SETTINGS if is_small else {}):
+                process(payments, keys)
+
+        decode_batch(batch, output_dir, process_by_size)
 
     return run.start_messages(spark, source, handle)
 
