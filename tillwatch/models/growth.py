@@ -21,6 +21,8 @@ TREES_PER_STAGE = 10
 PATIENCE = 5
 LEAST_GAIN = 0.001
 _FIRST_ATTEMPT_TREES = 100
+# A low learning rate needs more trees, so the first attempt has enough for their rates to add up to this.
+_FIRST_ATTEMPT_RATE_SUM = 6
 
 
 def has_levelled_off(aucs: Sequence[float | None]) -> bool:
@@ -52,7 +54,8 @@ def grow(
     def fitted(rows: DataFrame, trees: int) -> FraudModel:
         return FraudModel.fit(rows, features, {"score": replace(learner, trees=trees)})
 
-    trees, every = min(_FIRST_ATTEMPT_TREES, learner.trees), min(TREES_PER_STAGE, learner.trees)
+    for_rate = TREES_PER_STAGE * round(_FIRST_ATTEMPT_RATE_SUM / learner.learning_rate / TREES_PER_STAGE)
+    trees, every = min(max(_FIRST_ATTEMPT_TREES, for_rate), learner.trees), min(TREES_PER_STAGE, learner.trees)
     while True:
         model = fitted(training, trees)
         curve = _curve(model, evaluation, every)
