@@ -41,3 +41,15 @@ def test_boosted_scores_are_mllibs_without_its_row_by_row_walk(rows, model, monk
     assert scored.columns == [*rows.columns, "score"]
     assert dict(rows_of(scored, "id", "score")) == pytest.approx(expected, rel=0, abs=1e-14)
     assert rows_of(model.score(rows.where("id < 0")), "score") == []
+
+
+def test_stages_are_summed_once_and_not_again_for_each_stage(rows, model, capsys):
+    staged = inspection.staged_scores(model, "score", rows, ["id"], every=2)
+    staged.explain()
+    assert "slice(" not in capsys.readouterr().out
+    boosted = model.classifiers["score"].stages[0]
+    by_row = boosted.transform(model.vectorizer.transform(rows))
+    expected = dict(rows_of(by_row.select("id", vector_to_array(boosted.getRawPredictionCol())[1])))
+    assert dict(rows_of(staged.where("trees = 4"), "id", "score")) == pytest.approx(expected, rel=0, abs=1e-14)
+    assert rows_of(staged.groupBy("trees").count()) == [(2, 800), (4, 800)]
+    assert inspection.staged_scores(model, "score", rows, ["id"], every=5).isEmpty()

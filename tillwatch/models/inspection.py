@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.trees import Ensemble
+from tillwatch.models.vectors import NUMBERS
 
 
 def feature_shares(model: FraudModel, name: str) -> list[tuple[str, float]]:
@@ -25,18 +24,6 @@ def staged_scores(model: FraudModel, name: str, rows: DataFrame, kept: Sequence[
     Gives the ``kept`` columns for each multiple of ``every``, as ``trees``, with the margin of that
     many trees as ``score``.
     """
-    boosted = model.classifiers[name].stages[0]
-    # MLlib gives each tree's leaf by number, and lists the leaves' values in that order only in its text form.
-    leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
-        for tree, weight in zip(boosted.trees, boosted.treeWeights, strict=True)
-    ]
-    votes = F.zip_with(
-        F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>"),
-        vector_to_array("leaves"),
-        lambda values, leaf: values[leaf.cast("int")],
-    )
-    voted = boosted.copy().setLeafCol("leaves").transform(model.vectorizer.transform(rows)).withColumn("votes", votes)
-    stages = voted.withColumn("trees", F.explode(F.lit(list(range(every, len(leaf_values) + 1, every)))))
-    margin = F.aggregate(F.slice("votes", 1, F.col("trees")), F.lit(0.0), lambda total, vote: total + vote)
-    return stages.select(*kept, "trees", margin.alias("score"))
+    margins = Ensemble.of_boosted(model.classifiers[name].stages[0]).staged_totals(F.col(NUMBERS), every)
+    stages = model.vectorizer.transform(rows).select(*kept, F.posexplode(margins).alias("_stage", "score"))
+    return stages.select(*kept, ((F.col("_stage") + 1) * every).alias("trees"), "score")
