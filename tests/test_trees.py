@@ -53,3 +53,10 @@ def test_stages_are_summed_once_and_not_again_for_each_stage(rows, model, capsys
     assert dict(rows_of(staged.where("trees = 4"), "id", "score")) == pytest.approx(expected, rel=0, abs=1e-14)
     assert rows_of(staged.groupBy("trees").count()) == [(2, 800), (4, 800)]
     assert inspection.staged_scores(model, "score", rows, ["id"], every=5).isEmpty()
+
+
+def test_the_logistic_step_reads_stored_margins_and_not_the_trees(rows, monkeypatch):
+    fit, inputs = LogisticRegression._fit, []
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda self, on: inputs.extend(on.inputFiles()) or fit(self, on))
+    FraudModel.fit(rows, FEATURES, {"score": Boosted(2, 0.1, trees=2)})
+    assert inputs and all("margins" in path for path in inputs)

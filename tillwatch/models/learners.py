@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.models.trees import Ensemble
 from tillwatch.models.vectors import VECTOR
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.sampling import SEED
+from tillwatch.sources.storage import materialize, scratch_scope
 
 WEIGHT = "weight"
 PROBABILITY = "class_probability"
@@ -28,13 +32,29 @@ _LIGHT_PENALTY = 1e-4
 _COLUMNS = {"labelCol": LABEL, "weightCol": WEIGHT}
 
 
+class _ScaledTrees(Pipeline):
+    """Boosted trees and their logistic step, which is fitted on stored margins.
+
+    A plain pipeline would send all the trees along with every task of every pass of that step.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        trees, scaling = self.getStages()
+        fitted = trees.fit(dataset) if isinstance(trees, GBTClassifier) else trees
+        margin = Ensemble.of_boosted(fitted).total(vector_to_array(VECTOR))
+        by_class = array_to_vector(F.array(-F.col(_MARGIN), F.col(_MARGIN)))
+        with scratch_scope():
+            margins = materialize(dataset.select(LABEL, WEIGHT, margin.alias(_MARGIN)), "margins")
+            return PipelineModel([fitted, scaling.fit(margins.withColumn(_MARGIN, by_class))])
+
+
 def _with_scaling(trees: GBTClassifier | GBTClassificationModel) -> Pipeline:
     trees.setRawPredictionCol(_MARGIN).setProbabilityCol("").setPredictionCol("")
     scaling = LogisticRegression(
         featuresCol=_MARGIN, probabilityCol=PROBABILITY, regParam=_LIGHT_PENALTY, tol=1e-4, **_COLUMNS
     )
     # Each output column of a model takes time to plan, even one that is never read.
-    return Pipeline(stages=[trees, scaling.setRawPredictionCol("").setPredictionCol("")])
+    return _ScaledTrees(stages=[trees, scaling.setRawPredictionCol("").setPredictionCol("")])
 
 
 @dataclass(frozen=True)
