@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.learners import PROBABILITY, WEIGHT, Learner
+from tillwatch.models.large_forest import LargeForest
+from tillwatch.models.learners import PROBABILITY, WEIGHT, Forest, Learner
 from tillwatch.models.trees import Ensemble
 from tillwatch.models.vectors import NUMBERS, VECTOR, Vectorizer, out_of_fold_vectors
 from tillwatch.operators.encodings import RiskMaps
@@ -27,6 +28,11 @@ from tillwatch.parallel import for_each
 from tillwatch.sources import storage
 from tillwatch.sources.literals import literal_table
 
+Classifier = PipelineModel | LargeForest
+
+# On more training rows, MLlib's deep forests fill the driver with nodes and the shuffle with their histograms.
+MAX_MLLIB_FOREST_ROWS = 50_000
+
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _MANIFEST = "numeric array<string>, categorical array<string>, scores array<string>, thresholds array<double>"
@@ -44,8 +50,21 @@ def _training_vectors(labelled: DataFrame, features: FeatureSet, row_count: int)
     return vectors.repartition(partitions, "id").sortWithinPartitions("id").checkpoint()
 
 
-def _batch_probability(classifier: PipelineModel) -> Column | None:
+def _is_large_forest(learner: Learner, row_count: int) -> bool:
+    """Settings that are out of range are left to MLlib, which refuses them by name."""
+    return isinstance(learner, Forest) and row_count > MAX_MLLIB_FOREST_ROWS and learner.is_in_range()
+
+
+def _load_classifier(spark: SparkSession, location: str) -> Classifier:
+    if storage.exists(spark, f"{location}/trees"):
+        return LargeForest.load(spark, location)
+    return PipelineModel.load(location)
+
+
+def _batch_probability(classifier: Classifier) -> Column | None:
     """The fraud probability from ``feature_numbers``, if the classifier can score whole batches."""
+    if isinstance(classifier, LargeForest):
+        return classifier.probability(F.col(NUMBERS))
     if not isinstance(classifier.stages[0], GBTClassificationModel):
         return None
     trees, scaling = classifier.stages
@@ -64,7 +83,7 @@ class FraudModel:
     """One or more classifiers on the same features, each named after the score column that it gives."""
 
     vectorizer: Vectorizer
-    classifiers: Mapping[str, PipelineModel]
+    classifiers: Mapping[str, Classifier]
     thresholds: Mapping[str, float | None] = field(default_factory=dict)
 
     @classmethod
@@ -82,11 +101,14 @@ class FraudModel:
         spark, sizes = labelled.sparkSession, ClassSizes.of(labelled)
         if not (sizes.frauds and sizes.innocents):
             raise ValueError(f"Training needs both classes, but got {sizes}")
-        vectors = _training_vectors(labelled, features, sizes.frauds + sizes.innocents)
+        row_count = sizes.frauds + sizes.innocents
+        vectors = _training_vectors(labelled, features, row_count)
 
-        def fit_one(name: str) -> PipelineModel | None:
+        def fit_one(name: str) -> Classifier | None:
             learner = learners[name]
             try:
+                if _is_large_forest(learner, row_count):
+                    return LargeForest.fit(vectors, learner, sizes)
                 return learner.estimator().fit(vectors.withColumn(WEIGHT, class_weight(learner.weighting, sizes)))
             except (PySparkException, Py4JJavaError) as error:
                 if on_failure is None:
@@ -143,8 +165,9 @@ class FraudModel:
         manifest = spark.read.schema(_MANIFEST).json(f"{location}/manifest").first()
         features = FeatureSet(tuple(manifest["numeric"]), tuple(manifest["categorical"]))
         risk = RiskMaps.load(spark, f"{location}/category_rates") if features.categorical else None
+        scores = manifest["scores"]
         return cls(
             Vectorizer(features, risk),
-            for_each(spark, manifest["scores"], lambda name: PipelineModel.load(f"{location}/classifiers/{name}")),
-            dict(zip(manifest["scores"], manifest["thresholds"], strict=True)),
+            for_each(spark, scores, lambda name: _load_classifier(spark, f"{location}/classifiers/{name}")),
+            dict(zip(scores, manifest["thresholds"], strict=True)),
         )

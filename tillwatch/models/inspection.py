@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.large_forest import LargeForest
 from tillwatch.models.trees import Ensemble
 from tillwatch.models.vectors import NUMBERS
 
 
 def feature_shares(model: FraudModel, name: str) -> list[tuple[str, float]]:
     """Each feature with its share of the gain of all the named classifier's splits, largest first."""
-    shares = model.classifiers[name].stages[0].featureImportances.toArray().tolist()
+    classifier = model.classifiers[name]
+    if isinstance(classifier, LargeForest):
+        shares = classifier.feature_shares().tolist()
+    else:
+        shares = classifier.stages[0].featureImportances.toArray().tolist()
     return sorted(zip(model.vectorizer.features.columns, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
 
 

@@ -118,6 +118,11 @@ class Forest:
     min_leaf_rows: int = 1
     feature_share: float | None = None
 
+    def is_in_range(self) -> bool:
+        """Whether a forest can be grown with these settings."""
+        share = 1 if self.feature_share is None else self.feature_share
+        return 0 <= self.depth <= 30 and self.trees >= 1 and self.min_leaf_rows >= 1 and 0 < share <= 1
+
     def estimator(self) -> Pipeline:
         forest = RandomForestClassifier(
             featuresCol=VECTOR,
