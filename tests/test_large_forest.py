@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -87,3 +89,16 @@ def test_a_large_forest_does_not_depend_on_how_its_work_is_divided(rows, monkeyp
         monkeypatch.setattr(fraud_model, "_MIN_ROWS_PER_TASK", rows_per_task)
         scores.append(rows_of(FraudModel.fit(rows, FEATURES, {"score": Forest(6, 3)}).score(rows), "id", "score"))
     assert scores[0] == scores[1]
+
+
+def test_forests_that_differ_only_in_size_are_grown_once(rows, monkeypatch):
+    count_as_large(monkeypatch)
+    fit = Mock(wraps=large_forest._grown)
+    alone = FraudModel.fit(rows, FEATURES, {"wide": Forest(2, 3)})
+    monkeypatch.setattr(large_forest, "_grown", fit)
+    learners = {"wide": Forest(2, 3), "deep": Forest(4, 2), "weighted": Forest(1, 1, 5)}
+    shared = FraudModel.fit(rows, FEATURES, learners)
+    assert sorted((call.args[1].depth, len(call.args[2])) for call in fit.call_args_list) == [(1, 1), (4, 3)]
+    assert rows_of(shared.score(rows), "id", "wide") == rows_of(alone.score(rows), "id", "wide")
+    assert inspection.feature_shares(shared, "wide") == inspection.feature_shares(alone, "wide")
+    assert len(shared.classifiers["deep"].ensemble.trees) == 2

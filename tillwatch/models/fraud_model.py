@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.models.large_forest import LargeForest
+from tillwatch.models.large_forest import ForestFamilies, LargeForest
 from tillwatch.models.learners import PROBABILITY, WEIGHT, Forest, Learner
 from tillwatch.models.trees import Ensemble
 from tillwatch.models.vectors import NUMBERS, VECTOR, Vectorizer, out_of_fold_vectors
@@ -103,12 +103,14 @@ class FraudModel:
             raise ValueError(f"Training needs both classes, but got {sizes}")
         row_count = sizes.frauds + sizes.innocents
         vectors = _training_vectors(labelled, features, row_count)
+        large = [learner for learner in learners.values() if _is_large_forest(learner, row_count)]
+        families = ForestFamilies(vectors, large, sizes)
 
         def fit_one(name: str) -> Classifier | None:
             learner = learners[name]
             try:
-                if _is_large_forest(learner, row_count):
-                    return LargeForest.fit(vectors, learner, sizes)
+                if learner in large:
+                    return families.fit(learner)
                 return learner.estimator().fit(vectors.withColumn(WEIGHT, class_weight(learner.weighting, sizes)))
             except (PySparkException, Py4JJavaError) as error:
                 if on_failure is None:

@@ -11,9 +11,10 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from operator import add
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -183,6 +184,11 @@ class LargeForest:
         trees, gains = zip(*finished)
         return cls(Ensemble(cuts, trees), gains)
 
+    def cut_back(self, depth: int, trees: int) -> LargeForest:
+        """The same forest as fitting fewer or shallower trees would give."""
+        tops = [tree.top(depth) for tree in self.ensemble.trees[:trees]]
+        return LargeForest(Ensemble(self.ensemble.cuts, tops), [gains[:depth] for gains in self.gains[:trees]])
+
     def probability(self, numbers: Column) -> Column:
         """The mean of the trees' fraud shares for an array of features."""
         return self.ensemble.total(numbers) / len(self.ensemble.trees)
@@ -212,3 +218,23 @@ class LargeForest:
             stored[row["tree"]] = FlatTree.of(*nodes), gains.reshape(-1, len(cuts))
         trees, gains = zip(*(stored[tree] for tree in sorted(stored)))
         return cls(Ensemble(cuts, trees), gains)
+
+
+class ForestFamilies:
+    """Fits forests on the same vectors. Those that differ only in depth and tree count share the largest's trees."""
+
+    def __init__(self, vectors: DataFrame, forests: Sequence[Forest], sizes: ClassSizes) -> None:
+        self._vectors, self._sizes, self._largest, self._fitted = vectors, sizes, {}, {}
+        for forest in forests:
+            alike = [other for other in forests if replace(other, depth=forest.depth, trees=forest.trees) == forest]
+            depth, trees = max(other.depth for other in alike), max(other.trees for other in alike)
+            self._largest[forest] = replace(forest, depth=depth, trees=trees)
+        self._locks = {largest: Lock() for largest in self._largest.values()}
+
+    def fit(self, forest: Forest) -> LargeForest:
+        """One of the forests. Several threads may ask at once."""
+        largest = self._largest[forest]
+        with self._locks[largest]:
+            if largest not in self._fitted:
+                self._fitted[largest] = LargeForest.fit(self._vectors, largest, self._sizes)
+        return self._fitted[largest].cut_back(forest.depth, forest.trees)

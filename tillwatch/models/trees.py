@@ -61,6 +61,14 @@ class FlatTree(NamedTuple):
         left = np.where(inner, 2 * inner_so_far - 1, np.arange(len(inner)))
         return cls(feature.astype(np.int16), last_bin.astype(np.uint8), value, left.astype(np.int32), depth)
 
+    def top(self, depth: int) -> FlatTree:
+        """The tree down to this depth."""
+        inner_so_far, level_start, level_end = np.cumsum(self.last_bin != LEAF), 0, 1
+        for _ in range(min(depth, self.depth)):
+            level_start, level_end = level_end, 2 * inner_so_far[level_end - 1] + 1
+        last_bin = np.where(np.arange(level_end) < level_start, self.last_bin[:level_end], LEAF)
+        return FlatTree.of(self.feature[:level_end], last_bin, self.value[:level_end])
+
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The node where each of the binned rows ends."""
         values, row_starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
