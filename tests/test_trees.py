@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 
 from tests.support import rows_of
 from tillwatch.models import inspection
-from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.fraud_model import FraudModel, training_partitions
 from tillwatch.models.learners import PROBABILITY, Boosted
 from tillwatch.operators.features import FeatureSet
 from tillwatch.sources.storage import materialize
@@ -60,3 +60,9 @@ def test_the_logistic_step_reads_stored_margins_and_not_the_trees(rows, monkeypa
     monkeypatch.setattr(LogisticRegression, "_fit", lambda self, on: inputs.extend(on.inputFiles()) or fit(self, on))
     FraudModel.fit(rows, FEATURES, {"score": Boosted(2, 0.1, trees=2)})
     assert inputs and all("margins" in path for path in inputs)
+
+
+def test_the_trials_of_a_large_search_get_fewer_and_larger_tasks():
+    sizes = (5_000, 300_000, 3_000_000, 500_000_000)
+    assert [training_partitions(size, learner_count=3) for size in sizes] == [1, 6, 18, 500]
+    assert [training_partitions(size, learner_count=14) for size in sizes] == [1, 6, 6, 500]

@@ -35,17 +35,26 @@ MAX_MLLIB_FOREST_ROWS = 50_000
 
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
+# So many learners fill a cluster between them, and each then gets a third of the tasks, down to this many.
+_MANY_LEARNERS = 4
+_FEW_TASKS = 6
 _MANIFEST = "numeric array<string>, categorical array<string>, scores array<string>, thresholds array<double>"
 
 
-def _training_vectors(labelled: DataFrame, features: FeatureSet, row_count: int) -> DataFrame:
+def training_partitions(row_count: int, learner_count: int) -> int:
+    """Each pass pays for every task and its histograms, so partitions grow in size as well as in number."""
+    tasks = math.sqrt(row_count / _MIN_ROWS_PER_TASK)
+    if learner_count >= _MANY_LEARNERS:
+        tasks = min(tasks, max(tasks / 3, _FEW_TASKS))
+    return math.ceil(max(tasks, row_count / _MAX_ROWS_PER_TASK))
+
+
+def _training_vectors(labelled: DataFrame, features: FeatureSet, partitions: int) -> DataFrame:
     """The vectors, checkpointed for the many passes of training.
 
-    Each pass pays for every task, so partitions grow in size as well as in number. MLlib draws its
-    random numbers by partition and position, so both follow from the rows alone.
+    MLlib draws its random numbers by partition and position, so neither depends on the input's layout or the cluster.
     """
     storage.shared_folder(labelled.sparkSession)
-    partitions = math.ceil(max(math.sqrt(row_count / _MIN_ROWS_PER_TASK), row_count / _MAX_ROWS_PER_TASK))
     vectors = out_of_fold_vectors(labelled, features).select("id", LABEL, VECTOR)
     return vectors.repartition(partitions, "id").sortWithinPartitions("id").checkpoint()
 
@@ -102,7 +111,7 @@ class FraudModel:
         if not (sizes.frauds and sizes.innocents):
             raise ValueError(f"Training needs both classes, but got {sizes}")
         row_count = sizes.frauds + sizes.innocents
-        vectors = _training_vectors(labelled, features, row_count)
+        vectors = _training_vectors(labelled, features, training_partitions(row_count, len(learners)))
         large = [learner for learner in learners.values() if _is_large_forest(learner, row_count)]
         families = ForestFamilies(vectors, large, sizes)
 
