@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,10 +12,11 @@ from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 
 from tests.support import rows_of
-from tillwatch.models import inspection
+from tillwatch.models import fraud_model, inspection
 from tillwatch.models.fraud_model import FraudModel, training_partitions
 from tillwatch.models.learners import PROBABILITY, Boosted
 from tillwatch.operators.features import FeatureSet
+from tillwatch.parallel import for_each
 from tillwatch.sources.storage import materialize
 
 FEATURES = FeatureSet(("amount", "tiny", "constant"), ())
@@ -66,3 +70,20 @@ def test_the_trials_of_a_large_search_get_fewer_and_larger_tasks():
     sizes = (5_000, 300_000, 3_000_000, 500_000_000)
     assert [training_partitions(size, learner_count=3) for size in sizes] == [1, 6, 18, 500]
     assert [training_partitions(size, learner_count=14) for size in sizes] == [1, 6, 6, 500]
+
+
+@pytest.mark.parametrize(("room", "at_once"), [(2000, 2), (100, 1)])
+def test_searches_side_by_side_fit_no_more_trials_than_the_cache_holds(spark, rows, monkeypatch, room, at_once):
+    monkeypatch.setattr(fraud_model, "_CACHED_ROWS_PER_CORE", room // spark.sparkContext.defaultParallelism)
+    running, seen = [], []
+
+    def fit(vectors) -> str:
+        running.append(vectors)
+        seen.append(len(running))
+        time.sleep(0.3)
+        running.pop()
+        return "fitted"
+
+    trials = dict.fromkeys("abc", Mock(depth=1, weighting=1, estimator=lambda: Mock(fit=fit)))
+    for_each(spark, ["first", "second"], lambda _: FraudModel.fit(rows, FEATURES, trials))
+    assert (len(seen), max(seen)) == (6, at_once)

@@ -24,7 +24,7 @@ from tillwatch.operators.encodings import RiskMaps
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.features import FeatureSet
 from tillwatch.operators.sampling import ClassSizes, class_weight
-from tillwatch.parallel import for_each
+from tillwatch.parallel import Allowance, for_each
 from tillwatch.sources import storage
 from tillwatch.sources.literals import literal_table
 
@@ -40,6 +40,10 @@ _MANY_LEARNERS = 4
 _FEW_TASKS = 6
 _MANIFEST = "numeric array<string>, categorical array<string>, scores array<string>, thresholds array<double>"
 
+# Each MLlib fit caches its own copy of the rows. Copies that overflow the cache are read from disk on every pass.
+_CACHED_ROWS_PER_CORE = 2_500_000
+_cached_rows = Allowance()
+
 
 def training_partitions(row_count: int, learner_count: int) -> int:
     """Each pass pays for every task and its histograms, so partitions grow in size as well as in number."""
@@ -114,20 +118,23 @@ class FraudModel:
         vectors = _training_vectors(labelled, features, training_partitions(row_count, len(learners)))
         large = [learner for learner in learners.values() if _is_large_forest(learner, row_count)]
         families = ForestFamilies(vectors, large, sizes)
+        room = _CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
 
         def fit_one(name: str) -> Classifier | None:
             learner = learners[name]
             try:
                 if learner in large:
                     return families.fit(learner)
-                return learner.estimator().fit(vectors.withColumn(WEIGHT, class_weight(learner.weighting, sizes)))
+                with _cached_rows.using(row_count, room):
+                    return learner.estimator().fit(vectors.withColumn(WEIGHT, class_weight(learner.weighting, sizes)))
             except (PySparkException, Py4JJavaError) as error:
                 if on_failure is None:
                     raise
                 return on_failure(name, error)
 
-        fitted = for_each(spark, learners, fit_one)
-        return cls(Vectorizer.fit(labelled, features), {name: model for name, model in fitted.items() if model})
+        # The deepest take longest, and would run on alone if they started last.
+        fitted = for_each(spark, sorted(learners, key=lambda name: -getattr(learners[name], "depth", 0)), fit_one)
+        return cls(Vectorizer.fit(labelled, features), {name: fitted[name] for name in learners if fitted[name]})
 
     @cached_property
     def _batch_probabilities(self) -> dict[str, Column | None]:

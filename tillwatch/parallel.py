@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Condition
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,3 +32,23 @@ def together(spark: SparkSession, *actions: Callable[[], V]) -> list[V]:
 def for_each(spark: SparkSession, keys: Collection[K], action: Callable[[K], V]) -> dict[K, V]:
     """The action's result for each key, worked out together."""
     return dict(zip(keys, together(spark, *[partial(action, key) for key in keys]), strict=True))
+
+
+class Allowance:
+    """Something that actions in different threads share, such as room in the executors' caches."""
+
+    def __init__(self) -> None:
+        self._in_use, self._freed = 0, Condition()
+
+    @contextmanager
+    def using(self, amount: int, limit: int) -> Iterator[None]:
+        """Hold an amount for the length of a block, once it fits under the limit or nothing else is held."""
+        with self._freed:
+            self._freed.wait_for(lambda: not self._in_use or self._in_use + amount <= limit)
+            self._in_use += amount
+        try:
+            yield
+        finally:
+            with self._freed:
+                self._in_use -= amount
+                self._freed.notify_all()
