@@ -82,6 +82,7 @@ def test_a_large_forest_agrees_with_mllibs_and_can_be_saved(spark, rows, tmp_pat
 
 def test_a_large_forest_does_not_depend_on_how_its_work_is_divided(rows, monkeypatch):
     count_as_large(monkeypatch)
+    monkeypatch.setattr(large_forest, "DRAWS_AT_ONCE", 0)
     scores = []
     for subtree_rows, trees_at_once, rows_per_task in ((1000, 3, 10_000), (60, 2, 500)):
         monkeypatch.setattr(large_forest, "MAX_SUBTREE_ROWS", subtree_rows)
@@ -102,3 +103,9 @@ def test_forests_that_differ_only_in_size_are_grown_once(rows, monkeypatch):
     assert rows_of(shared.score(rows), "id", "wide") == rows_of(alone.score(rows), "id", "wide")
     assert inspection.feature_shares(shared, "wide") == inspection.feature_shares(alone, "wide")
     assert len(shared.classifiers["deep"].ensemble.trees) == 2
+
+
+def test_a_forest_with_room_for_very_many_leaves_is_large_even_on_few_rows(rows, monkeypatch):
+    monkeypatch.setattr(RandomForestClassifier, "_create_model", lambda *_: pytest.fail("grown on the driver"))
+    trees = FraudModel.fit(rows, FEATURES, {"score": Forest(12, 130)}).classifiers["score"].ensemble.trees
+    assert (len(trees), max(tree.depth for tree in trees)) == (130, 12)
