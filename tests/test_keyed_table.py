@@ -6,6 +6,7 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -84,3 +85,24 @@ def test_what_a_killed_write_left_behind_is_not_taken_in_by_the_next(spark, tabl
     (left_behind / "part-of-a-killed-job.parquet").write_bytes(stored.read_bytes())
     table.upsert(rows(spark, (9, "later", 3)))
     assert content(table) == [*CURRENT, (9, "later", 3)]
+
+
+def test_compaction_does_not_merge_the_copied_rows_again(table, monkeypatch):
+    write_days, sources = KeyedTable._write_days, []
+
+    def noting_sources(self, settled, mode: str) -> None:
+        sources.extend(settled.inputFiles())
+        write_days(self, settled, mode)
+
+    monkeypatch.setattr(KeyedTable, "_write_days", noting_sources)
+    table.compact()
+    assert sources and not any("/changes/" in path for path in sources)
+    assert content(table) == CURRENT
+
+
+def test_a_large_day_can_be_read_by_several_tasks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), "at", "day")
+    values = {"value": F.sha2(F.col("key").cast("string"), 512), "at": F.lit(utc("2020-01-01 12:00:00"))}
+    table.upsert(spark.range(100_000).toDF("key").withColumns(values))
+    (stored,) = (tmp_path / "days" / "day=2020-01-01").glob("*.parquet")
+    assert pq.read_metadata(stored).num_row_groups > 1

@@ -19,6 +19,8 @@ from tillwatch.sources.literals import literal_table
 _VERSION = "version"
 # An empty file under this day tells readers the columns of a table that has no rows yet.
 _FIRST_DAY = date(1970, 1, 1)
+# A day has few files, and several tasks can read one of them only if it has several row groups.
+ROW_GROUP_BYTES = 4 * 2**20
 
 
 def last_write(stored: Column, new: Column) -> Column:
@@ -28,7 +30,8 @@ def last_write(stored: Column, new: Column) -> Column:
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Under an attempt number of its own, a write does not commit the files that a killed one left in the folder."""
-    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    return writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,11 @@ class KeyedTable:
         hidden = days.join(changes, list(self.keys), "left_semi")
         touched = self._days_of(days.where(F.col(_VERSION) > 0).union(changes).unionByName(hidden))
         if touched:
-            self._write_changes(self._versions().where(F.col(self.day).isin(touched)))
-            self._settle(self.read().where(F.col(self.day).isin(touched)), touched)
+            # Merged only once: after the copy, a read would have to join and aggregate all rows of these days.
+            with storage.scratch_scope():
+                current = storage.materialize(self._versions().where(F.col(self.day).isin(touched)), "compacted")
+                self._write_changes(current)
+                self._settle(current, touched)
         return touched
 
     def _settle(self, rows: DataFrame, days: list[date]) -> None:
