@@ -16,8 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.models.large_boosting import MAX_DEPTH, BoostedGroup, LargeBoosted
 from tillwatch.models.large_forest import ForestFamilies, LargeForest
-from tillwatch.models.learners import PROBABILITY, WEIGHT, Forest, Learner
+from tillwatch.models.learners import PROBABILITY, WEIGHT, Boosted, Forest, Learner, Scaling
 from tillwatch.models.trees import Ensemble
 from tillwatch.models.vectors import NUMBERS, VECTOR, Vectorizer, out_of_fold_vectors
 from tillwatch.operators.encodings import RiskMaps
@@ -28,11 +29,13 @@ from tillwatch.parallel import Allowance, for_each
 from tillwatch.sources import storage
 from tillwatch.sources.literals import literal_table
 
-Classifier = PipelineModel | LargeForest
+Classifier = PipelineModel | LargeForest | LargeBoosted
 
 # MLlib's forests are slow on more training rows than this, and fill the driver if they can have more leaves than this.
 MAX_MLLIB_FOREST_ROWS = 50_000
 MAX_MLLIB_FOREST_LEAVES = 500_000
+# Its boosting is slow on more training rows than this.
+MAX_MLLIB_BOOSTED_ROWS = 150_000
 
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -72,7 +75,14 @@ def _is_large_forest(learner: Learner, row_count: int) -> bool:
     return row_count > MAX_MLLIB_FOREST_ROWS or most_leaves > MAX_MLLIB_FOREST_LEAVES
 
 
+def _is_large_boosted(learner: Learner, row_count: int) -> bool:
+    is_large = isinstance(learner, Boosted) and row_count > MAX_MLLIB_BOOSTED_ROWS
+    return is_large and learner.is_in_range() and learner.depth <= MAX_DEPTH
+
+
 def _load_classifier(spark: SparkSession, location: str) -> Classifier:
+    if storage.exists(spark, f"{location}/scaling"):
+        return LargeBoosted.load(spark, location)
     if storage.exists(spark, f"{location}/trees"):
         return LargeForest.load(spark, location)
     return PipelineModel.load(location)
@@ -80,14 +90,12 @@ def _load_classifier(spark: SparkSession, location: str) -> Classifier:
 
 def _batch_probability(classifier: Classifier) -> Column | None:
     """The fraud probability from ``feature_numbers``, if the classifier can score whole batches."""
-    if isinstance(classifier, LargeForest):
+    if isinstance(classifier, LargeForest | LargeBoosted):
         return classifier.probability(F.col(NUMBERS))
     if not isinstance(classifier.stages[0], GBTClassificationModel):
         return None
     trees, scaling = classifier.stages
-    # The logistic step's inputs are the margins of both classes, and one is the other's negative.
-    slope = float(scaling.coefficients[1] - scaling.coefficients[0])
-    return 1 - 1 / (1 + F.exp(Ensemble.of_boosted(trees).total(F.col(NUMBERS)) * slope + scaling.intercept))
+    return Scaling.of(scaling).probability(Ensemble.of_boosted(trees).total(F.col(NUMBERS)))
 
 
 def _latest_version(spark: SparkSession, location: str) -> int:
@@ -122,6 +130,8 @@ class FraudModel:
         vectors = _training_vectors(labelled, features, training_partitions(row_count, len(learners)))
         large = [learner for learner in learners.values() if _is_large_forest(learner, row_count)]
         families = ForestFamilies(vectors, large, sizes)
+        boosted = [learner for learner in learners.values() if _is_large_boosted(learner, row_count)]
+        group = BoostedGroup(vectors, boosted, sizes)
         room = _CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
 
         def fit_one(name: str) -> Classifier | None:
@@ -129,6 +139,8 @@ class FraudModel:
             try:
                 if learner in large:
                     return families.fit(learner)
+                if learner in boosted:
+                    return group.fit(learner)
                 with _cached_rows.using(row_count, room):
                     return learner.estimator().fit(vectors.withColumn(WEIGHT, class_weight(learner.weighting, sizes)))
             except (PySparkException, Py4JJavaError) as error:

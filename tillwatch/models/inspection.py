@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.large_boosting import LargeBoosted
 from tillwatch.models.large_forest import LargeForest
 from tillwatch.models.trees import Ensemble
 from tillwatch.models.vectors import NUMBERS
@@ -16,7 +17,7 @@ from tillwatch.models.vectors import NUMBERS
 def feature_shares(model: FraudModel, name: str) -> list[tuple[str, float]]:
     """Each feature with its share of the gain of all the named classifier's splits, largest first."""
     classifier = model.classifiers[name]
-    if isinstance(classifier, LargeForest):
+    if isinstance(classifier, LargeForest | LargeBoosted):
         shares = classifier.feature_shares().tolist()
     else:
         shares = classifier.stages[0].featureImportances.toArray().tolist()
@@ -29,6 +30,8 @@ def staged_scores(model: FraudModel, name: str, rows: DataFrame, kept: Sequence[
     Gives the ``kept`` columns for each multiple of ``every``, as ``trees``, with the margin of that
     many trees as ``score``.
     """
-    margins = Ensemble.of_boosted(model.classifiers[name].stages[0]).staged_totals(F.col(NUMBERS), every)
+    classifier = model.classifiers[name]
+    trees = classifier.ensemble if isinstance(classifier, LargeBoosted) else Ensemble.of_boosted(classifier.stages[0])
+    margins = trees.staged_totals(F.col(NUMBERS), every)
     stages = model.vectorizer.transform(rows).select(*kept, F.posexplode(margins).alias("_stage", "score"))
     return stages.select(*kept, ((F.col("_stage") + 1) * every).alias("trees"), "score")

@@ -58,6 +58,42 @@ def _cuts(values: np.ndarray) -> np.ndarray:
     return halfway[np.unique(np.abs(counts.cumsum()[:-1] - quantiles[:, None]).argmin(axis=1))]
 
 
+def bin_borders(rows: DataFrame, row_count: int) -> list[np.ndarray]:
+    """The cuts of each feature, for rows with an ``id`` and their ``numbers``."""
+    for_cuts = rows.where(unit_interval(F.xxhash64(F.lit("cuts"), "id")) < _ROWS_FOR_CUTS / row_count)
+    sample = np.array([numbers for (numbers,) in for_cuts.select("numbers").collect()])
+    return [_cuts(values) for values in sample.T]
+
+
+def class_weights(spark: SparkSession, weighting: str | float, sizes: ClassSizes) -> tuple[float, float]:
+    """The weights of an innocent and of a fraud."""
+    classes = literal_table(spark, [(0,), (1,)], f"{LABEL} int")
+    weights = dict(classes.select(LABEL, class_weight(weighting, sizes)).collect())
+    return weights[0], weights[1]
+
+
+def save_trees(ensemble: Ensemble, gains: Sequence[np.ndarray], location: str) -> None:
+    """Store trees and their gains in a new folder, with a row for each tree."""
+    spark = SparkSession.active()
+    arrays = [{**tree._asdict(), "gains": own} for tree, own in zip(ensemble.trees, gains, strict=True)]
+    rows = [(tree, *(own[name].tobytes() for name in _STORED)) for tree, own in enumerate(arrays)]
+    schema = ", ".join(["tree int", *(f"{name} binary" for name in _STORED)])
+    spark.sparkContext.parallelize(rows, math.ceil(len(rows) / 4)).toDF(schema).write.parquet(f"{location}/trees")
+    cuts = [(feature, own.tolist()) for feature, own in enumerate(ensemble.cuts)]
+    spark.createDataFrame(cuts, "feature int, cuts array<double>").coalesce(1).write.parquet(f"{location}/cuts")
+
+
+def load_trees(spark: SparkSession, location: str) -> tuple[Ensemble, Sequence[np.ndarray]]:
+    """Saved trees, and the gains of each as a flat array."""
+    cuts = [np.array(own, np.float64) for _, own in sorted(spark.read.parquet(f"{location}/cuts").collect())]
+    stored = {}
+    for row in spark.read.parquet(f"{location}/trees").toLocalIterator():
+        *nodes, gains = (np.frombuffer(row[name], kind) for name, kind in _STORED.items())
+        stored[row["tree"]] = FlatTree.of(*nodes), gains
+    trees, gains = zip(*(stored[tree] for tree in sorted(stored)))
+    return Ensemble(cuts, trees), gains
+
+
 def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray]) -> RDD:
     """The rows as arrays of hashed ids, bins and labels."""
 
@@ -168,13 +204,9 @@ class LargeForest:
         """Fit on all the vectors, which have an ``id`` and a label, and whose classes have these sizes."""
         spark, row_count = vectors.sparkSession, sizes.innocents + sizes.frauds
         rows = vectors.withColumn("numbers", vector_to_array(VECTOR))
-        for_cuts = rows.where(unit_interval(F.xxhash64(F.lit("cuts"), "id")) < _ROWS_FOR_CUTS / row_count)
-        sample = np.array([numbers for (numbers,) in for_cuts.select("numbers").collect()])
-        cuts = [_cuts(values) for values in sample.T]
-        classes = literal_table(spark, [(0,), (1,)], f"{LABEL} int")
-        weights = dict(classes.select(LABEL, class_weight(forest.weighting, sizes)).collect())
+        cuts, weights = bin_borders(rows, row_count), class_weights(spark, forest.weighting, sizes)
         tried = math.sqrt(len(cuts)) if forest.feature_share is None else forest.feature_share * len(cuts)
-        splitter = Splitter(len(cuts), math.ceil(tried), forest.depth, forest.min_leaf_rows, (weights[0], weights[1]))
+        splitter = Splitter(len(cuts), math.ceil(tried), forest.depth, forest.min_leaf_rows, weights)
         blocks, finished = _blocks(rows, cuts).cache(), []
         at_once = max(TREES_AT_ONCE, DRAWS_AT_ONCE // row_count)
         try:
@@ -201,25 +233,14 @@ class LargeForest:
         return np.mean(shares, axis=0) if shares else np.zeros(len(self.ensemble.cuts))
 
     def save(self, location: str) -> None:
-        """Store the forest in a new folder, with a row for each tree."""
-        spark, trees = SparkSession.active(), self.ensemble.trees
-        arrays = [{**tree._asdict(), "gains": gains} for tree, gains in zip(trees, self.gains, strict=True)]
-        rows = [(tree, *(own[name].tobytes() for name in _STORED)) for tree, own in enumerate(arrays)]
-        schema = ", ".join(["tree int", *(f"{name} binary" for name in _STORED)])
-        spark.sparkContext.parallelize(rows, math.ceil(len(rows) / 4)).toDF(schema).write.parquet(f"{location}/trees")
-        cuts = [(feature, own.tolist()) for feature, own in enumerate(self.ensemble.cuts)]
-        spark.createDataFrame(cuts, "feature int, cuts array<double>").coalesce(1).write.parquet(f"{location}/cuts")
+        """Store the forest in a new folder."""
+        save_trees(self.ensemble, self.gains, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> LargeForest:
         """Read a saved forest."""
-        cuts = [np.array(own, np.float64) for _, own in sorted(spark.read.parquet(f"{location}/cuts").collect())]
-        stored = {}
-        for row in spark.read.parquet(f"{location}/trees").toLocalIterator():
-            *nodes, gains = (np.frombuffer(row[name], kind) for name, kind in _STORED.items())
-            stored[row["tree"]] = FlatTree.of(*nodes), gains.reshape(-1, len(cuts))
-        trees, gains = zip(*(stored[tree] for tree in sorted(stored)))
-        return cls(Ensemble(cuts, trees), gains)
+        ensemble, gains = load_trees(spark, location)
+        return cls(ensemble, [own.reshape(-1, len(ensemble.cuts)) for own in gains])
 
 
 class ForestFamilies:

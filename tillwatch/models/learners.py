@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.trees import Ensemble
@@ -32,6 +40,38 @@ _LIGHT_PENALTY = 1e-4
 _COLUMNS = {"labelCol": LABEL, "weightCol": WEIGHT}
 
 
+def _by_class(margin: Column) -> Column:
+    return array_to_vector(F.array(-margin, margin))
+
+
+def _logistic_step() -> LogisticRegression:
+    step = LogisticRegression(
+        featuresCol=_MARGIN, probabilityCol=PROBABILITY, regParam=_LIGHT_PENALTY, tol=1e-4, **_COLUMNS
+    )
+    # Each output column of a model takes time to plan, even one that is never read.
+    return step.setRawPredictionCol("").setPredictionCol("")
+
+
+class Scaling(NamedTuple):
+    """The fitted logistic step from the margin of boosted trees to a probability."""
+
+    slope: float
+    intercept: float
+
+    @classmethod
+    def of(cls, step: LogisticRegressionModel) -> Scaling:
+        """The step's inputs are the margins of both classes, and one is the other's negative."""
+        return cls(float(step.coefficients[1] - step.coefficients[0]), step.intercept)
+
+    @classmethod
+    def fit(cls, rows: DataFrame, margin: Column) -> Scaling:
+        """Fit on rows with a label and a weight."""
+        return cls.of(_logistic_step().fit(rows.withColumn(_MARGIN, _by_class(margin))))
+
+    def probability(self, margin: Column) -> Column:
+        return 1 - 1 / (1 + F.exp(margin * self.slope + self.intercept))
+
+
 class _ScaledTrees(Pipeline):
     """Boosted trees and their logistic step, which is fitted on stored margins.
 
@@ -42,19 +82,14 @@ class _ScaledTrees(Pipeline):
         trees, scaling = self.getStages()
         fitted = trees.fit(dataset) if isinstance(trees, GBTClassifier) else trees
         margin = Ensemble.of_boosted(fitted).total(vector_to_array(VECTOR))
-        by_class = array_to_vector(F.array(-F.col(_MARGIN), F.col(_MARGIN)))
         with scratch_scope():
             margins = materialize(dataset.select(LABEL, WEIGHT, margin.alias(_MARGIN)), "margins")
-            return PipelineModel([fitted, scaling.fit(margins.withColumn(_MARGIN, by_class))])
+            return PipelineModel([fitted, scaling.fit(margins.withColumn(_MARGIN, _by_class(F.col(_MARGIN))))])
 
 
 def _with_scaling(trees: GBTClassifier | GBTClassificationModel) -> Pipeline:
     trees.setRawPredictionCol(_MARGIN).setProbabilityCol("").setPredictionCol("")
-    scaling = LogisticRegression(
-        featuresCol=_MARGIN, probabilityCol=PROBABILITY, regParam=_LIGHT_PENALTY, tol=1e-4, **_COLUMNS
-    )
-    # Each output column of a model takes time to plan, even one that is never read.
-    return _ScaledTrees(stages=[trees, scaling.setRawPredictionCol("").setPredictionCol("")])
+    return _ScaledTrees(stages=[trees, _logistic_step()])
 
 
 @dataclass(frozen=True)
@@ -76,6 +111,12 @@ class Boosted:
     min_leaf_rows: int = 20
     feature_share: float = 0.5
 
+    def is_in_range(self) -> bool:
+        """Whether trees can be boosted with these settings."""
+        has_weights = self.weighting in ("balanced", "ratio") or 0 < float(self.weighting) < math.inf
+        has_shares = 0 < self.learning_rate <= 1 and 0 < self.feature_share <= 1
+        return 0 <= self.depth <= 30 and self.trees >= 1 and self.min_leaf_rows >= 1 and has_shares and has_weights
+
     def estimator(self) -> Pipeline:
         trees = GBTClassifier(
             featuresCol=VECTOR,

@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # No value lies in a higher bin, so a leaf sends every row left.
 LEAF = 255
+# So many levels are decided for all rows at once, on a bit for each row and node. A way through them fits in a byte.
+_MASKED_LEVELS = 8
 
 _NODE_TEXT = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -90,10 +92,51 @@ def _listed_nodes(text: str) -> np.ndarray:
     return np.array([nodes[number] for number in sorted(nodes)]).T
 
 
+def routes_of(trees: Sequence[FlatTree]) -> tuple:
+    """The trees as ``leaf_values`` takes them: the different tests of their top levels, and each tree's use of them."""
+    tests, routes = {}, []
+    for tree in trees:
+        levels, nodes, ends = [], np.zeros(1, np.intp), np.zeros(1, np.intp)
+        for _ in range(min(tree.depth, _MASKED_LEVELS)):
+            inner = np.flatnonzero(tree.last_bin[nodes] != LEAF)
+            nodes = nodes[inner]
+            own = zip(tree.feature[nodes].tolist(), tree.last_bin[nodes].tolist())
+            levels.append((inner, np.array([tests.setdefault(test, len(tests)) for test in own])))
+            nodes = np.concatenate([tree.left[nodes], tree.left[nodes] + 1])
+            ends = (tree.left.take(ends, mode="clip")[:, None] + [0, 1]).ravel()
+        routes.append((levels, ends, tuple(tree)))
+    return list(tests), routes
+
+
+def leaf_values(routes: tuple, columns: np.ndarray) -> Iterator[np.ndarray]:
+    """Tree by tree, the value of the leaf where each row ends. ``columns`` has the rows' bins, feature by feature."""
+    (tests, trees), size = routes, columns.shape[1]
+    above = np.empty((len(tests), (size + 7) // 8), np.uint8)
+    for mask, (feature, last_bin) in zip(above, tests):
+        mask[:] = np.packbits(columns[feature] > last_bin)
+    for levels, ends, (feature, last_bin, value, left, depth) in trees:
+        sides, path = [np.full((1, above.shape[1]), 255, np.uint8)], np.zeros(size, np.uint8)
+        for inner, own_tests in levels:
+            reaching = np.concatenate(sides).take(inner, axis=0)
+            right = above.take(own_tests, axis=0)
+            right &= reaching
+            reaching ^= right
+            path += path
+            path += np.unpackbits(np.bitwise_or.reduce(right), count=size)
+            sides = reaching, right
+        if depth == len(levels):
+            yield value.take(ends, mode="clip").take(path)
+            continue
+        node, starts, left = ends.take(path), feature.astype(np.intp) * size, left.astype(np.intp)
+        values, rows = columns.ravel(), np.arange(size)
+        for _ in range(depth - len(levels)):
+            node = left.take(node) + (values.take(starts.take(node) + rows) > last_bin.take(node))
+        yield value.take(node)
+
+
 def _votes(shipped: Broadcast, numbers: pa.Array) -> Iterator[np.ndarray]:
-    cuts, trees = shipped.value
-    bins = binned(as_matrix(numbers), cuts)
-    return (tree.value.take(tree.leaves(bins)) for tree in map(FlatTree._make, trees))
+    cuts, routes = shipped.value
+    return leaf_values(routes, binned(as_matrix(numbers), cuts).T.copy())
 
 
 @dataclass(frozen=True, eq=False)
@@ -119,7 +162,7 @@ class Ensemble:
 
     @cached_property
     def _shipped(self) -> Broadcast:
-        return SparkSession.active().sparkContext.broadcast((self.cuts, [tuple(tree) for tree in self.trees]))
+        return SparkSession.active().sparkContext.broadcast((self.cuts, routes_of(self.trees)))
 
     def total(self, numbers: Column) -> Column:
         """The sum of the trees' values for an array of features."""
