@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassifier
 
 from tests.support import rows_of
-from tillwatch.models import fraud_model, inspection, large_boosting
+from tillwatch.models import fraud_model, growth, inspection, large_boosting
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Boosted
 from tillwatch.models.trees import LEAF, FlatTree, leaf_values, routes_of
@@ -81,6 +81,20 @@ def test_a_model_that_fails_does_not_take_the_others_with_it(rows, monkeypatch):
     assert "made to fail" in str(failures["deep"]) and "stepSize" in str(failures["too_fast"])
 
 
+def test_a_growing_model_keeps_the_trees_that_it_has(rows, monkeypatch):
+    count_as_large(monkeypatch)
+    expected = FraudModel.fit(rows, FEATURES, {"score": Boosted(2, 1, 3)})
+    curves = [[(2, 0.6, 0.1)], [(2, 0.6, 0.1), (3, 0.8, 0.1), (4, 0.7, 0.1)]]
+    monkeypatch.setattr(growth, "_curve", Mock(side_effect=curves))
+    monkeypatch.setattr(growth, "_FIRST_ATTEMPT_TREES", 2)
+    monkeypatch.setattr(growth, "_FIRST_ATTEMPT_RATE_SUM", 0)
+    monkeypatch.setattr(large_boosting, "_deepen", passes := Mock(wraps=large_boosting._deepen))
+    model, _ = growth.grow(rows, rows, FEATURES, Boosted(2, 1, 4))
+    assert passes.call_count == 2 * 4
+    scores, wanted = (dict(rows_of(own.score(rows), "id", "score")) for own in (model, expected))
+    assert scores == pytest.approx(wanted, rel=0, abs=1e-12)
+
+
 @pytest.mark.parametrize("size", [1, 8, 1003])
 def test_masks_lead_each_row_to_the_leaf_that_a_walk_does(size):
     rng, trees = np.random.default_rng(size), []

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.inspection import staged_scores
+from tillwatch.models.large_boosting import LargeBoosted, Resumed
 from tillwatch.models.learners import Boosted, Shortened
 from tillwatch.operators.curves import area_under_roc, exact_curve, mean_precision
 from tillwatch.operators.enrichment import LABEL
@@ -46,29 +47,38 @@ def grow(
 ) -> tuple[FraudModel, list[tuple]]:
     """A model that gives ``score``, with the number of trees that does best on ``evaluation``, and its curve.
 
-    ``learner.trees`` is the most to try, and the fewest trees win a tie. The curve has ``CURVE_COLUMNS``. MLlib cannot
-    add trees to a fitted model, so each attempt doubles their number; with one seed, its first trees are those of the
-    attempt before. The last attempt is cut back to the best size, or that size is fitted anew on ``refit_on``.
+    ``learner.trees`` is the most to try, and the fewest trees win a tie. The curve has ``CURVE_COLUMNS``. Each attempt
+    doubles the number of trees. A large model goes on from those it has. MLlib must start again, but with one seed its
+    first trees are those of the attempt before. The last attempt is cut back to the best size, or that size is fitted
+    anew on ``refit_on``.
     """
 
     def fitted(rows: DataFrame, trees: int) -> FraudModel:
         return FraudModel.fit(rows, features, {"score": replace(learner, trees=trees)})
 
+    def resized(model: FraudModel, trees: int) -> FraudModel:
+        grown, other = model.classifiers["score"], replace(learner, trees=trees)
+        if isinstance(grown, LargeBoosted):
+            other = Resumed(**asdict(other), grown=grown)
+        elif trees < grown.stages[0].getNumTrees:
+            other = Shortened(grown.stages[0], trees, learner.weighting)
+        return FraudModel.fit(training, features, {"score": other})
+
     for_rate = TREES_PER_STAGE * round(_FIRST_ATTEMPT_RATE_SUM / learner.learning_rate / TREES_PER_STAGE)
     trees, every = min(max(_FIRST_ATTEMPT_TREES, for_rate), learner.trees), min(TREES_PER_STAGE, learner.trees)
+    model = fitted(training, trees)
     while True:
-        model = fitted(training, trees)
         curve = _curve(model, evaluation, every)
         aucs = [auc for _, auc, _ in curve]
         end = next((stages for stages in range(1, len(aucs) + 1) if has_levelled_off(aucs[:stages])), None)
         if end or trees == learner.trees:
             break
         trees = min(2 * trees, learner.trees)
+        model = resized(model, trees)
     curve = curve[:end]
     best = max(curve, key=lambda stage: stage[1] or 0.0)[0]
     if refit_on is not None:
         model = fitted(refit_on, best)
     elif best != trees:
-        shortened = Shortened(model.classifiers["score"].stages[0], best, learner.weighting)
-        model = FraudModel.fit(training, features, {"score": shortened})
+        model = resized(model, best)
     return model, [(*stage, stage[0] == best) for stage in curve]

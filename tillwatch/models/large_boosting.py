@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import count, islice
 from operator import add
@@ -81,6 +81,13 @@ class LargeBoosted:
         return cls(*load_trees(spark, location), Scaling(*spark.read.parquet(f"{location}/scaling").first()))
 
 
+@dataclass(frozen=True)
+class Resumed(Boosted):
+    """Starts from the trees of a model that was ``grown`` on the same rows, with these settings but another size."""
+
+    grown: LargeBoosted = field(kw_only=True)
+
+
 class _Booster:
     """A model that is being grown. ``lacking`` are the finished trees that the cached margins do not yet include."""
 
@@ -88,6 +95,9 @@ class _Booster:
         tried = math.ceil(learner.feature_share * features)
         self._learner, self._rules = learner, Splitter(features, tried, learner.depth, learner.min_leaf_rows, weights)
         self.trees, self.gains = [], []
+        if isinstance(learner, Resumed):
+            self.trees += learner.grown.ensemble.trees[: learner.trees]
+            self.gains += learner.grown.gains[: learner.trees]
         self.lacking, self.growing = list(self.trees), GrowingTree(self._rules, len(self.trees))
 
     def is_done(self) -> bool:
