@@ -14,8 +14,8 @@ from tests.support import rows_of, to_pandas
 from tillwatch.models import fraud_model, inspection, large_forest
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Forest
-from tillwatch.models.splitting import BINS, Splitter, drawn
-from tillwatch.models.trees import LEAF
+from tillwatch.models.splitting import BINS, Splitter, drawn, new_leaves
+from tillwatch.models.trees import LEAF, FlatTree
 from tillwatch.operators.features import FeatureSet
 from tillwatch.sources.storage import materialize
 
@@ -64,6 +64,20 @@ def test_a_subtree_has_the_splits_that_trying_them_all_gives():
     assert not reaching
 
 
+def test_drawn_rows_reach_their_nodes_without_a_walk_down_each_tree(monkeypatch):
+    rng, nodes = np.random.default_rng(1), new_leaves(np.array([1, 2, 3, 6, 7]), np.zeros(2))
+    nodes["feature"][[0, 2]], nodes["last_bin"][[0, 2]] = (1, 2), (9, 20)
+    bins = rng.integers(BINS, size=(500, 3), dtype=np.uint8)
+    block = np.arange(500, dtype=np.uint64), bins, bins[:, 0] % 2
+    monkeypatch.setattr(FlatTree, "leaves", lambda *_: pytest.fail("walked level by level"))
+    reached = list(large_forest._reaching(dict.fromkeys((4, 5), (nodes, np.array([1, 4]))), block))
+    assert [(tree, numbers.tolist()) for tree, numbers, *_ in reached] == [(4, [2, 7]), (5, [2, 7])]
+    for tree, _, bag, places in reached:
+        whole = drawn(tree, *block)
+        expected = whole.at(np.flatnonzero((whole.bins[:, 1] <= 9) | (whole.bins[:, 2] > 20)))
+        assert all(map(np.array_equal, bag, expected)) and np.array_equal(places, expected.bins[:, 1] > 9)
+
+
 def test_a_large_forest_agrees_with_mllibs_and_can_be_saved(spark, rows, tmp_path, monkeypatch):
     training, held, forest = rows.where("id < 3000"), rows.where("id >= 3000"), Forest(7, 40, "balanced")
     usual = FraudModel.fit(training, FEATURES, {"usual": forest})

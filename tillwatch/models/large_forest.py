@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.learners import Forest
-from tillwatch.models.splitting import BINS, Bag, Splitter, drawn, new_leaves
-from tillwatch.models.trees import LEAF, Ensemble, FlatTree, as_matrix, binned
+from tillwatch.models.splitting import BINS, Bag, Splitter, new_leaves, times_drawn
+from tillwatch.models.trees import LEAF, Ensemble, FlatTree, as_matrix, binned, leaf_values, routes_of
 from tillwatch.models.vectors import VECTOR
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.sampling import ClassSizes, class_weight, unit_interval
@@ -116,12 +116,15 @@ def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray]) -> RDD:
 
 def _reaching(tops: dict[int, tuple], block: tuple) -> Iterator[tuple]:
     """For each tree, the numbers of its chosen nodes, the block's rows that reach one, and which that is."""
-    for tree, (nodes, chosen) in tops.items():
-        bag, place_of = drawn(tree, *block), np.full(len(nodes), -1)
+    (keys, bins, labels), marked = block, []
+    for nodes, chosen in tops.values():
+        place_of = np.full(len(nodes), -1)
         place_of[chosen] = np.arange(len(chosen))
-        places = place_of.take(FlatTree.of(nodes["feature"], nodes["last_bin"], place_of).leaves(bag.bins))
-        reached = np.flatnonzero(places >= 0)
-        yield tree, nodes["number"][chosen], bag.at(reached), places.take(reached)
+        marked.append(FlatTree.of(nodes["feature"], nodes["last_bin"], place_of))
+    for (tree, (nodes, chosen)), places in zip(tops.items(), leaf_values(routes_of(marked), bins.T.copy())):
+        draws = times_drawn(tree, keys)
+        reached = np.flatnonzero((places >= 0) & (draws > 0))
+        yield tree, nodes["number"][chosen], Bag(bins, labels, draws).at(reached), places.take(reached)
 
 
 def _counted(splitter: Splitter, tops: dict[int, tuple], block: tuple) -> Iterator[tuple]:

@@ -54,9 +54,14 @@ class Bag(NamedTuple):
         return Bag(*(column.take(positions, axis=0) for column in self))
 
 
+def times_drawn(tree: int, row_keys: np.ndarray) -> np.ndarray:
+    """How often each of these rows is in the tree's bootstrap sample."""
+    return _POISSON.take((_mixed(row_keys ^ _mixed(np.array([SEED << 32 | tree]))) >> np.uint64(48)).view(np.int64))
+
+
 def drawn(tree: int, row_keys: np.ndarray, bins: np.ndarray, labels: np.ndarray) -> Bag:
     """The tree's bootstrap sample of these rows."""
-    draws = _POISSON.take((_mixed(row_keys ^ _mixed(np.array([SEED << 32 | tree]))) >> np.uint64(48)).view(np.int64))
+    draws = times_drawn(tree, row_keys)
     return Bag(bins, labels, draws).at(np.flatnonzero(draws > 0))
 
 
