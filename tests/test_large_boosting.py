@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassifier
 
 from tests.support import rows_of
-from tillwatch.models import fraud_model, growth, inspection, large_boosting
+from tillwatch.models import fraud_model, growth, inspection, large_boosting, residuals
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Boosted
 from tillwatch.models.trees import LEAF, FlatTree, leaf_values, routes_of
@@ -108,3 +108,26 @@ def test_masks_lead_each_row_to_the_leaf_that_a_walk_does(size):
     bins = rng.integers(32, size=(size, 5), dtype=np.uint8)
     for tree, values in zip(trees, leaf_values(routes_of(trees), bins.T.copy()), strict=True):
         assert values.tolist() == tree.value[tree.leaves(bins)].tolist()
+
+
+@pytest.mark.parametrize(("features", "depth", "sweeps"), [(1, 0, 1), (4, 0, 2), (5, 3, 3), (5, 7, 5)])
+def test_two_features_are_summed_in_one_sweep_unless_the_nodes_are_many(monkeypatch, features, depth, sweeps):
+    rng, size, leaves = np.random.default_rng(depth), 500, 2**depth
+    bins, margins = rng.integers(32, size=(size, features), dtype=np.uint8), rng.normal(size=size)
+    labels, nodes = (np.arange(size) >= 400).astype(np.uint8), max(leaves // 2, 1)
+    last_bin = np.append(rng.integers(31, size=leaves - 1), np.full(leaves, LEAF))
+    places = np.full(len(last_bin), -1)
+    places[-leaves::2] = np.arange(nodes)
+    tree = FlatTree.of(rng.integers(features, size=len(last_bin)), last_bin, places)
+    expected = np.zeros((3, nodes, features, 32))
+    for row, label, margin, place in zip(bins, labels, margins, places[tree.leaves(bins)]):
+        if place >= 0:
+            residual = 12 / (1 + np.exp(2 * margin)) if label else -4 / (1 + np.exp(-2 * margin))
+            expected[label, place, range(features), row] += 1
+            expected[2, place, range(features), row] += residual
+
+    monkeypatch.setattr(np, "add", add := Mock(wraps=np.add))
+    wanted = {0: (nodes, depth == 0, False, 0, (1.0, 3.0))}
+    ((_, sums),) = residuals.summed(routes_of([tree]), wanted, [(bins.T.copy(), labels, {0: margins})])
+    assert add.at.call_count == sweeps
+    assert np.abs(sums - expected).max() < 1e-6

@@ -116,7 +116,7 @@ class _Booster:
 
 
 def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray], models: int, row_count: int) -> RDD:
-    """The rows as arrays of bins, feature by feature, of labels, and of each model's margins."""
+    """The rows, innocents first, as arrays of bins, feature by feature, of labels, and of each model's margins."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +126,9 @@ def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray], models: int, row_count:
     def merged(batches: Iterator[Row]) -> Iterator[tuple]:
         while parts := list(islice(batches, _BATCHES_PER_BLOCK)):
             bins, labels = (np.frombuffer(b"".join(column), np.uint8) for column in zip(*parts))
-            yield bins.reshape(len(labels), -1).T.copy(), labels, dict.fromkeys(range(models), np.zeros(len(labels)))
+            by_class = labels.argsort(kind="stable")
+            columns = bins.reshape(len(labels), -1).take(by_class, axis=0).T.copy()
+            yield columns, labels[by_class], dict.fromkeys(range(models), np.zeros(len(labels)))
 
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, row_count * models / _MIN_ROWS_PER_TASK)
     narrow = rows.select("numbers", F.col(LABEL).cast("tinyint")).mapInArrow(packed, "bins binary, labels binary")

@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FRAUD_UNIT = 2**26
 _GRID = 2.0**24
 _MANY_OBJECTS = 20_000
+# Up to this many nodes, two features are summed in one step, in a cell for each pair of their bins.
+_MAX_PAIRED_NODES = 32
 
 
 def _spare_imports_from_collection() -> None:
@@ -40,33 +42,56 @@ def with_trees_added(routes: tuple, added: Mapping[int, int], block: tuple) -> t
     return columns, labels, {model: sum(islice(values, count), margins[model]) for model, count in added.items()}
 
 
+def _counted_residuals(margins: np.ndarray, innocents: int, weights: tuple, is_first: bool) -> np.ndarray:
+    """Each row's residual and count as the parts of a complex number, so that both are added in one step."""
+    both = np.empty(len(margins), np.complex128)
+    classes = (slice(innocents), -1.0, weights[0], 1.0), (slice(innocents, None), 1.0, weights[1], FRAUD_UNIT)
+    for rows, sign, weight, unit in classes:
+        slope = 1.0 if is_first else 4 / (1 + np.exp(2 * sign * margins[rows]))
+        both.real[rows], both.imag[rows] = np.rint(sign * _GRID * weight * slope), unit
+    return both
+
+
+def _paired(columns: np.ndarray) -> np.ndarray:
+    """One code for the bins of every two features. An odd one out is paired with bin 0."""
+    codes = np.multiply(columns[::2], BINS, dtype=np.uint16)
+    codes[: len(columns) // 2] += columns[1::2]
+    return codes
+
+
+def _by_feature(cells: np.ndarray, features: int) -> np.ndarray:
+    """Sums by node, feature and bin, from those by feature or pair of features, node and code."""
+    if cells.shape[2] > BINS:
+        pairs = cells.reshape(*cells.shape[:2], BINS, BINS)
+        cells = np.stack([pairs.sum(axis=3), pairs.sum(axis=2)], axis=1).reshape(-1, cells.shape[1], BINS)
+    return cells[:features].swapaxes(0, 1)
+
+
 def summed(routes: tuple, wanted: Mapping[int, tuple], blocks: Iterable[tuple]) -> Iterator[tuple]:
     """For each model: its innocents, frauds and weighted residuals, each by node, feature and bin.
 
     The routed trees are, model by model, its ``GrowingTree.places`` and then those that its margins still lack.
+    In each block the innocents must come first.
     """
     _spare_imports_from_collection()
     sums = {}
     for columns, labels, margins in blocks:
-        values = leaf_values(routes, columns)
+        values, pairs, first_fraud = leaf_values(routes, columns), _paired(columns), np.count_nonzero(labels == 0)
         for model, (nodes, is_root, is_first, lacking, weights) in wanted.items():
-            places = next(values)
-            rows = slice(None) if is_root else np.flatnonzero(places >= 0)
-            margin = sum((own[rows] for own in islice(values, lacking)), margins[model][rows])
-            label = labels[rows].astype(np.intp)
-            residual = np.array([-_GRID * weights[0], _GRID * weights[1]]).take(label)
-            if not is_first:
-                residual *= 4 / (1 + np.exp(np.array([-2.0, 2.0]).take(label) * margin))
-            # As the parts of a complex number, residual and count are added in one step.
-            both = np.empty(len(label), np.complex128)
-            both.real, both.imag = np.rint(residual), np.array([1.0, FRAUD_UNIT]).take(label)
+            codes, width = (pairs, BINS**2) if nodes <= _MAX_PAIRED_NODES else (columns, BINS)
             if model not in sums:
-                sums[model] = np.zeros((len(columns), nodes * BINS), np.complex128)
-            first_cells = places[rows].astype(np.intp) * BINS
-            for cells, column in zip(sums[model], columns):
-                np.add.at(cells, column if is_root else first_cells + column.take(rows), both)
-    for model, cells in sums.items():
-        cells = cells.reshape(len(cells), -1, BINS).swapaxes(0, 1)
+                sums[model] = np.zeros((len(codes), nodes, width), np.complex128)
+            places, innocents = next(values), first_fraud
+            margin = sum(islice(values, lacking), margins[model])
+            if not is_root:
+                rows = np.flatnonzero(places >= 0)
+                margin, innocents = margin[rows], rows.searchsorted(first_fraud)
+                codes = codes.take(rows, axis=1) + places[rows].astype(np.min_scalar_type(nodes * width)) * width
+            both = _counted_residuals(margin, innocents, weights, is_first)
+            for cells, own in zip(sums[model], codes):
+                np.add.at(cells.reshape(-1), own, both)
+    for model in list(sums):
+        cells = _by_feature(sums.pop(model), len(columns))
         frauds = np.floor(cells.imag / FRAUD_UNIT)
         yield model, np.stack([cells.imag - frauds * FRAUD_UNIT, frauds, cells.real / _GRID])
 
