@@ -127,7 +127,15 @@ def test_two_features_are_summed_in_one_sweep_unless_the_nodes_are_many(monkeypa
             expected[2, place, range(features), row] += residual
 
     monkeypatch.setattr(np, "add", add := Mock(wraps=np.add))
-    wanted = {0: (nodes, depth == 0, False, 0, (1.0, 3.0))}
+    wanted = {0: (nodes, depth == 0, False, (1.0, 3.0))}
     ((_, sums),) = residuals.summed(routes_of([tree]), wanted, [(bins.T.copy(), labels, {0: margins})])
     assert add.at.call_count == sweeps
     assert np.abs(sums - expected).max() < 1e-6
+
+
+def test_rows_go_through_a_finished_tree_once_and_not_in_every_later_pass(rows, monkeypatch):
+    count_as_large(monkeypatch)
+    monkeypatch.setattr(large_boosting, "routes_of", routed := Mock(wraps=routes_of))
+    model = FraudModel.fit(rows, FEATURES, {"shallow": Boosted(2, 0.1, 3), "deep": Boosted(3, 0.1, 2)})
+    sent = [id(tree) for call in routed.call_args_list for tree in call.args[0]]
+    assert [sent.count(id(tree)) for own in model.classifiers.values() for tree in own.ensemble.trees] == [1] * 5

@@ -41,9 +41,10 @@ logger = logging.getLogger(__name__)
 
 # The driver holds the sums of a whole level, so deeper trees are left to MLlib, which takes a level in parts.
 MAX_DEPTH = 15
-# The cached margins take in the new trees after this many passes, and are checkpointed after this many such updates.
+# A model that has finished a tree waits until the cached margins take it in. They do when the model with the most work
+# left has finished its own, or after this many passes, and are checkpointed after this many such updates.
 PASSES_PER_UPDATE = 16
-UPDATES_PER_CHECKPOINT = 16
+UPDATES_PER_CHECKPOINT = 32
 # If the tasks have more nodes' sums than this between them, a shuffle adds them up before the driver gets them.
 MAX_COLLECTED_NODES = 5_000
 
@@ -103,8 +104,11 @@ class _Booster:
     def is_done(self) -> bool:
         return len(self.trees) == self._learner.trees
 
+    def levels_left(self) -> int:
+        return (self._learner.trees - len(self.trees)) * self._learner.depth
+
     def wanted(self, is_root: bool) -> tuple:
-        return len(self.growing.waiting), is_root, not self.trees, len(self.lacking), self._rules.weights
+        return len(self.growing.waiting), is_root, not self.trees, self._rules.weights
 
     def advance(self, sums: np.ndarray) -> None:
         self.growing.deepen(sums)
@@ -136,12 +140,11 @@ def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray], models: int, row_count:
 
 
 def _deepen(blocks: RDD, boosters: dict[int, _Booster]) -> None:
-    """Add a level to each model's growing tree, in one pass."""
+    """Add a level to each model's growing tree, in one pass. Its margins must lack no tree."""
     trees, wanted = [], {}
     for model, booster in boosters.items():
-        places = booster.growing.places()
-        trees += [places, *booster.lacking]
-        wanted[model] = booster.wanted(is_root=not places.depth)
+        trees.append(booster.growing.places())
+        wanted[model] = booster.wanted(is_root=not trees[-1].depth)
     parts, totals = blocks.mapPartitions(partial(summed, routes_of(trees), wanted)), {}
     if sum(nodes for nodes, *_ in wanted.values()) * blocks.getNumPartitions() > MAX_COLLECTED_NODES:
         parts = parts.reduceByKey(add, min(len(boosters), blocks.getNumPartitions()))
@@ -177,17 +180,20 @@ def _grow(blocks: RDD, boosters: dict[int, _Booster]) -> dict[int, DataFrame]:
     """Grow all the models to their full size, and give the training rows' margins under each."""
     cached, margins = [], {}
     try:
-        for passes in count():
+        for updates in count(1):
             for model in [model for model, booster in boosters.items() if booster.is_done()]:
                 margins[model] = _stored_margins(_updated(blocks, {model: boosters.pop(model)}), model)
             if not boosters:
                 return margins
-            if passes % PASSES_PER_UPDATE == 0:
-                blocks = _updated(blocks, boosters).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-                cached.append(blocks)
-                if passes and passes % (PASSES_PER_UPDATE * UPDATES_PER_CHECKPOINT) == 0:
-                    blocks.checkpoint()
-            _deepen(blocks, boosters)
+            blocks = _updated(blocks, boosters).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            cached.append(blocks)
+            if updates % UPDATES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+            slowest = max(boosters.values(), key=_Booster.levels_left)
+            for _ in range(PASSES_PER_UPDATE):
+                _deepen(blocks, {model: booster for model, booster in boosters.items() if not booster.lacking})
+                if slowest.lacking:
+                    break
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:

@@ -70,19 +70,17 @@ def _by_feature(cells: np.ndarray, features: int) -> np.ndarray:
 def summed(routes: tuple, wanted: Mapping[int, tuple], blocks: Iterable[tuple]) -> Iterator[tuple]:
     """For each model: its innocents, frauds and weighted residuals, each by node, feature and bin.
 
-    The routed trees are, model by model, its ``GrowingTree.places`` and then those that its margins still lack.
-    In each block the innocents must come first.
+    The routed trees are the models' ``GrowingTree.places``. In each block the innocents must come first.
     """
     _spare_imports_from_collection()
     sums = {}
     for columns, labels, margins in blocks:
-        values, pairs, first_fraud = leaf_values(routes, columns), _paired(columns), np.count_nonzero(labels == 0)
-        for model, (nodes, is_root, is_first, lacking, weights) in wanted.items():
+        pairs, first_fraud = _paired(columns), np.count_nonzero(labels == 0)
+        for (model, (nodes, is_root, is_first, weights)), places in zip(wanted.items(), leaf_values(routes, columns)):
             codes, width = (pairs, BINS**2) if nodes <= _MAX_PAIRED_NODES else (columns, BINS)
             if model not in sums:
                 sums[model] = np.zeros((len(codes), nodes, width), np.complex128)
-            places, innocents = next(values), first_fraud
-            margin = sum(islice(values, lacking), margins[model])
+            margin, innocents = margins[model], first_fraud
             if not is_root:
                 rows = np.flatnonzero(places >= 0)
                 margin, innocents = margin[rows], rows.searchsorted(first_fraud)
