@@ -15,6 +15,7 @@ from tests.support import rows_of
 from tillwatch.models import fraud_model, inspection
 from tillwatch.models.fraud_model import FraudModel, training_partitions
 from tillwatch.models.learners import PROBABILITY, Boosted
+from tillwatch.models.trees import binned
 from tillwatch.operators.features import FeatureSet
 from tillwatch.parallel import for_each
 from tillwatch.sources.storage import materialize
@@ -87,3 +88,11 @@ def test_searches_side_by_side_fit_no_more_trials_than_the_cache_holds(spark, ro
     trials = dict.fromkeys("abc", Mock(depth=1, weighting=1, estimator=lambda: Mock(fit=fit)))
     for_each(spark, ["first", "second"], lambda _: FraudModel.fit(rows, FEATURES, trials))
     assert (len(seen), max(seen)) == (6, at_once)
+
+
+def test_values_get_the_bins_of_a_binary_search_without_one(monkeypatch):
+    cuts = [np.array([]), np.array([0.0]), np.arange(-15.0, 16), np.arange(254.0)]
+    values = np.array([*np.arange(-20, 260, 0.5), -0.0, np.inf, -np.inf, np.nan])
+    expected = [np.searchsorted(own, values).tolist() for own in cuts]
+    monkeypatch.setattr(np, "searchsorted", lambda *_: pytest.fail("searched value by value"))
+    assert binned(np.stack([values] * len(cuts), axis=1), cuts).T.tolist() == expected

@@ -36,9 +36,19 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def binned_columns(matrix: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """Column by column, how many of its cuts lie below each value. With so few cuts, a search would be slower."""
+    bins = np.empty(matrix.shape[::-1], np.uint8)
+    for column, values, own in zip(bins, np.ascontiguousarray(matrix.T), cuts, strict=True):
+        column[:] = len(own)
+        for cut in own:
+            column -= (values <= cut).view(np.uint8)
+    return bins
+
+
 def binned(matrix: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
-    """For each value, how many of its column's cuts lie below it."""
-    return np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(cuts, matrix.T, strict=True)], axis=1)
+    """The same, row by row."""
+    return binned_columns(matrix, cuts).T.copy()
 
 
 class FlatTree(NamedTuple):
@@ -136,7 +146,7 @@ def leaf_values(routes: tuple, columns: np.ndarray) -> Iterator[np.ndarray]:
 
 def _votes(shipped: Broadcast, numbers: pa.Array) -> Iterator[np.ndarray]:
     cuts, routes = shipped.value
-    return leaf_values(routes, binned(as_matrix(numbers), cuts).T.copy())
+    return leaf_values(routes, binned_columns(as_matrix(numbers), cuts))
 
 
 @dataclass(frozen=True, eq=False)
