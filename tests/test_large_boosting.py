@@ -139,3 +139,13 @@ def test_rows_go_through_a_finished_tree_once_and_not_in_every_later_pass(rows,
     model = FraudModel.fit(rows, FEATURES, {"shallow": Boosted(2, 0.1, 3), "deep": Boosted(3, 0.1, 2)})
     sent = [id(tree) for call in routed.call_args_list for tree in call.args[0]]
     assert [sent.count(id(tree)) for own in model.classifiers.values() for tree in own.ensemble.trees] == [1] * 5
+
+
+def test_large_boosted_models_need_no_sorted_copy_of_the_rows(rows, monkeypatch):
+    count_as_large(monkeypatch)
+    monkeypatch.setattr(fraud_model, "_training_vectors", lambda *_: pytest.fail("sorted and copied"))
+    features, named = FeatureSet(("amount",), ("hour",)), rows.withColumn("hour", rows["hour"].cast("string"))
+    layouts = named, materialize(named.repartition(3, "noise").sortWithinPartitions("amount"), "reordered")
+    first, second = (FraudModel.fit(own, features, {"score": Boosted(3, 0.1, 2)}) for own in layouts)
+    margins = [rows_of(inspection.staged_scores(model, "score", named, ["id"], 1)) for model in (first, second)]
+    assert margins[0] == margins[1]

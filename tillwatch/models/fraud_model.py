@@ -57,14 +57,12 @@ def training_partitions(row_count: int, learner_count: int) -> int:
     return math.ceil(max(tasks, row_count / _MAX_ROWS_PER_TASK))
 
 
-def _training_vectors(labelled: DataFrame, features: FeatureSet, partitions: int) -> DataFrame:
+def _training_vectors(rows: DataFrame, partitions: int) -> DataFrame:
     """The vectors, checkpointed for the many passes of training.
 
     MLlib draws its random numbers by partition and position, so neither depends on the input's layout or the cluster.
     """
-    storage.shared_folder(labelled.sparkSession)
-    vectors = out_of_fold_vectors(labelled, features).select("id", LABEL, VECTOR)
-    return vectors.repartition(partitions, "id").sortWithinPartitions("id").checkpoint()
+    return rows.select("id", LABEL, VECTOR).repartition(partitions, "id").sortWithinPartitions("id").checkpoint()
 
 
 def _is_large_forest(learner: Learner, row_count: int) -> bool:
@@ -127,11 +125,15 @@ class FraudModel:
         if not (sizes.frauds and sizes.innocents):
             raise ValueError(f"Training needs both classes, but got {sizes}")
         row_count = sizes.frauds + sizes.innocents
-        vectors = _training_vectors(labelled, features, training_partitions(row_count, len(learners)))
+        storage.shared_folder(spark)
+        rows = out_of_fold_vectors(labelled, features)
+        boosted = [learner for learner in learners.values() if _is_large_boosted(learner, row_count)]
+        group = BoostedGroup(rows, boosted, sizes)
+        # Large boosted models keep the rows in blocks of their own, in any order.
+        needs_vectors = len(boosted) < len(learners)
+        vectors = _training_vectors(rows, training_partitions(row_count, len(learners))) if needs_vectors else rows
         large = [learner for learner in learners.values() if _is_large_forest(learner, row_count)]
         families = ForestFamilies(vectors, large, sizes)
-        boosted = [learner for learner in learners.values() if _is_large_boosted(learner, row_count)]
-        group = BoostedGroup(vectors, boosted, sizes)
         room = _CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
 
         def fit_one(name: str) -> Classifier | None:

@@ -22,7 +22,6 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import RDD, StorageLevel
 from pyspark.errors import PySparkException
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from tillwatch.models.learners import WEIGHT, Boosted, Scaling
 from tillwatch.models.residuals import FRAUD_UNIT, GrowingTree, summed, with_trees_added
 from tillwatch.models.splitting import Splitter
 from tillwatch.models.trees import Ensemble, as_matrix, binned, routes_of
-from tillwatch.models.vectors import VECTOR
+from tillwatch.models.vectors import NUMBERS
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.sampling import ClassSizes, class_weight
 from tillwatch.sources.literals import literal_table
@@ -202,7 +201,7 @@ def _grow(blocks: RDD, boosters: dict[int, _Booster]) -> dict[int, DataFrame]:
 
 
 class BoostedGroup:
-    """Fits boosted models on the same vectors, which have an ``id`` and a label, in shared passes."""
+    """Fits boosted models in shared passes over the same rows, with an ``id``, a label and ``feature_numbers``."""
 
     def __init__(self, vectors: DataFrame, learners: Sequence[Boosted], sizes: ClassSizes) -> None:
         self._vectors, self._sizes = vectors, sizes
@@ -210,7 +209,7 @@ class BoostedGroup:
 
     def _grow(self, learners: Sequence[Boosted]) -> None:
         spark, row_count = self._vectors.sparkSession, self._sizes.innocents + self._sizes.frauds
-        rows = self._vectors.withColumn("numbers", vector_to_array(VECTOR))
+        rows = self._vectors.select("id", LABEL, F.col(NUMBERS).alias("numbers"))
         cuts = bin_borders(rows, row_count)
         weights = {own: class_weights(spark, own, self._sizes) for own in {learner.weighting for learner in learners}}
         boosters = [_Booster(learner, len(cuts), weights[learner.weighting]) for learner in learners]
