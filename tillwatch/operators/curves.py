@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import ratio, ratio_or_zero
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.metrics import POINT_COLUMNS, with_rates
-from tillwatch.operators.running import accumulate, sum_so_far
+from tillwatch.operators.score_counts import counts_by_score
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.storage import materialize
 
@@ -38,14 +38,7 @@ def exact_curve(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``frauds`` and ``innocents`` count the rows with exactly that score, and ``fraud_cnt`` and
     ``innocent_cnt`` all the classifier's rows.
     """
-    frauds, innocents = F.col("frauds"), F.col("innocents")
-    points = accumulate(
-        scored.groupBy(*keys, F.col("score").alias("threshold")).agg(*_class_counts()),
-        keys,
-        [F.desc("threshold")],
-        {"tp": sum_so_far(frauds), "fp": sum_so_far(innocents)},
-        group_sums={"fraud_cnt": frauds, "innocent_cnt": innocents},
-    )
+    points = counts_by_score(scored, keys)
     return with_rates(points.withColumn("fn", F.col("fraud_cnt") - F.col("tp")))
 
 
