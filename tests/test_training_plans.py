@@ -13,7 +13,8 @@ from tillwatch.operators.features import DEPLOYED, VELOCITY
 from tillwatch.operators.metrics import STANDARD_THRESHOLDS
 from tillwatch.operators.tiers import DEPLOYED_CASCADE, TIER1, TIER2
 from tillwatch.plans import experiments, features_sql, history_sql, searches, training
-from tillwatch.plans.training_sets import rated_set
+from tillwatch.plans.features import features_v5_anomaly
+from tillwatch.plans.training_sets import anomaly_set, rated_set
 from tillwatch.sources.dataset import Dataset
 
 # A few trees already find the signal in the sample, which has about 70 frauds in its hold-out.
@@ -205,3 +206,11 @@ def test_the_most_important_features_are_ranked(spark, sample_dir):
     assert len(set(names) & set(VELOCITY.columns)) == 5
     assert list(shares) == sorted(shares, reverse=True)
     assert 5 / len(VELOCITY.columns) < sum(shares) <= 1
+
+
+def test_the_anomaly_set_has_every_score_without_a_second_copy_of_the_features(spark, tiny_dir):
+    rows = anomaly_set(Dataset(spark, tiny_dir))
+    assert "anomaly_score" not in spark.read.parquet(*rows.inputFiles()).columns
+    expected = rows_of(features_v5_anomaly(spark, tiny_dir), "id", "anomaly_score")
+    assert rows_of(rows, "id", "anomaly_score") == expected
+    assert set() < set(rows_of(rows.where("sampled"), "id", "anomaly_score")) < set(expected)

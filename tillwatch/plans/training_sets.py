@@ -22,8 +22,12 @@ _RATED_BUILDERS = {
 }
 
 
+def _narrowed(rows: DataFrame, feature_set: FeatureSet) -> DataFrame:
+    return rows.select("id", *feature_set.columns, LABEL, "split", "sampled")
+
+
 def _stored(rows: DataFrame, feature_set: FeatureSet) -> DataFrame:
-    return materialize(rows.select("id", *feature_set.columns, LABEL, "split", "sampled"), "training-set")
+    return materialize(_narrowed(rows, feature_set), "training-set")
 
 
 def deployed_set(data: Dataset, include_unlabelled: bool = False) -> DataFrame:
@@ -33,8 +37,11 @@ def deployed_set(data: Dataset, include_unlabelled: bool = False) -> DataFrame:
 
 
 def anomaly_set(data: Dataset) -> DataFrame:
-    """The deployed features and the anomaly score, with ``split`` and ``sampled``."""
-    return _stored(with_anomaly_score(deployed_set(data), features.ANOMALY_INPUTS), features.WITH_ANOMALY)
+    """The deployed features and the anomaly score, with ``split`` and ``sampled``.
+
+    The forest is fitted on all rows. The score is worked out as rows are read, which saves storing them a second time.
+    """
+    return _narrowed(with_anomaly_score(deployed_set(data), features.ANOMALY_INPUTS), features.WITH_ANOMALY)
 
 
 def rated_set(data: Dataset, feature_set: FeatureSet) -> DataFrame:
