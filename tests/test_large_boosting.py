@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from unittest.mock import Mock
 
 import numpy as np
@@ -149,3 +150,14 @@ def test_large_boosted_models_need_no_sorted_copy_of_the_rows(rows, monkeypatch)
     first, second = (FraudModel.fit(own, features, {"score": Boosted(3, 0.1, 2)}) for own in layouts)
     margins = [rows_of(inspection.staged_scores(model, "score", named, ["id"], 1)) for model in (first, second)]
     assert margins[0] == margins[1]
+
+
+def test_sums_travel_without_their_empty_cells_and_add_up_exactly():
+    rng, parts = np.random.default_rng(3), []
+    for most in (0, 200, 70_000):
+        counts = rng.integers(most + 1, size=(2, 64, 5, 32)) * (rng.random((2, 64, 5, 32)) < 0.3)
+        parts.append((7, np.stack([*counts, counts.any(axis=0) * rng.integers(-(2**30), 2**30, (64, 5, 32)) / 2**24])))
+    sent = pickle.dumps(list(residuals.for_sending(parts)))
+    assert len(sent) < len(pickle.dumps(parts)) / 3
+    ((model, total),) = residuals.added_up(pickle.loads(sent))
+    assert model == 7 and np.array_equal(total, sum(sums for _, sums in parts))

@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count, islice
-from operator import add
 from threading import Lock
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.large_forest import bin_borders, class_weights, load_trees, save_trees
 from tillwatch.models.learners import WEIGHT, Boosted, Scaling
-from tillwatch.models.residuals import FRAUD_UNIT, GrowingTree, summed, with_trees_added
+from tillwatch.models.residuals import FRAUD_UNIT, GrowingTree, added_up, for_sending, summed, with_trees_added
 from tillwatch.models.splitting import Splitter
 from tillwatch.models.trees import Ensemble, as_matrix, binned, routes_of
 from tillwatch.models.vectors import NUMBERS
@@ -45,7 +44,7 @@ MAX_DEPTH = 15
 PASSES_PER_UPDATE = 16
 UPDATES_PER_CHECKPOINT = 32
 # If the tasks have more nodes' sums than this between them, a shuffle adds them up before the driver gets them.
-MAX_COLLECTED_NODES = 5_000
+MAX_COLLECTED_NODES = 10_000
 
 _BATCHES_PER_BLOCK = 6
 _MIN_ROWS_PER_TASK = 150_000
@@ -144,11 +143,11 @@ def _deepen(blocks: RDD, boosters: dict[int, _Booster]) -> None:
     for model, booster in boosters.items():
         trees.append(booster.growing.places())
         wanted[model] = booster.wanted(is_root=not trees[-1].depth)
-    parts, totals = blocks.mapPartitions(partial(summed, routes_of(trees), wanted)), {}
+    parts = blocks.mapPartitions(partial(summed, routes_of(trees), wanted)).mapPartitions(for_sending)
     if sum(nodes for nodes, *_ in wanted.values()) * blocks.getNumPartitions() > MAX_COLLECTED_NODES:
-        parts = parts.reduceByKey(add, min(len(boosters), blocks.getNumPartitions()))
-    for model, sums in parts.collect():
-        totals[model] = totals.get(model, 0) + sums
+        by_model = parts.partitionBy(min(len(boosters), blocks.getNumPartitions()))
+        parts = by_model.mapPartitions(added_up).mapPartitions(for_sending)
+    totals = dict(added_up(parts.collect()))
     for model, booster in boosters.items():
         booster.advance(totals.pop(model))
 

@@ -94,6 +94,32 @@ def summed(routes: tuple, wanted: Mapping[int, tuple], blocks: Iterable[tuple])
         yield model, np.stack([cells.imag - frauds * FRAUD_UNIT, frauds, cells.real / _GRID])
 
 
+def _without_empty_cells(sums: np.ndarray) -> tuple:
+    """The shape, a bit for each cell that has rows, and those cells. Deep in a tree, most cells have none."""
+    cells = sums.reshape(3, -1)
+    has_rows = cells[0] + cells[1] > 0
+    kept = cells.take(np.flatnonzero(has_rows), axis=1)
+    counts = [own.astype(np.min_scalar_type(int(own.max(initial=0)))) for own in kept[:2]]
+    return sums.shape, np.packbits(has_rows), *counts, kept[2]
+
+
+def for_sending(parts: Iterable[tuple]) -> Iterator[tuple]:
+    """Each model's sums in the small form that ``added_up`` takes. Nothing is rounded."""
+    return ((model, _without_empty_cells(sums)) for model, sums in parts)
+
+
+def added_up(sent: Iterable[tuple]) -> Iterable[tuple]:
+    """Each model with the total of the sums that were sent for it."""
+    totals = {}
+    for model, (shape, has_rows, *kept) in sent:
+        if model not in totals:
+            totals[model] = np.zeros(shape)
+        cells = np.flatnonzero(np.unpackbits(has_rows).view(bool))
+        for total, own in zip(totals[model].reshape(3, -1), kept):
+            np.add.at(total, cells, own.astype(np.float64))
+    return totals.items()
+
+
 class GrowingTree:
     """The regression tree with this ``number`` in its model. ``gains`` is what its splits gained, by feature."""
 
