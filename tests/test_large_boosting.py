@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import multiprocessing
 import pickle
+import resource
 from unittest.mock import Mock
 
 import numpy as np
@@ -161,3 +163,20 @@ def test_sums_travel_without_their_empty_cells_and_add_up_exactly():
     assert len(sent) < len(pickle.dumps(parts)) / 3
     ((model, total),) = residuals.added_up(pickle.loads(sent))
     assert model == 7 and np.array_equal(total, sum(sums for _, sums in parts))
+
+
+def pages_fetched_for_two_blocks() -> list[int]:
+    list(residuals.summed(routes_of([]), {}, []))
+    pages = []
+    for _ in range(2):
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+        margins = [np.ones(60_000) for _ in range(60)]
+        margins.clear()
+        pages.append(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+    return pages
+
+
+def test_a_new_worker_reuses_the_memory_of_one_block_for_the_next():
+    with multiprocessing.get_context("spawn").Pool(1) as worker:
+        first, second = worker.apply(pages_fetched_for_two_blocks)
+    assert second < first / 10

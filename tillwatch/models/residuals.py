@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FRAUD_UNIT = 2**26
 _GRID = 2.0**24
 _MANY_OBJECTS = 20_000
+_KEPT_BYTES = 62 * 2**20
 # Up to this many nodes, two features are summed in one step, in a cell for each pair of their bins.
 _MAX_PAIRED_NODES = 32
 
@@ -35,6 +36,14 @@ def _spare_imports_from_collection() -> None:
         gc.freeze()
 
 
+def _keep_freed_memory() -> None:
+    """Let the worker reuse one block's memory for the next, instead of getting every page from the system again.
+
+    The C library on Linux keeps up to twice the size of the largest array that was freed. This one is never filled.
+    """
+    np.empty(_KEPT_BYTES // 2, np.uint8)
+
+
 def with_trees_added(routes: tuple, added: Mapping[int, int], block: tuple) -> tuple:
     """A block of bins, labels and each model's margins, after that many more of the routed trees for each model."""
     columns, labels, margins = block
@@ -73,6 +82,7 @@ def summed(routes: tuple, wanted: Mapping[int, tuple], blocks: Iterable[tuple])
     The routed trees are the models' ``GrowingTree.places``. In each block the innocents must come first.
     """
     _spare_imports_from_collection()
+    _keep_freed_memory()
     sums = {}
     for columns, labels, margins in blocks:
         pairs, first_fraud = _paired(columns), np.count_nonzero(labels == 0)
