@@ -180,3 +180,26 @@ def test_a_new_worker_reuses_the_memory_of_one_block_for_the_next():
     with multiprocessing.get_context("spawn").Pool(1) as worker:
         first, second = worker.apply(pages_fetched_for_two_blocks)
     assert second < first / 10
+
+
+@pytest.mark.parametrize("depth", [1, 2, 4])
+def test_a_foreseen_root_split_saves_a_pass_and_changes_no_tree(depth):
+    rng, size, learner = np.random.default_rng(2), 4000, Boosted(depth, 0.03, 60)
+    labels = (np.arange(size) >= 3000).astype(np.uint8)
+    columns = (rng.integers(24, size=(6, size)) + labels * np.arange(6)[:, None]).astype(np.uint8)
+
+    def grown(foreseeing: bool) -> tuple[list, int]:
+        booster, passes = large_boosting._Booster(learner, 6, (1.0, 3.0)), 0
+        block = columns, labels, {0: np.zeros(size)}
+        while not booster.is_done():
+            booster._hits_less_misses *= foreseeing
+            tree, wanted = booster.request()
+            ((_, sums),) = residuals.summed(routes_of([tree]), {0: wanted}, [block])
+            booster.advance(sums)
+            block = residuals.with_trees_added(routes_of(booster.lacking), {0: len(booster.lacking)}, block)
+            booster.lacking, passes = [], passes + 1
+        return [[nodes.tolist() for nodes in tree[:3]] for tree in booster.trees], passes
+
+    (trees, passes), (level_by_level, levels) = grown(True), grown(False)
+    assert trees == level_by_level
+    assert passes == levels if depth == 1 else levels - passes > learner.trees / 2

@@ -28,7 +28,7 @@ from tillwatch.models.large_forest import bin_borders, class_weights, load_trees
 from tillwatch.models.learners import WEIGHT, Boosted, Scaling
 from tillwatch.models.residuals import FRAUD_UNIT, GrowingTree, added_up, for_sending, summed, with_trees_added
 from tillwatch.models.splitting import Splitter
-from tillwatch.models.trees import Ensemble, as_matrix, binned, routes_of
+from tillwatch.models.trees import LEAF, Ensemble, FlatTree, as_matrix, binned, routes_of
 from tillwatch.models.vectors import NUMBERS
 from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.sampling import ClassSizes, class_weight
@@ -88,7 +88,12 @@ class Resumed(Boosted):
 
 
 class _Booster:
-    """A model that is being grown. ``lacking`` are the finished trees that the cached margins do not yet include."""
+    """A model that is being grown. ``lacking`` are the finished trees that the cached margins do not yet include.
+
+    Residuals change little from tree to tree, so the sums at one root mostly foretell the split of the next. While they
+    do, a tree's first pass sums both sides of that split. Their total gives the true split, and if that is the expected
+    one, they give the second level as well. The tree is the same either way.
+    """
 
     def __init__(self, learner: Boosted, features: int, weights: tuple[float, float]) -> None:
         tried = math.ceil(learner.feature_share * features)
@@ -98,6 +103,7 @@ class _Booster:
             self.trees += learner.grown.ensemble.trees[: learner.trees]
             self.gains += learner.grown.gains[: learner.trees]
         self.lacking, self.growing = list(self.trees), GrowingTree(self._rules, len(self.trees))
+        self._expected_split, self._hits_less_misses = None, 0
 
     def is_done(self) -> bool:
         return len(self.trees) == self._learner.trees
@@ -105,11 +111,33 @@ class _Booster:
     def levels_left(self) -> int:
         return (self._learner.trees - len(self.trees)) * self._learner.depth
 
-    def wanted(self, is_root: bool) -> tuple:
-        return len(self.growing.waiting), is_root, not self.trees, self._rules.weights
+    def request(self) -> tuple[FlatTree, tuple]:
+        """The tree that leads rows to the nodes to be summed next, and what else ``summed`` needs to know."""
+        tree, nodes = self.growing.places(), len(self.growing.waiting)
+        if not tree.depth and self._hits_less_misses > 0 and self._expected_split[1] != LEAF:
+            feature, last_bin = self._expected_split
+            tree, nodes = FlatTree.of(*np.array([[feature, 0, 0], [last_bin, LEAF, LEAF], [-1, 0, 1]], np.int32)), 2
+        return tree, (nodes, not tree.depth, not self.trees, self._rules.weights)
+
+    def _split_root(self, sides: np.ndarray) -> None:
+        whole = sides.sum(axis=1, keepdims=True)
+        self.growing.deepen(whole)
+        if self._expected_split is not None:
+            is_hit = self.growing.root_split() == self._expected_split
+            self._hits_less_misses += 1 if is_hit else -1
+            if is_hit and sides.shape[1] == 2 and len(self.growing.waiting):
+                self.growing.deepen(sides[:, self.growing.waiting])
+        # The first tree is fitted on the labels, which say little about the residuals.
+        if self.trees:
+            following = GrowingTree(self._rules, len(self.trees) + 1)
+            following.deepen(whole)
+            self._expected_split = following.root_split()
 
     def advance(self, sums: np.ndarray) -> None:
-        self.growing.deepen(sums)
+        if self.growing.root_split()[1] == LEAF:
+            self._split_root(sums)
+        else:
+            self.growing.deepen(sums)
         if not len(self.growing.waiting):
             self.trees.append(self.growing.scaled(self._learner.learning_rate if self.trees else 1))
             self.lacking.append(self.trees[-1])
@@ -138,11 +166,11 @@ def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray], models: int, row_count:
 
 
 def _deepen(blocks: RDD, boosters: dict[int, _Booster]) -> None:
-    """Add a level to each model's growing tree, in one pass. Its margins must lack no tree."""
+    """Add a level or two to each model's growing tree, in one pass. Its margins must lack no tree."""
     trees, wanted = [], {}
     for model, booster in boosters.items():
-        trees.append(booster.growing.places())
-        wanted[model] = booster.wanted(is_root=not trees[-1].depth)
+        tree, wanted[model] = booster.request()
+        trees.append(tree)
     parts = blocks.mapPartitions(partial(summed, routes_of(trees), wanted)).mapPartitions(for_sending)
     if sum(nodes for nodes, *_ in wanted.values()) * blocks.getNumPartitions() > MAX_COLLECTED_NODES:
         by_model = parts.partitionBy(min(len(boosters), blocks.getNumPartitions()))

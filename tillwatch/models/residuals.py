@@ -145,6 +145,10 @@ class GrowingTree:
         place[self.waiting - len(self._level)] = np.arange(len(self.waiting))
         return FlatTree.of(self._feature, self._last_bin, place)
 
+    def root_split(self) -> tuple[int, int]:
+        """The root's feature and last bin."""
+        return self._feature[0], self._last_bin[0]
+
     def scaled(self, rate: float) -> FlatTree:
         """The tree, with that share of each node's mean residual as its value."""
         return FlatTree.of(self._feature, self._last_bin, rate * self._value)
