@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -123,3 +124,20 @@ def test_a_forest_with_room_for_very_many_leaves_is_large_even_on_few_rows(rows,
     monkeypatch.setattr(RandomForestClassifier, "_create_model", lambda *_: pytest.fail("grown on the driver"))
     trees = FraudModel.fit(rows, FEATURES, {"score": Forest(12, 130)}).classifiers["score"].ensemble.trees
     assert (len(trees), max(tree.depth for tree in trees)) == (130, 12)
+
+
+def test_counting_a_million_rows_is_exact_and_needs_no_array_of_their_length():
+    rng, size, splitter = np.random.default_rng(4), 1_000_003, Splitter(5, 2, 6, 1, (1.0, 1.0))
+    bins, numbers = rng.integers(BINS, size=(size, 5), dtype=np.uint8), np.array([4, 5, 7])
+    bag = drawn(3, np.arange(size, dtype=np.uint64), bins, bins[:, 0] % 2)
+    places, expected = rng.integers(3, size=len(bag.draws)), np.zeros((3, 2, BINS, 2), int)
+    for candidate, feature in enumerate(splitter.candidates(3, numbers).T):
+        own_bins = bag.bins[np.arange(len(places)), feature[places]]
+        np.add.at(expected, (places, candidate, own_bins, bag.labels), bag.draws)
+    tracemalloc.start()
+    try:
+        counted, peak_bytes = splitter.histograms(3, numbers, bag, places), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(counted, expected)
+    assert peak_bytes < places.nbytes / 2

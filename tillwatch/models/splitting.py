@@ -21,6 +21,8 @@ from tillwatch.operators.sampling import SEED
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINS = 32
+# Rows are counted so many at a time, so that the arrays in between stay in the processor's cache.
+ROWS_AT_ONCE = 15_000
 # ``counts`` are the drawn innocents and frauds.
 NODE = np.dtype([("number", np.int32), ("feature", np.int16), ("last_bin", np.uint8), ("counts", np.int64, 2)])
 
@@ -30,9 +32,11 @@ _POISSON = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astyp
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
     """The SplitMix64 hash."""
-    keys = keys.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-        keys = (keys ^ (keys >> np.uint64(shift))) * np.uint64(factor)
+    keys = keys.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        keys ^= keys >> np.uint64(shift)
+        keys *= np.uint64(factor)
+    keys ^= keys >> np.uint64(31)
     return keys
 
 
@@ -89,12 +93,13 @@ class Splitter(NamedTuple):
 
     def histograms(self, tree: int, numbers: np.ndarray, bag: Bag, places: np.ndarray) -> np.ndarray:
         """Draws by node, candidate, bin and class. ``places`` has each row's node as a position in ``numbers``."""
-        values, row_starts = bag.bins.ravel(), np.arange(len(places)) * self.features
-        cells, draws = places * (2 * BINS) + bag.labels, bag.draws.astype(np.float64)
-        counted = [
-            np.bincount(cells + 2 * values.take(row_starts + feature.take(places)), draws, len(numbers) * 2 * BINS)
-            for feature in self.candidates(tree, numbers).T
-        ]
+        candidates, counted = self.candidates(tree, numbers).T.copy(), np.zeros((self.tried, len(numbers) * 2 * BINS))
+        for first in range(0, len(places), ROWS_AT_ONCE):
+            bins, labels, draws, own = (column[first : first + ROWS_AT_ONCE] for column in (*bag, places))
+            values, row_starts = bins.ravel(), np.arange(0, bins.size, self.features)
+            cells, draws = own * (2 * BINS) + labels, draws.astype(np.float64)
+            for counts, feature in zip(counted, candidates):
+                np.add.at(counts, cells + 2 * values.take(row_starts + feature.take(own)), draws)
         return np.stack([counts.reshape(-1, BINS, 2) for counts in counted], axis=1)
 
     def split(self, tree: int, nodes: np.ndarray, chosen: np.ndarray, histograms: np.ndarray) -> np.ndarray:
