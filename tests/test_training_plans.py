@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from tillwatch.models.fraud_model import FraudModel
 from tillwatch.operators.features import DEPLOYED, VELOCITY
 from tillwatch.operators.metrics import STANDARD_THRESHOLDS
 from tillwatch.operators.tiers import DEPLOYED_CASCADE, TIER1, TIER2
-from tillwatch.plans import experiments, features_sql, history_sql, searches, training
+from tillwatch.plans import experiments, features_sql, history_sql, searches, training, training_sets
 from tillwatch.plans.features import features_v5_anomaly
 from tillwatch.plans.training_sets import anomaly_set, rated_set
 from tillwatch.sources.dataset import Dataset
@@ -214,3 +216,11 @@ def test_the_anomaly_set_has_every_score_without_a_second_copy_of_the_features(s
     expected = rows_of(features_v5_anomaly(spark, tiny_dir), "id", "anomaly_score")
     assert rows_of(rows, "id", "anomaly_score") == expected
     assert set() < set(rows_of(rows.where("sampled"), "id", "anomaly_score")) < set(expected)
+
+
+def test_feature_importance_stores_only_the_rows_that_it_fits_on(spark, tiny_dir, monkeypatch):
+    whole = rated_set(Dataset(spark, tiny_dir), VELOCITY)
+    monkeypatch.setattr(training_sets, "materialize", store := Mock(wraps=training_sets.materialize))
+    assert experiments.feature_importance(spark, tiny_dir, trees=1).count() == 5
+    stored = rows_of(store.call_args.args[0])
+    assert stored == rows_of(whole.where("sampled")) and len(stored) < whole.count()

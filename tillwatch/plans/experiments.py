@@ -16,7 +16,7 @@ from tillwatch.operators.enrichment import LABEL
 from tillwatch.operators.sampling import TEST, TRAIN, VALIDATION, with_holdout_and_sample, with_three_way_split
 from tillwatch.parallel import for_each
 from tillwatch.plans.training import soft_vote, two_model_vote
-from tillwatch.plans.training_sets import anomaly_set, basic_set, holdout, rated_set
+from tillwatch.plans.training_sets import anomaly_set, basic_set, holdout, rated_fitting_rows, rated_set
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.literals import literal_table
 from tillwatch.sources.storage import materialize
@@ -92,8 +92,8 @@ def boosting_validation_curve(spark: SparkSession, data_dir: str, trees: int = 1
 
 def feature_importance(spark: SparkSession, data_dir: str, trees: int = BOOSTED_TREES, places: int = 5) -> DataFrame:
     """The velocity features that a deep boosted model gains most from, with their shares of its whole gain."""
-    rows = rated_set(Dataset(spark, data_dir), features.VELOCITY)
-    model = FraudModel.fit(rows.where("sampled"), features.VELOCITY, {"score": Boosted(10, 0.05, trees)})
+    rows = rated_fitting_rows(Dataset(spark, data_dir), features.VELOCITY)
+    model = FraudModel.fit(rows, features.VELOCITY, {"score": Boosted(10, 0.05, trees)})
     top = inspection.feature_shares(model, "score")[:places]
     ranked = [(place, feature, share) for place, (feature, share) in enumerate(top, start=1)]
     return literal_table(spark, ranked, "place int, feature string, importance double")

@@ -44,11 +44,20 @@ def anomaly_set(data: Dataset) -> DataFrame:
     return _narrowed(with_anomaly_score(deployed_set(data), features.ANOMALY_INPUTS), features.WITH_ANOMALY)
 
 
-def rated_set(data: Dataset, feature_set: FeatureSet) -> DataFrame:
-    """A feature set with fraud rates, with ``split`` and ``sampled``. The rates see no hold-out label."""
+def _rated(data: Dataset, feature_set: FeatureSet) -> DataFrame:
     rows = with_holdout_and_sample(feature_inputs(data))
     risk = RiskMaps.fit(rows.where(F.col("split") == TRAIN))
-    return _stored(_RATED_BUILDERS[feature_set](rows, data.master_data(), risk), feature_set)
+    return _RATED_BUILDERS[feature_set](rows, data.master_data(), risk)
+
+
+def rated_set(data: Dataset, feature_set: FeatureSet) -> DataFrame:
+    """A feature set with fraud rates, with ``split`` and ``sampled``. The rates see no hold-out label."""
+    return _stored(_rated(data, feature_set), feature_set)
+
+
+def rated_fitting_rows(data: Dataset, feature_set: FeatureSet) -> DataFrame:
+    """The ``sampled`` rows of ``rated_set``, for a job that scores no others. Velocity and rates still see them all."""
+    return _stored(_rated(data, feature_set).where("sampled"), feature_set)
 
 
 def basic_set(data: Dataset) -> DataFrame:
