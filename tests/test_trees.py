@@ -15,7 +15,7 @@ from tests.support import rows_of
 from tillwatch.models import fraud_model, inspection
 from tillwatch.models.fraud_model import FraudModel, training_partitions
 from tillwatch.models.learners import PROBABILITY, Boosted
-from tillwatch.models.trees import binned
+from tillwatch.models.trees import LEAF, FlatTree, binned, leaf_values, routes_of
 from tillwatch.operators.features import FeatureSet
 from tillwatch.parallel import for_each
 from tillwatch.sources.storage import materialize
@@ -96,3 +96,13 @@ def test_values_get_the_bins_of_a_binary_search_without_one(monkeypatch):
     expected = [np.searchsorted(own, values).tolist() for own in cuts]
     monkeypatch.setattr(np, "searchsorted", lambda *_: pytest.fail("searched value by value"))
     assert binned(np.stack([values] * len(cuts), axis=1), cuts).T.tolist() == expected
+
+
+def test_the_tests_of_many_trees_on_one_feature_take_one_comparison(monkeypatch):
+    columns = np.random.default_rng(6).integers(32, size=(3, 1003), dtype=np.uint8)
+    tests = [(feature, last_bin) for last_bin in range(31) for feature in range(3)]
+    stumps = [FlatTree.of(*np.array([[at, 0, 0], [last_bin, LEAF, LEAF], [0, 0, 1]])) for at, last_bin in tests]
+    monkeypatch.setattr(np, "packbits", packed := Mock(wraps=np.packbits))
+    values = list(leaf_values(routes_of(stumps), columns))
+    assert np.array_equal(values, [columns[at] > last_bin for at, last_bin in tests])
+    assert packed.call_count == len(columns)

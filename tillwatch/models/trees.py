@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAF = 255
 # So many levels are decided for all rows at once, on a bit for each row and node. A way through them fits in a byte.
 _MASKED_LEVELS = 8
+_TESTS_AT_ONCE = 32
 
 _NODE_TEXT = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -102,6 +103,16 @@ def _listed_nodes(text: str) -> np.ndarray:
     return np.array([nodes[number] for number in sorted(nodes)]).T
 
 
+def _by_feature(tests: dict[tuple, int]) -> list[tuple]:
+    """The numbered tests in runs that one comparison makes: a feature, the tests' last bins, and their numbers."""
+    listed, runs = {}, []
+    for (feature, last_bin), number in tests.items():
+        listed.setdefault(feature, []).append((last_bin, number))
+    for feature, own in listed.items():
+        runs += [(feature, *np.array(own[at : at + _TESTS_AT_ONCE]).T) for at in range(0, len(own), _TESTS_AT_ONCE)]
+    return runs
+
+
 def routes_of(trees: Sequence[FlatTree]) -> tuple:
     """The trees as ``leaf_values`` takes them: the different tests of their top levels, and each tree's use of them."""
     tests, routes = {}, []
@@ -115,15 +126,15 @@ def routes_of(trees: Sequence[FlatTree]) -> tuple:
             nodes = np.concatenate([tree.left[nodes], tree.left[nodes] + 1])
             ends = (tree.left.take(ends, mode="clip")[:, None] + [0, 1]).ravel()
         routes.append((levels, ends, tuple(tree)))
-    return list(tests), routes
+    return _by_feature(tests), routes
 
 
 def leaf_values(routes: tuple, columns: np.ndarray) -> Iterator[np.ndarray]:
     """Tree by tree, the value of the leaf where each row ends. ``columns`` has the rows' bins, feature by feature."""
     (tests, trees), size = routes, columns.shape[1]
-    above = np.empty((len(tests), (size + 7) // 8), np.uint8)
-    for mask, (feature, last_bin) in zip(above, tests):
-        mask[:] = np.packbits(columns[feature] > last_bin)
+    above = np.empty((sum(len(numbers) for *_, numbers in tests), (size + 7) // 8), np.uint8)
+    for feature, last_bins, numbers in tests:
+        above[numbers] = np.packbits(columns[feature] > last_bins.astype(columns.dtype)[:, None], axis=1)
     for levels, ends, (feature, last_bin, value, left, depth) in trees:
         sides, path = [np.full((1, above.shape[1]), 255, np.uint8)], np.zeros(size, np.uint8)
         for inner, own_tests in levels:
