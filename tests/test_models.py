@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import rows_of, to_pandas
-from tillwatch.models import growth, inspection
+from tillwatch.models import anomaly, growth, inspection
 from tillwatch.models.anomaly import expected_path_length, with_anomaly_score
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Boosted, Forest, Logistic
@@ -200,3 +200,21 @@ def test_anomaly_scores_of_few_or_equal_rows_stay_in_range(spark, size):
     scores = rows_of(with_anomaly_score(rows, ["size"]), "anomaly_score")
     assert len(scores) == size
     assert all(-0.5 <= score <= 0.5 for (score,) in scores)
+
+
+@pytest.mark.parametrize(("sample_size", "depth"), [(1, 0), (1, 8), (256, 8), (1024, 10)])
+def test_path_lengths_from_masks_are_those_of_a_walk_down_each_tree(sample_size, depth):
+    rng = np.random.default_rng(depth)
+    matrix = np.column_stack([rng.exponential(200, 1024), rng.integers(4, size=1024), np.ones(1024)])
+    trees = [anomaly._grow_tree(rng.permutation(matrix)[:sample_size], depth, rng) for _ in range(20)]
+    on_a_cut = [[cut] * 3 for cut in trees[0].cut if cut < np.inf]
+    matrix = np.vstack([matrix[:200], *on_a_cut])
+
+    def walked(tree: anomaly.Tree, row: np.ndarray) -> float:
+        node = 0
+        while node < len(tree.cut):
+            node = 2 * node + 1 + (row[tree.feature[node]] > tree.cut[node])
+        return tree.path_length[node - len(tree.cut)]
+
+    totals = anomaly._total_path_lengths(*anomaly._routes(trees, 3), matrix)
+    assert totals.tolist() == [sum(walked(tree, row) for tree in trees) for row in matrix]

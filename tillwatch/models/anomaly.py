@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite_or_zero
+from tillwatch.models.trees import LEAF, FlatTree, leaf_values, routes_of
 from tillwatch.operators.sampling import SEED, unit_interval
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
@@ -65,12 +66,32 @@ def _grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> T
     return Tree(feature, cut, path_length)
 
 
-def _path_lengths(tree: Tree, matrix: np.ndarray) -> np.ndarray:
-    values, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-    node = np.zeros(len(matrix), np.intp)
-    for _ in range(len(tree.cut).bit_length()):
-        node = 2 * node + 1 + (values[row_starts + tree.feature[node]] > tree.cut[node])
-    return tree.path_length[node - len(tree.cut)]
+def _routes(trees: Sequence[Tree], features: int) -> tuple[list[np.ndarray], tuple]:
+    """Each feature's cuts, and the trees for ``leaf_values``, without the nodes that cut nothing.
+
+    A feature's last bin has the number 0, so that none reaches ``LEAF`` however many there are.
+    """
+    tested, values = np.concatenate([tree.feature for tree in trees]), np.concatenate([tree.cut for tree in trees])
+    cuts = [np.unique(values[(tested == at) & (values < np.inf)]) for at in range(features)]
+    bin_of = {(at, cut): number for at, own in enumerate(cuts) for number, cut in enumerate(own, -len(own))}
+    flat = []
+    for feature, cut, path_length in trees:
+        reached, nodes = [0], []
+        for node in reached:
+            if node < len(cut) and cut[node] < np.inf:
+                nodes.append((feature[node], bin_of[feature[node], cut[node]], 0.0, len(reached)))
+                reached += [2 * node + 1, 2 * node + 2]
+                continue
+            while node < len(cut):
+                node = 2 * node + 1
+            nodes.append((0, LEAF, path_length[node - len(cut)], len(nodes)))
+        flat.append(FlatTree(*map(np.array, zip(*nodes)), (reached[-1] + 1).bit_length() - 1))
+    return cuts, routes_of(flat)
+
+
+def _total_path_lengths(cuts: Sequence[np.ndarray], routes: tuple, matrix: np.ndarray) -> np.ndarray:
+    bins = [own.searchsorted(values) - len(own) for own, values in zip(cuts, matrix.T, strict=True)]
+    return sum(leaf_values(routes, np.array(bins, np.min_scalar_type(-1 - max(map(len, cuts))))))
 
 
 def _inputs(columns: Sequence[str]) -> list[Column]:
@@ -122,12 +143,12 @@ class IsolationForest:
 
     def score(self) -> Column:
         """The anomaly score minus 0.5: between -0.5 and 0.5, and higher for a stranger row."""
-        trees, typical = self.trees, expected_path_length(max(self.sample_size, 2))
+        trees, typical = len(self.trees), expected_path_length(max(self.sample_size, 2))
+        cuts, routes = _routes(self.trees, len(self.columns))
 
         @F.pandas_udf("double")
         def anomaly_score(batch: pd.DataFrame) -> pd.Series:
-            matrix = np.ascontiguousarray(batch.to_numpy())
-            mean_length = sum(_path_lengths(tree, matrix) for tree in trees) / len(trees)
+            mean_length = _total_path_lengths(cuts, routes, batch.to_numpy()) / trees
             return pd.Series(2 ** (-mean_length / typical) - 0.5)
 
         return anomaly_score(F.struct(*_inputs(self.columns)))
